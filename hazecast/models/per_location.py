@@ -13,8 +13,9 @@ from pyspark.sql.types import StructType
 
 from hazecast.columns import DAY_KEY, FEATURES, LABEL
 from hazecast.functions.statistics import r_squared
+from hazecast.models.growing import grow_trees
 from hazecast.models.scoring import as_columns
-from hazecast.models.trees import Split, Tree, TreeEnsemble
+from hazecast.models.trees import TreeEnsemble
 from hazecast.sources.schemas import HOLDOUT_PREDICTIONS, TREE_NODES
 
 _FITTED = f"""location_id BIGINT, train_rows BIGINT, base_value DOUBLE, nodes {TREE_NODES},
@@ -37,8 +38,7 @@ def fit_per_location(split: DataFrame, trees: int = 100, depth: int = 3, rate: f
         result = {"location_id": rows["location_id"][0].as_py(), "train_rows": train_rows}
         predicted = [None] * len(holdout)
         if train_rows:
-            features = np.array([train[name].to_numpy() for name in FEATURES], dtype=np.float64)
-            model = boost(features, train[LABEL].to_numpy(), trees, depth, rate)
+            model = _boost(train, trees, depth, rate)
             predicted = model.predict(as_columns(FEATURES, holdout.select(FEATURES).columns))
             result.update(base_value=model.base_value, nodes=model.nodes(), mse=np.mean((predicted - observed) ** 2))
             result.update(label_variance=np.var(observed - observed[0]))
@@ -59,30 +59,9 @@ def holdout_predictions(models: DataFrame) -> DataFrame:
     return rows.select(*DAY_KEY, "train_rows", LABEL, "prediction")
 
 
-def boost(features: np.ndarray, labels: np.ndarray, trees: int, depth: int, rate: float) -> TreeEnsemble:
-    """Gradient boosting on squared loss (Friedman, 2001) for one location. `features` has one line per feature."""
-    base_value = float(labels[0] + np.mean(labels - labels[0]))
-    residuals = labels - base_value
-    lines = np.arange(len(features))[:, None]
-
-    def grow(order: np.ndarray, levels: int) -> Tree:
-        """Fit a subtree and subtract it from the residuals. `order` lists its rows, sorted by each feature in turn."""
-        rows = order.shape[1]
-        mean = float(residuals[order[0]].sum()) / rows
-        if levels and rows > 1:
-            values = features[lines, order]
-            left_rows = np.arange(1, rows)
-            left_excess = (residuals[order[:, :-1]] - mean).cumsum(axis=1)
-            gains = left_excess**2 / (left_rows * (rows - left_rows)) * (values[:, :-1] < values[:, 1:])
-            line, last_left = divmod(int(gains.argmax()), rows - 1)
-            if gains[line, last_left] > 0:
-                below, above = values[line, last_left : last_left + 2].tolist()
-                is_left = (features[line] <= below)[order]
-                left, right = (grow(order[side].reshape(len(lines), -1), levels - 1) for side in (is_left, ~is_left))
-                middle = (below + above) / 2
-                return Split(FEATURES[line], middle if middle < above else below, left, right)
-        residuals[order[0]] -= rate * mean
-        return rate * mean
-
-    sorted_rows = features.argsort(axis=1, kind="stable")
-    return TreeEnsemble(FEATURES, base_value, tuple(grow(sorted_rows, depth) for _ in range(trees)))
+def _boost(train: pa.Table, trees: int, depth: int, rate: float) -> TreeEnsemble:
+    features = np.array([train[name].to_numpy() for name in FEATURES], dtype=np.float64)
+    labels = train[LABEL].to_numpy()
+    # Taken from the first label, the mean of a constant series is exactly that constant.
+    mean = float(labels[0] + np.mean(labels - labels[0]))
+    return TreeEnsemble(FEATURES, mean, grow_trees(FEATURES, features, labels - mean, trees, depth, rate))

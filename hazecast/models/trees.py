@@ -82,27 +82,30 @@ class TreeEnsemble:
         """One prediction per row."""
         total = np.full(len(next(iter(columns.values()))), self.base_value, dtype=np.float64)
         for tree in self.trees:
-            total += _leaf_values(tree, columns)
+            total += np.take(_leaf_values(tree), leaf_numbers(tree, columns))
         return total
 
 
-def _leaf_values(tree: Tree, columns: Columns) -> np.ndarray:
-    """The leaf value that each row reaches. Leaf numbers are blended by byte arithmetic, which needs no branches."""
-    values = list(_values_in_order(tree))
-    numbers = map(np.min_scalar_type(len(values)).type, itertools.count())
+def leaf_numbers(tree: Tree, columns: Columns) -> np.ndarray:
+    """The leaf that each row reaches, counted from 0 on the left."""
+    numbers = map(np.min_scalar_type(len(_leaf_values(tree))).type, itertools.count())
 
-    def leaf_numbers(node: Tree) -> np.ndarray:
+    def reached(node: Tree) -> np.ndarray:
         if not isinstance(node, Split):
             return next(numbers)
-        left, right = leaf_numbers(node.left), leaf_numbers(node.right)
+        left, right = reached(node.left), reached(node.right)
+        # Arithmetic on bytes is several times faster than choosing between two arrays.
         return left + (columns[node.feature] > node.threshold).view(np.uint8) * (right - left)
 
-    return np.take(values, leaf_numbers(tree))
+    return np.broadcast_to(reached(tree), len(next(iter(columns.values()))))
 
 
-def _values_in_order(node: Tree) -> Iterator[float]:
-    if isinstance(node, Split):
-        yield from _values_in_order(node.left)
-        yield from _values_in_order(node.right)
-    else:
-        yield node
+def with_leaf_values(tree: Tree, values: Iterator[float]) -> Tree:
+    """The same splits with other leaf values, taken from left to right."""
+    if not isinstance(tree, Split):
+        return next(values)
+    return tree._replace(left=with_leaf_values(tree.left, values), right=with_leaf_values(tree.right, values))
+
+
+def _leaf_values(tree: Tree) -> list[float]:
+    return _leaf_values(tree.left) + _leaf_values(tree.right) if isinstance(tree, Split) else [tree]
