@@ -4,8 +4,6 @@ Concentrations are taken as they come: nothing is truncated or converted between
 between two bands or above the last band has no sub-index. This is the label the models learn, not a regulatory index.
 """
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,39 +25,32 @@ TOLERANCE = 1e-9
 
 def band(pollutant: str) -> Column:
     """The number of the band, from 1, that holds the column `pollutant`; null if none does."""
-    return F.expr(f"IF({_above_band_start(pollutant)} >= {-TOLERANCE}D, {_position(pollutant)} + 1, NULL)")
+    return _case(
+        [
+            f"WHEN {pollutant} < {low - TOLERANCE}D THEN NULL WHEN {pollutant} <= {high + TOLERANCE}D THEN {number}"
+            for number, (low, high) in enumerate(CONCENTRATION_RANGES[pollutant], start=1)
+        ]
+    )
 
 
 def sub_index(pollutant: str) -> Column:
     """The index of the column `pollutant`, interpolated within its band and not rounded."""
-    widths = [high - low for low, high in CONCENTRATION_RANGES[pollutant]]
-    slope = _lookup(pollutant, ((high - low) / width for (low, high), width in zip(INDEX_RANGES, widths)))
-    start = _lookup(pollutant, (low for low, _ in INDEX_RANGES))
-    width, excess = _lookup(pollutant, widths), _above_band_start(pollutant)
-    return F.expr(
-        f"""{slope} * CASE WHEN {excess} < {-TOLERANCE}D THEN NULL
-                           WHEN {excess} <= {TOLERANCE}D THEN 0D
-                           WHEN {width} - {excess} <= {TOLERANCE}D THEN {width}
-                           ELSE {excess} END + {start}"""
-    )
-
-
-def _position(pollutant: str) -> str:
-    """The position, from 0, of the first band that does not end below the concentration.
-
-    The band's numbers are looked up by this position. A formula in each of the 40 branches would make the generated
-    method too long for the JVM to compile, and the stage some twenty times slower.
+    branches = []
+    for (low, high), (index_low, index_high) in zip(CONCENTRATION_RANGES[pollutant], INDEX_RANGES):
+        slope = (index_high - index_low) / (high - low)
+        branches += [
+            f"WHEN {pollutant} < {low - TOLERANCE}D THEN NULL",
+            f"WHEN {pollutant} <= {low + TOLERANCE}D THEN {index_low}D",
+            f"WHEN {pollutant} < {high - TOLERANCE}D THEN {slope}D * ({pollutant} - {low}D) + {index_low}D",
+            f"WHEN {pollutant} <= {high + TOLERANCE}D THEN {slope * (high - low) + index_low}D",
+        ]
+    return _case(branches)
+
+
+def _case(branches: list[str]) -> Column:
+    """A CASE expression that gets a generated method of its own, which Spark gives to anything that occurs twice.
+
+    With all six pollutants in one method, the JVM would not compile it, and the stage would run twenty times slower.
     """
-    branches = (
-        f"WHEN {pollutant} <= {high + TOLERANCE}D THEN {position}"
-        for position, (_, high) in enumerate(CONCENTRATION_RANGES[pollutant])
-    )
-    return f"CASE {' '.join(branches)} END"
-
-
-def _lookup(pollutant: str, per_band: Iterable[float]) -> str:
-    return f"get(array({', '.join(f'{value}D' for value in per_band)}), {_position(pollutant)})"
-
-
-def _above_band_start(pollutant: str) -> str:
-    return f"({pollutant} - {_lookup(pollutant, (low for low, _ in CONCENTRATION_RANGES[pollutant]))})"
+    case = F.expr(f"CASE {' '.join(branches)} END")
+    return F.least(case, case)

@@ -117,6 +117,17 @@ def importance(attributed: DataFrame) -> DataFrame:
     return by_feature.selectExpr("*", rank)
 
 
+def beeswarm(attributed: DataFrame, bin_width: float = 1.0) -> DataFrame:
+    """A beeswarm chart's points in bins: per feature and bin centred on `phi`, how many fall there, and their values."""
+    bins = attributed.groupBy("feature", F.expr(f"floor(phi / {bin_width}D + 0.5D) * {bin_width}D AS phi"))
+    return bins.agg(
+        F.expr("count(*) AS holdout_rows"),
+        F.expr("min(feature_value) AS min_value"),
+        F.expr("avg(feature_value) AS mean_value"),
+        F.expr("max(feature_value) AS max_value"),
+    )
+
+
 def _all_met(leaf: Leaf) -> int:
     return (1 << len(leaf.ranges)) - 1
 

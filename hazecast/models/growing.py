@@ -46,10 +46,10 @@ def _best_split(values: np.ndarray, residuals: np.ndarray) -> tuple[int, int] |
     rows = values.shape[1]
     if rows < 2:
         return None
-    left_rows = np.arange(1.0, rows)
     gains = (residuals[:, :-1] - residuals[0].sum() / rows).cumsum(axis=1)
     gains *= gains
-    gains *= 1 / (left_rows * (rows - left_rows))
+    left_rows = np.arange(1.0, rows)
+    gains *= 1 / (left_rows * left_rows[::-1])
     gains *= values[:, :-1] < values[:, 1:]
     line, last_left = divmod(int(gains.argmax()), rows - 1)
     return (line, last_left + 1) if gains[line, last_left] > 0 else None

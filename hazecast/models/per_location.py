@@ -47,7 +47,7 @@ def fit_per_location(split: DataFrame, trees: int = 100, depth: int = 3, rate: f
 
     # Fitting is heavy for so few bytes, so the number of tasks is fixed here; adaptive execution would merge them.
     spark = split.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    tasks = 2 * max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     spread = split.select(*DAY_KEY, *FEATURES, LABEL, "split").repartition(tasks, "location_id")
     fitted = spread.groupBy("location_id").applyInArrow(fit_location, schema)
     return fitted.withColumns({"r2": r_squared("mse", "label_variance"), "feature_names": F.lit(np.array(FEATURES))})

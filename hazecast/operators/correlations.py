@@ -5,8 +5,9 @@ from itertools import combinations_with_replacement
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
-from hazecast.columns import DAILY_SERIES, FEATURES, LABEL
+from hazecast.columns import DAY_KEY, FEATURES, LABEL
 from hazecast.functions.statistics import correlation, variance
 from hazecast.operators.features import IN_DATE_ORDER
 
@@ -14,11 +15,17 @@ from hazecast.operators.features import IN_DATE_ORDER
 _Z_95 = 1.959964
 
 
-def correlation_matrix(rows: DataFrame, columns: Sequence[str] = DAILY_SERIES) -> DataFrame:
-    """Pearson correlation of every ordered pair of columns, each over the rows that have both values.
+def numeric_columns(rows: DataFrame) -> list[str]:
+    """The names of the numeric columns that are not part of the key."""
+    return [f.name for f in rows.schema if isinstance(f.dataType, NumericType) and f.name not in DAY_KEY]
+
+
+def correlation_matrix(rows: DataFrame) -> DataFrame:
+    """Pearson correlation of every ordered pair of numeric columns, each over the rows that have both values.
 
     One scan fills the upper triangle, and each task shuffles one partial result per cell.
     """
+    columns = numeric_columns(rows)
     triangle = list(combinations_with_replacement(range(len(columns)), 2))
     cells = ", ".join(f"named_struct('a', {a}, 'b', {b})" for a, b in triangle)
     vectors = rows.selectExpr(f"CAST(array({', '.join(columns)}) AS ARRAY<DOUBLE>) AS vector")
@@ -34,8 +41,8 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str] = DAILY_SERIES) -
 
 
 def label_correlations(days: DataFrame) -> DataFrame:
-    """Per location, each daily series' correlation with the index, ranked from the most negative."""
-    long = _long(days, DAILY_SERIES, "measure", "location_id")
+    """Per location, each numeric column's correlation with the index, ranked from the most negative."""
+    long = _long(days, numeric_columns(days), "measure", "location_id")
     correlated = long.groupBy("location_id", "measure").agg(
         F.expr("count(value, label) AS n"), correlation("value", "label").alias("correlation")
     )

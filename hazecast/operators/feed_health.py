@@ -43,21 +43,21 @@ def skipped_locations(readings: FeedPair, expected: DataFrame, day: date) -> Dat
 def outages(readings: FeedPair) -> DataFrame:
     """The runs of clock hours without a reading, between a feed's first and last reading at a location.
 
-    Covered hours cross the shuffle as bitmaps, and a window holds at most 8,784 of them a year.
+    Covered hours are merged as bitmaps. Only the first and last hour of each covered stretch goes on to the window.
     """
     hours = readings.stacked().selectExpr("feed", "location_id", f"floor(dt / {HOUR_SECONDS}) AS hour")
     bit = f"pmod(hour, {_HOURS_PER_BITMAP})"
     bitmaps = hours.groupBy("feed", "location_id", F.expr(f"hour - {bit} AS first_hour")).agg(
         F.expr(f"bit_or(shiftleft(1L, INT({bit}))) AS bitmap")
     )
-    covered = (
-        bitmaps.repartition("feed", "location_id")
+    edges = (
+        bitmaps.selectExpr("*", "bitmap & ~(bitmap << 1) AS starts", "bitmap & ~(bitmap >>> 1) AS ends")
         .selectExpr("*", f"explode(sequence(0, {_HOURS_PER_BITMAP - 1})) AS bit")
-        .where("bit_get(bitmap, bit) = 1")
-        .selectExpr("feed", "location_id", "first_hour + bit AS hour")
+        .where("bit_get(starts | ends, bit) = 1")
+        .selectExpr("feed", "location_id", "first_hour + bit AS hour", "bit_get(starts, bit) = 1 AS is_start")
     )
-    steps = covered.selectExpr("*", "lag(hour) OVER (PARTITION BY feed, location_id ORDER BY hour) + 1 AS expected")
-    return steps.where("hour > expected").selectExpr(
+    steps = edges.selectExpr("*", "lag(hour) OVER (PARTITION BY feed, location_id ORDER BY hour) + 1 AS expected")
+    return steps.where("is_start AND hour > expected").selectExpr(
         "feed",
         "location_id",
         f"expected * {HOUR_SECONDS} AS range_start",

@@ -28,7 +28,9 @@ def fill_readings(readings: DataFrame, measures: Sequence[str], span_seconds: in
     within itself; what it must inherit is worked out on a table with one row per span. `filled` counts the measures
     of a row that got a value.
     """
-    spans = readings.withColumn("span", F.expr(f"floor(dt / {span_seconds})")).repartition("location_id", "span")
+    spanned = readings.withColumn("span", F.expr(f"floor(dt / {span_seconds})"))
+    # The join below implies this filter for one of its sides only. Stated for both, they share one scan and shuffle.
+    spans = spanned.where("location_id IS NOT NULL AND span IS NOT NULL").repartition("location_id", "span")
     ends = spans.groupBy("location_id", "span").agg(
         *(
             F.expr(f"{pick}({name}, dt) FILTER (WHERE {name} IS NOT NULL) AS {name}_{end}")

@@ -47,6 +47,12 @@ def forecast_from(today: date, known: DataFrame, future: DataFrame, model: Regre
     return steps.select("location_id", "horizon", "date", "day_label", "predicted_aqi", "status")
 
 
+def chart_series(known: DataFrame, forecast: DataFrame, today: date) -> DataFrame:
+    """Known and forecast indexes as one series, whose `kind` is 'observed', 'estimated' for today, or 'forecast'."""
+    so_far = known.selectExpr(*DAY_KEY, f"IF(date < DATE'{today}', 'observed', 'estimated') AS kind", LABEL)
+    return so_far.union(forecast.selectExpr(*DAY_KEY, "'forecast'", "DOUBLE(predicted_aqi)"))
+
+
 def backtest(days: DataFrame, model: Regressor) -> DataFrame:
     """Forecast from every day, taking the measures observed later as perfect inputs; `us_aqi` is the outcome."""
     steps = _with_outcome(recursive_forecast(_every_origin(days), model))

@@ -9,13 +9,13 @@ from hazecast.columns import DAILY_SERIES, DAY_KEY, FEATURES, LABEL, LAG_STEPS,
 from hazecast.functions.missing import all_present
 from hazecast.operators.air_index import with_us_aqi
 from hazecast.operators.features import IN_DATE_ORDER, calendar_lag, overlay, row_lag_features
-from hazecast.operators.pairing import means_of_totals, second_totals
+from hazecast.operators.pairing import daily_measures
 from hazecast.sources.inputs import FeedPair
 
 
 def combined_history(archive: DataFrame, readings: FeedPair) -> DataFrame:
     """Feature rows over archived and live days as one series, with their `source`. The archive wins a shared day."""
-    days = overlay(means_of_totals(second_totals(readings.stacked())), archive, MEASURES)
+    days = overlay(daily_measures(readings), archive, MEASURES)
     sourced = days.selectExpr(*DAY_KEY, *MEASURES, "IF(is_overlaid, 'archive', 'hourly') AS source")
     return row_lag_features(with_us_aqi(sourced))
 

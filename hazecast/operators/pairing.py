@@ -8,7 +8,7 @@ other feed's number of readings, so neither a busy location nor a reading sent a
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazecast.columns import DAILY_SERIES, DAY_KEY, MEASURES, READING_KEY, WEATHER_MEASURES
+from hazecast.columns import MEASURES, READING_KEY, WEATHER_MEASURES
 from hazecast.functions.calendar import utc_date
 from hazecast.operators.air_index import with_us_aqi
 from hazecast.sources.inputs import FeedPair
@@ -21,7 +21,6 @@ TOTALS = {
     **{f"{measure}_count": "BIGINT" for measure in MEASURES},
 }
 IS_PAIRED = "weather_rows > 0 AND pollution_rows > 0"
-DAILY_ROW = (*DAY_KEY, "pairs", *DAILY_SERIES)
 
 
 def observations(readings: FeedPair) -> DataFrame:
@@ -43,7 +42,8 @@ def second_totals(stacked: DataFrame, *also: Column, by: tuple[str, ...] = READI
 
 def add_totals(first: DataFrame, second: DataFrame) -> DataFrame:
     """The totals of two sets of readings taken together."""
-    return first.unionByName(second).groupBy(*READING_KEY).agg(*(F.expr(f"sum({name}) AS {name}") for name in TOTALS))
+    sums = (F.expr(f"sum({name}) AS {name}") for name in first.columns if name not in READING_KEY)
+    return first.unionByName(second).groupBy(*READING_KEY).agg(*sums)
 
 
 def means_of_totals(totals: DataFrame, *also: Column) -> DataFrame:
@@ -59,6 +59,11 @@ def means_of_totals(totals: DataFrame, *also: Column) -> DataFrame:
     )
 
 
+def daily_measures(readings: FeedPair) -> DataFrame:
+    """Daily means of the paired readings."""
+    return means_of_totals(second_totals(readings.stacked()))
+
+
 def daily_means(readings: FeedPair) -> DataFrame:
     """Daily means of the paired readings, with the index of those means."""
-    return with_us_aqi(means_of_totals(second_totals(readings.stacked())))
+    return with_us_aqi(daily_measures(readings))

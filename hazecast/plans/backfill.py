@@ -1,38 +1,34 @@
 """Backfill new locations: from landed history responses to a feature table."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
 from hazecast.operators.air_index import with_us_aqi
 from hazecast.operators.features import complete_rows, row_lag_features
-from hazecast.operators.pairing import means_of_totals, observations, second_totals
+from hazecast.operators.pairing import daily_measures, observations
+from hazecast.session import side_by_side
+from hazecast.sources import responses
 from hazecast.sources.inputs import FeedPair, Inputs
-from hazecast.sources.responses import parse_responses, response_readings, unusable, without_usable_bodies
-from hazecast.sources.schemas import Feed
 from hazecast.sources.tables import KeyedTable
 from hazecast.sources.warehouse import Warehouse
-from hazecast.workspace import checkpoint
-
-
-def screen_responses(responses: DataFrame, feed: Feed, warehouse: Warehouse) -> DataFrame:
-    """Parse one feed's responses once, put the failed and malformed ones in quarantine, and return them all parsed."""
-    parsed = checkpoint(without_usable_bodies(parse_responses(responses, feed)))
-    warehouse.quarantined_responses.upsert(unusable(parsed).withColumn("feed", F.lit(feed.name)))
-    return parsed
-
-
-def screened_readings(responses: FeedPair, warehouse: Warehouse) -> FeedPair:
-    """The readings in the usable responses of both feeds. The other responses go to quarantine."""
-    return responses.each(screen_responses, warehouse).each(response_readings)
+from hazecast.workspace import materialize
 
 
 def backfill(inputs: Inputs, warehouse: Warehouse) -> KeyedTable:
     """Export the paired readings and their daily means as CSV, and replace the feature table with the complete rows.
 
-    Every output replaces its predecessor only once it is whole, so a stopped backfill is simply run again.
+    Each body is parsed once, and failed or malformed responses go to quarantine. Every output replaces its predecessor
+    only once it is whole, so a stopped backfill is simply run again.
     """
-    readings = screened_readings(inputs.responses(), warehouse)
-    warehouse.hourly_csv.write(observations(readings))
-    warehouse.daily_csv.write(means_of_totals(second_totals(readings.stacked())))
-    features = row_lag_features(with_us_aqi(warehouse.daily_csv.read()))
-    return warehouse.load_features(complete_rows(features), "Complete daily feature rows from history responses")
+    unpacked = materialize(inputs.responses().each(responses.unpack_responses).stacked())
+    readings = FeedPair.unstacked(unpacked).each(responses.readings)
+
+    def store_features() -> None:
+        warehouse.daily_csv.write(daily_measures(readings))
+        features = row_lag_features(with_us_aqi(warehouse.daily_csv.read()))
+        warehouse.load_features(complete_rows(features), "Complete daily feature rows from history responses")
+
+    side_by_side(
+        inputs.spark,
+        lambda: warehouse.quarantined_responses.upsert(responses.unusable(unpacked)),
+        lambda: warehouse.hourly_csv.write(observations(readings)),
+        store_features,
+    )
+    return warehouse.features

@@ -4,9 +4,8 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
-from hazecast.models.recursion import HORIZONS
 from hazecast.plans.daily_features import add_day
-from hazecast.plans.forecasting import forecast
+from hazecast.plans.forecasting import forecast, issued_on
 from hazecast.plans.training import retrain
 from hazecast.sources.inputs import Inputs
 from hazecast.sources.registry import SERVED_NAME, load_model
@@ -29,5 +28,4 @@ def run_daily_cycle(inputs: Inputs, warehouse: Warehouse, today: date) -> DataFr
     if version is not None:
         published = load_model(registry.versions(), SERVED_NAME, version)
         warehouse.issued_forecasts.upsert(forecast(inputs, warehouse.features, published, today))
-    ahead = warehouse.issued_forecasts.read(today + timedelta(days=1), today + timedelta(days=HORIZONS))
-    return ahead.where(f"date_sub(date, horizon) = DATE'{today}'")
+    return issued_on(warehouse.issued_forecasts, today)

@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 
 from hazecast.functions.calendar import taken_between
+from hazecast.models.recursion import HORIZONS
 from hazecast.operators.features import complete_rows, lookback_start
 from hazecast.operators.forecast_feeds import future_inputs, newest_fetches
 from hazecast.operators.forecasting import forecast_from, known_days
@@ -36,3 +37,9 @@ def forecast(inputs: Inputs, features: KeyedTable, served: RegisteredModel | Non
     known = days_known_today(inputs.readings(), features, today)
     future = future_inputs(newest_fetches(inputs.forecasts()))
     return forecast_from(today, known, future, served.model).selectExpr("*", f"{served.version}L AS version")
+
+
+def issued_on(forecasts: KeyedTable, today: date) -> DataFrame:
+    """The stored forecast that was made on a day."""
+    ahead = forecasts.read(today + timedelta(days=1), today + timedelta(days=HORIZONS))
+    return ahead.where(f"date_sub(date, horizon) = DATE'{today}'")

@@ -14,16 +14,21 @@ from hazecast.sources.inputs import FeedPair
 from hazecast.sources.tables import KeyedTable
 from hazecast.sources.uploads import invalid_lines, parse_upload_lines, winning_days
 from hazecast.sources.warehouse import Warehouse
-from hazecast.workspace import checkpoint
+from hazecast.workspace import materialize
 
 
 def screen_uploads(uploads: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Parse uploaded files once, put the invalid lines in quarantine, and return all lines parsed."""
-    lines = checkpoint(parse_upload_lines(uploads).withColumn("line", F.expr("IF(is_valid, NULL, line)")))
+    lines = materialize(parse_upload_lines(uploads).withColumn("line", F.expr("IF(is_valid, NULL, line)")))
     warehouse.quarantined_lines.upsert(invalid_lines(lines))
     return lines
 
 
+def store_archive(archive: DataFrame, warehouse: Warehouse) -> None:
+    """Create or replace the stored archive, without any uploads."""
+    warehouse.daily_archive.replace(archive.selectExpr("*", "NULL AS upload_id"))
+
+
 def merge_uploads(uploads: DataFrame, warehouse: Warehouse) -> None:
     """Upsert the uploaded days into the stored archive."""
     warehouse.daily_archive.upsert(winning_days(screen_uploads(uploads, warehouse)))
@@ -49,7 +54,7 @@ def repair_late_readings(readings: FeedPair, features: KeyedTable, arrived_since
 
 def repair(features: KeyedTable, corrected_means: DataFrame) -> DataFrame:
     """Upsert corrected days and the rows whose lags reach them. Returns the keys written, with their `cause`."""
-    corrected = checkpoint(with_us_aqi(corrected_means).select(*DAY_KEY, *DAILY_SERIES))
-    rows = checkpoint(repaired_features(features.read(), corrected))
+    corrected = materialize(with_us_aqi(corrected_means).select(*DAY_KEY, *DAILY_SERIES))
+    rows = materialize(repaired_features(features.read(), corrected))
     features.upsert(rows)
     return rows.select(*DAY_KEY, "cause")

@@ -11,7 +11,7 @@ _PARTICLES = ("pm2_5", "pm10")
 
 
 def archived_days(spark: SparkSession, folder: str) -> DataFrame:
-    """The archive's daily means with their index."""
+    """The archive's daily means with their index: the twelve series that all exploration starts from."""
     return air_index.with_us_aqi(Inputs(spark, folder).archive())
 
 

@@ -6,25 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.columns import DAY_KEY
 from hazecast.functions.calendar import is_late, taken_before
-from hazecast.operators.features import complete_rows
 from hazecast.operators.history import with_recency
 from hazecast.plans import forecasting
 from hazecast.plans.backfill import backfill
-from hazecast.plans.daily_features import add_day, catch_up, load_from_readings
+from hazecast.plans.daily_features import add_day, catch_up, load_from_archive, load_from_history, load_from_readings
 from hazecast.plans.repairs import repair_after_uploads, repair_late_readings
 from hazecast.queries import TODAY
-from hazecast.queries.daily import combined_daily_history, lag_features
+from hazecast.queries.daily import lag_features
 from hazecast.sources.inputs import Inputs
-from hazecast.sources.tables import KeyedTable
 from hazecast.sources.warehouse import Warehouse
 
 
-def load_archive(warehouse: Warehouse, folder: str) -> KeyedTable:
-    """Create or replace the feature table with the archive's complete feature rows."""
-    rows = complete_rows(lag_features(warehouse.spark, folder))
-    return warehouse.load_features(rows, "Complete daily feature rows from the archive")
-
-
 def backfill_features(spark: SparkSession, folder: str) -> DataFrame:
     """The feature table that a backfill makes from the landed history responses."""
     return backfill(Inputs(spark, folder), Warehouse.scratch(spark)).read()
@@ -32,7 +24,7 @@ def backfill_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def feature_table_load(spark: SparkSession, folder: str) -> DataFrame:
     """The feature table as loaded from the archive."""
-    return load_archive(Warehouse.scratch(spark), folder).read()
+    return load_from_archive(Inputs(spark, folder).archive(), Warehouse.scratch(spark)).read()
 
 
 def daily_feature_increment(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
@@ -71,6 +63,5 @@ def feature_repair_after_uploads(spark: SparkSession, folder: str) -> DataFrame:
 
 def recent_history(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
     """What the dashboard shows of the stored table: each location's recent complete rows, newest first."""
-    past = combined_daily_history(spark, folder).where(f"date < DATE'{today}'")
-    features = Warehouse.scratch(spark).load_features(past, "Daily feature rows from the archive and the live readings")
+    features = load_from_history(Inputs(spark, folder), Warehouse.scratch(spark), before=today)
     return with_recency(forecasting.recent_history(features, today))

@@ -14,7 +14,7 @@ from hazecast.operators.features import lookback_start, row_lag_features
 from hazecast.operators.pairing import daily_means
 from hazecast.plans.daily_cycle import run_daily_cycle
 from hazecast.plans.daily_features import load_from_readings
-from hazecast.plans.forecasting import forecast
+from hazecast.plans.forecasting import days_known_today, forecast
 from hazecast.queries import TODAY
 from hazecast.queries.daily import archived_days
 from hazecast.session import no_rows
@@ -34,6 +34,11 @@ def today_estimate(spark: SparkSession, folder: str, today: date = TODAY) -> Dat
     return forecasting.estimate_today(candidates, today)
 
 
+def forecast_daily_means(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily means of every fetch of both forecast feeds, which show how the outlook for a day has changed."""
+    return forecast_feeds.fetch_daily_means(Inputs(spark, folder).forecasts())
+
+
 def future_inputs(spark: SparkSession, folder: str) -> DataFrame:
     """Each location's newest weather and pollution forecasts as gap-filled daily model inputs."""
     return forecast_feeds.future_inputs(forecast_feeds.newest_fetches(Inputs(spark, folder).forecasts()))
@@ -46,6 +51,14 @@ def three_day_forecast(spark: SparkSession, folder: str, today: date = TODAY) ->
     return forecast(inputs, features, load_model(inputs.table("model_versions")), today)
 
 
+def dashboard_series(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
+    """The line that a location's dashboard draws: the recent index, today's estimate and the three days ahead."""
+    inputs = Inputs(spark, folder)
+    features = load_from_readings(inputs.readings(), Warehouse.scratch(spark), before=today)
+    ahead = forecast(inputs, features, load_model(inputs.table("model_versions")), today)
+    return forecasting.chart_series(days_known_today(inputs.readings(), features, today), ahead, today)
+
+
 def daily_cycle(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
     """The forecast at the end of a whole day's run: add yesterday, retrain, publish, and forecast with the result."""
     inputs, warehouse = Inputs(spark, folder), Warehouse.scratch(spark)

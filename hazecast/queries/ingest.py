@@ -3,30 +3,29 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.columns import POLLUTION_MEASURES
-from hazecast.operators.pairing import observations
+from hazecast.operators.features import complete_rows
+from hazecast.operators.pairing import daily_measures, observations
 from hazecast.operators.requests import backfill_requests, open_requests
 from hazecast.operators.versions import current_readings
-from hazecast.plans.backfill import screen_responses
-from hazecast.plans.repairs import merge_uploads, screen_uploads
+from hazecast.plans.repairs import merge_uploads, screen_uploads, store_archive
+from hazecast.queries.daily import lag_features
 from hazecast.sources import responses
 from hazecast.sources.entries import forecast_entries
 from hazecast.sources.inputs import Inputs
-from hazecast.sources.schemas import POLLUTION, WEATHER
+from hazecast.sources.schemas import POLLUTION, WEATHER, Feed
 from hazecast.sources.uploads import valid_days
 from hazecast.sources.warehouse import Warehouse
-from hazecast.workspace import checkpoint
+from hazecast.workspace import materialize
 
 
 def weather_history_scan(spark: SparkSession, folder: str) -> DataFrame:
     """One reading per entry of every usable weather response. The other responses go to quarantine."""
-    parsed = screen_responses(Inputs(spark, folder).table("weather_responses"), WEATHER, Warehouse.scratch(spark))
-    return responses.response_readings(parsed, WEATHER).drop("fetched_at")
+    return _history_scan(spark, folder, WEATHER)
 
 
 def pollution_history_scan(spark: SparkSession, folder: str) -> DataFrame:
     """One reading per entry of every usable pollution response. The other responses go to quarantine."""
-    parsed = screen_responses(Inputs(spark, folder).table("pollution_responses"), POLLUTION, Warehouse.scratch(spark))
-    return responses.response_readings(parsed, POLLUTION).drop("fetched_at")
+    return _history_scan(spark, folder, POLLUTION)
 
 
 def weather_forecast_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,8 +40,7 @@ def pollution_forecast_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def response_validation(spark: SparkSession, folder: str) -> DataFrame:
     """A verdict on every history response of both feeds. Failed and malformed ones go to quarantine."""
-    verdicts = Inputs(spark, folder).responses().each(responses.parse_responses).each(responses.response_verdicts)
-    judged = checkpoint(responses.without_usable_bodies(verdicts.stacked()))
+    judged = materialize(Inputs(spark, folder).responses().each(responses.judge_responses).stacked())
     Warehouse.scratch(spark).quarantined_responses.upsert(responses.unusable(judged))
     return judged.select("feed", "response_id", "location_id", "verdict", "entries", "incomplete_entries")
 
@@ -65,6 +63,20 @@ def hourly_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     return export.read()
 
 
+def daily_csv_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily means of the live readings, exported as CSV and read back."""
+    export = Warehouse.scratch(spark).daily_csv
+    export.write(daily_measures(Inputs(spark, folder).readings()))
+    return export.read()
+
+
+def feature_csv_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The archive's complete feature rows, exported as CSV for training elsewhere and read back."""
+    export = Warehouse.scratch(spark).feature_csv
+    export.write(complete_rows(lag_features(spark, folder)))
+    return export.read()
+
+
 def daily_csv_import(spark: SparkSession, folder: str) -> DataFrame:
     """The valid lines of all uploaded files as typed daily rows. The other lines go to quarantine."""
     lines = screen_uploads(Inputs(spark, folder).table("daily_uploads"), Warehouse.scratch(spark))
@@ -74,7 +86,7 @@ def daily_csv_import(spark: SparkSession, folder: str) -> DataFrame:
 def daily_archive_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The stored archive after the uploaded days have been merged into it."""
     inputs, warehouse = Inputs(spark, folder), Warehouse.scratch(spark)
-    warehouse.daily_archive.replace(inputs.archive().selectExpr("*", "NULL AS upload_id"))
+    store_archive(inputs.archive(), warehouse)
     merge_uploads(inputs.table("daily_uploads"), warehouse)
     return warehouse.daily_archive.read()
 
@@ -84,3 +96,10 @@ def latest_readings_merge(spark: SparkSession, folder: str) -> DataFrame:
     table = Warehouse.scratch(spark).pollution_readings
     table.replace(current_readings(Inputs(spark, folder).table("pollution_hourly"), POLLUTION_MEASURES))
     return table.read()
+
+
+def _history_scan(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
+    unpacked = materialize(responses.unpack_responses(Inputs(spark, folder).table(f"{feed.name}_responses"), feed))
+    unusable = responses.unusable(unpacked).selectExpr("*", f"'{feed.name}' AS feed")
+    Warehouse.scratch(spark).quarantined_responses.upsert(unusable)
+    return responses.readings(unpacked, feed)

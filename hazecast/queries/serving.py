@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazecast.columns import DAY_KEY, LABEL
-from hazecast.models.attribution import attributions, importance, sample_background, summarise_background
+from hazecast.models.attribution import attributions, beeswarm, importance, sample_background, summarise_background
 from hazecast.models.scoring import with_predictions
 from hazecast.operators.evaluation import metrics_by_location, metrics_by_model
 from hazecast.operators.features import holdout_rows, training_rows
@@ -15,7 +15,7 @@ from hazecast.session import no_rows
 from hazecast.sources.inputs import Inputs
 from hazecast.sources.registry import latest_versions, load_all_models, load_model
 from hazecast.sources.schemas import ATTRIBUTIONS
-from hazecast.workspace import checkpoint
+from hazecast.workspace import materialize
 
 
 def latest_model_version(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,6 +59,11 @@ def attribution_importance(spark: SparkSession, folder: str) -> DataFrame:
     return ranked.select("feature", "holdout_rows", "mean_abs_phi", "importance_rank", "direction")
 
 
+def attribution_beeswarm(spark: SparkSession, folder: str) -> DataFrame:
+    """How each feature's attributions are spread, in bins of one index point, with the values that cause them."""
+    return beeswarm(feature_attributions(spark, folder))
+
+
 def sampled_attribution_importance(spark: SparkSession, folder: str) -> DataFrame:
     """The same ranking over the whole holdout, against a random background of 100 training rows."""
     attributed, size = _explained_holdout(spark, folder, lambda split: sample_background(training_rows(split)))
@@ -84,7 +89,7 @@ def _explained_holdout(
 ) -> tuple[DataFrame, int]:
     """The holdout's attributions and the size of their background; none without a model or a background."""
     if served := load_model(_versions(spark, folder)):
-        split = checkpoint(chronological_split(spark, folder))
+        split = materialize(chronological_split(spark, folder))
         if explainer := summarise_background(served.model, background_of(split)):
             return attributions(holdout_rows(split), explainer), explainer.rows
     return no_rows(spark, ATTRIBUTIONS), 0

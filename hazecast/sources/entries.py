@@ -8,9 +8,13 @@ from hazecast.functions.missing import nan_as_null
 from hazecast.sources.schemas import Feed
 
 
-def flatten_entries(rows: DataFrame, feed: Feed, *keep: str) -> DataFrame:
-    """One row per element of `list`: the `keep` columns, `entry_no` from 0, `dt` and the feed's measures."""
-    entries = rows.select(*keep, F.posexplode("list").alias("entry_no", "entry"))
+def flatten_entries(rows: DataFrame, feed: Feed, *keep: str, outer: bool = False) -> DataFrame:
+    """One row per element of `list`: the `keep` columns, `entry_no` from 0, `dt` and the feed's measures.
+
+    With `outer`, a null or empty list leaves one row, whose `entry_no` is null.
+    """
+    explode = F.posexplode_outer if outer else F.posexplode
+    entries = rows.select(*keep, explode("list").alias("entry_no", "entry"))
     measures = (nan_as_null(f"entry.{path}", name) for name, path in feed.measure_paths.items())
     return entries.select(*keep, "entry_no", "entry.dt", *measures)
 

@@ -18,6 +18,11 @@ class FeedPair(NamedTuple):
     weather: DataFrame
     pollution: DataFrame
 
+    @classmethod
+    def unstacked(cls, rows: DataFrame) -> "FeedPair":
+        """Separate stacked rows by their column `feed`."""
+        return cls(*(rows.where(f"feed = '{feed.name}'").drop("feed") for feed in FEEDS))
+
     def where(self, condition: Column | str) -> "FeedPair":
         """Both tables, filtered alike."""
         return FeedPair(self.weather.where(condition), self.pollution.where(condition))

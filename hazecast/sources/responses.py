@@ -12,8 +12,10 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
 def parse_responses(responses: DataFrame, feed: Feed) -> DataFrame:
     """Add `list`, the typed entries, and `fault`, which is 'http_error', 'malformed' or null for a usable response.
 
-    `list` is null exactly if there is a fault. A body is parsed once if it fits the feed's schema. Only one that does
-    not is parsed again, entry by entry, so that a field of the wrong type becomes null and spoils nothing else.
+    A response with a fault has no `list`, and only such a response keeps its `body`.
+
+    A body is parsed once if it fits the feed's schema. Only one that does not is parsed again, entry by entry, so that
+    a field of the wrong type becomes null and spoils nothing else.
     """
     typed = _list_of_body(f"ARRAY<{feed.entry_type}>")
     loose = F.transform(_list_of_body("VARIANT", "ARRAY<VARIANT>"), lambda entry: _typed_entry(entry, feed))
@@ -21,19 +23,24 @@ def parse_responses(responses: DataFrame, feed: Feed) -> DataFrame:
     # Coming out of a generator, `list` is computed once. As a plain column it would be copied into later filters.
     parsed = responses.select("*", F.explode(F.array(entries)).alias("list"))
     fault = "CASE WHEN http_status IS DISTINCT FROM 200 THEN 'http_error' WHEN list IS NULL THEN 'malformed' END"
-    return parsed.withColumn("fault", F.expr(fault))
+    return parsed.withColumns({"fault": F.expr(fault), "body": F.expr("IF(list IS NULL, body, NULL)")})
+
+
+def unpack_responses(responses: DataFrame, feed: Feed) -> DataFrame:
+    """One flat table with a row per entry and a row per response without entries, for `readings` and `unusable`."""
+    return flatten_entries(parse_responses(responses, feed), feed, *responses.columns, "fault", outer=True)
 
 
-def response_readings(parsed: DataFrame, feed: Feed) -> DataFrame:
+def readings(unpacked: DataFrame, feed: Feed) -> DataFrame:
     """One reading per entry of every usable response. Repeats stay, and so do entries with null fields."""
-    entries = flatten_entries(parsed, feed, "response_id", "location_id", "fetched_at")
-    return entries.select("response_id", "entry_no", "location_id", "dt", *feed.measure_paths, "fetched_at")
+    entries = unpacked.where("entry_no IS NOT NULL")
+    return entries.select("response_id", "entry_no", "location_id", "dt", *feed.measure_paths)
 
 
-def response_verdicts(parsed: DataFrame, feed: Feed) -> DataFrame:
-    """Replace `list` by its number of `entries` and `incomplete_entries`, and add a `verdict`."""
+def judge_responses(responses: DataFrame, feed: Feed) -> DataFrame:
+    """Add each response's `fault`, its number of `entries` and `incomplete_entries`, and a `verdict`."""
     has_gap = " OR ".join(f"entry.{path} IS NULL" for path in ("dt", *feed.measure_paths.values()))
-    counted = parsed.selectExpr(
+    counted = parse_responses(responses, feed).selectExpr(
         "* EXCEPT (list)",
         "BIGINT(coalesce(array_size(list), 0)) AS entries",
         f"BIGINT(coalesce(array_size(filter(list, entry -> {has_gap})), 0)) AS incomplete_entries",
@@ -42,14 +49,9 @@ def response_verdicts(parsed: DataFrame, feed: Feed) -> DataFrame:
     return counted.withColumn("verdict", F.expr(f"coalesce(fault, {content})"))
 
 
-def without_usable_bodies(parsed: DataFrame) -> DataFrame:
-    """Blank the bodies that have been parsed, so that keeping the result does not keep the raw text as well."""
-    return parsed.withColumn("body", F.expr("IF(fault IS NULL, NULL, body)"))
-
-
 def unusable(parsed: DataFrame) -> DataFrame:
     """The responses that belong in quarantine, with their fault as `verdict` and their body unchanged."""
-    return parsed.where("fault IS NOT NULL").withColumn("verdict", F.col("fault")).drop("list", "fault")
+    return parsed.where("fault IS NOT NULL").withColumn("verdict", F.col("fault"))
 
 
 def _list_of_body(declared_type: str, array_type: str | None = None) -> Column:

@@ -41,6 +41,11 @@ class KeyedTable:
     check_keys: bool = False
     max_upserts: int = 64
 
+    @property
+    def columns(self) -> list[str]:
+        """The names in the schema."""
+        return StructType.fromDDL(self.schema).names
+
     def exists(self) -> bool:
         """Whether anything has been written, if only an empty load."""
         return bool(self._current_writes())

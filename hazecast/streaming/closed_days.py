@@ -22,6 +22,7 @@ from hazecast.sources.inputs import StreamingInputs
 from hazecast.sources.registry import load_model
 from hazecast.sources.warehouse import Warehouse
 from hazecast.streaming.running import Clock, Stream, punctual
+from hazecast.workspace import cached
 
 OnClose = Callable[[DataFrame, date, date], None]
 
@@ -63,12 +64,9 @@ def _on_close(inputs: StreamingInputs, folder: str, handle: OnClose) -> Stream:
     totals = second_totals(clock.watermarked(punctual(inputs.readings().stacked())), by=(*READING_KEY, "closes_at"))
 
     def close_days(closed_seconds: DataFrame, _batch_id: int) -> None:
-        days = means_of_totals(closed_seconds).persist()
-        try:
+        with cached(means_of_totals(closed_seconds)) as days:
             first_day, last_day = days.agg(F.min("date"), F.max("date")).first()
             if first_day:
                 handle(with_us_aqi(days), first_day, last_day)
-        finally:
-            days.unpersist()
 
     return Stream(inputs.spark, totals.writeStream.outputMode("append").foreachBatch(close_days), folder, clock)

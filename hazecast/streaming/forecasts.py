@@ -11,6 +11,7 @@ from hazecast.sources.inputs import StreamingInputs
 from hazecast.sources.registry import RegisteredModel
 from hazecast.sources.warehouse import Warehouse
 from hazecast.streaming.running import Stream
+from hazecast.workspace import cached
 
 
 def forecast_stream(inputs: StreamingInputs, warehouse: Warehouse, served: RegisteredModel, today: date) -> Stream:
@@ -20,8 +21,7 @@ def forecast_stream(inputs: StreamingInputs, warehouse: Warehouse, served: Regis
     """
 
     def refresh(newest: DataFrame, _batch_id: int) -> None:
-        newest.persist()
-        try:
+        with cached(newest):
             fetch_ids = newest.selectExpr(
                 "location_id",
                 f"{served.version}L AS version",
@@ -32,8 +32,6 @@ def forecast_stream(inputs: StreamingInputs, warehouse: Warehouse, served: Regis
             known = everywhere.join(fetch_ids, "location_id", "left_semi")
             steps = forecast_from(today, known, future_inputs(newest), served.model)
             warehouse.live_forecasts.upsert(steps.join(fetch_ids, "location_id"))
-        finally:
-            newest.unpersist()
 
     writer = newest_fetches(inputs.forecasts()).writeStream.outputMode("update").foreachBatch(refresh)
     return Stream(inputs.spark, writer, warehouse.stream_folder("forecasts"))

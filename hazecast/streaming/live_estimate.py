@@ -8,11 +8,13 @@ from hazecast.functions.calendar import utc_date
 from hazecast.operators.air_index import with_us_aqi
 from hazecast.operators.pairing import IS_PAIRED, TOTALS, add_totals, means_of_totals, second_totals
 from hazecast.sources.inputs import StreamingInputs
+from hazecast.sources.schemas import FEEDS
 from hazecast.sources.tables import KeyedTable
 from hazecast.sources.warehouse import Warehouse
 from hazecast.streaming.running import Stream
 
 _OPEN_SECONDS = "location_id BIGINT, dt BIGINT, " + ", ".join(f"{name} {kind}" for name, kind in TOTALS.items())
+_NEWEST_DAYS = "location_id BIGINT, newest_day DATE, is_touched BOOLEAN"
 
 
 def live_estimate_stream(inputs: StreamingInputs, warehouse: Warehouse) -> Stream:
@@ -23,19 +25,30 @@ def live_estimate_stream(inputs: StreamingInputs, warehouse: Warehouse) -> Strea
     """
     folder = warehouse.stream_folder("live_estimate")
     open_seconds = KeyedTable(inputs.spark, f"{folder}/open_seconds", _OPEN_SECONDS, READING_KEY)
+    newest_days = KeyedTable(inputs.spark, f"{folder}/newest_days", _NEWEST_DAYS, ("location_id",))
 
     def update(readings: DataFrame, batch_id: int) -> None:
         # Adding totals is the one step that must not be repeated, so its write names the micro-batch.
         if open_seconds.last_tag() != str(batch_id):
-            totals = add_totals(second_totals(readings), open_seconds.read())
-            open_seconds.replace(_from_newest_paired_day(totals), tag=str(batch_id))
-        touched = open_seconds.read().join(readings.select("location_id").distinct(), "location_id", "left_semi")
+            stored = open_seconds.read()
+            newest_days.replace(_newest_paired_days(readings, stored))
+            new, kept = (_still_open(rows, newest_days.read()) for rows in (readings, stored))
+            open_seconds.replace(add_totals(second_totals(new), kept), tag=str(batch_id))
+        touched = open_seconds.read().join(newest_days.read().where("is_touched"), "location_id", "left_semi")
         warehouse.live_estimates.upsert(with_us_aqi(means_of_totals(touched, F.expr("max(dt) AS last_dt"))))
 
     return Stream(inputs.spark, inputs.readings().stacked().writeStream.foreachBatch(update), folder)
 
 
-def _from_newest_paired_day(totals: DataFrame) -> DataFrame:
-    newest = totals.where(IS_PAIRED).groupBy("location_id").agg(F.max(utc_date()).alias("newest_day"))
-    still_open = F.isnull("newest_day") | (utc_date() >= F.col("newest_day"))
-    return totals.join(newest, "location_id", "left").where(still_open)
+def _newest_paired_days(readings: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each location's newest day with a pair, and whether a new reading has a partner. Only keys are shuffled."""
+    counts = (f"BIGINT(feed = '{feed.name}') AS {feed.name}_rows" for feed in FEEDS)
+    new = readings.selectExpr(*READING_KEY, *counts, "1L AS new_rows")
+    seconds = add_totals(new, stored.selectExpr(*READING_KEY, "weather_rows", "pollution_rows", "0L AS new_rows"))
+    by_location = seconds.where(IS_PAIRED).groupBy("location_id")
+    return by_location.agg(F.max(utc_date()).alias("newest_day"), F.expr("max(new_rows) > 0 AS is_touched"))
+
+
+def _still_open(rows: DataFrame, newest_days: DataFrame) -> DataFrame:
+    is_open = F.isnull("newest_day") | (utc_date() >= F.col("newest_day"))
+    return rows.join(newest_days, "location_id", "left").where(is_open).select(*rows.columns)

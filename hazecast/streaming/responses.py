@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 
 from hazecast.operators.versions import winners
-from hazecast.plans.backfill import screened_readings
 from hazecast.sources.inputs import FeedPair, StreamingInputs
-from hazecast.sources.schemas import FEEDS
+from hazecast.sources.responses import unpack_responses, unusable
 from hazecast.sources.warehouse import Warehouse
 from hazecast.streaming.running import Stream
+from hazecast.workspace import cached
 
 
 def response_stream(inputs: StreamingInputs, warehouse: Warehouse) -> Stream:
@@ -19,9 +19,10 @@ def response_stream(inputs: StreamingInputs, warehouse: Warehouse) -> Stream:
     table = warehouse.history_readings
 
     def ingest(responses: DataFrame, _batch_id: int) -> None:
-        by_feed = FeedPair(*(responses.where(f"feed = '{feed.name}'").drop("feed") for feed in FEEDS))
-        readings = screened_readings(by_feed, warehouse).stacked().where("dt IS NOT NULL")
-        table.upsert(winners(readings, table.key, table.precedence))
+        with cached(FeedPair.unstacked(responses).each(unpack_responses).stacked()) as unpacked:
+            warehouse.quarantined_responses.upsert(unusable(unpacked))
+            readings = unpacked.where("dt IS NOT NULL").select(*table.columns)
+            table.upsert(winners(readings, table.key, table.precedence))
 
     writer = inputs.responses().stacked().writeStream.foreachBatch(ingest)
     return Stream(inputs.spark, writer, warehouse.stream_folder("responses"))

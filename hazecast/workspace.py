@@ -4,6 +4,8 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,7 +34,20 @@ def new_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/hazecast-{uuid.uuid4().hex}"
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder, for a result that several steps read."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into a table in the shared folder, for a result that outlives the call that made it.
+
+    Later steps read only the columns they need, and Spark plans their joins with the table's true size.
+    """
+    folder = new_folder(rows.sparkSession)
+    rows.write.option("parquet.enable.dictionary", False).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` on the executors while the block runs. What an executor takes with it is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
