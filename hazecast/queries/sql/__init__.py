@@ -2,6 +2,8 @@
 
 The tests compare each query with the file of its name. Files share their parts: `{name}` stands for the file
 `name.sql` as a subquery, and `{name of rows}` for that file with `rows` as its `$input`.
+
+NaN is recognised by its text. Parquet statistics leave NaN out, so DuckDB would conclude that no number is one.
 """
 
 import re

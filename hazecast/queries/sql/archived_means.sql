@@ -1,3 +1,3 @@
 SELECT location_id, date,
-    if(isnan(COLUMNS(* EXCLUDE (location_id, date))), NULL, COLUMNS(* EXCLUDE (location_id, date)))
+    if(COLUMNS(* EXCLUDE (location_id, date))::TEXT LIKE '%nan', NULL, COLUMNS(* EXCLUDE (location_id, date)))
 FROM daily_archive

@@ -1,5 +1,5 @@
 -- The input holds each origin's days, all with the same `horizon`. The day at that horizon gets its predicted index.
-WITH targets AS (
+WITH targets AS MATERIALIZED (
     SELECT d.*, lag1, lag3, lag7 FROM $input d
     JOIN $input lag1 ON lag1.location_id = d.location_id AND lag1.origin_date = d.origin_date AND lag1.date = d.date - 1
     JOIN $input lag3 ON lag3.location_id = d.location_id AND lag3.origin_date = d.origin_date AND lag3.date = d.date - 3

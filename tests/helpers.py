@@ -1,20 +1,28 @@
 """Ways to build small inputs and to compare results."""
 
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from hazecast.columns import POLLUTION_MEASURES, WEATHER_MEASURES
+from hazecast.columns import CONCENTRATIONS, FEATURES, POLLUTION_MEASURES, WEATHER_MEASURES
 from hazecast.functions.calendar import day_start
+from hazecast.models.trees import TreeEnsemble
+from hazecast.queries.catalog import all_queries
+from hazecast.sources.folders import write_text
 from hazecast.sources.schemas import INPUT_TABLES
 
 # A day on which fine particles set the index, at about 112.08.
@@ -95,6 +103,66 @@ def pollution(day_number: int, hour: float = 0, location_id: int = 1, **changes)
     return _reading(POLLUTION_MEASURES, day_number, hour, location_id) | changes
 
 
+def fetch(forecast_id: int, fetched_at: datetime, readings: Iterable[Mapping] | None, location_id: int = 1) -> dict:
+    """A forecast fetch that lists the given weather or pollution readings in the provider's nested form."""
+    entries = None if readings is None else [entry(reading) for reading in readings]
+    return {"forecast_id": forecast_id, "location_id": location_id, "fetched_at": fetched_at, "list": entries}
+
+
+def entry(reading: Mapping) -> dict:
+    """A reading in the provider's nested form."""
+    if "temp" in reading:
+        main = {"temp": reading["temp"], "humidity": reading["humidity"]}
+        return {"dt": reading["dt"], "main": main, "wind": {"speed": reading["wind_speed"]}}
+    components = {name: reading[name] for name in CONCENTRATIONS}
+    return {"dt": reading["dt"], "main": {"aqi": reading["aqi"]}, "components": components}
+
+
+def response(response_id: int, body: str | None, **changes) -> dict:
+    """A successful answer to a history request, but for the changes."""
+    request = {"location_id": 1, "range_start": 0, "range_end": 100, "fetched_at": moment(1), "http_status": 200}
+    return {"response_id": response_id, "body": body, **request, **changes}
+
+
+def registered(model: TreeEnsemble, version: int = 1, name: str = "daily_index", **changes) -> dict:
+    """A row of the model registry."""
+    stored = {"feature_names": model.feature_names, "base_value": model.base_value, "nodes": model.nodes()}
+    return {"model_id": version, "name": name, "version": version, "created_at": moment(1), **stored, **changes}
+
+
+def feature_rows(spark: SparkSession, features: np.ndarray, labels: np.ndarray) -> DataFrame:
+    """Complete feature rows from a matrix with one column per feature. Each row is a location of its own."""
+    frame = pd.DataFrame(features, columns=FEATURES).assign(location_id=range(len(labels)), date=day(1), us_aqi=labels)
+    return spark.createDataFrame(pa.Table.from_pandas(frame))
+
+
+class Stopped(Exception):
+    """Stands in for a job being killed."""
+
+
+@contextmanager
+def stopping_at(path_part: str, after_commit: bool = False) -> Iterator[None]:
+    """Expect the block to be stopped just before, or just after, it commits its first write to a matching path."""
+
+    def write_or_stop(spark: SparkSession, path: str, text: str) -> None:
+        if after_commit or path_part not in path:
+            write_text(spark, path, text)
+        if path_part in path:
+            raise Stopped("stopped for the test")
+
+    with patch("hazecast.sources.folders.write_text", write_or_stop), pytest.raises(Exception, match="for the test"):
+        yield
+
+
+@contextmanager
+def started_together(spark: SparkSession, names: Iterable[str], folder: str) -> Iterator[dict[str, Future]]:
+    """Run ready-made queries a few at a time. On small tables, one alone would leave most cores idle."""
+    queries = all_queries()
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(lambda query: query(spark, folder).toArrow(), queries[name]) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
 def _reading(measures: Iterable[str], day_number: int, hour: float, location_id: int) -> dict:
     when = {"dt": second(day_number, hour), "fetched_at": moment(day_number, hour + 0.5)}
     return {"location_id": location_id, **when, **{name: USUAL[name] for name in measures}}
