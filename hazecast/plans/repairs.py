@@ -45,10 +45,13 @@ def repair_late_readings(readings: FeedPair, features: KeyedTable, arrived_since
     Only days with a late reading are aggregated again. `arrived_since` leaves out what an earlier repair has covered.
     """
     is_news = is_late() if arrived_since is None else is_late() & (F.col("fetched_at") >= arrived_since)
-    dated = readings.stacked().withColumn("date", utc_date())
-    suspect_days = dated.where(is_news).select(*DAY_KEY).distinct()
-    totals = second_totals(dated.join(suspect_days, list(DAY_KEY), "left_semi"), F.bool_or(is_news).alias("has_news"))
-    days = means_of_totals(totals, F.expr("bool_or(has_news) AS is_touched"))
+    stacked = readings.stacked()
+    late = stacked.where(is_news).select(F.expr("location_id AS suspect"), utc_date().alias("day"))
+    suspects = materialize(late.distinct())
+    totals = second_totals(stacked, F.bool_or(is_news).alias("has_news"))
+    # If the stored suspects are small enough to broadcast, Spark moves this join ahead of the first shuffle.
+    is_suspect = F.expr("location_id = suspect") & (utc_date() == F.col("day"))
+    days = means_of_totals(totals.join(suspects, is_suspect, "left_semi"), F.expr("bool_or(has_news) AS is_touched"))
     return repair(features, days.where("is_touched"))
 
 

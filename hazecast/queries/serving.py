@@ -15,7 +15,6 @@ from hazecast.session import no_rows
 from hazecast.sources.inputs import Inputs
 from hazecast.sources.registry import latest_versions, load_all_models, load_model
 from hazecast.sources.schemas import ATTRIBUTIONS
-from hazecast.workspace import materialize
 
 
 def latest_model_version(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,7 +88,8 @@ def _explained_holdout(
 ) -> tuple[DataFrame, int]:
     """The holdout's attributions and the size of their background; none without a model or a background."""
     if served := load_model(_versions(spark, folder)):
-        split = materialize(chronological_split(spark, folder))
+        # Building the split twice from the narrow archive costs less than storing its wide rows once.
+        split = chronological_split(spark, folder)
         if explainer := summarise_background(served.model, background_of(split)):
             return attributions(holdout_rows(split), explainer), explainer.rows
     return no_rows(spark, ATTRIBUTIONS), 0

@@ -107,8 +107,9 @@ class Warehouse:
         """Readings from history responses. The latest fetch holds a key, in whatever order responses are ingested."""
         schema = f"""feed STRING, location_id BIGINT, dt BIGINT, response_id BIGINT, {doubles(MEASURES)},
             fetched_at TIMESTAMP, entry_no INT"""
-        latest = ("fetched_at", "response_id", "entry_no")
-        return self._table("history_readings", schema, ("feed", *READING_KEY), event_date=utc_date(), precedence=latest)
+        key, latest = ("feed", *READING_KEY), ("fetched_at", "response_id", "entry_no")
+        # The table is large, written often and never read by its writer, so it is seldom worth writing out anew.
+        return self._table("history_readings", schema, key, event_date=utc_date(), precedence=latest, max_upserts=1000)
 
     @property
     def issued_forecasts(self) -> KeyedTable:
