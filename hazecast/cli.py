@@ -41,6 +41,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     spark = build_session(options.master)
     warehouse = Warehouse(spark, options.output, options.table, options.table_version)
+    if options.command in _NEED_FEATURES and not warehouse.features.exists():
+        raise SystemExit(f"Version {options.table_version} of {options.table} does not exist; run load or backfill.")
     options.command(Inputs(spark, options.input), warehouse, options)
 
 
@@ -131,6 +133,9 @@ def _query(inputs: Inputs, warehouse: Warehouse, options: Options) -> None:
     all_queries()[options.name](inputs.spark, inputs.folder).write.parquet(warehouse.root)
 
 
+_NEED_FEATURES = (_add_day, _catch_up, _repair_late, _repair_uploads, _retrain, _forecast, _daily_cycle)
+
+
 def _served(warehouse: Warehouse) -> RegisteredModel:
     served = load_model(warehouse.registry.versions())
     if served is None:

@@ -118,7 +118,7 @@ def importance(attributed: DataFrame) -> DataFrame:
 
 
 def beeswarm(attributed: DataFrame, bin_width: float = 1.0) -> DataFrame:
-    """A beeswarm chart's points in bins: per feature and bin centred on `phi`, how many fall there, and their values."""
+    """A beeswarm chart's points in bins: per feature and bin centred on `phi`, their number and their values."""
     bins = attributed.groupBy("feature", F.expr(f"floor(phi / {bin_width}D + 0.5D) * {bin_width}D AS phi"))
     return bins.agg(
         F.expr("count(*) AS holdout_rows"),

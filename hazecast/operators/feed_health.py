@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.columns import DAY_KEY
@@ -96,11 +96,17 @@ def approximate_coverage(readings: FeedPair) -> DataFrame:
     periods = sketches.selectExpr("*", "explode(array(STRING(date), left(STRING(date), 7), 'all')) AS period")
     return periods.groupBy("feed", "period").agg(
         F.expr("sum(delivered_rows) AS delivered_rows"),
-        F.expr("hll_sketch_estimate(hll_union_agg(locations)) AS distinct_locations"),
-        F.expr("hll_sketch_estimate(hll_union_agg(readings)) AS distinct_readings"),
+        _distinct_count("locations").alias("distinct_locations"),
+        _distinct_count("readings").alias("distinct_readings"),
     )
 
 
+def _distinct_count(sketches: str) -> Column:
+    # A sketch that has never been merged estimates by the order of its rows. Merged with itself, it forgets that order.
+    merged = F.hll_union_agg(sketches)
+    return F.hll_sketch_estimate(F.hll_union(merged, merged))
+
+
 def _day_counts(readings: FeedPair) -> DataFrame:
     """Per location and day with a reading, each feed's rows and the seconds they share. No measure is read."""
     by_day = second_totals(readings.stacked()).groupBy("location_id", utc_date().alias("date"))

@@ -56,7 +56,9 @@ def fetch_daily_means(fetches: FeedPair) -> DataFrame:
 def feed_accuracy(fetches: FeedPair, observed_days: DataFrame) -> DataFrame:
     """Per measure and lead time, how far the fetches' daily means miss those observed later."""
     expected = fetch_daily_means(fetches).where(f"lead_days BETWEEN 1 AND {HORIZONS}")
-    both = expected.alias("expected").join(observed_days.alias("observed"), list(DAY_KEY))
+    # With the lead time in the key, both sides are shuffled, so adaptive execution can split a much-fetched location.
+    observed = observed_days.selectExpr("*", f"explode(sequence(1, {HORIZONS})) AS lead_days")
+    both = expected.alias("expected").join(observed.alias("observed"), [*DAY_KEY, "lead_days"])
     groups = ", ".join(f"'{name}', expected.{name}, observed.{name}" for name in MEASURES)
     compared = both.selectExpr("lead_days", f"stack({len(MEASURES)}, {groups}) AS (measure, forecast, truth)")
     metrics = error_metrics(compared, ["measure", "lead_days"], observed="truth", predicted="forecast")

@@ -8,7 +8,7 @@ from hazecast.sources import responses
 from hazecast.sources.inputs import FeedPair, Inputs
 from hazecast.sources.tables import KeyedTable
 from hazecast.sources.warehouse import Warehouse
-from hazecast.workspace import materialize
+from hazecast.workspace import cached
 
 
 def backfill(inputs: Inputs, warehouse: Warehouse) -> KeyedTable:
@@ -17,18 +17,18 @@ def backfill(inputs: Inputs, warehouse: Warehouse) -> KeyedTable:
     Each body is parsed once, and failed or malformed responses go to quarantine. Every output replaces its predecessor
     only once it is whole, so a stopped backfill is simply run again.
     """
-    unpacked = materialize(inputs.responses().each(responses.unpack_responses).stacked())
-    readings = FeedPair.unstacked(unpacked).each(responses.readings)
+    with cached(inputs.responses().each(responses.unpack_responses).stacked()) as unpacked:
+        warehouse.quarantined_responses.upsert(responses.unusable(unpacked))
+        readings = FeedPair.unstacked(unpacked).each(responses.readings)
+        side_by_side(
+            inputs.spark,
+            lambda: warehouse.hourly_csv.write(observations(readings)),
+            lambda: _store_features(readings, warehouse),
+        )
+    return warehouse.features
 
-    def store_features() -> None:
-        warehouse.daily_csv.write(daily_measures(readings))
-        features = row_lag_features(with_us_aqi(warehouse.daily_csv.read()))
-        warehouse.load_features(complete_rows(features), "Complete daily feature rows from history responses")
 
-    side_by_side(
-        inputs.spark,
-        lambda: warehouse.quarantined_responses.upsert(responses.unusable(unpacked)),
-        lambda: warehouse.hourly_csv.write(observations(readings)),
-        store_features,
-    )
-    return warehouse.features
+def _store_features(readings: FeedPair, warehouse: Warehouse) -> None:
+    warehouse.daily_csv.write(daily_measures(readings))
+    features = row_lag_features(with_us_aqi(warehouse.daily_csv.read()))
+    warehouse.load_features(complete_rows(features), "Complete daily feature rows from history responses")

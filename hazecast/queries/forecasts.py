@@ -11,7 +11,7 @@ from hazecast.functions.missing import all_present
 from hazecast.models.recursion import DAYS_BEFORE
 from hazecast.operators import forecast_feeds, forecasting
 from hazecast.operators.features import lookback_start, row_lag_features
-from hazecast.operators.pairing import daily_means
+from hazecast.operators.pairing import daily_means, daily_measures
 from hazecast.plans.daily_cycle import run_daily_cycle
 from hazecast.plans.daily_features import load_from_readings
 from hazecast.plans.forecasting import days_known_today, forecast
@@ -77,7 +77,7 @@ def forecast_skill_by_horizon(spark: SparkSession, folder: str, today: date = TO
     """The error of past days' forecasts with the provider's real fetches, beside that of assuming no change."""
     inputs = Inputs(spark, folder)
     if served := load_model(inputs.table("model_versions")):
-        steps = forecasting.replay(_days_around_fetches(inputs, today), inputs.forecasts(), served.model)
+        steps = forecasting.replay(daily_means(_readings_near_fetches(inputs, today)), inputs.forecasts(), served.model)
     else:
         steps = no_rows(spark, f"{_STEPS}, origin_aqi DOUBLE")
     return forecasting.skill_by_horizon(steps)
@@ -86,12 +86,12 @@ def forecast_skill_by_horizon(spark: SparkSession, folder: str, today: date = TO
 def forecast_feed_accuracy(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
     """How far the provider's forecasts miss the daily means observed one to three days later."""
     inputs = Inputs(spark, folder)
-    return forecast_feeds.feed_accuracy(inputs.forecasts(), _days_around_fetches(inputs, today))
+    return forecast_feeds.feed_accuracy(inputs.forecasts(), daily_measures(_readings_near_fetches(inputs, today)))
 
 
-def _days_around_fetches(inputs: Inputs, today: date) -> DataFrame:
-    """The finished days that any fetch can bear on. Fetches are kept for days, so years of readings are not read."""
+def _readings_near_fetches(inputs: Inputs, today: date) -> FeedPair:
+    """The readings of the finished days that any fetch can bear on. Fetches are kept for days, readings for years."""
     fetch_times = FeedPair(*(rows.select("fetched_at") for rows in inputs.forecasts())).stacked()
     first_fetch = fetch_times.agg(F.min(fetch_date())).first()[0] or today
     first_day, last_day = first_fetch - timedelta(days=DAYS_BEFORE), today - timedelta(days=1)
-    return daily_means(inputs.readings().where(taken_between(first_day, last_day)))
+    return inputs.readings().where(taken_between(first_day, last_day))

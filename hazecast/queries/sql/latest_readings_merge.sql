@@ -1,4 +1,5 @@
-SELECT location_id, dt, aqi, co, no2, o3, so2, pm2_5, pm10, nh3, count(*) OVER (PARTITION BY location_id, dt) AS deliveries
+SELECT location_id, dt, aqi, co, no2, o3, so2, pm2_5, pm10, nh3,
+    count(*) OVER (PARTITION BY location_id, dt) AS deliveries
 FROM {dated_readings of pollution_hourly}
 QUALIFY row_number() OVER (
     PARTITION BY location_id, dt

@@ -11,7 +11,7 @@ from hazecast.sources.inputs import StreamingInputs
 from hazecast.sources.registry import RegisteredModel
 from hazecast.sources.warehouse import Warehouse
 from hazecast.streaming.running import Stream
-from hazecast.workspace import cached
+from hazecast.workspace import materialize
 
 
 def forecast_stream(inputs: StreamingInputs, warehouse: Warehouse, served: RegisteredModel, today: date) -> Stream:
@@ -20,18 +20,19 @@ def forecast_stream(inputs: StreamingInputs, warehouse: Warehouse, served: Regis
     The state is each location's newest fetch of either feed, so an older fetch that arrives late changes nothing.
     """
 
-    def refresh(newest: DataFrame, _batch_id: int) -> None:
-        with cached(newest):
-            fetch_ids = newest.selectExpr(
-                "location_id",
-                f"{served.version}L AS version",
-                "weather.forecast_id AS weather_forecast_id",
-                "pollution.forecast_id AS pollution_forecast_id",
-            )
-            everywhere = days_known_today(inputs.static().readings(), warehouse.features, today)
-            known = everywhere.join(fetch_ids, "location_id", "left_semi")
-            steps = forecast_from(today, known, future_inputs(newest), served.model)
-            warehouse.live_forecasts.upsert(steps.join(fetch_ids, "location_id"))
+    def refresh(changed: DataFrame, _batch_id: int) -> None:
+        # Stored rather than cached: Spark 4.1 can fail to plan a join of a sorted, cached table with itself.
+        newest = materialize(changed)
+        fetch_ids = newest.selectExpr(
+            "location_id",
+            f"{served.version}L AS version",
+            "weather.forecast_id AS weather_forecast_id",
+            "pollution.forecast_id AS pollution_forecast_id",
+        )
+        everywhere = days_known_today(inputs.static().readings(), warehouse.features, today)
+        known = everywhere.join(fetch_ids, "location_id", "left_semi")
+        steps = forecast_from(today, known, future_inputs(newest), served.model)
+        warehouse.live_forecasts.upsert(steps.join(fetch_ids, "location_id"))
 
     writer = newest_fetches(inputs.forecasts()).writeStream.outputMode("update").foreachBatch(refresh)
     return Stream(inputs.spark, writer, warehouse.stream_folder("forecasts"))

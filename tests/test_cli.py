@@ -17,6 +17,8 @@ def stated(name):
 
 
 def test_load_add_a_day_and_forecast(run, warehouse):
+    with pytest.raises(SystemExit, match="does not exist"):
+        run("add-day")
     run("load", "--source", "readings", "--before", "2026-03-04")
     run("add-day", "--day", "2026-03-04")
     assert_same_rows(warehouse.features.read(), stated("daily_feature_increment"))

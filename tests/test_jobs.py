@@ -68,10 +68,12 @@ def test_a_stopped_backfill_is_completed_by_running_it_again(spark, warehouse):
 
 
 def test_the_daily_job_never_lags_its_own_row_and_reports_whom_it_skips(spark, landing, warehouse):
+    days = range(1, 10)
+    land(landing, weather_hourly=[weather(n, temp=n) for n in days], pollution_hourly=[pollution(n) for n in days])
     folder = land(
         landing,
-        weather_hourly=[weather(n, temp=n) for n in range(1, 10)] + [weather(7, 0, 2), weather(8, 0, 3), weather(8, 1, 4)],
-        pollution_hourly=[pollution(n) for n in range(1, 10)] + [pollution(7, 0, 2), pollution(8, 0, 4)],
+        weather_hourly=[weather(7, location_id=2), weather(8, location_id=3), weather(8, hour=1, location_id=4)],
+        pollution_hourly=[pollution(7, location_id=2), pollution(8, location_id=4)],
     )
     readings = Inputs(spark, folder).readings()
     features = load_from_readings(readings, warehouse, before=day(8))

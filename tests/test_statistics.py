@@ -10,7 +10,7 @@ from hazecast.operators.feed_health import approximate_coverage
 from hazecast.operators.quantiles import concentration_quantiles, index_quantiles
 from hazecast.queries import exploration, monitoring
 from hazecast.queries.sql import statement
-from hazecast.sources.inputs import Inputs
+from hazecast.sources.inputs import FeedPair, Inputs
 from tests.helpers import data_folder, day, land, pollution, run_duckdb, table, values, weather
 
 
@@ -68,6 +68,14 @@ def test_repeats_change_only_the_delivered_rows(spark, landing):
     assert (found["2026-02-28"], found["2026-03"], found["all"]) == ((2, 1, 1), (6, 2, 3), (8, 2, 4))
 
 
+def test_distinct_counts_ignore_order_repeats_and_partitioning(spark):
+    def estimates(first, stop, step, partitions):
+        rows = spark.range(first, stop, step, partitions).selectExpr("id % 50000 AS location_id", "0L AS dt")
+        return {row[3:] for row in approximate_coverage(FeedPair(rows, rows)).collect()}
+
+    assert estimates(0, 50_000, 1, 1) == estimates(50_000, 0, -1, 1) == estimates(0, 150_000, 1, 7)
+
+
 @pytest.fixture(scope="module")
 def largest():
     return data_folder("sf0.1")
