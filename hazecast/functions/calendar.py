@@ -16,6 +16,11 @@ def utc_date(epoch_seconds: str = "dt") -> Column:
     return F.expr(f"date_from_unix_date(try_cast(floor({epoch_seconds} / {DAY_SECONDS}) AS INT))")
 
 
+def instant(epoch_seconds: str = "dt") -> Column:
+    """The timestamp of epoch seconds. A number too large to be a time gives null rather than failing the job."""
+    return F.expr(f"timestamp_micros(try_multiply({epoch_seconds}, 1000000L))")
+
+
 def fetch_date() -> Column:
     """The UTC day of `fetched_at`."""
     return utc_date("unix_seconds(fetched_at)")
@@ -38,7 +43,7 @@ def taken_before(day: date) -> Column:
 
 def day_close() -> Column:
     """The instant at which the day of `dt` closes."""
-    return F.expr(f"timestamp_seconds(dt - pmod(dt, {DAY_SECONDS}) + {CLOSE_AFTER_SECONDS})")
+    return instant(f"try_add(dt, {CLOSE_AFTER_SECONDS} - pmod(dt, {DAY_SECONDS}))")
 
 
 def is_late() -> Column:

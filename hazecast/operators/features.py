@@ -8,7 +8,6 @@ from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hazecast.columns import DAILY_SERIES, DAY_KEY, FEATURE_ROW, FEATURES, LABEL, LAG_STEPS, LAGS, Lag
 from hazecast.functions.missing import all_present

@@ -13,25 +13,25 @@ from hazecast.models.scoring import Regressor
 from hazecast.operators.evaluation import error_metrics
 from hazecast.operators.features import IN_DATE_ORDER
 from hazecast.operators.forecast_feeds import future_inputs, newest_fetches
-from hazecast.operators.versions import winners
 from hazecast.sources.inputs import FeedPair
 
 _DAY_COLUMNS = (*DAY_KEY, *DAILY_SERIES)
 _ORIGIN = ("location_id", "origin_date")
+_IS_NEWEST = f"lead(date) OVER ({IN_DATE_ORDER}) IS NULL AS is_newest"
 
 
 def estimate_today(days: DataFrame, today: date) -> DataFrame:
     """Each location's newest row among `days`, dated today. `is_carried` says that it comes from an earlier day."""
-    newest = winners(days.select(*_DAY_COLUMNS), ["location_id"], ["date"])
+    newest = days.selectExpr(*_DAY_COLUMNS, _IS_NEWEST).where("is_newest")
     dated = (f"DATE'{today}' AS date", *DAILY_SERIES, f"date < DATE'{today}' AS is_carried")
     return newest.selectExpr("location_id", *dated)
 
 
 def known_days(history: DataFrame, today_so_far: DataFrame, today: date) -> DataFrame:
     """The history before today, and a row for today: the means so far, or else the last history row carried over."""
-    past = history.select(*_DAY_COLUMNS)
-    estimate = estimate_today(past.unionByName(today_so_far.select(*_DAY_COLUMNS)), today)
-    return past.unionByName(estimate.drop("is_carried"))
+    days = history.select(*_DAY_COLUMNS).unionByName(today_so_far.select(*_DAY_COLUMNS)).selectExpr("*", _IS_NEWEST)
+    dates = f"IF(is_newest AND date < DATE'{today}', array(date, DATE'{today}'), array(date))"
+    return days.selectExpr("location_id", f"explode({dates}) AS date", *DAILY_SERIES)
 
 
 def forecast_from(today: date, known: DataFrame, future: DataFrame, model: Regressor) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.columns import MEASURES, READING_KEY, WEATHER_MEASURES
-from hazecast.functions.calendar import utc_date
+from hazecast.functions.calendar import instant, utc_date
 from hazecast.operators.air_index import with_us_aqi
 from hazecast.sources.inputs import FeedPair
 
@@ -26,7 +26,7 @@ IS_PAIRED = "weather_rows > 0 AND pollution_rows > 0"
 def observations(readings: FeedPair) -> DataFrame:
     """Every pair as a row, with its 11 measures and `datetime`. Readings without a partner vanish."""
     pairs = readings.weather.join(readings.pollution, list(READING_KEY))
-    return pairs.selectExpr(*READING_KEY, *MEASURES, "timestamp_seconds(dt) AS datetime")
+    return pairs.select(*READING_KEY, *MEASURES, instant().alias("datetime"))
 
 
 def second_totals(stacked: DataFrame, *also: Column, by: tuple[str, ...] = READING_KEY) -> DataFrame:

@@ -24,11 +24,17 @@ def shared_folder(spark: SparkSession) -> str:
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
         folder = tempfile.mkdtemp(prefix="hazecast-")
         atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Let iterative fits cut their lineage in the shared folder."""
+    folder = shared_folder(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(folder)
+
+
 def new_folder(spark: SparkSession) -> str:
     """The path of a folder inside the shared one that no other run uses."""
     return f"{shared_folder(spark)}/hazecast-{uuid.uuid4().hex}"

@@ -11,7 +11,7 @@ from hazecast.models import deep_boosting, learners, linear, neural
 from hazecast.models.growing import grow_trees
 from hazecast.models.per_location import fit_per_location, holdout_predictions
 from hazecast.models.scoring import MissingInputError, with_predictions
-from hazecast.models.training_set import TrainingSet
+from hazecast.models.training_set import TrainingSet, add_up
 from hazecast.models.trees import Split, TreeEnsemble, leaf_numbers
 from tests.helpers import feature_rows, values
 
@@ -90,6 +90,23 @@ def test_every_leaf_of_deep_boosting_holds_the_mean_residual_of_all_its_rows(spa
     assert model.predict(columns(features)) == approx(labels - residuals, abs=1e-9)
 
 
+@pytest.mark.parametrize(("name", "module"), [("deep boosting", deep_boosting), ("network", neural)])
+def test_losing_all_cached_shards_after_every_pass_changes_nothing(spark, monkeypatch, name, module):
+    def add_up_and_lose_blocks(partials):
+        total = add_up(partials)
+        context = spark.sparkContext._jsc
+        for rdd_id in context.getPersistentRDDs():
+            context.sc().env().blockManager().master().removeRdd(rdd_id, True)
+        return total
+
+    features, labels = sample(2_000)
+    monkeypatch.setattr(neural, "PATIENCE", 1)
+    undisturbed = SMALL_LEARNERS[name](training_set(spark, features, labels))
+    monkeypatch.setattr(module, "add_up", add_up_and_lose_blocks)
+    disturbed = SMALL_LEARNERS[name](training_set(spark, features, labels))
+    assert disturbed.predict(columns(features)) == approx(undisturbed.predict(columns(features)), abs=1e-9)
+
+
 def test_a_grown_stump_is_the_best_of_all_splits():
     features, labels = sample(60)
     features = features.round()

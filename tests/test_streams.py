@@ -99,7 +99,8 @@ def test_closed_days_leave_the_state(inputs, warehouse, landing, build, per_seco
 
 def test_a_day_closes_at_six_by_the_clock_and_is_never_revised(inputs, warehouse, landing):
     last_moment = moment(2, 6 - 1 / 3600)
-    land(landing, weather_hourly=[weather(1), weather(1, 1), weather(400)], pollution_hourly=[pollution(1, co=1)])
+    ahead_of_time = [weather(400), weather(1, dt=2**63 - 1)]
+    land(landing, weather_hourly=[weather(1), weather(1, 1), *ahead_of_time], pollution_hourly=[pollution(1, co=1)])
     daily_rollup_stream(inputs, warehouse).run(last_moment)
     assert warehouse.closed_days.read().count() == 0
     arrivals = {3: last_moment, 99: moment(2, 6)}
