@@ -46,9 +46,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options.command(Inputs(spark, options.input), warehouse, options)
 
 
-def _backfill(inputs: Inputs, warehouse: Warehouse, _: Options) -> None:
+def _backfill(inputs: Inputs, warehouse: Warehouse, options: Options) -> None:
     """Build the feature table from landed history responses."""
-    backfill(inputs, warehouse)
+    backfill(inputs, warehouse, options.keep_stored)
 
 
 def _load(inputs: Inputs, warehouse: Warehouse, options: Options) -> None:
@@ -166,7 +166,7 @@ def _parser() -> argparse.ArgumentParser:
     today = {"type": date.fromisoformat, "default": datetime.now(UTC).date(), "help": "default: today, UTC"}
     yesterday = {**today, "default": today["default"] - timedelta(days=1), "help": "default: yesterday, UTC"}
 
-    add("backfill", _backfill)
+    add("backfill", _backfill).add_argument("--keep-stored", action="store_true", help="upsert instead of replacing")
     load = add("load", _load)
     load.add_argument("--source", choices=("archive", "readings", "both"), default="both")
     load.add_argument("--before", **today)

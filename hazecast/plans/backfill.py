@@ -11,9 +11,11 @@ from hazecast.sources.warehouse import Warehouse
 from hazecast.workspace import cached
 
 
-def backfill(inputs: Inputs, warehouse: Warehouse) -> KeyedTable:
+def backfill(inputs: Inputs, warehouse: Warehouse, keep_stored: bool = False) -> KeyedTable:
     """Export the paired readings and their daily means as CSV, and replace the feature table with the complete rows.
 
+    With `keep_stored` the rows are upserted instead, which adds new locations to a table that is in use.
+
     Each body is parsed once, and failed or malformed responses go to quarantine. Every output replaces its predecessor
     only once it is whole, so a stopped backfill is simply run again.
     """
@@ -23,12 +25,15 @@ def backfill(inputs: Inputs, warehouse: Warehouse) -> KeyedTable:
         side_by_side(
             inputs.spark,
             lambda: warehouse.hourly_csv.write(observations(readings)),
-            lambda: _store_features(readings, warehouse),
+            lambda: _store_features(readings, warehouse, keep_stored),
         )
     return warehouse.features
 
 
-def _store_features(readings: FeedPair, warehouse: Warehouse) -> None:
+def _store_features(readings: FeedPair, warehouse: Warehouse, keep_stored: bool) -> None:
     warehouse.daily_csv.write(daily_measures(readings))
-    features = row_lag_features(with_us_aqi(warehouse.daily_csv.read()))
-    warehouse.load_features(complete_rows(features), "Complete daily feature rows from history responses")
+    rows = complete_rows(row_lag_features(with_us_aqi(warehouse.daily_csv.read())))
+    if keep_stored and warehouse.features.exists():
+        warehouse.features.upsert(rows)
+    else:
+        warehouse.load_features(rows, "Complete daily feature rows from history responses")

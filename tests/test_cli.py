@@ -1,5 +1,6 @@
 """The command line, from a first load to a stored forecast."""
 
+import pyarrow as pa
 import pytest
 
 from hazecast.cli import main
@@ -30,6 +31,13 @@ def test_load_add_a_day_and_forecast(run, warehouse):
     assert_same_rows(warehouse.issued_forecasts.read(), stated("three_day_forecast").drop_columns("day_label"))
 
 
+def test_a_backfill_can_add_its_locations_to_a_table_in_use(run, warehouse):
+    run("load", "--source", "archive", "--before", "2026-03-05")
+    run("backfill", "--keep-stored")
+    expected = pa.concat_tables([stated("feature_table_load"), stated("backfill_features")])
+    assert_same_rows(warehouse.features.read(), expected)
+
+
 def test_merging_uploads_twice(run, warehouse):
     run("merge-uploads")
     run("merge-uploads")
