@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.llm.arrays import bounded_slices, list_array, offsets_of, ranges, run_offsets
-from hazecast.llm.frames import let, stored, whole_text
+from hazecast.llm.frames import let, stored, unnest_with, whole_text
 from hazecast.llm.text_arrays import code_points, fold, folding_table, text_slices
 
 LEAKS = "ARRAY<STRUCT<item_id BIGINT, edits INT>>"
@@ -64,9 +64,7 @@ def find_leaks(
     empty texts neither leak nor are leaked, a repeated item is listed once, and a null `item_id` is an id like others.
     A larger benchmark than `passages_per_pass` is searched part by part, which bounds what any process holds.
     """
-    return _with_leaks(docs, benchmark, tolerance, passages_per_pass).select(
-        F.inline(F.array(F.col("doc").withField("leaks", F.col("leaks"))))
-    )
+    return unnest_with(_with_leaks(docs, benchmark, tolerance, passages_per_pass), "leaks", F.col("leaks"))
 
 
 def drop_contaminated(

@@ -57,6 +57,12 @@ def stored(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def unnest_with(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """The fields of the struct `doc` as columns, with `value` in place of the one of this name or else after them."""
+    columns = {field.lower(): F.col("doc")[field].alias(field) for field in rows.schema["doc"].dataType.names}
+    return rows.select(*(columns | {name: value.alias(name)}).values())
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)`, with the value computed once per row even if the body uses it for each element of an array."""
     return F.transform(F.array(value), body)[0]

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hazecast.llm.arrays import list_array, run_offsets
-from hazecast.llm.frames import whole_text
+from hazecast.llm.frames import unnest_with, whole_text
 from hazecast.llm.text_arrays import text_slices, utf8
 from hazecast.llm.trigram_queries import ANY_TEXT, Query, trigram_query
 
@@ -82,7 +82,7 @@ def redact_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, mask: str = "
         return pa.array([_masked(text, spans, mask) if spans else None for text, spans in checked], pa.string())
 
     rows = candidates(build_index(docs, _trigrams_of(rules)), rules)
-    return _with_field(rows, "text", F.coalesce(redacted(whole_text(rows), "suspected"), "text"))
+    return unnest_with(rows, "text", F.coalesce(redacted(whole_text(rows), "suspected"), "text"))
 
 
 def build_index(docs: DataFrame, trigrams: Collection[int] | None = None) -> DataFrame:
@@ -136,19 +136,13 @@ def search_index(index: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
         return pa.array([spans for _, spans in _verified(texts, suspected, rules)], _ARROW_SPANS)
 
     rows = candidates(index, rules)
-    return _with_field(rows, "secrets", secrets(whole_text(rows), "suspected"))
+    return unnest_with(rows, "secrets", secrets(whole_text(rows), "suspected"))
 
 
 def _trigrams_of(rules: Sequence[Rule]) -> set[int]:
     return set().union(*(trigram_query(rule.compiled()).trigrams() for rule in rules))
 
 
-def _with_field(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    return rows.select("doc", value.alias("value")).select(
-        F.inline(F.array(F.col("doc").withField(name, F.col("value"))))
-    )
-
-
 def _postings(texts: pa.Array, indexed: np.ndarray) -> pa.MapArray:
     data, offsets = utf8(texts)
     wide = data.astype(np.int32)
