@@ -44,7 +44,8 @@ def whole_text(rows: DataFrame) -> Column:
 def stored(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a table in the shared folder, which cuts their lineage and outlives any executor.
 
-    Nothing needs the shuffle files behind a stored table, so Spark is told to free them right away.
+    Nothing needs the shuffle files behind a stored table, so Spark is told to free them right away. Storing an
+    aggregate before joining it back also lets Spark split the join's hot keys, which it cannot do within one stage.
     """
     spark = rows.sparkSession
     folder = new_folder(spark)
@@ -57,6 +58,11 @@ def stored(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def hashed(side: DataFrame) -> DataFrame:
+    """The narrow side of a join with the texts. Hashing it spares them a sort, and gives one plan at every size."""
+    return side.hint("shuffle_hash")
+
+
 def unnest_with(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """The fields of the struct `doc` as columns, with `value` in place of the one of this name or else after them."""
     columns = {field.lower(): F.col("doc")[field].alias(field) for field in rows.schema["doc"].dataType.names}

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazecast.llm.arrays import list_values, owners, run_offsets
-from hazecast.llm.frames import let, stored, whole_text
+from hazecast.llm.frames import hashed, let, stored, whole_text
 from hazecast.llm.suffix_arrays import anchored_segments, longest_previous_factors, sort_suffixes
 from hazecast.llm.text_arrays import text_slices, utf8
 
@@ -57,7 +57,7 @@ def remove_repeats(
     whole = copies.select(*_TEXT, "start", (F.col("start") + F.col("windows") + (min_bytes - 1)).alias("end"))
     spans = stored(_maximal_spans(whole.union(_matched_windows(distinct, min_bytes, keep_first, bucket_suffixes))))
 
-    marked = texts.join(spans, _TEXT, "left").withColumn("spans", F.coalesce("spans", F.array()))
+    marked = texts.join(hashed(spans), _TEXT, "left").withColumn("spans", F.coalesce("spans", F.array()))
     return marked.select("doc_id", F.length("text").cast("long").alias("n_bytes"), "spans", _kept().alias("kept"))
 
 
@@ -77,10 +77,10 @@ def _segments_with_shared_anchors(texts: DataFrame, window: int) -> DataFrame:
 
     schema = "doc_key BIGINT, text_key INT, " + ", ".join(f"{name} BIGINT" for name in _SEGMENT)
     segments = stored(texts.select(*_TEXT, "text").mapInArrow(cut, schema))
-    shared = segments.groupBy("anchor").agg(F.sum("places").alias("places")).where("places > 1")
+    shared = stored(segments.groupBy("anchor").agg(F.sum("places").alias("places")).where("places > 1"))
     wanted = segments.join(shared, "anchor", "left_semi").groupBy(_TEXT)
     wanted = stored(wanted.agg(F.sort_array(F.collect_set(F.struct(*_SEGMENT))).alias("segments")))
-    fetched = texts.join(wanted, _TEXT).select(*_TEXT, F.inline_outer(let(F.col("text"), with_bytes)))
+    fetched = texts.join(hashed(wanted), _TEXT).select(*_TEXT, F.inline_outer(let(F.col("text"), with_bytes)))
     return fetched.withColumn("digest", F.unhex(F.sha2("bytes", 256)))
 
 
@@ -101,7 +101,7 @@ def _matched_windows(segments: DataFrame, window: int, keep_first: bool, bucket_
     part_of_step = F.transform(steps, lambda at: F.pmod(F.xxhash64(_bytes(F.col("bytes"), at, at + window)), parts))
     undivided = F.array(F.struct(F.lit(0).cast("long").alias("part"), steps.alias("steps")))
     shares = F.inline_outer(F.when(parts == 1, undivided).otherwise(let(part_of_step, by_part)))
-    suffixes = segments.join(groups, "anchor").select("anchor", "bytes", "earliest.*", shares)
+    suffixes = segments.join(hashed(groups), "anchor").select("anchor", "bytes", "earliest.*", shares)
 
     def match(bucket: pa.Table) -> pa.Table:
         bucket = bucket.sort_by([(name, "ascending") for name in (*_TEXT, "start")]).combine_chunks().to_batches()[0]
