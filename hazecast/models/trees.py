@@ -100,12 +100,5 @@ def leaf_numbers(tree: Tree, columns: Columns) -> np.ndarray:
     return np.broadcast_to(reached(tree), len(next(iter(columns.values()))))
 
 
-def with_leaf_values(tree: Tree, values: Iterator[float]) -> Tree:
-    """The same splits with other leaf values, taken from left to right."""
-    if not isinstance(tree, Split):
-        return next(values)
-    return tree._replace(left=with_leaf_values(tree.left, values), right=with_leaf_values(tree.right, values))
-
-
 def _leaf_values(tree: Tree) -> list[float]:
     return _leaf_values(tree.left) + _leaf_values(tree.right) if isinstance(tree, Split) else [tree]

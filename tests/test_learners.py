@@ -1,9 +1,12 @@
 """The learners, on small tables with a planted relation."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
+from pyspark.sql import functions as F
 from pytest import approx
 
 from hazecast.columns import FEATURES
@@ -52,6 +55,7 @@ SMALL_LEARNERS = {
     "deep boosting": lambda train: deep_boosting.fit_deep_boosting(train, trees=20),
     "network": neural.fit_neural_net,
 }
+BRIEF_LEARNERS = {**SMALL_LEARNERS, "network": lambda train: neural.fit_neural_net(train, max_passes=2)}
 
 
 @pytest.mark.parametrize("name", SMALL_LEARNERS)
@@ -79,7 +83,7 @@ def test_converted_trees_predict_what_mllib_does(spark):
 
 
 def test_every_leaf_of_deep_boosting_holds_the_mean_residual_of_all_its_rows(spark, monkeypatch):
-    monkeypatch.setattr(deep_boosting, "CHECKPOINT_EVERY_BLOCKS", 2)
+    monkeypatch.setattr(deep_boosting, "CHECKPOINT_EVERY_TREES", 20)
     features, labels = sample(3_000)
     model = deep_boosting.fit_deep_boosting(training_set(spark, features, labels), trees=37, depth=4, rate=0.15)
     assert len(model.trees) == 37 and max(node["node"] for node in model.nodes()) < 2**5
@@ -100,13 +104,37 @@ def test_losing_all_cached_shards_after_every_pass_changes_nothing(spark, monkey
         return total
 
     features, labels = sample(2_000)
-    monkeypatch.setattr(neural, "PATIENCE", 1)
-    undisturbed = SMALL_LEARNERS[name](training_set(spark, features, labels))
+    undisturbed = BRIEF_LEARNERS[name](training_set(spark, features, labels))
     monkeypatch.setattr(module, "add_up", add_up_and_lose_blocks)
-    disturbed = SMALL_LEARNERS[name](training_set(spark, features, labels))
+    disturbed = BRIEF_LEARNERS[name](training_set(spark, features, labels))
     assert disturbed.predict(columns(features)) == approx(undisturbed.predict(columns(features)), abs=1e-9)
 
 
+@pytest.mark.parametrize("name", ["deep boosting", "network"])
+def test_one_and_eight_partitions_give_the_same_model(spark, name):
+    train, unseen = training_set(spark, *sample(2_000)), columns(sample(500, seed=1)[0])
+    one, eight = (BRIEF_LEARNERS[name](replace(train, partitions=count)).predict(unseen) for count in (1, 8))
+    assert eight == approx(one, abs=1e-8)
+
+
+def test_the_forest_depends_neither_on_the_cores_nor_on_how_its_input_lies(spark, monkeypatch):
+    def forest(cores):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        return SMALL_LEARNERS["forest"](TrainingSet.of(feature_rows(spark, *sample(9_000)).repartition(cores)))
+
+    assert forest(2) == forest(7)
+
+
+@pytest.mark.parametrize("partition", [0, 7])
+def test_a_signal_in_any_single_partition_decides_the_first_split(spark, partition):
+    rows = feature_rows(spark, *sample(4_000))
+    signal = f"IF(pmod(hash(location_id, date), 8) = {partition} AND {FEATURES[9]} > 0, 5000, 0)"
+    train = TrainingSet(rows.withColumn("us_aqi", F.expr(f"us_aqi + {signal}")), 4_000, partitions=8)
+    assert train.matrices().map(lambda lines: bool(lines[-1].max() > 4000)).collect() == [n == partition for n in range(8)]
+    for root in deep_boosting.fit_deep_boosting(train, trees=3, depth=2).trees:
+        assert (root.feature, root.threshold) == (FEATURES[9], approx(0, abs=0.1))
+
+
 def test_a_grown_stump_is_the_best_of_all_splits():
     features, labels = sample(60)
     features = features.round()
