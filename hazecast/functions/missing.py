@@ -11,6 +11,11 @@ def nan_as_null(source: str, name: str | None = None) -> Column:
     return F.expr(f"nanvl({source}, CAST(NULL AS DOUBLE)) AS {name or source}")
 
 
+def finite(source: str) -> str:
+    """SQL for the column or nested field `source`, with NaN and the infinities as null."""
+    return f"IF(abs({source}) < DOUBLE('Infinity'), {source}, NULL)"
+
+
 def all_present(columns: Iterable[str]) -> Column:
     """Whether none of the columns is null."""
     return F.expr(" AND ".join(f"{column} IS NOT NULL" for column in columns))

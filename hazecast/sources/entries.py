@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.functions.calendar import utc_date
-from hazecast.functions.missing import nan_as_null
+from hazecast.functions.missing import finite
 from hazecast.sources.schemas import Feed
 
 
@@ -15,7 +15,7 @@ def flatten_entries(rows: DataFrame, feed: Feed, *keep: str, outer: bool = False
     """
     explode = F.posexplode_outer if outer else F.posexplode
     entries = rows.select(*keep, explode("list").alias("entry_no", "entry"))
-    measures = (nan_as_null(f"entry.{path}", name) for name, path in feed.measure_paths.items())
+    measures = (F.expr(finite(f"entry.{path}")).alias(name) for name, path in feed.measure_paths.items())
     return entries.select(*keep, "entry_no", "entry.dt", *measures)
 
 

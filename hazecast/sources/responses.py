@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hazecast.functions.missing import finite
 from hazecast.sources.entries import flatten_entries
 from hazecast.sources.schemas import Feed
 
@@ -17,9 +18,7 @@ def parse_responses(responses: DataFrame, feed: Feed) -> DataFrame:
     A body is parsed once if it fits the feed's schema. Only one that does not is parsed again, entry by entry, so that
     a field of the wrong type becomes null and spoils nothing else.
     """
-    typed = _list_of_body(f"ARRAY<{feed.entry_type}>")
-    loose = F.transform(_list_of_body("VARIANT", "ARRAY<VARIANT>"), lambda entry: _typed_entry(entry, feed))
-    entries = F.when(F.col("http_status") == 200, F.coalesce(typed, loose))
+    entries = F.when(F.col("http_status") == 200, F.coalesce(_typed_list(feed), _loose_list(feed)))
     # Coming out of a generator, `list` is computed once. As a plain column it would be copied into later filters.
     parsed = responses.select("*", F.explode(F.array(entries)).alias("list"))
     fault = "CASE WHEN http_status IS DISTINCT FROM 200 THEN 'http_error' WHEN list IS NULL THEN 'malformed' END"
@@ -39,7 +38,8 @@ def readings(unpacked: DataFrame, feed: Feed) -> DataFrame:
 
 def judge_responses(responses: DataFrame, feed: Feed) -> DataFrame:
     """Add each response's `fault`, its number of `entries` and `incomplete_entries`, and a `verdict`."""
-    has_gap = " OR ".join(f"entry.{path} IS NULL" for path in ("dt", *feed.measure_paths.values()))
+    fields = ("entry.dt", *(finite(f"entry.{path}") for path in feed.measure_paths.values()))
+    has_gap = " OR ".join(f"{field} IS NULL" for field in fields)
     counted = parse_responses(responses, feed).selectExpr(
         "* EXCEPT (list)",
         "BIGINT(coalesce(array_size(list), 0)) AS entries",
@@ -54,23 +54,39 @@ def unusable(parsed: DataFrame) -> DataFrame:
     return parsed.where("fault IS NOT NULL").withColumn("verdict", F.col("fault"))
 
 
-def _list_of_body(declared_type: str, array_type: str | None = None) -> Column:
-    """The body's `list`, empty if it has none; null unless the body is exactly one JSON object that fits the type.
+def _document(body: Column, *fields: str) -> Column:
+    """The body as a struct; null unless it is exactly one JSON object whose declared fields fit their types.
 
-    Spark's parser stops at the end of the first value and ignores what follows. Inside an envelope, any text after
-    that value breaks the syntax, adds a second document or hides the closing field.
+    Spark's parser stops at the end of the first value and ignores what follows. So the body is parsed as the middle
+    one of three array elements. The other two hold its hash, which it cannot contain, so it cannot pose as them.
     """
-    envelope = F.concat(F.lit('{"documents":['), "body", F.lit('],"closed":true}'))
-    schema = f"documents ARRAY<STRUCT<list {declared_type}>>, closed BOOLEAN, misfit STRING"
+    seal = F.md5(body)
+    guard = F.concat(F.lit('{"body_seal":"'), seal, F.lit('"}'))
+    envelope = F.concat(F.lit('{"parts":['), guard, F.lit(","), body, F.lit(","), guard, F.lit("]}"))
+    schema = f"parts ARRAY<STRUCT<{', '.join(('body_seal STRING', *fields))}>>, misfit STRING"
 
-    def checked_list(parsed: Column) -> Column:
-        document = F.get(parsed.documents, 0)
-        whole = parsed.misfit.isNull() & parsed.closed & (F.array_size(parsed.documents) == 1) & document.isNotNull()
-        return F.when(whole, F.coalesce(document.list.try_cast(array_type or declared_type), F.array()))
+    def middle(parsed: Column) -> Column:
+        first, document, last = (F.get(parsed.parts, at) for at in range(3))
+        is_sealed = (F.array_size(parsed.parts) == 3) & (first.body_seal == seal) & (last.body_seal == first.body_seal)
+        return F.when(parsed.misfit.isNull() & is_sealed, document)
 
-    return F.transform(F.array(F.from_json(envelope, schema, _STRICT_JSON)), checked_list)[0]
+    return F.transform(F.array(F.from_json(envelope, schema, _STRICT_JSON)), middle)[0]
 
 
-def _typed_entry(entry: Column, feed: Feed) -> Column:
-    wrapped = F.concat(F.lit('{"entry":'), F.to_json(entry), F.lit("}"))
-    return F.from_json(wrapped, f"entry {feed.entry_type}", _STRICT_JSON).entry
+def _typed_list(feed: Feed) -> Column:
+    """The body's `list`, empty if it has none; null if the body is malformed or anything in the list is mistyped."""
+    document = _document(F.col("body"), f"list ARRAY<{feed.entry_type}>")
+    return F.transform(F.array(document), lambda found: F.when(found.isNotNull(), F.coalesce(found.list, F.array())))[0]
+
+
+def _loose_list(feed: Feed) -> Column:
+    """The same for any well-formed body, by way of its entries' texts."""
+
+    def typed(entry: Column) -> Column:
+        wrapped = F.concat(F.lit('{"entry":'), entry, F.lit("}"))
+        return F.from_json(wrapped, f"entry {feed.entry_type}", _STRICT_JSON).entry
+
+    # With no quotation mark left inside any string, the text of a string entry cannot pass for that of an object.
+    unquoted = F.regexp_replace("body", r'\\(\\|"|u0022)', r"\\/")
+    texts = F.coalesce(_document(unquoted, "list ARRAY<STRING>").list, F.array())
+    return F.when(_document(F.col("body")).isNotNull(), F.transform(texts, typed))

@@ -24,6 +24,9 @@ def test_verdicts(spark):
         **dict.fromkeys([None, "", " ", "null", "5", '""', "[]", f"[{whole}]", "<html></html>"], "malformed"),
         **dict.fromkeys([whole[:-1], whole[:-2], whole[:20], whole + "x", whole + "}", whole + "]}"], "malformed"),
         **dict.fromkeys([whole * 2, f"{whole},{whole}", "{'list':[]}", '{"a":NaN}', '{"list":[{},]}'], "malformed"),
+        **dict.fromkeys([whole + '],"x":[1', whole + '],"closed":true} junk', '{}],"parts":[{},' + whole], "malformed"),
+        **dict.fromkeys([whole.replace("2.5", "1e999"), whole.replace(":1,", ":1.0,")], "incomplete"),
+        whole.replace("2.5", '"warm","unused":1,"unused":2'): "incomplete",
     }
     found = values(judge_responses(answers(spark, *expected), WEATHER), "verdict", by="response_id")
     assert dict(zip(expected, found)) == expected
@@ -36,6 +39,8 @@ def test_a_field_of_the_wrong_type_is_null_and_spoils_nothing_else(spark):
         '{"dt":2.5,"main":{"temp":"NaN","humidity":true},"wind":{"speed":{"x":1}}}': (None, None, None, None),
         '{"DT":3,"main":{"Temp":1,"humidity":-9999},"wind":{"speed":""}}': (None, None, -9999, None),
         **dict.fromkeys(["5", "null", '"{\\"dt\\":4}"', f"[{GOOD}]"], (None, None, None, None)),
+        '{"dt":1.0,"main":{"temp":1e999,"humidity":-1e999},"wind":{"speed":4,"a":1,"a":"\\\\"}}': (None, None, None, 4),
+        '"{\\u0022dt\\u0022:4}"': (None, None, None, None),
         GOOD: (1, 2.5, 3, 4),
     }
     unpacked = unpack_responses(answers(spark, f'{{"list":[{",".join(expected)}]}}'), WEATHER)
