@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.columns import DAY_KEY, FEATURES
@@ -21,9 +21,10 @@ from hazecast.functions.air_index import TOLERANCE
 from hazecast.functions.statistics import correlation
 from hazecast.models.scoring import Columns, as_columns, as_lists, require_inputs
 from hazecast.models.trees import Leaf, TreeEnsemble
+from hazecast.workspace import materialize
 
-# The summary travels with every task. A model whose summary would be larger must be explained in groups of trees.
-MAX_SUMMARY_ROWS = 5_000_000
+# So many counts, and those of one more leaf, travel with the tasks. A model with more is explained in several passes.
+COUNTS_PER_PASS = 2_000_000
 
 # _ORDERS[a, b] is the share of all orders in which a feature comes after `a` given others and before `b` more.
 _ORDERS = np.array(
@@ -33,20 +34,26 @@ _ORDERS = np.array(
 
 @dataclass(frozen=True)
 class Explainer:
-    """A model's leaves, each with the patterns found in the background and the share of its `rows` that has each."""
+    """A model's leaves, and a stored table with the `counts` of each leaf's patterns among the background's `rows`."""
 
-    leaves: list[tuple[Leaf, np.ndarray, np.ndarray]]
+    leaves: list[Leaf]
+    counts: DataFrame
+    passes: list[np.ndarray]
     base: float
     rows: int
 
-    def attribute(self, columns: Columns) -> np.ndarray:
-        """The attributions of a batch, with one line per row and one column per feature."""
-        phi = {name: np.zeros(len(columns[name])) for name in FEATURES}
-        for leaf, background, shares in self.leaves:
-            patterns, positions = _patterns(leaf, columns)
-            for name, effects in zip(leaf.ranges, _leaf_effects(leaf, patterns, background, shares)):
-                phi[name] += effects.take(positions)
-        return np.column_stack(list(phi.values()))
+    def effects(self, numbers: np.ndarray) -> Column:
+        """What the leaves with these consecutive numbers add to a row's attributions, as an array by feature."""
+        found = self.counts.where(F.col("leaf").between(int(numbers[0]), int(numbers[-1]))).toArrow()
+        leaf, patterns, counts = map(np.asarray, found.sort_by([("leaf", "ascending"), ("pattern", "ascending")]).columns)
+        starts, leaves = np.flatnonzero(np.diff(leaf)) + 1, [self.leaves[number] for number in numbers]
+        summary = list(zip(leaves, np.split(patterns, starts), np.split(counts / self.rows, starts)))
+
+        @F.arrow_udf("ARRAY<DOUBLE>")
+        def attribute(*arrays: pa.Array) -> pa.Array:
+            return as_lists(_attribute(summary, as_columns(FEATURES, arrays)))
+
+        return attribute(*FEATURES)
 
 
 def summarise_background(model: TreeEnsemble, background: DataFrame) -> Explainer | None:
@@ -68,17 +75,15 @@ def summarise_background(model: TreeEnsemble, background: DataFrame) -> Explaine
             yield pa.RecordBatch.from_pylist(found)
 
     partial_counts = background.select(*FEATURES).mapInArrow(count_patterns, "leaf BIGINT, pattern BIGINT, rows BIGINT")
-    totals = partial_counts.groupBy("leaf", "pattern").sum("rows").limit(MAX_SUMMARY_ROWS + 1).toArrow()
-    if len(totals) > MAX_SUMMARY_ROWS:
-        raise ValueError(f"The model has over {MAX_SUMMARY_ROWS} leaf patterns; explain its trees in groups.")
-    if not len(totals):
+    counts = materialize(partial_counts.groupBy("leaf", "pattern").agg(F.sum("rows").alias("rows")))
+    by_leaf = counts.groupBy("leaf").agg(F.count("*"), F.max("pattern"), F.max_by("rows", "pattern")).toArrow()
+    if not len(by_leaf):
         return None
-    in_order = totals.sort_by([("leaf", "ascending"), ("pattern", "ascending")])
-    numbers, patterns, counts = map(np.asarray, in_order.columns)
-    starts = np.flatnonzero(np.diff(numbers)) + 1
-    summary = list(zip(leaves, np.split(patterns, starts), np.split(counts / counts[0], starts)))
-    base = sum(leaf.value * shares[found == _all_met(leaf)].sum() for leaf, found, shares in summary)
-    return Explainer(summary, float(base), int(counts[0]))
+    numbers, sizes, fullest, rows = map(np.asarray, by_leaf.sort_by("leaf").columns)
+    reaching = rows * (fullest == [_all_met(leaf) for leaf in leaves])
+    base = np.dot([leaf.value for leaf in leaves], reaching / rows[0])
+    passes = np.split(numbers, np.flatnonzero(np.diff(sizes.cumsum() // COUNTS_PER_PASS)) + 1)
+    return Explainer(leaves, counts, passes, float(base), int(rows[0]))
 
 
 def sample_background(rows: DataFrame, size: int = 100, seed: int = 42) -> DataFrame:
@@ -88,12 +93,11 @@ def sample_background(rows: DataFrame, size: int = 100, seed: int = 42) -> DataF
 
 def attributions(rows: DataFrame, explainer: Explainer) -> DataFrame:
     """One row per complete row and feature: `feature_value`, its attribution `phi`, and the background mean `base`."""
-
-    @F.arrow_udf("ARRAY<DOUBLE>")
-    def attribute(*arrays: pa.Array) -> pa.Array:
-        return as_lists(explainer.attribute(as_columns(FEATURES, arrays)))
-
-    wide = rows.select(*DAY_KEY, F.expr(f"array({', '.join(FEATURES)}) AS inputs"), attribute(*FEATURES).alias("phis"))
+    wide = rows.select(*DAY_KEY, *FEATURES, explainer.effects(explainer.passes[0]).alias("phis"))
+    for numbers in explainer.passes[1:]:
+        wide = materialize(wide).withColumn("more", explainer.effects(numbers))
+        wide = wide.selectExpr(*DAY_KEY, *FEATURES, "zip_with(phis, more, (phi, added) -> phi + added) AS phis")
+    wide = wide.withColumn("inputs", F.array(*FEATURES))
     return wide.selectExpr(*DAY_KEY, "posexplode(arrays_zip(inputs, phis)) AS (position, pair)").selectExpr(
         *DAY_KEY,
         f"array({', '.join(map(repr, FEATURES))})[position] AS feature",
@@ -128,6 +132,16 @@ def beeswarm(attributed: DataFrame, bin_width: float = 1.0) -> DataFrame:
     )
 
 
+def _attribute(summary: list[tuple[Leaf, np.ndarray, np.ndarray]], columns: Columns) -> np.ndarray:
+    """A batch's attributions as [row, feature], from leaves with their background's patterns and shares."""
+    phi = {name: np.zeros(len(columns[name])) for name in FEATURES}
+    for leaf, background, shares in summary:
+        patterns, positions = _patterns(leaf, columns)
+        for name, effects in zip(leaf.ranges, _leaf_effects(leaf, patterns, background, shares)):
+            phi[name] += effects.take(positions)
+    return np.column_stack(list(phi.values()))
+
+
 def _all_met(leaf: Leaf) -> int:
     return (1 << len(leaf.ranges)) - 1
 

@@ -41,8 +41,11 @@ def by_definition(model, used, row, background):
     return phi, worths[frozenset()]
 
 
-@pytest.mark.parametrize(("trees", "used"), [(TANGLED, 4), ([chain(FEATURES[:10])], 10)])
-def test_attributions_equal_the_average_over_all_orders(spark, trees, used):
+@pytest.mark.parametrize(
+    ("trees", "used", "counts_per_pass"), [(TANGLED, 4, 1000), (TANGLED, 4, 12), ([chain(FEATURES[:10])], 10, 1000)]
+)
+def test_attributions_equal_the_average_over_all_orders(spark, monkeypatch, trees, used, counts_per_pass):
+    monkeypatch.setattr("hazecast.models.attribution.COUNTS_PER_PASS", counts_per_pass)
     model = TreeEnsemble(FEATURES, 80.0, trees)
     background, explained = np.split(np.random.default_rng(0).integers(0, 3, (46, len(FEATURES))).astype(float), [40])
     explained[0] = 0
