@@ -9,13 +9,15 @@ from hazecast.plans import daily_features, repairs
 from hazecast.plans.backfill import backfill
 from hazecast.plans.daily_cycle import run_daily_cycle
 from hazecast.plans.forecasting import forecast, issued_on
+from hazecast.plans.rebuild import rebuild
 from hazecast.plans.training import retrain
 from hazecast.queries.catalog import all_queries
 from hazecast.session import build_session
+from hazecast.sources.feature_store import UnknownTableError
 from hazecast.sources.inputs import Inputs, StreamingInputs
 from hazecast.sources.registry import SERVED_NAME, RegisteredModel, load_model
 from hazecast.sources.warehouse import Warehouse
-from hazecast.streaming.closed_days import daily_rollup_stream, feature_stream, model_monitor_stream
+from hazecast.streaming.closed_days import LANDING_DELAY, daily_rollup_stream, feature_stream, model_monitor_stream
 from hazecast.streaming.forecasts import forecast_stream
 from hazecast.streaming.freshness import freshness_stream
 from hazecast.streaming.live_estimate import live_estimate_stream
@@ -28,11 +30,13 @@ Command = Callable[[Inputs, Warehouse, Options], None]
 STREAMS = {
     "responses": response_stream,
     "pairs": pairing_stream,
+    "live-estimate": live_estimate_stream,
+    "freshness": freshness_stream,
+}
+CLOSING_STREAMS = {
     "daily-rollup": daily_rollup_stream,
     "features": feature_stream,
     "model-monitor": model_monitor_stream,
-    "live-estimate": live_estimate_stream,
-    "freshness": freshness_stream,
 }
 
 
@@ -41,9 +45,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     spark = build_session(options.master)
     warehouse = Warehouse(spark, options.output, options.table, options.table_version)
-    if options.command in _NEED_FEATURES and not warehouse.features.exists():
-        raise SystemExit(f"Version {options.table_version} of {options.table} does not exist; run load or backfill.")
-    options.command(Inputs(spark, options.input), warehouse, options)
+    try:
+        options.command(Inputs(spark, options.input), warehouse, options)
+    except UnknownTableError as error:
+        raise SystemExit(f"{error} Run load or backfill first.") from error
 
 
 def _backfill(inputs: Inputs, warehouse: Warehouse, options: Options) -> None:
@@ -61,6 +66,11 @@ def _load(inputs: Inputs, warehouse: Warehouse, options: Options) -> None:
         daily_features.load_from_history(inputs, warehouse, options.before)
 
 
+def _rebuild(inputs: Inputs, warehouse: Warehouse, options: Options) -> None:
+    """Build a new version of the feature table from all sources, beside the one in use."""
+    rebuild(inputs, warehouse, options.new_version, options.today)
+
+
 def _add_day(inputs: Inputs, warehouse: Warehouse, options: Options) -> None:
     """Add one day's feature rows, and count the locations that were skipped."""
     daily_features.add_day(inputs.readings(), warehouse, options.day)
@@ -74,7 +84,7 @@ def _catch_up(inputs: Inputs, warehouse: Warehouse, options: Options) -> None:
 
 def _repair_late(inputs: Inputs, warehouse: Warehouse, options: Options) -> None:
     """Fold late readings into the feature table."""
-    written = repairs.repair_late_readings(inputs.readings(), warehouse.features, options.arrived_since)
+    written = repairs.repair_late_readings(inputs.readings(), warehouse, options.arrived_since)
     written.groupBy("cause").count().show()
 
 
@@ -120,9 +130,12 @@ def _stream(inputs: Inputs, warehouse: Warehouse, options: Options) -> None:
     while True:
         now = options.now or datetime.now(UTC)
         if options.name == "forecasts":
-            forecast_stream(landing, warehouse, _served(warehouse), now.date()).run()
+            stream = forecast_stream(landing, warehouse, now.date())
+        elif options.name in CLOSING_STREAMS:
+            stream = CLOSING_STREAMS[options.name](landing, warehouse, timedelta(seconds=options.landing_delay))
         else:
-            STREAMS[options.name](landing, warehouse).run(now)
+            stream = STREAMS[options.name](landing, warehouse)
+        stream.run(now, options.state_stores)
         if options.every is None:
             return
         time.sleep(options.every)
@@ -133,9 +146,6 @@ def _query(inputs: Inputs, warehouse: Warehouse, options: Options) -> None:
     all_queries()[options.name](inputs.spark, inputs.folder).write.parquet(warehouse.root)
 
 
-_NEED_FEATURES = (_add_day, _catch_up, _repair_late, _repair_uploads, _retrain, _forecast, _daily_cycle)
-
-
 def _served(warehouse: Warehouse) -> RegisteredModel:
     served = load_model(warehouse.registry.versions())
     if served is None:
@@ -170,6 +180,9 @@ def _parser() -> argparse.ArgumentParser:
     load = add("load", _load)
     load.add_argument("--source", choices=("archive", "readings", "both"), default="both")
     load.add_argument("--before", **today)
+    anew = add("rebuild", _rebuild)
+    anew.add_argument("--new-version", type=int, required=True, help="the version to create or replace")
+    anew.add_argument("--today", **today)
     add("add-day", _add_day).add_argument("--day", **yesterday)
     catch_up = add("catch-up", _catch_up)
     catch_up.add_argument("--first-day", type=date.fromisoformat, required=True)
@@ -182,9 +195,12 @@ def _parser() -> argparse.ArgumentParser:
     add("forecast", _forecast).add_argument("--today", **today)
     add("daily-cycle", _daily_cycle).add_argument("--today", **today)
     stream = add("stream", _stream)
-    stream.add_argument("name", choices=(*STREAMS, "forecasts"))
+    stream.add_argument("name", choices=(*STREAMS, *CLOSING_STREAMS, "forecasts"))
     stream.add_argument("--now", type=_instant, help="default: the wall clock")
     stream.add_argument("--files-per-batch", type=int, help="most files that a micro-batch takes from each table")
     stream.add_argument("--every", type=float, metavar="SECONDS", help="keep going, with this pause between runs")
+    stream.add_argument("--state-stores", type=int, help="fixed by the first run; default: the shuffle partitions")
+    delay = {"type": float, "default": LANDING_DELAY.total_seconds(), "metavar": "SECONDS"}
+    stream.add_argument("--landing-delay", **delay, help="how long a closed day waits for files; default: an hour")
     add("query", _query).add_argument("name", choices=all_queries(), metavar="NAME")
     return parser

@@ -10,6 +10,7 @@ CONCENTRATIONS = ("co", "no2", "o3", "so2", "pm2_5", "pm10", "nh3")
 # `aqi` is the provider's own scale from 1 to 5. It has nothing to do with the label, `us_aqi`.
 POLLUTION_MEASURES = ("aqi", *CONCENTRATIONS)
 MEASURES = WEATHER_MEASURES + POLLUTION_MEASURES
+PARTICLES = ("pm2_5", "pm10")
 
 LABEL = "us_aqi"
 DAILY_SERIES = (*MEASURES, LABEL)
@@ -45,3 +46,5 @@ LAG_COLUMNS = tuple(lag.name for lag in LAGS)
 
 FEATURES = (*MEASURES, *LAG_COLUMNS, "month")
 FEATURE_ROW = (*DAY_KEY, *DAILY_SERIES, *LAG_COLUMNS, "month")
+# The further columns of a rebuilt feature table, and the measure that each averages over the seven rows before.
+TRAILING_MEANS = {"pm2_5_7_day_avg": "pm2_5", "temp_7_day_avg": "temp"}

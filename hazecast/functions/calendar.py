@@ -1,6 +1,8 @@
 """UTC days and epoch seconds. Only integer arithmetic is used, so no time zone setting has any effect."""
 
+from collections.abc import Iterable
 from datetime import UTC, date, datetime, time
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +13,16 @@ DAY_SECONDS = 24 * HOUR_SECONDS
 CLOSE_AFTER_SECONDS = DAY_SECONDS + 6 * HOUR_SECONDS
 
 
+class Span(NamedTuple):
+    """A range of epoch seconds with both ends included."""
+
+    first: int
+    last: int
+
+
+ALL_TIME = Span(1 - 2**63, 2**63 - 1)
+
+
 def utc_date(epoch_seconds: str = "dt") -> Column:
     """The UTC day of a column or SQL expression in epoch seconds."""
     return F.expr(f"date_from_unix_date(try_cast(floor({epoch_seconds} / {DAY_SECONDS}) AS INT))")
@@ -36,6 +48,11 @@ def taken_between(first_day: date, last_day: date) -> Column:
     return F.expr(f"dt >= {day_start(first_day)} AND dt < {day_start(last_day) + DAY_SECONDS}")
 
 
+def taken_within(spans: Iterable[Span]) -> Column:
+    """Whether `dt` lies in one of the spans. The plain ranges reach a Parquet scan."""
+    return F.expr(" OR ".join(f"dt >= {first}L AND dt <= {last}L" for first, last in spans) or "false")
+
+
 def taken_before(day: date) -> Column:
     """Whether `dt` lies before a UTC day."""
     return F.expr(f"dt < {day_start(day)}")

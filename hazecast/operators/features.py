@@ -6,10 +6,11 @@ rows a year, however many readings it sends.
 
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from hazecast.columns import DAILY_SERIES, DAY_KEY, FEATURE_ROW, FEATURES, LABEL, LAG_STEPS, LAGS, Lag
+from hazecast.columns import DAILY_SERIES, DAY_KEY, FEATURE_ROW, FEATURES, LABEL, LAG_STEPS, LAGS, TRAILING_MEANS, Lag
 from hazecast.functions.missing import all_present
 
 IN_DATE_ORDER = "PARTITION BY location_id ORDER BY date"
@@ -71,10 +72,10 @@ def holdout_rows(split: DataFrame) -> DataFrame:
     return split.where("split = 'holdout'")
 
 
-def trailing_means(days: DataFrame, measures: Sequence[str], rows: int = 7) -> DataFrame:
-    """Each measure's mean over the up to `rows` rows before the current one, as `<measure>_<rows>_day_avg`."""
-    frame = f"{IN_DATE_ORDER} ROWS BETWEEN {rows} PRECEDING AND 1 PRECEDING"
-    return days.selectExpr(*DAY_KEY, *(f"avg({name}) OVER ({frame}) AS {name}_{rows}_day_avg" for name in measures))
+def with_trailing_means(days: DataFrame) -> DataFrame:
+    """Add the `TRAILING_MEANS`, each over the up to seven rows before the current one."""
+    frame = f"{IN_DATE_ORDER} ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING"
+    return days.selectExpr("*", *(f"avg({source}) OVER ({frame}) AS {name}" for name, source in TRAILING_MEANS.items()))
 
 
 def lookback_start(day: date) -> date:
@@ -87,8 +88,8 @@ def appended_features(stored: DataFrame, new_days: DataFrame) -> DataFrame:
 
     A new day takes the place of a stored row with its key, so appending the same days again gives the same rows.
     """
-    features = lookback_lag_features(overlay(stored, new_days))
-    return features.where("is_overlaid").select(*FEATURE_ROW)
+    features = with_trailing_means(lookback_lag_features(overlay(stored, new_days)))
+    return features.where("is_overlaid").select(*FEATURE_ROW, *TRAILING_MEANS)
 
 
 def repaired_features(stored: DataFrame, corrected_days: DataFrame) -> DataFrame:
@@ -98,15 +99,31 @@ def repaired_features(stored: DataFrame, corrected_days: DataFrame) -> DataFrame
     """
     affected = stored.join(corrected_days.select("location_id"), "location_id", "left_semi")
     reach = f"{IN_DATE_ORDER} ROWS BETWEEN {max(LAG_STEPS)} PRECEDING AND CURRENT ROW"
-    features = row_lag_features(overlay(affected, corrected_days))
+    features = with_trailing_means(row_lag_features(overlay(affected, corrected_days)))
     marked = features.selectExpr(
         *FEATURE_ROW,
+        *TRAILING_MEANS,
         "CASE WHEN NOT is_overlaid THEN 'lagged' WHEN is_beneath THEN 'replaced' ELSE 'inserted' END AS cause",
         f"max(is_overlaid) OVER ({reach}) AS is_reached",
     )
     return marked.where("is_reached").drop("is_reached")
 
 
+def months_to_repair(stored: DataFrame, corrected_days: DataFrame) -> list[date]:
+    """The months of the stored rows that `repaired_features` changes or takes lags from. Only keys are read."""
+    affected = stored.join(corrected_days.select("location_id"), "location_id", "left_semi")
+    around = f"{IN_DATE_ORDER} ROWS BETWEEN {max(LAG_STEPS)} PRECEDING AND {max(LAG_STEPS)} FOLLOWING"
+    days = overlay(affected, corrected_days, ()).selectExpr("date", f"max(is_overlaid) OVER ({around}) AS is_needed")
+    return [row[0] for row in days.where("is_needed").selectExpr("trunc(date, 'month')").distinct().collect()]
+
+
+def first_available(sources: Sequence[DataFrame], values: Sequence[str]) -> DataFrame:
+    """One daily series from several. Each day stands whole as in the first source that has it."""
+    ranked = (rows.selectExpr(*DAY_KEY, *values, f"{rank} AS rank") for rank, rows in enumerate(sources))
+    is_hidden = f"date <=> lag(date) OVER ({IN_DATE_ORDER}, rank) AS is_hidden"
+    return reduce(DataFrame.union, ranked).selectExpr("*", is_hidden).where("NOT is_hidden").drop("rank", "is_hidden")
+
+
 def overlay(beneath: DataFrame, on_top: DataFrame, values: Sequence[str] = DAILY_SERIES) -> DataFrame:
     """One daily series from two. Where both have a day, the row `on_top` stands whole.
 

@@ -13,6 +13,7 @@ from hazecast.models.scoring import Regressor
 from hazecast.operators.evaluation import error_metrics
 from hazecast.operators.features import IN_DATE_ORDER
 from hazecast.operators.forecast_feeds import future_inputs, newest_fetches
+from hazecast.operators.versions import winners
 from hazecast.sources.inputs import FeedPair
 
 _DAY_COLUMNS = (*DAY_KEY, *DAILY_SERIES)
@@ -81,6 +82,21 @@ def skill_by_horizon(steps: DataFrame) -> DataFrame:
     return metrics.select("horizon", "n", "mae", "mse", "persistence_mse")
 
 
+def issued_accuracy(issued: DataFrame, observed_days: DataFrame) -> DataFrame:
+    """Per model version and horizon, the error of stored forecasts. Of a forecast's reruns only the last counts.
+
+    `missing` counts those without a prediction, `unobserved` the others without an observed index, and `n` the rest.
+    """
+    counted = winners(issued, ["location_id", "issue_date", "horizon"], ["issued_at", "issue_id"])
+    dated = counted.withColumn("date", F.date_add("issue_date", "horizon"))
+    judged = dated.join(observed_days.select(*DAY_KEY, LABEL), list(DAY_KEY), "left")
+    judged = judged.withColumn(LABEL, F.expr(f"IF(predicted_aqi IS NULL, NULL, {LABEL})"))
+    counts = (F.expr("count(*) AS forecasts"), F.expr("count_if(predicted_aqi IS NULL) AS missing"))
+    metrics = error_metrics(judged, ["version", "horizon"], *counts, predicted="predicted_aqi")
+    unobserved = "forecasts - missing - n AS unobserved"
+    return metrics.selectExpr("version", "horizon", "forecasts", "missing", unobserved, "n", "bias", "mae", "mse", "r2")
+
+
 def _every_origin(days: DataFrame) -> DataFrame:
     """Each day as an origin, with the observed days around it and their indexes by date."""
     around = f"{IN_DATE_ORDER} RANGE BETWEEN {DAYS_BEFORE} PRECEDING AND {HORIZONS} FOLLOWING"

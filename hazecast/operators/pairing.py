@@ -12,6 +12,7 @@ from hazecast.columns import MEASURES, READING_KEY, WEATHER_MEASURES
 from hazecast.functions.calendar import instant, utc_date
 from hazecast.operators.air_index import with_us_aqi
 from hazecast.sources.inputs import FeedPair
+from hazecast.workspace import materialize
 
 # The totals of a second and their types. Totals of separate batches of readings can simply be added up.
 TOTALS = {
@@ -20,13 +21,44 @@ TOTALS = {
     **{f"{measure}_sum": "DOUBLE" for measure in MEASURES},
     **{f"{measure}_count": "BIGINT" for measure in MEASURES},
 }
+SECOND_TOTALS = "location_id BIGINT, dt BIGINT, " + ", ".join(f"{name} {kind}" for name, kind in TOTALS.items())
 IS_PAIRED = "weather_rows > 0 AND pollution_rows > 0"
+# A second with more pairs than a square of this side is paired in such squares, about so many of them in a task.
+TILE_SIDE, TILES_PER_TASK = 256, 16
+_MAX_TILE_TASKS = 100_000
 
 
 def observations(readings: FeedPair) -> DataFrame:
-    """Every pair as a row, with its 11 measures and `datetime`. Readings without a partner vanish."""
-    pairs = readings.weather.join(readings.pollution, list(READING_KEY))
-    return pairs.select(*READING_KEY, *MEASURES, instant().alias("datetime"))
+    """Every pair as a row, with its 11 measures and `datetime`. Readings without a partner vanish.
+
+    Adaptive execution judges skew by the bytes that enter a join, and so misses a few thousand copies that make
+    millions of pairs. The keys are therefore counted first, and the pairs of a hot one are spread over many tasks.
+    """
+    key = list(READING_KEY)
+    counts = second_totals(readings.stacked()).where(f"DOUBLE(weather_rows) * pollution_rows > {TILE_SIDE**2}")
+    sides = (f"ceil({feed}_rows / {TILE_SIDE}) AS {feed}_tiles" for feed in FeedPair._fields)
+    hot = materialize(counts.selectExpr(*key, *sides))
+    if tiles := hot.selectExpr("sum(weather_tiles * pollution_tiles)").first()[0]:
+        weather, pollution = (rows.join(hot, key, "left_anti") for rows in readings)
+        pairs = weather.join(pollution, key).select(*key, *MEASURES).union(_tiled_pairs(readings, hot, tiles))
+    else:
+        pairs = readings.weather.join(readings.pollution, key)
+    return pairs.select(*key, *MEASURES, instant().alias("datetime"))
+
+
+def _tiled_pairs(readings: FeedPair, hot: DataFrame, tiles: int) -> DataFrame:
+    """Deal a key's weather readings over the rows of a grid and its pollution readings over the columns."""
+    tile = [*READING_KEY, "weather_tile", "pollution_tile"]
+
+    def spread(rows: DataFrame, own: str, other: str) -> DataFrame:
+        # Equal copies can only be dealt out by position. Storing the deal keeps it the same if a task runs again.
+        number = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.col(f"{own}_tiles"))
+        dealt = materialize(rows.join(hot, list(READING_KEY)).withColumn(f"{own}_tile", number))
+        repeated = dealt.selectExpr("*", f"explode(sequence(0, {other}_tiles - 1)) AS {other}_tile")
+        return repeated.repartition(min(tiles // TILES_PER_TASK + 1, _MAX_TILE_TASKS), *tile)
+
+    weather, pollution = spread(readings.weather, "weather", "pollution"), spread(readings.pollution, "pollution", "weather")
+    return weather.join(pollution, tile).select(*READING_KEY, *MEASURES)
 
 
 def second_totals(stacked: DataFrame, *also: Column, by: tuple[str, ...] = READING_KEY) -> DataFrame:
@@ -40,10 +72,9 @@ def second_totals(stacked: DataFrame, *also: Column, by: tuple[str, ...] = READI
     )
 
 
-def add_totals(first: DataFrame, second: DataFrame) -> DataFrame:
-    """The totals of two sets of readings taken together."""
-    sums = (F.expr(f"sum({name}) AS {name}") for name in first.columns if name not in READING_KEY)
-    return first.unionByName(second).groupBy(*READING_KEY).agg(*sums)
+def add_totals(totals: DataFrame) -> DataFrame:
+    """One row for each location and second, from the totals of several batches of readings."""
+    return totals.groupBy(*READING_KEY).agg(*(F.expr(f"sum({name}) AS {name}") for name in TOTALS))
 
 
 def means_of_totals(totals: DataFrame, *also: Column) -> DataFrame:

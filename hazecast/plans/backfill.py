@@ -1,5 +1,8 @@
 """Backfill new locations: from landed history responses to a feature table."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from hazecast.operators.air_index import with_us_aqi
 from hazecast.operators.features import complete_rows, row_lag_features
 from hazecast.operators.pairing import daily_measures, observations
@@ -14,26 +17,31 @@ from hazecast.workspace import cached
 def backfill(inputs: Inputs, warehouse: Warehouse, keep_stored: bool = False) -> KeyedTable:
     """Export the paired readings and their daily means as CSV, and replace the feature table with the complete rows.
 
-    With `keep_stored` the rows are upserted instead, which adds new locations to a table that is in use.
+    With `keep_stored` the rows are upserted instead, which adds new locations to a table that must exist already.
 
     Each body is parsed once, and failed or malformed responses go to quarantine. Every output replaces its predecessor
     only once it is whole, so a stopped backfill is simply run again.
     """
-    with cached(inputs.responses().each(responses.unpack_responses).stacked()) as unpacked:
-        warehouse.quarantined_responses.upsert(responses.unusable(unpacked))
-        readings = FeedPair.unstacked(unpacked).each(responses.readings)
+    in_use = warehouse.features if keep_stored else None
+
+    def store_features(readings: FeedPair) -> None:
+        warehouse.daily_csv.write(daily_measures(readings))
+        rows = complete_rows(row_lag_features(with_us_aqi(warehouse.daily_csv.read())))
+        if in_use:
+            in_use.upsert(rows)
+        else:
+            warehouse.load_features(rows, "Complete daily feature rows from history responses")
+
+    with screened_responses(inputs, warehouse) as readings:
         side_by_side(
-            inputs.spark,
-            lambda: warehouse.hourly_csv.write(observations(readings)),
-            lambda: _store_features(readings, warehouse, keep_stored),
+            inputs.spark, lambda: warehouse.hourly_csv.write(observations(readings)), lambda: store_features(readings)
         )
     return warehouse.features
 
 
-def _store_features(readings: FeedPair, warehouse: Warehouse, keep_stored: bool) -> None:
-    warehouse.daily_csv.write(daily_measures(readings))
-    rows = complete_rows(row_lag_features(with_us_aqi(warehouse.daily_csv.read())))
-    if keep_stored and warehouse.features.exists():
-        warehouse.features.upsert(rows)
-    else:
-        warehouse.load_features(rows, "Complete daily feature rows from history responses")
+@contextmanager
+def screened_responses(inputs: Inputs, warehouse: Warehouse) -> Iterator[FeedPair]:
+    """Parse the history responses once, put the unusable ones in quarantine, and offer the others' readings."""
+    with cached(inputs.responses().each(responses.unpack_responses).stacked()) as unpacked:
+        warehouse.quarantined_responses.upsert(responses.unusable(unpacked))
+        yield FeedPair.unstacked(unpacked).each(responses.readings)

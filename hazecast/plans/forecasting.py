@@ -2,18 +2,22 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from hazecast.functions.calendar import taken_between
+from hazecast.columns import FEATURES, LABEL, LAG_STEPS
+from hazecast.functions.calendar import taken_before, taken_between
+from hazecast.functions.missing import all_present
 from hazecast.models.recursion import HORIZONS
-from hazecast.operators.features import complete_rows, lookback_start
+from hazecast.operators.features import IN_DATE_ORDER, complete_rows, lookback_start, row_lag_features
 from hazecast.operators.forecast_feeds import future_inputs, newest_fetches
-from hazecast.operators.forecasting import forecast_from, known_days
+from hazecast.operators.forecasting import estimate_today, forecast_from, known_days
 from hazecast.operators.pairing import daily_means
 from hazecast.session import no_rows
 from hazecast.sources.inputs import FeedPair, Inputs
 from hazecast.sources.registry import RegisteredModel
 from hazecast.sources.tables import KeyedTable
+from hazecast.workspace import materialize
 
 _FORECAST = """location_id BIGINT, horizon INT, date DATE, day_label STRING, predicted_aqi BIGINT, status STRING,
     version BIGINT"""
@@ -30,11 +34,39 @@ def days_known_today(readings: FeedPair, features: KeyedTable, today: date) -> D
     return known_days(recent_history(features, today), today_so_far, today)
 
 
+def estimate_from_readings(readings: FeedPair, today: date) -> DataFrame:
+    """Each location's means so far today or else its last complete day of the lookback, without a feature table.
+
+    Whether a day is complete depends on the seven rows before it, however old they are. So the readings are taken in
+    widening steps: today's, the recent ones where there is no pair today, and older ones where rows are still lacking.
+    """
+
+    def means(period: Column, locations: DataFrame, how: str) -> DataFrame:
+        return daily_means(FeedPair(*(rows.where(period).join(locations, "location_id", how) for rows in readings)))
+
+    reach, is_history = max(LAG_STEPS), F.col("date") >= lookback_start(today)
+    first_day = lookback_start(today) - timedelta(days=2 * reach)
+    so_far = materialize(daily_means(readings.where(taken_between(today, today))))
+    days = materialize(means(taken_between(first_day, today - timedelta(days=1)), so_far, "left_anti"))
+
+    rows = row_lag_features(days).selectExpr("*", f"row_number() OVER ({IN_DATE_ORDER}) <= {reach} AS is_cut_off")
+    hopeful = rows.where(is_history & (all_present((LABEL, *FEATURES)) | F.col("is_cut_off")))
+    undecided = materialize(hopeful.groupBy("location_id").agg(F.expr("max_by(is_cut_off, date) AS open")).where("open"))
+    if not undecided.isEmpty():
+        days = days.union(means(taken_before(first_day), undecided, "left_semi"))
+    history = complete_rows(row_lag_features(days)).where(is_history)
+    return estimate_today(so_far.union(history.select(*so_far.columns)), today)
+
+
 def forecast(inputs: Inputs, features: KeyedTable, served: RegisteredModel | None, today: date) -> DataFrame:
     """The next three days for every location that has readings today or recent history; no rows without a model."""
+    return forecast_after(days_known_today(inputs.readings(), features, today), inputs, served, today)
+
+
+def forecast_after(known: DataFrame, inputs: Inputs, served: RegisteredModel | None, today: date) -> DataFrame:
+    """The same from `days_known_today` that are at hand already."""
     if served is None:
         return no_rows(inputs.spark, _FORECAST)
-    known = days_known_today(inputs.readings(), features, today)
     future = future_inputs(newest_fetches(inputs.forecasts()))
     return forecast_from(today, known, future, served.model).selectExpr("*", f"{served.version}L AS version")
 

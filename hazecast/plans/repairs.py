@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.columns import DAILY_SERIES, DAY_KEY
-from hazecast.functions.calendar import is_late, utc_date
+from hazecast.functions.calendar import is_late, taken_within, utc_date
 from hazecast.operators.air_index import with_us_aqi
-from hazecast.operators.features import repaired_features
+from hazecast.operators.features import months_to_repair, repaired_features
 from hazecast.operators.pairing import means_of_totals, second_totals
+from hazecast.operators.time_spans import spans_of_days
 from hazecast.sources.inputs import FeedPair
 from hazecast.sources.tables import KeyedTable
 from hazecast.sources.uploads import invalid_lines, parse_upload_lines, winning_days
@@ -39,25 +40,34 @@ def repair_after_uploads(uploads: DataFrame, warehouse: Warehouse) -> DataFrame:
     return repair(warehouse.features, winning_days(screen_uploads(uploads, warehouse)))
 
 
-def repair_late_readings(readings: FeedPair, features: KeyedTable, arrived_since: datetime | None = None) -> DataFrame:
-    """Redo the days on which a late reading has a partner. Returns the keys written, with their `cause`.
+def repair_late_readings(readings: FeedPair, warehouse: Warehouse, arrived_since: datetime | None = None) -> DataFrame:
+    """Redo the days on which a late reading has a partner, and those that a stream closed without a punctual one.
 
-    Only days with a late reading are aggregated again. `arrived_since` leaves out what an earlier repair has covered.
+    Returns the keys written, with their `cause`. `arrived_since` leaves out what an earlier repair has covered.
     """
-    is_news = is_late() if arrived_since is None else is_late() & (F.col("fetched_at") >= arrived_since)
-    stacked = readings.stacked()
-    late = stacked.where(is_news).select(F.expr("location_id AS suspect"), utc_date().alias("day"))
-    suspects = materialize(late.distinct())
-    totals = second_totals(stacked, F.bool_or(is_news).alias("has_news"))
+    return repair(warehouse.features, days_to_redo(readings, warehouse.stragglers.read(), arrived_since))
+
+
+def days_to_redo(readings: FeedPair, stragglers: DataFrame, arrived_since: datetime | None) -> DataFrame:
+    """The daily means that late and straggling readings change. Only their days' measures are read."""
+    is_news, stacked = is_late(), readings.stacked()
+    if arrived_since:
+        is_news &= F.col("fetched_at") >= arrived_since
+        stragglers = stragglers.where(F.col("noticed_at") >= arrived_since)
+    late = stacked.where(is_news).select("location_id", utc_date().alias("date"))
+    suspects = materialize(late.union(stragglers.select(*DAY_KEY)).distinct().toDF("suspect", "day"))
+    on_their_days = stacked.where(taken_within(spans_of_days(suspects, "day")))
+    totals = second_totals(on_their_days, F.bool_or(is_news).alias("has_news"))
     # If the stored suspects are small enough to broadcast, Spark moves this join ahead of the first shuffle.
     is_suspect = F.expr("location_id = suspect") & (utc_date() == F.col("day"))
     days = means_of_totals(totals.join(suspects, is_suspect, "left_semi"), F.expr("bool_or(has_news) AS is_touched"))
-    return repair(features, days.where("is_touched"))
+    return days.join(stragglers, list(DAY_KEY), "left").where("is_touched OR noticed_at IS NOT NULL")
 
 
 def repair(features: KeyedTable, corrected_means: DataFrame) -> DataFrame:
     """Upsert corrected days and the rows whose lags reach them. Returns the keys written, with their `cause`."""
     corrected = materialize(with_us_aqi(corrected_means).select(*DAY_KEY, *DAILY_SERIES))
-    rows = materialize(repaired_features(features.read(), corrected))
+    stored = features.read_months(months_to_repair(features.read(), corrected))
+    rows = materialize(repaired_features(stored, corrected))
     features.upsert(rows)
     return rows.select(*DAY_KEY, "cause")

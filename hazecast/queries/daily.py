@@ -2,13 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazecast.columns import DAY_KEY, POLLUTION_MEASURES
+from hazecast.columns import DAY_KEY, PARTICLES, POLLUTION_MEASURES, TRAILING_MEANS
 from hazecast.operators import air_index, features, filling, history, pairing
 from hazecast.operators.versions import current_readings
 from hazecast.sources.inputs import Inputs
 
-_PARTICLES = ("pm2_5", "pm10")
-
 
 def archived_days(spark: SparkSession, folder: str) -> DataFrame:
     """The archive's daily means with their index: the twelve series that all exploration starts from."""
@@ -42,14 +40,14 @@ def calendar_lags(spark: SparkSession, folder: str) -> DataFrame:
 
 def trailing_means(spark: SparkSession, folder: str) -> DataFrame:
     """Means of fine particles and temperature over the seven rows before each archived day."""
-    return features.trailing_means(Inputs(spark, folder).archive(), ("pm2_5", "temp"))
+    return features.with_trailing_means(Inputs(spark, folder).archive()).select(*DAY_KEY, *TRAILING_MEANS)
 
 
 def mask_and_interpolate(spark: SparkSession, folder: str) -> DataFrame:
     """The archive's particle series, with days marked as faulty blanked and all holes interpolated."""
     inputs = Inputs(spark, folder)
-    masked = filling.mask_days(inputs.archive(), inputs.table("masked_days"), _PARTICLES)
-    return filling.interpolate_days(masked.select(*DAY_KEY, "is_masked", *_PARTICLES), _PARTICLES)
+    masked = filling.mask_days(inputs.archive(), inputs.table("masked_days"), PARTICLES)
+    return filling.interpolate_days(masked.select(*DAY_KEY, "is_masked", *PARTICLES), PARTICLES)
 
 
 def fill_pollution_readings(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ from hazecast.operators.history import with_recency
 from hazecast.plans import forecasting
 from hazecast.plans.backfill import backfill
 from hazecast.plans.daily_features import add_day, catch_up, load_from_archive, load_from_history, load_from_readings
+from hazecast.plans.rebuild import rebuild
 from hazecast.plans.repairs import repair_after_uploads, repair_late_readings
 from hazecast.queries import TODAY
 from hazecast.queries.daily import lag_features
@@ -22,11 +23,25 @@ def backfill_features(spark: SparkSession, folder: str) -> DataFrame:
     return backfill(Inputs(spark, folder), Warehouse.scratch(spark)).read()
 
 
+def backfill_into_existing_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The archive's feature table after the rows of a backfill have been merged into it."""
+    warehouse = Warehouse.scratch(spark)
+    warehouse.load_features(lag_features(spark, folder), "Daily feature rows from the archive")
+    return backfill(Inputs(spark, folder), warehouse, keep_stored=True).read()
+
+
 def feature_table_load(spark: SparkSession, folder: str) -> DataFrame:
     """The feature table as loaded from the archive."""
     return load_from_archive(Inputs(spark, folder).archive(), Warehouse.scratch(spark)).read()
 
 
+def feature_table_rebuild(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
+    """Version 2 of the feature table, rebuilt from all sources with interpolated particles and trailing means."""
+    inputs, warehouse = Inputs(spark, folder), Warehouse.scratch(spark)
+    load_from_archive(inputs.archive(), warehouse)
+    return rebuild(inputs, warehouse, version=2, today=today).read()
+
+
 def daily_feature_increment(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
     """The feature table of the live readings after the daily job has added yesterday."""
     readings, warehouse = Inputs(spark, folder).readings(), Warehouse.scratch(spark)
@@ -47,9 +62,9 @@ def daily_catch_up(spark: SparkSession, folder: str, today: date = TODAY, missed
 
 def late_reading_repair(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
     """The stored rows that are rewritten when late readings are folded in. `is_new` marks days that had no row."""
-    readings = Inputs(spark, folder).readings().where(taken_before(today))
-    features = load_from_readings(readings.where(~is_late()), Warehouse.scratch(spark), before=today)
-    written = repair_late_readings(readings, features)
+    readings, warehouse = Inputs(spark, folder).readings().where(taken_before(today)), Warehouse.scratch(spark)
+    features = load_from_readings(readings.where(~is_late()), warehouse, before=today)
+    written = repair_late_readings(readings, warehouse)
     return features.read().join(written.selectExpr(*DAY_KEY, "cause = 'inserted' AS is_new"), list(DAY_KEY))
 
 

@@ -5,22 +5,23 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazecast.columns import FEATURES, LABEL
-from hazecast.functions.calendar import fetch_date, taken_before, taken_between
-from hazecast.functions.missing import all_present
+from hazecast.columns import MEASURES
+from hazecast.functions.calendar import fetch_date, taken_between
 from hazecast.models.recursion import DAYS_BEFORE
 from hazecast.operators import forecast_feeds, forecasting
-from hazecast.operators.features import lookback_start, row_lag_features
+from hazecast.operators.air_index import with_us_aqi
+from hazecast.operators.features import first_available
 from hazecast.operators.pairing import daily_means, daily_measures
 from hazecast.plans.daily_cycle import run_daily_cycle
 from hazecast.plans.daily_features import load_from_readings
-from hazecast.plans.forecasting import days_known_today, forecast
+from hazecast.plans.forecasting import days_known_today, estimate_from_readings, forecast, forecast_after
 from hazecast.queries import TODAY
 from hazecast.queries.daily import archived_days
 from hazecast.session import no_rows
 from hazecast.sources.inputs import FeedPair, Inputs
-from hazecast.sources.registry import load_model
+from hazecast.sources.registry import SERVED_NAME, load_model
 from hazecast.sources.warehouse import Warehouse
+from hazecast.workspace import materialize
 
 _STEPS = """location_id BIGINT, origin_date DATE, horizon INT, date DATE, predicted_aqi BIGINT, status STRING,
     us_aqi DOUBLE"""
@@ -28,10 +29,7 @@ _STEPS = """location_id BIGINT, origin_date DATE, horizon INT, date DATE, predic
 
 def today_estimate(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
     """Each location's means and index over today's readings so far, or else its last recent complete day."""
-    readings = Inputs(spark, folder).readings().where(taken_before(today + timedelta(days=1)))
-    is_history = (F.col("date") >= lookback_start(today)) & all_present((LABEL, *FEATURES))
-    candidates = row_lag_features(daily_means(readings)).where((F.col("date") == today) | is_history)
-    return forecasting.estimate_today(candidates, today)
+    return estimate_from_readings(Inputs(spark, folder).readings(), today)
 
 
 def forecast_daily_means(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,8 +53,9 @@ def dashboard_series(spark: SparkSession, folder: str, today: date = TODAY) -> D
     """The line that a location's dashboard draws: the recent index, today's estimate and the three days ahead."""
     inputs = Inputs(spark, folder)
     features = load_from_readings(inputs.readings(), Warehouse.scratch(spark), before=today)
-    ahead = forecast(inputs, features, load_model(inputs.table("model_versions")), today)
-    return forecasting.chart_series(days_known_today(inputs.readings(), features, today), ahead, today)
+    known = materialize(days_known_today(inputs.readings(), features, today))
+    ahead = forecast_after(known, inputs, load_model(inputs.table("model_versions")), today)
+    return forecasting.chart_series(known, ahead, today)
 
 
 def daily_cycle(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
@@ -89,6 +88,18 @@ def forecast_feed_accuracy(spark: SparkSession, folder: str, today: date = TODAY
     return forecast_feeds.feed_accuracy(inputs.forecasts(), daily_measures(_readings_near_fetches(inputs, today)))
 
 
+def issued_forecast_accuracy(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
+    """How far past runs' stored forecasts missed the index observed later, beside the error recorded for each model."""
+    inputs, yesterday = Inputs(spark, folder), today - timedelta(days=1)
+    issued = inputs.table("issued_forecasts")
+    first_day = issued.agg(F.min(F.date_add("issue_date", "horizon"))).first()[0] or today
+    archived = inputs.archive().where(F.col("date").between(first_day, yesterday))
+    live = daily_measures(inputs.readings().where(taken_between(first_day, yesterday)))
+    accuracy = forecasting.issued_accuracy(issued, with_us_aqi(first_available([archived, live], MEASURES)))
+    served = inputs.table("model_versions").where(F.col("name") == SERVED_NAME)
+    return accuracy.join(served.selectExpr("version", "mse AS recorded_mse"), "version", "left")
+
+
 def _readings_near_fetches(inputs: Inputs, today: date) -> FeedPair:
     """The readings of the finished days that any fetch can bear on. Fetches are kept for days, readings for years."""
     fetch_times = FeedPair(*(rows.select("fetched_at") for rows in inputs.forecasts())).stacked()

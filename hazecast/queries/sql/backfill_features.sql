@@ -1,5 +1,2 @@
-WITH paired AS (
-    SELECT *, make_timestamp(dt * 1000000)::DATE AS date
-    FROM {weather_history_scan} JOIN {pollution_history_scan} USING (location_id, dt)
-), days AS {means_by_day of paired}
+WITH days AS {backfilled_means}
 SELECT * FROM {row_lags of days} WHERE COLUMNS(*) IS NOT NULL

@@ -1,6 +1,6 @@
 """Run each stream over everything that has landed, and return the table it keeps."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,13 +9,13 @@ from hazecast.operators.feed_health import with_silence
 from hazecast.plans.daily_features import load_from_readings
 from hazecast.queries import NOW, TODAY
 from hazecast.sources.inputs import Inputs, StreamingInputs
-from hazecast.sources.registry import load_model
+from hazecast.sources.registry import SERVED_NAME, load_model
 from hazecast.sources.warehouse import Warehouse
 from hazecast.streaming.closed_days import daily_rollup_stream, feature_stream, model_monitor_stream
 from hazecast.streaming.forecasts import forecast_stream
 from hazecast.streaming.freshness import freshness_stream
 from hazecast.streaming.live_estimate import live_estimate_stream
-from hazecast.streaming.pairs import paired_readings, pairing_stream
+from hazecast.streaming.pairs import pairing_stream
 from hazecast.streaming.responses import response_stream
 
 
@@ -30,7 +30,7 @@ def stream_hourly_join(spark: SparkSession, folder: str, now: datetime = NOW) ->
     """Every pair of punctual weather and pollution readings."""
     warehouse = Warehouse.scratch(spark)
     pairing_stream(StreamingInputs(spark, folder), warehouse).run(now)
-    return paired_readings(warehouse)
+    return warehouse.paired_readings.read()
 
 
 def stream_daily_rollup(spark: SparkSession, folder: str, now: datetime = NOW) -> DataFrame:
@@ -73,7 +73,27 @@ def stream_feed_freshness(spark: SparkSession, folder: str, today: date = TODAY)
 def stream_forecast_refresh(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
     """Each location's three-day forecast from its newest fetches, with the ids of those fetches."""
     inputs, warehouse = Inputs(spark, folder), Warehouse.scratch(spark)
-    if served := load_model(inputs.table("model_versions")):
-        load_from_readings(inputs.readings(), warehouse, before=today)
-        forecast_stream(StreamingInputs(spark, folder), warehouse, served, today).run()
+    warehouse.registry.start_from(inputs.table("model_versions"))
+    load_from_readings(inputs.readings(), warehouse, before=today)
+    forecast_stream(StreamingInputs(spark, folder), warehouse, today).run()
     return warehouse.live_forecasts.read()
+
+
+def stream_forecast_rollover(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
+    """The live forecast in three phases: before the newest model is published, after that, and on the next day."""
+    inputs, warehouse = Inputs(spark, folder), Warehouse.scratch(spark)
+    versions, tomorrow = inputs.table("model_versions"), today + timedelta(days=1)
+    newest = load_model(versions)
+    is_newest = f"name = '{SERVED_NAME}' AND version = {newest.version}" if newest else "false"
+
+    def after_run(phase: int, day: date) -> DataFrame:
+        forecast_stream(StreamingInputs(spark, folder), warehouse, day).run()
+        return warehouse.live_forecasts.read().selectExpr(f"{phase} AS phase", "*")
+
+    warehouse.registry.start_from(versions.where(f"NOT ({is_newest})"))
+    load_from_readings(inputs.readings(), warehouse, before=today)
+    with_earlier_model = after_run(1, today)
+    warehouse.registry.take_over(versions.where(is_newest))
+    with_newest_model = after_run(2, today)
+    load_from_readings(inputs.readings(), warehouse, before=tomorrow)
+    return with_earlier_model.union(with_newest_model).union(after_run(3, tomorrow))

@@ -1,4 +1,4 @@
-"""A session with the settings that suit these jobs, and small helpers around one. Results depend on no setting."""
+"""A session with the settings that suit these jobs, and small helpers around one."""
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -14,14 +14,14 @@ START_DEFAULTS = {
     # Lets Spark drop the learners' checkpoints once nothing uses them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
+# These change no result, only speed and memory. Reading the input tables applies them to any session that lacks them.
 SQL_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
     # HotSpot never compiles a longer method. Past this size Spark splits the stage into small methods instead.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Split the hot partitions of a join even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A response body can exceed a megabyte, and a batch of 4,096 of them would not fit a column vector.
-    "spark.sql.parquet.columnarReaderBatchSize": "1024",
+    "spark.sql.parquet.columnarReaderBatchSize": "128",
 }
 
 
@@ -29,7 +29,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or reuse a session. `settings`, and whatever spark-submit has set, win over `SQL_DEFAULTS`."""
     builder = SparkSession.builder.appName("hazecast").config(map={**START_DEFAULTS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    set_where_unset(spark, SQL_DEFAULTS)
+    set_where_unset(spark, {**SQL_DEFAULTS, "spark.sql.session.timeZone": "UTC"})
     return spark
 
 

@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazecast.columns import DAY_KEY
-from hazecast.sources.folders import write_text
 from hazecast.sources.schemas import FEATURE_ROWS
 from hazecast.sources.tables import KeyedTable
 
 _EVENT_TIME = "date"
-_DESCRIPTOR = "name STRING, version BIGINT, description STRING, key ARRAY<STRING>, event_time STRING"
+
+
+class UnknownTableError(LookupError):
+    """A feature table was asked for by a name or version that has never been loaded."""
 
 
 @dataclass(frozen=True)
@@ -22,22 +24,27 @@ class FeatureStore:
     spark: SparkSession
     root: str
 
+    def exists(self, name: str, version: int) -> bool:
+        """Whether a load of this version has finished."""
+        return self._table(name, version).exists()
+
     def table(self, name: str, version: int) -> KeyedTable:
-        """One version of a table, to read or upsert."""
-        path = f"{self._folder(name, version)}/rows"
-        return KeyedTable(self.spark, path, FEATURE_ROWS, DAY_KEY, event_date=F.col(_EVENT_TIME), check_keys=True)
+        """An existing version of a table with its own columns, to read or upsert."""
+        return self._table(name, version, self.describe(name, version).get("schema", FEATURE_ROWS))
 
-    def load(self, name: str, version: int, rows: DataFrame, description: str) -> KeyedTable:
+    def load(self, name: str, version: int, rows: DataFrame, description: str, schema: str = FEATURE_ROWS) -> KeyedTable:
         """Create one version, or replace all it holds. Null or repeated keys are refused and change nothing."""
-        table = self.table(name, version)
-        table.replace(rows)
-        descriptor = dict(name=name, version=version, description=description, key=DAY_KEY, event_time=_EVENT_TIME)
-        write_text(self.spark, f"{self._folder(name, version)}/table.json", json.dumps(descriptor))
+        table = self._table(name, version, schema)
+        recorded = dict(name=name, version=version, description=description, key=DAY_KEY, event_time=_EVENT_TIME)
+        table.replace(rows, note=json.dumps({**recorded, "schema": schema}))
         return table
 
-    def describe(self, name: str, version: int) -> DataFrame:
-        """What was recorded at the version's last load: name, version, description, key and event time."""
-        return self.spark.read.schema(_DESCRIPTOR).json(f"{self._folder(name, version)}/table.json")
+    def describe(self, name: str, version: int) -> dict:
+        """What was recorded with the version's last load: name, version, description, key, event time and schema."""
+        if not self.exists(name, version):
+            raise UnknownTableError(f"Version {version} of the feature table {name} does not exist in {self.root}.")
+        return json.loads(self._table(name, version).note() or "{}")
 
-    def _folder(self, name: str, version: int) -> str:
-        return f"{self.root}/{name}/v{version}"
+    def _table(self, name: str, version: int, schema: str = FEATURE_ROWS) -> KeyedTable:
+        path = f"{self.root}/{name}/v{version}/rows"
+        return KeyedTable(self.spark, path, schema, DAY_KEY, event_date=F.col(_EVENT_TIME), check_keys=True)

@@ -10,17 +10,27 @@ from pyspark.sql import SparkSession
 
 
 def names_descending(spark: SparkSession, folder: str) -> Iterator[str]:
-    """The names within a folder from last to first; none if the folder does not exist."""
-    files, pattern = _locate(spark, f"{folder}/*")
+    """The visible names within a folder from last to first; none if the folder does not exist."""
+    files, pattern = _locate(spark, f"{folder}/[^.]*")
     for status in reversed(files.globStatus(pattern) or []):
         yield status.getPath().getName()
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write one small text file."""
-    files, target = _locate(spark, path)
-    with closing(files.create(target)) as stream:
+    """Create one small text file, which appears only once it is whole."""
+    folder, _, name = path.rpartition("/")
+    (files, target), (_, draft) = _locate(spark, path), _locate(spark, f"{folder}/.{name}")
+    with closing(files.create(draft)) as stream:
         stream.write(text.encode())
+    if not files.rename(draft, target):
+        raise OSError(f"Could not create {path}")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read one small text file."""
+    files, source = _locate(spark, path)
+    with closing(files.open(source)) as stream:
+        return bytes(stream.readAllBytes()).decode()
 
 
 def _locate(spark: SparkSession, path: str):
@@ -55,11 +65,18 @@ class WriteFolders:
         """Where a write's files are."""
         return f"{self.root}/write={write.name}"
 
+    def note(self, write: Write) -> str:
+        """The text that was stored with a write."""
+        return read_text(self.spark, self._marker(write))
+
     @contextmanager
-    def begin(self, kind: str, tag: str = "") -> Iterator[Write]:
-        """Start a write, which counts as finished if the block ends without an error."""
+    def begin(self, kind: str, tag: str = "", note: str = "") -> Iterator[Write]:
+        """Start a write, which counts as finished if the block ends without an error. Its marker holds the `note`."""
         newest = next(self.newest_first(), None)
         number = int(newest.name.partition("_")[0]) + 1 if newest else 1
         write = Write(f"{number:09d}_{uuid.uuid4().hex[:8]}", kind, tag)
         yield write
-        write_text(self.spark, f"{self.root}/_finished/{'+'.join(write)}", "")
+        write_text(self.spark, self._marker(write), note)
+
+    def _marker(self, write: Write) -> str:
+        return f"{self.root}/_finished/{'+'.join(write)}"

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hazecast.columns import MEASURES
 from hazecast.functions.missing import nan_as_null
+from hazecast.session import SQL_DEFAULTS, set_where_unset
 from hazecast.sources.schemas import FEEDS, INPUT_TABLES
 
 
@@ -20,8 +21,9 @@ class FeedPair(NamedTuple):
 
     @classmethod
     def unstacked(cls, rows: DataFrame) -> "FeedPair":
-        """Separate stacked rows by their column `feed`."""
-        return cls(*(rows.where(f"feed = '{feed.name}'").drop("feed") for feed in FEEDS))
+        """Separate stacked rows by their column `feed`, each without the other feed's measures."""
+        foreign = (set(MEASURES) - set(feed.measure_paths) for feed in FEEDS)
+        return cls(*(rows.where(f"feed = '{feed.name}'").drop("feed", *other) for feed, other in zip(FEEDS, foreign)))
 
     def where(self, condition: Column | str) -> "FeedPair":
         """Both tables, filtered alike."""
@@ -46,6 +48,7 @@ class Inputs:
 
     def table(self, name: str) -> DataFrame:
         """One table under its declared schema, with NaN measures as null."""
+        set_where_unset(self.spark, SQL_DEFAULTS)
         rows = self._scan(name)
         return rows.select(*(nan_as_null(column) if column in MEASURES else column for column in rows.columns))
 

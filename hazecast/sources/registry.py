@@ -66,6 +66,10 @@ class ModelRegistry:
         if not self._table.exists():
             self._table.replace(versions.withColumn("run_id", F.lit(None)))
 
+    def take_over(self, versions: DataFrame) -> None:
+        """Add further versions that were published elsewhere, under their own numbers."""
+        self._table.upsert(versions.withColumn("run_id", F.lit(None)))
+
     def version_of_run(self, name: str, run_id: str) -> int | None:
         """The version that a run has published under a name, if it has."""
         row = self.versions().where((F.col("name") == name) & (F.col("run_id") == run_id)).select("version").first()

@@ -59,4 +59,6 @@ INPUT_TABLES = {
     "daily_uploads": "upload_id BIGINT, location_id BIGINT, uploaded_at TIMESTAMP, csv_text STRING",
     "masked_days": "location_id BIGINT, date DATE, reason STRING",
     "model_versions": MODEL_VERSIONS,
+    "issued_forecasts": """issue_id BIGINT, location_id BIGINT, issue_date DATE, horizon INT, predicted_aqi BIGINT,
+        version BIGINT, issued_at TIMESTAMP""",
 }

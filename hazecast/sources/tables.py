@@ -1,6 +1,7 @@
 """Parquet tables with a key, which can be replaced or upserted without risk to the stored rows."""
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -11,9 +12,11 @@ from pyspark.sql.types import StructType
 from hazecast.functions.missing import all_present
 from hazecast.operators.versions import winners
 from hazecast.session import no_rows
-from hazecast.sources.folders import Write, WriteFolders
+from hazecast.sources.folders import Write, WriteFolders, names_descending
 
-_LOAD, _UPSERT = "load", "upsert"
+# A load holds the whole table, an upsert some of its rows, and a fold the whole of some months.
+_LOAD, _UPSERT, _FOLD = "load", "upsert", "fold"
+_MONTH = "year_month="
 
 
 class BadKeyError(ValueError):
@@ -24,8 +27,9 @@ class BadKeyError(ValueError):
 class KeyedTable:
     """A table with one row per key: its last full load, overlaid with the upserts since.
 
-    An upsert writes only the rows it is given, however large the table is and however many months they touch. After
-    `max_upserts` of them the table is written out as one load again. One writer at a time is assumed.
+    An upsert writes only the rows it is given, however large the table is and however many months they touch. A
+    month that has had more than `max_upserts` is written out in one piece again; other months keep their files, and
+    those without upserts are read without a shuffle. One writer at a time is assumed.
 
     `event_date` partitions the files by month, so that reading recent days skips the rest. With `precedence`, the row
     that is greatest in those columns holds a key, rather than the one written last. `check_keys` is for tables whose
@@ -48,70 +52,88 @@ class KeyedTable:
 
     def exists(self) -> bool:
         """Whether anything has been written, if only an empty load."""
-        return bool(self._current_writes())
+        return any(self._folders.newest_first())
 
-    def last_tag(self) -> str | None:
-        """The tag of the newest write, by which a job can tell that it has made that write already."""
-        return next((write.tag for write in self._folders.newest_first()), None)
+    def note(self) -> str | None:
+        """The text that was stored together with the last load, if there was a load."""
+        return next((self._folders.note(write) for write in self._folders.newest_first() if write.kind == _LOAD), None)
 
     def read(self, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
         """The rows as of now, optionally only those of a range of days. A table never written to is empty."""
-        writes = self._current_writes()
-        if not writes:
-            return no_rows(self.spark, self.schema)
-        if len(writes) == 1 or writes[-1].kind != _LOAD or self.precedence:
-            return self._merge(writes, first_day, last_day)
-        # The large load is only probed with the upserted keys; it is not grouped together with them.
-        changed_keys = self._scan(writes[:-1], first_day, last_day).select(*self.key)
-        kept = self._merge(writes[-1:], first_day, last_day).join(changed_keys, list(self.key), "left_anti")
-        return self._merge(writes[:-1], first_day, last_day).unionByName(kept)
-
-    def replace(self, rows: DataFrame, tag: str = "") -> None:
-        """Make `rows` the whole table."""
-        self._write(rows, _LOAD, tag)
-
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert `rows`, each in the place of the stored row with its key if there is one."""
-        self._write(rows, _UPSERT)
-        if len(self._current_writes()) > self.max_upserts:
-            self.replace(self.read())
+        wanted = F.lit(True)
+        if first_day:
+            wanted &= F.expr(f"year_month >= {first_day:%Y%m}") & (self.event_date >= first_day)
+        if last_day:
+            wanted &= F.expr(f"year_month <= {last_day:%Y%m}") & (self.event_date <= last_day)
+        return self._overlay(self._layers().values(), wanted)
+
+    def read_months(self, days: Collection[date]) -> DataFrame:
+        """The rows of the months in which these days lie."""
+        return self._overlay(self._layers().values(), F.col("year_month").isin([int(f"{day:%Y%m}") for day in days]))
+
+    def replace(self, rows: DataFrame, note: str = "") -> None:
+        """Make `rows` the whole table. They and the `note` take effect together."""
+        self._write(rows, _LOAD, note)
+
+    def upsert(self, rows: DataFrame) -> DataFrame:
+        """Insert `rows`, each in the place of the stored row with its key if there is one. Returns them as written."""
+        written = self._write(rows, _UPSERT)
+        if crowded := [folders for folders in self._layers().values() if len(folders) > self.max_upserts + 1]:
+            self._write(self._overlay(crowded, F.lit(True)), _FOLD)
+        return written
 
     def superseded_folders(self) -> list[str]:
-        """Folders from before the last load, which a retention job may delete once no reader is left on them."""
-        writes = list(self._folders.newest_first())
-        last_load = next((position for position, write in enumerate(writes) if write.kind == _LOAD), len(writes))
-        return [self._folders.folder(write) for write in writes[last_load + 1 :]]
+        """Folders that no longer count, which a retention job may delete once no reader is left on them."""
+        current = {folder for folders in self._layers().values() for folder in folders}
+        every = (folder for write in self._folders.newest_first() for folder in self._months_of(write).values())
+        return [folder for folder in every if folder not in current]
 
     @property
     def _folders(self) -> WriteFolders:
         return WriteFolders(self.spark, self.path)
 
-    def _current_writes(self) -> list[Write]:
-        """The writes that make up the table, from the newest back to the last load."""
-        writes = []
+    def _months_of(self, write: Write) -> dict[str, str]:
+        """The folder of each month in a write. A table without an event date counts as a single month."""
+        folder = self._folders.folder(write)
+        if self.event_date is None:
+            return {"": folder}
+        return {name: f"{folder}/{name}" for name in names_descending(self.spark, folder) if name.startswith(_MONTH)}
+
+    def _layers(self) -> dict[str, list[str]]:
+        """For each month, the folders that make it up, newest first."""
+        layers, complete = defaultdict(list), set()
         for write in self._folders.newest_first():
-            writes.append(write)
+            for month, folder in self._months_of(write).items():
+                if month not in complete:
+                    layers[month].append(folder)
+                if write.kind == _FOLD:
+                    complete.add(month)
             if write.kind == _LOAD:
                 break
-        return writes
-
-    def _scan(self, writes: list[Write], first_day: date | None = None, last_day: date | None = None) -> DataFrame:
-        partitions = "write STRING" if self.event_date is None else "write STRING, year_month INT"
-        reader = self.spark.read.schema(f"{self.schema}, {partitions}").option("basePath", self.path)
-        rows = reader.parquet(*map(self._folders.folder, writes))
-        if first_day:
-            rows = rows.where(F.expr(f"year_month >= {first_day:%Y%m}") & (self.event_date >= first_day))
-        if last_day:
-            rows = rows.where(F.expr(f"year_month <= {last_day:%Y%m}") & (self.event_date <= last_day))
-        return rows
-
-    def _merge(self, writes: list[Write], first_day: date | None, last_day: date | None) -> DataFrame:
-        rows = self._scan(writes, first_day, last_day)
-        if len(writes) > 1:
-            rows = winners(rows, self.key, [*self.precedence, "write"])
-        return rows.drop("write", "year_month")
-
-    def _write(self, rows: DataFrame, kind: str, tag: str = "") -> None:
+        return layers
+
+    def _overlay(self, months: Collection[list[str]], wanted: Column) -> DataFrame:
+        """The wanted rows of some months, each given by its layers."""
+        untouched = self._scan([folders[0] for folders in months if len(folders) == 1]).where(wanted)
+        if not (upserts := [folder for folders in months for folder in folders[:-1]]):
+            return untouched.drop("write", "year_month")
+        upper = self._scan(upserts).where(wanted)
+        lowest = self._scan([folders[-1] for folders in months if len(folders) > 1]).where(wanted)
+        if self.precedence:
+            touched = winners(upper.union(lowest), self.key, [*self.precedence, "write"])
+        else:
+            # The large lowest layer is only probed with the upserted keys; it is not grouped together with them.
+            newest = winners(upper, self.key, ["write"]) if max(map(len, months)) > 2 else upper
+            touched = newest.unionByName(lowest.join(upper, list(self.key), "left_anti"))
+        return untouched.unionByName(touched).drop("write", "year_month")
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        schema = f"{self.schema}, write STRING" + ("" if self.event_date is None else ", year_month INT")
+        if not folders:
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+
+    def _write(self, rows: DataFrame, kind: str, note: str = "") -> DataFrame:
         fields = StructType.fromDDL(self.schema)
         rows = rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in fields))
         if self.event_date is None:
@@ -121,10 +143,12 @@ class KeyedTable:
             by_month = rows.withColumn("year_month", F.year(self.event_date) * 100 + F.month(self.event_date))
             in_order = by_month.hint("rebalance", "year_month").sortWithinPartitions("year_month", self.event_date)
             writer = in_order.write.partitionBy("year_month")
-        with self._folders.begin(kind, tag) as write:
+        with self._folders.begin(kind, note=note) as write:
             writer.parquet(self._folders.folder(write))
+            written = self._scan([self._folders.folder(write)]).drop("write", "year_month")
             if self.check_keys:
-                self._refuse_bad_keys(self._scan([write]))
+                self._refuse_bad_keys(written)
+        return written
 
     def _refuse_bad_keys(self, written: DataFrame) -> None:
         bad = written.groupBy(*self.key).count().where((F.col("count") > 1) | ~all_present(self.key)).first()

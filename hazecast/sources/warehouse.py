@@ -10,6 +10,7 @@ from hazecast.functions.calendar import utc_date
 from hazecast.sources import schemas
 from hazecast.sources.csv_files import CsvExport
 from hazecast.sources.feature_store import FeatureStore
+from hazecast.sources.journal import Journal
 from hazecast.sources.registry import ModelRegistry
 from hazecast.sources.schemas import doubles
 from hazecast.sources.tables import KeyedTable
@@ -39,7 +40,7 @@ class Warehouse:
 
     @property
     def features(self) -> KeyedTable:
-        """The feature table in use."""
+        """The feature table in use, which must exist."""
         return self.feature_store.table(self.feature_table, self.feature_version)
 
     def load_features(self, rows: DataFrame, description: str) -> KeyedTable:
@@ -155,9 +156,15 @@ class Warehouse:
         return self._table("quarantine/upload_lines", schema, ("upload_id", "line_no"))
 
     @property
-    def paired_readings_folder(self) -> str:
-        """Where the streaming join appends its pairs."""
-        return f"{self.root}/paired_readings"
+    def paired_readings(self) -> Journal:
+        """The pairs that the streaming join has appended."""
+        return Journal(self.spark, f"{self.root}/paired_readings", schemas.PAIRED_READINGS)
+
+    @property
+    def stragglers(self) -> KeyedTable:
+        """Days for which a punctual reading landed only after a stream had closed them, and when that was noticed."""
+        schema = "location_id BIGINT, date DATE, noticed_at TIMESTAMP"
+        return self._table("monitoring/stragglers", schema, DAY_KEY, event_date=F.col("date"))
 
     def stream_folder(self, name: str) -> str:
         """Where a stream keeps what it needs to resume."""

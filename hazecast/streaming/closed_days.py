@@ -1,51 +1,61 @@
 """Streams that act on each UTC day once, when it closes.
 
-The state is the totals of each open second, so copies of a reading are merged before the shuffle and take no room.
-When the clock passes a day's close, its seconds leave the state in one micro-batch, for all locations together. Each
-stream then upserts by key, so a micro-batch that is repeated after a stop changes nothing.
+Each micro-batch adds the totals of its punctual seconds to a journal, so copies of a reading take no room and a backlog
+holds no state. After a run has read everything that has landed, the days that are due are rolled up from the journal,
+for all locations together. Each stream then upserts by key, so closing the same days again after a stop is harmless.
+
+A day takes readings until 06:00 on the next, but their files need time to land. It is therefore due only a
+`delay` later. A punctual reading that lands later still is listed among the stragglers, for the repair job.
 """
 
 from collections.abc import Callable
-from datetime import date
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazecast.columns import READING_KEY
+from hazecast.functions.calendar import ALL_TIME, CLOSE_AFTER_SECONDS, Span, day_start, is_late, taken_before, utc_date
 from hazecast.models.scoring import with_predictions
 from hazecast.operators.air_index import with_us_aqi
 from hazecast.operators.evaluation import error_metrics
 from hazecast.operators.features import complete_rows
-from hazecast.operators.pairing import means_of_totals, second_totals
+from hazecast.operators.pairing import SECOND_TOTALS, add_totals, means_of_totals, second_totals
 from hazecast.plans.daily_features import store_days
+from hazecast.session import no_rows
+from hazecast.sources.folders import names_descending, write_text
 from hazecast.sources.inputs import StreamingInputs
+from hazecast.sources.journal import Journal
 from hazecast.sources.registry import load_model
+from hazecast.sources.schemas import FEATURE_ROWS
 from hazecast.sources.warehouse import Warehouse
-from hazecast.streaming.running import Clock, Stream, punctual
+from hazecast.streaming.running import Stream
 from hazecast.workspace import cached
 
+LANDING_DELAY = timedelta(hours=1)
+
 OnClose = Callable[[DataFrame, date, date], None]
 
 
-def daily_rollup_stream(inputs: StreamingInputs, warehouse: Warehouse) -> Stream:
+def daily_rollup_stream(inputs: StreamingInputs, warehouse: Warehouse, delay: timedelta = LANDING_DELAY) -> Stream:
     """Store each location's daily means and index."""
 
     def store(days: DataFrame, _first_day: date, _last_day: date) -> None:
         warehouse.closed_days.upsert(days)
 
-    return _on_close(inputs, warehouse.stream_folder("daily_rollup"), store)
+    return _on_close(inputs, warehouse, "daily_rollup", delay, store)
 
 
-def feature_stream(inputs: StreamingInputs, warehouse: Warehouse) -> Stream:
-    """Store each location's feature row. Lags come from the feature table, so they need no state of their own."""
+def feature_stream(inputs: StreamingInputs, warehouse: Warehouse, delay: timedelta = LANDING_DELAY) -> Stream:
+    """Store each location's feature row. Lags come from the feature table, which is created if need be."""
 
     def store(days: DataFrame, first_day: date, last_day: date) -> None:
         store_days(days, warehouse.features, first_day, last_day)
 
-    return _on_close(inputs, warehouse.stream_folder("features"), store)
+    _start_feature_table(warehouse)
+    return _on_close(inputs, warehouse, "features", delay, store)
 
 
-def model_monitor_stream(inputs: StreamingInputs, warehouse: Warehouse) -> Stream:
+def model_monitor_stream(inputs: StreamingInputs, warehouse: Warehouse, delay: timedelta = LANDING_DELAY) -> Stream:
     """Do what `feature_stream` does, and keep the error that the model served at that moment makes on each day."""
 
     def store_and_score(days: DataFrame, first_day: date, last_day: date) -> None:
@@ -55,18 +65,40 @@ def model_monitor_stream(inputs: StreamingInputs, warehouse: Warehouse) -> Strea
             errors = error_metrics(with_predictions(stored, {"prediction": served.model}), ["date"])
             warehouse.model_errors.upsert(errors.withColumn("version", F.lit(served.version)))
 
-    return _on_close(inputs, warehouse.stream_folder("model_monitor"), store_and_score)
+    _start_feature_table(warehouse)
+    return _on_close(inputs, warehouse, "model_monitor", delay, store_and_score)
 
 
-def _on_close(inputs: StreamingInputs, folder: str, handle: OnClose) -> Stream:
-    """Call `handle` with the daily rows of the days that have just closed, and the first and last of those days."""
-    clock = Clock(inputs.spark, folder)
-    totals = second_totals(clock.watermarked(punctual(inputs.readings().stacked())), by=(*READING_KEY, "closes_at"))
+def _start_feature_table(warehouse: Warehouse) -> None:
+    if not warehouse.feature_store.exists(warehouse.feature_table, warehouse.feature_version):
+        warehouse.load_features(no_rows(warehouse.spark, FEATURE_ROWS), "Daily feature rows from the live feeds")
 
-    def close_days(closed_seconds: DataFrame, _batch_id: int) -> None:
-        with cached(means_of_totals(closed_seconds)) as days:
+
+def _on_close(inputs: StreamingInputs, warehouse: Warehouse, name: str, delay: timedelta, handle: OnClose) -> Stream:
+    """Call `handle` with the daily rows of the days that have just closed, and the first and last of those days."""
+    spark, folder = inputs.spark, warehouse.stream_folder(name)
+    journal = Journal(spark, f"{folder}/totals", SECOND_TOTALS)
+
+    def first_open_day() -> date | None:
+        return next(map(date.fromisoformat, names_descending(spark, f"{folder}/closed_before")), None)
+
+    def stage(readings: DataFrame, batch_id: int) -> None:
+        journal.append(second_totals(readings), batch_id)
+        if (open_from := first_open_day()) and not (behind := readings.where(taken_before(open_from))).isEmpty():
+            days = behind.select("location_id", utc_date().alias("date")).distinct()
+            warehouse.stragglers.upsert(days.withColumn("noticed_at", F.current_timestamp()))
+
+    def close_days(now: datetime) -> None:
+        last_due = (now.astimezone(UTC) - delay - timedelta(seconds=CLOSE_AFTER_SECONDS)).date()
+        open_from, still_open = first_open_day(), last_due + timedelta(days=1)
+        if open_from and open_from >= still_open:
+            return
+        due = Span(day_start(open_from) if open_from else ALL_TIME.first, day_start(still_open) - 1)
+        with cached(means_of_totals(add_totals(journal.read([due])))) as days:
             first_day, last_day = days.agg(F.min("date"), F.max("date")).first()
             if first_day:
                 handle(with_us_aqi(days), first_day, last_day)
+        write_text(spark, f"{folder}/closed_before/{still_open}", "")
 
-    return Stream(inputs.spark, totals.writeStream.outputMode("append").foreachBatch(close_days), folder, clock)
+    punctual = inputs.readings().stacked().where(~is_late())
+    return Stream(spark, punctual.writeStream.foreachBatch(stage), folder, after_run=close_days)

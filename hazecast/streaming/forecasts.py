@@ -1,38 +1,63 @@
-"""Redo a location's forecast when the provider's forecasts for it change."""
+"""Keep every location's forecast current as the provider's forecasts, the served model and the date change."""
 
 from datetime import date
+from functools import cache
 
 from pyspark.sql import DataFrame
 
 from hazecast.operators.forecast_feeds import future_inputs, newest_fetches
 from hazecast.operators.forecasting import forecast_from
 from hazecast.plans.forecasting import days_known_today
+from hazecast.session import no_rows
 from hazecast.sources.inputs import StreamingInputs
-from hazecast.sources.registry import RegisteredModel
+from hazecast.sources.registry import load_model
+from hazecast.sources.schemas import FEEDS
+from hazecast.sources.tables import KeyedTable
 from hazecast.sources.warehouse import Warehouse
 from hazecast.streaming.running import Stream
 from hazecast.workspace import materialize
 
+_CURRENT_FETCHES = "location_id BIGINT, " + ", ".join(
+    f"{feed.name} STRUCT<fetched_at TIMESTAMP, forecast_id BIGINT, list ARRAY<{feed.entry_type}>>" for feed in FEEDS
+)
 
-def forecast_stream(inputs: StreamingInputs, warehouse: Warehouse, served: RegisteredModel, today: date) -> Stream:
+
+def forecast_stream(inputs: StreamingInputs, warehouse: Warehouse, today: date) -> Stream:
     """Forecast again for the locations of each micro-batch, and upsert their three rows.
 
     The state is each location's newest fetch of either feed, so an older fetch that arrives late changes nothing.
-    """
 
-    def refresh(changed: DataFrame, _batch_id: int) -> None:
-        # Stored rather than cached: Spark 4.1 can fail to plan a join of a sorted, cached table with itself.
-        newest = materialize(changed)
-        fetch_ids = newest.selectExpr(
+    The table records the day, model version and feature table that it stands on. A run that finds any of them changed
+    first replaces it from the current fetches, so no stale row stays. Without a served model the table is empty.
+    """
+    folder, forecasts = warehouse.stream_folder("forecasts"), warehouse.live_forecasts
+    current_fetches = KeyedTable(inputs.spark, f"{folder}/fetches", _CURRENT_FETCHES, ("location_id",))
+    known_everywhere = days_known_today(inputs.static().readings(), warehouse.features, today)
+    served = load_model(warehouse.registry.versions())
+    basis = f"{today} {served and served.version} {warehouse.feature_table} {warehouse.feature_version}"
+
+    @cache
+    def known_days() -> DataFrame:
+        return materialize(known_everywhere)
+
+    def forecast_for(fetches: DataFrame) -> DataFrame:
+        if served is None:
+            return no_rows(inputs.spark, forecasts.schema)
+        fetch_ids = fetches.selectExpr(
             "location_id",
             f"{served.version}L AS version",
             "weather.forecast_id AS weather_forecast_id",
             "pollution.forecast_id AS pollution_forecast_id",
         )
-        everywhere = days_known_today(inputs.static().readings(), warehouse.features, today)
-        known = everywhere.join(fetch_ids, "location_id", "left_semi")
-        steps = forecast_from(today, known, future_inputs(newest), served.model)
-        warehouse.live_forecasts.upsert(steps.join(fetch_ids, "location_id"))
+        known = known_days().join(fetch_ids, "location_id", "left_semi")
+        return forecast_from(today, known, future_inputs(fetches), served.model).join(fetch_ids, "location_id")
+
+    def roll_over() -> None:
+        if forecasts.note() != basis:
+            forecasts.replace(forecast_for(current_fetches.read()), note=basis)
+
+    def refresh(changed: DataFrame, _batch_id: int) -> None:
+        forecasts.upsert(forecast_for(current_fetches.upsert(changed)))
 
     writer = newest_fetches(inputs.forecasts()).writeStream.outputMode("update").foreachBatch(refresh)
-    return Stream(inputs.spark, writer, warehouse.stream_folder("forecasts"))
+    return Stream(inputs.spark, writer, folder, before_run=roll_over)

@@ -3,52 +3,39 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazecast.columns import READING_KEY
+from hazecast.columns import DAY_KEY
 from hazecast.functions.calendar import utc_date
 from hazecast.operators.air_index import with_us_aqi
-from hazecast.operators.pairing import IS_PAIRED, TOTALS, add_totals, means_of_totals, second_totals
+from hazecast.operators.pairing import IS_PAIRED, SECOND_TOTALS, add_totals, means_of_totals, second_totals
+from hazecast.operators.time_spans import spans_of_days
+from hazecast.operators.versions import winners
 from hazecast.sources.inputs import StreamingInputs
-from hazecast.sources.schemas import FEEDS
-from hazecast.sources.tables import KeyedTable
+from hazecast.sources.journal import Journal
 from hazecast.sources.warehouse import Warehouse
 from hazecast.streaming.running import Stream
-
-_OPEN_SECONDS = "location_id BIGINT, dt BIGINT, " + ", ".join(f"{name} {kind}" for name, kind in TOTALS.items())
-_NEWEST_DAYS = "location_id BIGINT, newest_day DATE, is_touched BOOLEAN"
+from hazecast.workspace import cached
 
 
 def live_estimate_stream(inputs: StreamingInputs, warehouse: Warehouse) -> Stream:
     """After each micro-batch, store the means and index of the newest paired day of the locations in it.
 
-    No reading is too late, so no watermark could bound the state. It is a table instead, with the totals of each
-    second from a location's newest paired day on. Older seconds can never matter again and are left behind.
+    No reading is too late, so no watermark could bound the state. It is a journal instead, to which a micro-batch adds
+    the totals of its own seconds. Those before a location's newest paired day can never matter and are left out.
     """
     folder = warehouse.stream_folder("live_estimate")
-    open_seconds = KeyedTable(inputs.spark, f"{folder}/open_seconds", _OPEN_SECONDS, READING_KEY)
-    newest_days = KeyedTable(inputs.spark, f"{folder}/newest_days", _NEWEST_DAYS, ("location_id",))
+    journal = Journal(inputs.spark, f"{folder}/totals", SECOND_TOTALS)
 
     def update(readings: DataFrame, batch_id: int) -> None:
-        # Adding totals is the one step that must not be repeated, so its write names the micro-batch.
-        if open_seconds.last_tag() != str(batch_id):
-            stored = open_seconds.read()
-            newest_days.replace(_newest_paired_days(readings, stored))
-            new, kept = (_still_open(rows, newest_days.read()) for rows in (readings, stored))
-            open_seconds.replace(add_totals(second_totals(new), kept), tag=str(batch_id))
-        touched = open_seconds.read().join(newest_days.read().where("is_touched"), "location_id", "left_semi")
-        warehouse.live_estimates.upsert(with_us_aqi(means_of_totals(touched, F.expr("max(dt) AS last_dt"))))
+        with cached(second_totals(readings).withColumn("date", utc_date()).where("date IS NOT NULL")) as totals:
+            paired = totals.where(IS_PAIRED).select(*DAY_KEY).union(warehouse.live_estimates.read().select(*DAY_KEY))
+            newest = paired.groupBy("location_id").agg(F.max("date").alias("newest_day"))
+            news = totals.join(newest, "location_id", "left").where("newest_day IS NULL OR date >= newest_day")
+            journal.append(news, batch_id)
+
+            with cached(news.select(*DAY_KEY).distinct()) as touched:
+                seconds = journal.read(spans_of_days(touched)).withColumn("date", utc_date())
+                seconds = add_totals(seconds.join(touched, list(DAY_KEY), "left_semi"))
+                days = means_of_totals(seconds, F.expr("max(dt) AS last_dt"))
+                warehouse.live_estimates.upsert(with_us_aqi(winners(days, ["location_id"], ["date"])))
 
     return Stream(inputs.spark, inputs.readings().stacked().writeStream.foreachBatch(update), folder)
-
-
-def _newest_paired_days(readings: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each location's newest day with a pair, and whether a new reading has a partner. Only keys are shuffled."""
-    counts = (f"BIGINT(feed = '{feed.name}') AS {feed.name}_rows" for feed in FEEDS)
-    new = readings.selectExpr(*READING_KEY, *counts, "1L AS new_rows")
-    seconds = add_totals(new, stored.selectExpr(*READING_KEY, "weather_rows", "pollution_rows", "0L AS new_rows"))
-    by_location = seconds.where(IS_PAIRED).groupBy("location_id")
-    return by_location.agg(F.max(utc_date()).alias("newest_day"), F.expr("max(new_rows) > 0 AS is_touched"))
-
-
-def _still_open(rows: DataFrame, newest_days: DataFrame) -> DataFrame:
-    is_open = F.isnull("newest_day") | (utc_date() >= F.col("newest_day"))
-    return rows.join(newest_days, "location_id", "left").where(is_open).select(*rows.columns)

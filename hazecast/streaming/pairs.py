@@ -2,26 +2,34 @@
 
 from pyspark.sql import DataFrame
 
-from hazecast.columns import MEASURES, READING_KEY
-from hazecast.sources.inputs import StreamingInputs
+from hazecast.functions.calendar import is_late
+from hazecast.operators.pairing import observations
+from hazecast.operators.time_spans import spans_covering
+from hazecast.sources.inputs import FeedPair, StreamingInputs
+from hazecast.sources.journal import Journal
 from hazecast.sources.schemas import PAIRED_READINGS
 from hazecast.sources.warehouse import Warehouse
-from hazecast.streaming.running import Clock, Stream, punctual
+from hazecast.streaming.running import Stream
+from hazecast.workspace import cached
 
 
 def pairing_stream(inputs: StreamingInputs, warehouse: Warehouse) -> Stream:
     """Append each pair of punctual readings exactly once, as soon as its second half is there.
 
-    State is keyed by location and second, which spreads a busy location, and is dropped when its day closes.
+    Readings wait for their partners in a journal and not behind a watermark, so a punctual one is paired however late
+    its file lands. A micro-batch reads back only the hours that it touches, and a hot key is split as in a batch job.
     """
     folder = warehouse.stream_folder("pairing")
-    clock = Clock(inputs.spark, folder)
-    weather, pollution = map(punctual, inputs.readings())
-    pairs = clock.watermarked(weather).join(pollution, [*READING_KEY, "closes_at"]).select(*READING_KEY, *MEASURES)
-    writer = pairs.writeStream.format("parquet").option("path", warehouse.paired_readings_folder)
-    return Stream(inputs.spark, writer, folder, clock)
+    journal = Journal(inputs.spark, f"{folder}/readings", f"feed STRING, {PAIRED_READINGS}")
 
+    def pair(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            journal.append(batch, batch_id)
+            new = FeedPair.unstacked(batch)
+            old = FeedPair.unstacked(journal.read(spans_covering(batch), without_batch=batch_id))
+            of_new_weather = observations(FeedPair(new.weather, old.pollution.unionByName(new.pollution)))
+            of_old_weather = observations(FeedPair(old.weather, new.pollution))
+            warehouse.paired_readings.append(of_old_weather.union(of_new_weather), batch_id)
 
-def paired_readings(warehouse: Warehouse) -> DataFrame:
-    """The pairs appended so far."""
-    return warehouse.spark.read.schema(PAIRED_READINGS).parquet(warehouse.paired_readings_folder)
+    punctual = inputs.readings().stacked().where(~is_late()).drop("fetched_at")
+    return Stream(inputs.spark, punctual.writeStream.foreachBatch(pair), folder)

@@ -1,95 +1,51 @@
-"""Start streams, and tell those that close days what time it is."""
+"""Run a stream over what has landed."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
-from hazecast.functions.calendar import day_close, is_late
 from hazecast.session import set_where_unset
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-@dataclass(frozen=True)
-class Clock:
-    """A stream of ticks, each saying that everything which arrived before its time has been read.
-
-    Only ticks move the watermark. One drawn from the readings would drop punctual rows when files are read out of
-    order or a single `dt` lies in the future, and would never close a day after the feeds fall silent.
-    """
-
-    spark: SparkSession
-    folder: str
-
-    def tick(self, now: datetime) -> None:
-        """Append a tick."""
-        tick = self.spark.range(1, numPartitions=1).select(F.lit(now).alias("closes_at"))
-        tick.write.parquet(f"{self.folder}/clock", mode="append")
-
-    def watermarked(self, readings: DataFrame) -> DataFrame:
-        """The readings with the ticks mixed in, watermarked on `closes_at`.
-
-        A tick has no measures, and a `dt` equal to its `closes_at`, which no reading has. So it is never paired.
-        """
-        ticks = self.spark.readStream.schema("closes_at TIMESTAMP").parquet(f"{self.folder}/{{clock}}")
-        keyed = ticks.withWatermark("closes_at", "0 seconds").selectExpr(
-            "closes_at", "unix_seconds(closes_at) AS location_id", "unix_seconds(closes_at) AS dt"
-        )
-        return keyed.unionByName(readings, allowMissingColumns=True)
-
-
-def punctual(readings: DataFrame) -> DataFrame:
-    """The readings that arrived before their day closed, with that moment as `closes_at`."""
-    return readings.where(~is_late()).withColumn("closes_at", day_close()).drop("fetched_at")
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
 class Stream:
-    """A stream that is ready to start, and the folder from which it resumes."""
+    """A stream that is ready to start, the folder from which it resumes, and its work that depends on the time."""
 
     spark: SparkSession
     writer: DataStreamWriter
     folder: str
-    clock: Clock | None = None
+    before_run: Callable[[], None] | None = None
+    after_run: Callable[[datetime], None] | None = None
+
+    def run(self, now: datetime | None = None, state_stores: int | None = None) -> None:
+        """Process everything that has landed, do what is due at `now` if it is given, and stop.
 
-    def start(self, **trigger) -> StreamingQuery:
-        """Start with the given trigger. Unless the session says otherwise, state is kept on disk, a store per core."""
-        defaults = {
-            "spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism),
-            "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-            "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-        }
-        borrowed = set_where_unset(self.spark, defaults)
+        A stream with running aggregates keeps them in `state_stores` stores, by default as many as the session has
+        shuffle partitions. Its first run fixes that number for good.
+        """
+        if self.before_run:
+            self.before_run()
+        partitions = self.spark.conf.get("spark.sql.shuffle.partitions")
+        borrowed = set_where_unset(self.spark, _STATE_ON_DISK)
         try:
+            self.spark.conf.set("spark.sql.shuffle.partitions", state_stores or partitions)
             # A query copies the session's settings as it starts.
-            return self.writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
+            query = self.writer.trigger(availableNow=True).start(checkpointLocation=f"{self.folder}/checkpoint")
         finally:
+            self.spark.conf.set("spark.sql.shuffle.partitions", partitions)
             for key in borrowed:
                 self.spark.conf.unset(key)
-
-    def run(self, now: datetime | None = None) -> None:
-        """Process everything that has landed, close the days that are over at `now` if it is given, and stop."""
-        if self.clock is None or now is None:
-            self.start(availableNow=True).awaitTermination()
-            return
-        query = self.start(processingTime="0 seconds")
-        try:
-            self.advance(query, now)
-        finally:
-            query.stop()
-
-    def advance(self, query: StreamingQuery, now: datetime) -> None:
-        """Let a running query read what has landed, then close the days that are over at `now`."""
-        _drain(query)
-        self.clock.tick(now)
-        _drain(query)
-
-
-def _drain(query: StreamingQuery) -> None:
-    # The first wait may be ended by a trigger that had listed its folders before this call.
-    query.processAllAvailable()
-    query.processAllAvailable()
+        query.awaitTermination()
+        if self.after_run and now:
+            self.after_run(now)

@@ -5,7 +5,7 @@ import pytest
 
 from hazecast.cli import main
 from hazecast.queries.sql import statement
-from tests.helpers import assert_same_rows, data_folder, run_duckdb
+from tests.helpers import assert_same_rows, data_folder, day, run_duckdb, stopping_at
 
 
 @pytest.fixture
@@ -45,7 +45,7 @@ def test_merging_uploads_twice(run, warehouse):
 
 
 def test_a_stream_takes_its_time_as_utc(run, warehouse):
-    run("stream", "daily-rollup", "--now", "2026-03-05T06:00")
+    run("stream", "daily-rollup", "--now", "2026-03-05T06:00", "--landing-delay", "0")
     assert_same_rows(warehouse.closed_days.read(), stated("stream_daily_rollup"))
 
 
@@ -54,3 +54,15 @@ def test_a_query_is_saved_but_never_over_something_else(spark, run, warehouse):
     with pytest.raises(Exception, match="already exists"):
         run("query", "daily_us_aqi")
     assert_same_rows(spark.read.parquet(warehouse.root), stated("feed_gaps"))
+
+
+def test_a_rebuilt_version_stands_beside_the_first_and_takes_further_days(run, warehouse):
+    run("load", "--source", "archive", "--before", "2026-03-05")
+    with stopping_at("/v2/"):
+        run("rebuild", "--new-version", "2", "--today", "2026-03-04")
+    assert not warehouse.feature_store.exists(warehouse.feature_table, 2)
+    run("rebuild", "--new-version", "2", "--today", "2026-03-04")
+    run("add-day", "--day", "2026-03-04", "--table-version", "2")
+    assert_same_rows(warehouse.features.read(), stated("feature_table_load"))
+    added = warehouse.feature_store.table(warehouse.feature_table, 2).read(day(4))
+    assert not added.where("temp_7_day_avg > 0").isEmpty()

@@ -18,6 +18,7 @@ NEED_THE_SERVED_MODEL = (
     "three_day_forecast",
     "recursive_forecast_backtest",
     "stream_forecast_refresh",
+    "stream_forecast_rollover",
     "stream_model_monitor",
 )
 

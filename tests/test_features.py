@@ -48,7 +48,7 @@ def test_the_latest_fifth_is_held_out_rounded_up(spark):
 
 
 def test_trailing_means_leave_out_the_current_row_and_nulls_take_a_place(spark):
-    means = features.trailing_means(series(spark, [10, 20, *[None] * 7, 30]), ["temp"])
+    means = features.with_trailing_means(series(spark, [10, 20, *[None] * 7, 30]))
     assert values(means, "temp_7_day_avg") == [None, 10, *[15] * 6, 20, None]
 
 
@@ -86,5 +86,5 @@ def test_a_repair_reaches_seven_rows_and_equals_building_anew(spark):
     stored = features.row_lag_features(days(spark, [*before.values(), daily_row(4, location_id=2)]))
     repaired = features.repaired_features(stored, days(spark, changes.values()))
     assert values(repaired, "cause") == ["replaced", *["lagged"] * 7, "inserted", *["lagged"] * 7]
-    anew = features.row_lag_features(days(spark, (before | changes).values()))
+    anew = features.with_trailing_means(features.row_lag_features(days(spark, (before | changes).values())))
     assert_same_rows(repaired.drop("cause"), anew.where(anew.date.isin(values(repaired, "date"))))

@@ -1,7 +1,9 @@
 """The batch jobs: what they store, and that stopping and running them again changes nothing."""
 
+from dataclasses import replace
 from datetime import timedelta
 from functools import partial
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -21,6 +23,7 @@ from hazecast.plans.repairs import repair_after_uploads, repair_late_readings
 from hazecast.queries import TODAY
 from hazecast.queries.daily import lag_features
 from hazecast.queries.sql import statement
+from hazecast.sources.feature_store import UnknownTableError
 from hazecast.sources.inputs import Inputs
 from hazecast.sources.registry import load_model
 from hazecast.sources.schemas import MODEL_VERSIONS
@@ -57,7 +60,7 @@ def test_a_stopped_backfill_is_completed_by_running_it_again(spark, warehouse):
     inputs = Inputs(spark, data_folder("sf0.01"))
     with stopping_at("/features/"):
         backfill(inputs, warehouse)
-    assert not warehouse.features.exists()
+    assert not warehouse.feature_store.exists(warehouse.feature_table, warehouse.feature_version)
     assert_same_rows(backfill(inputs, warehouse).read(), run_duckdb(statement("backfill_features"), inputs.folder))
     bad = f"SELECT feed, response_id, body FROM ({statement('all_responses')}) WHERE document IS NULL"
     quarantined = warehouse.quarantined_responses.read().select("feed", "response_id", "body")
@@ -67,6 +70,20 @@ def test_a_stopped_backfill_is_completed_by_running_it_again(spark, warehouse):
     assert_same_rows(warehouse.hourly_csv.read().select("dt"), pairs)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        lambda inputs, warehouse: training.retrain(warehouse.features, warehouse.registry),
+        lambda inputs, warehouse: forecast(inputs, warehouse.features, None, TODAY),
+        lambda inputs, warehouse: backfill(inputs, warehouse, keep_stored=True),
+    ],
+)
+def test_an_unknown_table_version_is_refused_before_anything_is_written(inputs, warehouse, job):
+    with pytest.raises(UnknownTableError, match="Version 7 of the feature table daily_features"):
+        job(inputs, replace(warehouse, feature_version=7))
+    assert not Path(warehouse.root).exists()
+
+
 def test_the_daily_job_never_lags_its_own_row_and_reports_whom_it_skips(spark, landing, warehouse):
     days = range(1, 10)
     land(landing, weather_hourly=[weather(n, temp=n) for n in days], pollution_hourly=[pollution(n) for n in days])
@@ -109,9 +126,9 @@ def test_late_readings_are_repaired_as_they_arrive(spark, landing, warehouse):
     )
     readings = Inputs(spark, folder).readings
     features = load_from_readings(readings().where(~is_late()), warehouse, before=day(21))
-    assert values(repair_late_readings(readings(), features), "date") == [day(n) for n in range(2, 10)]
+    assert values(repair_late_readings(readings(), warehouse), "date") == [day(n) for n in range(2, 10)]
     land(landing, pollution_hourly=[pollution(18, fetched_at=moment(22))])
-    written = repair_late_readings(readings(), features, arrived_since=moment(21))
+    written = repair_late_readings(readings(), warehouse, arrived_since=moment(21))
     assert values(written, "cause") == ["inserted", "lagged", "lagged"]
     assert_same_rows(features.read(), row_lag_features(daily_means(readings())).drop("pairs"))
 

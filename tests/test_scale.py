@@ -3,13 +3,17 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 from pytest import approx
 
 from hazecast.columns import POLLUTION_MEASURES, WEATHER_MEASURES
-from hazecast.operators.pairing import daily_means
+from hazecast.operators.pairing import daily_means, observations
+from hazecast.plans import forecasting, repairs
+from hazecast.plans.daily_features import load_from_readings
 from hazecast.queries import daily, exploration, forecasts, monitoring, serving
-from hazecast.sources.inputs import FeedPair
-from tests.helpers import data_folder
+from hazecast.sources.inputs import FeedPair, Inputs
+from hazecast.workspace import materialize
+from tests.helpers import data_folder, day, land, moment, pollution, second, weather
 
 
 def executed_plan(rows):
@@ -80,3 +84,51 @@ def test_a_trillion_pairs_in_one_second_are_averaged_without_being_formed(spark)
 
     (found,) = daily_means(FeedPair(copies(WEATHER_MEASURES), copies(POLLUTION_MEASURES))).collect()
     assert (found.pairs, found.temp, found.pm10) == (10**12, approx(0.999999), approx(0.999999))
+
+
+def test_the_pairs_of_a_hot_second_are_spread_over_tasks(spark):
+    def readings(measures):
+        return spark.range(3_100).selectExpr("1L location_id", "greatest(id, 2999) dt", *(f"id * 1D {m}" for m in measures))
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        pairs = observations(FeedPair(readings(WEATHER_MEASURES), readings(POLLUTION_MEASURES)))
+        by_task = pairs.groupBy(F.spark_partition_id()).agg(F.count("*"), F.expr("sum(temp * co)")).collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    _, counts, products = zip(*by_task)
+    assert (sum(counts), sum(products)) == (3_000**2 + 100, sum(range(3_000)) ** 2 + sum(n * n for n in range(3_000, 3_100)))
+    assert max(counts) < sum(counts) / 5
+
+
+@pytest.fixture
+def scans(folder, monkeypatch):
+    """The file scans behind each result that the estimate and the repairs store."""
+    recorded = []
+
+    def record(rows):
+        recorded.append(re.findall("FileScan.*", rows._jdf.queryExecution().executedPlan().toString()))
+        return materialize(rows)
+
+    for module in (forecasting, repairs):
+        monkeypatch.setattr(module, "materialize", record)
+    return recorded
+
+
+def test_the_estimate_reads_no_old_readings_if_recent_ones_decide_it(spark, landing, scans):
+    days = range(-60, 5)
+    folder = land(landing, weather_hourly=map(weather, days), pollution_hourly=map(pollution, days))
+    assert "_hourly" not in executed_plan(forecasts.today_estimate(spark, folder))
+    readings = [scan for step in scans for scan in step if "_hourly" in scan]
+    assert [int(re.search(r"GreaterThanOrEqual\(dt,(\d+)", scan)[1]) for scan in readings] == [second(5)] * 2 + [second(-18)] * 2
+
+
+def test_a_repair_reads_the_measures_of_its_own_days_and_months_only(spark, landing, warehouse, scans):
+    days, late = range(-100, 5), pollution(-40, fetched_at=moment(1))
+    readings = Inputs(spark, land(landing, weather_hourly=map(weather, days), pollution_hourly=[*map(pollution, days), late]))
+    load_from_readings(readings.readings(), warehouse, before=day(5))
+    repairs.repair_late_readings(readings.readings(), warehouse)
+    with_measures = [scan for step in scans for scan in step if ":double" in scan]
+    feeds, stored = ([scan for scan in with_measures if part in scan] for part in ("_hourly", "daily_features"))
+    assert len(feeds) == 2 and all(f"(dt,{second(-40)}), LessThanOrEqual(dt,{second(-39) - 1})" in scan for scan in feeds)
+    assert stored and all(re.search(r"PartitionFilters: [^]]*= 202601\)]", scan) for scan in stored)

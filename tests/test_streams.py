@@ -2,21 +2,24 @@
 
 import json
 import shutil
+from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from hazecast.operators.features import row_lag_features
+from hazecast.operators.pairing import daily_means
 from hazecast.plans.daily_features import load_from_readings
-from hazecast.queries import NOW, TODAY
+from hazecast.plans.repairs import repair_late_readings
+from hazecast.queries import NOW, TODAY, streams
 from hazecast.queries.sql import statement
 from hazecast.sources.inputs import Inputs, StreamingInputs
-from hazecast.sources.registry import load_model
-from hazecast.streaming.closed_days import daily_rollup_stream, model_monitor_stream
+from hazecast.streaming.closed_days import LANDING_DELAY, daily_rollup_stream, feature_stream, model_monitor_stream
 from hazecast.streaming.forecasts import forecast_stream
 from hazecast.streaming.freshness import freshness_stream
 from hazecast.streaming.live_estimate import live_estimate_stream
-from hazecast.streaming.pairs import paired_readings, pairing_stream
+from hazecast.streaming.pairs import pairing_stream
 from hazecast.streaming.responses import response_stream
 from tests.helpers import (
     assert_same_rows,
@@ -77,39 +80,52 @@ def assert_as_stated(stored, name, source):
 
 def test_pairs_are_appended_once_across_batches_and_restarts(inputs, warehouse, deliver, source):
     deliver("hourly", 0)
-    pairing_stream(inputs, warehouse).run()
+    pairing_stream(inputs, warehouse).run(NOW)
     deliver("hourly", 1, 2)
+    for stop in [("/pairing/readings/", False), ("/paired_readings/", False), ("/paired_readings/", True)]:
+        with stopping_at(*stop):
+            pairing_stream(inputs, warehouse).run(NOW)
     pairing_stream(inputs, warehouse).run(NOW)
-    assert_as_stated(paired_readings(warehouse), "stream_hourly_join", source)
+    assert_as_stated(warehouse.paired_readings.read(), "stream_hourly_join", source)
+
+
+def test_copies_of_one_second_are_all_paired_across_batches(inputs, warehouse, landing):
+    for half in (range(300), range(300, 600)):
+        land(landing, weather_hourly=[weather(1, temp=n) for n in half], pollution_hourly=[pollution(1, co=n) for n in half])
+    pairing_stream(inputs, warehouse).run()
+    assert warehouse.paired_readings.read().selectExpr("count(*)", "count(DISTINCT temp, co)").first() == (600**2,) * 2
 
 
-@pytest.mark.parametrize(("build", "per_second"), [(pairing_stream, 2), (daily_rollup_stream, 1)])
-def test_closed_days_leave_the_state(inputs, warehouse, landing, build, per_second):
-    times = [(n, hour) for n in (1, 2) for hour in range(10)]
-    land(landing, weather_hourly=[weather(*at) for at in times], pollution_hourly=[pollution(*at) for at in times])
-    stream = build(inputs, warehouse)
-    query = stream.start(processingTime="0 seconds")
-    try:
-        stream.advance(query, moment(2, 6))
-        removed = sum(state.numRowsRemoved for batch in query.recentProgress for state in batch.stateOperators)
-    finally:
-        query.stop()
-    assert removed in (10 * per_second, 10 * per_second + 1), "day 1 and at most the tick itself"
+def test_a_punctual_reading_that_lands_after_the_close_is_paired_once_and_repaired(inputs, warehouse, landing):
+    land(landing, weather_hourly=[weather(1), weather(1, 1), weather(2)], pollution_hourly=[pollution(1, co=1), pollution(2)])
+    for build in (pairing_stream, feature_stream):
+        build(inputs, warehouse).run(moment(3, 12))
+    land(landing, pollution_hourly=[pollution(1, 1, co=3, fetched_at=moment(2, 6 - 1 / 60))])
+    for build in (pairing_stream, feature_stream, pairing_stream):
+        build(inputs, warehouse).run(moment(3, 13))
+    assert values(warehouse.paired_readings.read(), "co", by="dt") == [1, 3, 400]
+    assert values(warehouse.stragglers.read(), "location_id", "date") == [(1, day(1))]
 
+    readings = inputs.static().readings()
+    repair_late_readings(readings, warehouse)
+    assert values(warehouse.features.read(), "co", "co_lag_1_day") == [(2, None), (400, 2)]
+    assert_same_rows(warehouse.features.read(), row_lag_features(daily_means(readings)).drop("pairs"))
 
-def test_a_day_closes_at_six_by_the_clock_and_is_never_revised(inputs, warehouse, landing):
+
+def test_a_day_takes_readings_until_six_waits_for_their_files_and_is_never_revised(inputs, warehouse, landing):
     last_moment = moment(2, 6 - 1 / 3600)
     ahead_of_time = [weather(400), weather(1, dt=2**63 - 1)]
     land(landing, weather_hourly=[weather(1), weather(1, 1), *ahead_of_time], pollution_hourly=[pollution(1, co=1)])
-    daily_rollup_stream(inputs, warehouse).run(last_moment)
+    daily_rollup_stream(inputs, warehouse).run(last_moment + LANDING_DELAY)
     assert warehouse.closed_days.read().count() == 0
     arrivals = {3: last_moment, 99: moment(2, 6)}
     land(landing, pollution_hourly=[pollution(1, 1, co=co, fetched_at=at) for co, at in arrivals.items()])
-    daily_rollup_stream(inputs, warehouse).run(moment(2, 6))
+    daily_rollup_stream(inputs, warehouse).run(moment(2, 6) + LANDING_DELAY)
     assert values(warehouse.closed_days.read(), "date", "pairs", "co") == [(day(1), 2, 2)]
     land(landing, weather_hourly=[weather(1, 2)], pollution_hourly=[pollution(1, 2)])
     daily_rollup_stream(inputs, warehouse).run(moment(3))
     assert values(warehouse.closed_days.read(), "date", "pairs", "co") == [(day(1), 2, 2)]
+    assert values(warehouse.stragglers.read(), "date") == [day(1)]
 
 
 def test_lags_and_errors_stay_right_when_days_close_in_turns_and_a_batch_repeats(
@@ -129,7 +145,7 @@ def test_the_live_estimate_counts_no_batch_twice(inputs, warehouse, deliver, sou
     deliver("hourly", 0, 1)
     live_estimate_stream(inputs, warehouse).run()
     deliver("hourly", 2)
-    for stop in ("/open_seconds/", "/live_estimates/"):
+    for stop in ("/totals/", "/live_estimates/"):
         with stopping_at(stop):
             live_estimate_stream(inputs, warehouse).run()
     live_estimate_stream(inputs, warehouse).run()
@@ -151,10 +167,11 @@ def test_only_a_pair_moves_the_live_estimate_and_never_backwards(inputs, warehou
 def test_deliveries_are_counted_once(inputs, warehouse, deliver, source):
     deliver("hourly", 0, 1)
     with stopping_at("/feed_deliveries/", after_commit=True):
-        freshness_stream(inputs, warehouse).run()
+        freshness_stream(inputs, warehouse).run(state_stores=3)
     deliver("hourly", 2)
     freshness_stream(inputs, warehouse).run()
     assert_as_stated(warehouse.feed_deliveries.read(), "stream_feed_freshness", source)
+    assert len(list(Path(warehouse.stream_folder("freshness")).glob("checkpoint/state/0/[0-9]*"))) == 3
 
 
 def test_an_older_or_failed_response_replaces_nothing(inputs, warehouse, landing):
@@ -177,14 +194,43 @@ def test_forecasts_follow_the_newest_fetch_even_if_it_is_empty(spark, inputs, wa
     for feed in ("weather", "pollution"):
         shutil.copy(f"{source}/{feed}_hourly.parquet", landing)
     load_from_readings(inputs.static().readings(), warehouse, before=TODAY)
-    served = load_model(Inputs(spark, source).table("model_versions"))
+    warehouse.registry.start_from(Inputs(spark, source).table("model_versions"))
     with stopping_at("/live_forecasts/"):
-        forecast_stream(inputs, warehouse, served, TODAY).run()
-    forecast_stream(inputs, warehouse, served, TODAY).run()
+        forecast_stream(inputs, warehouse, TODAY).run()
+    forecast_stream(inputs, warehouse, TODAY).run()
     assert_as_stated(warehouse.live_forecasts.read(), "stream_forecast_refresh", source)
 
     location = warehouse.live_forecasts.read().where("status = 'ok'").first().location_id
     land(landing, weather_forecasts=[fetch(-1, NOW, [], location)])
-    forecast_stream(inputs, warehouse, served, TODAY).run()
+    forecast_stream(inputs, warehouse, TODAY).run()
     refreshed = warehouse.live_forecasts.read().where(f"location_id = {location}")
     assert values(refreshed, "predicted_aqi", "status", "weather_forecast_id") == [(None, "missing_input", -1)] * 3
+
+
+def test_a_new_model_and_a_new_day_each_renew_the_forecast(spark):
+    folder, today = data_folder("sf0.01"), statement("stream_forecast_refresh")
+    earlier_model = today.replace("ORDER BY version DESC LIMIT 1", "ORDER BY version DESC LIMIT 1 OFFSET 1")
+    next_day = today.replace("2026-03-05", "2026-03-06").replace("2026-02-24", "2026-02-25")
+    found = streams.stream_forecast_rollover(spark, folder)
+    for phase, stated in enumerate([earlier_model, today, next_day], 1):
+        assert_same_rows(found.where(f"phase = {phase}").drop("phase"), run_duckdb(stated, folder))
+
+
+def test_a_location_without_a_known_day_loses_its_forecast(spark, inputs, warehouse, landing):
+    days = [(5, 0, 1), (5, 0, 2), (6, 0, 2)]
+    land(
+        landing,
+        weather_hourly=[weather(*at) for at in days],
+        pollution_hourly=[pollution(*at) for at in days],
+        **dict.fromkeys(["weather_forecasts", "pollution_forecasts"], [fetch(n, NOW, [], n) for n in (1, 2)]),
+    )
+    load_from_readings(inputs.static().readings(), warehouse, before=day(5))
+    forecast_stream(inputs, warehouse, day(5)).run()
+    assert warehouse.live_forecasts.read().isEmpty()
+    warehouse.registry.start_from(Inputs(spark, data_folder("sf0.001")).table("model_versions"))
+    forecast_stream(inputs, warehouse, day(5)).run()
+    assert warehouse.live_forecasts.read().count() == 6
+    with stopping_at("/live_forecasts/"):
+        forecast_stream(inputs, warehouse, day(6)).run()
+    forecast_stream(inputs, warehouse, day(6)).run()
+    assert values(warehouse.live_forecasts.read(), "location_id", "date") == [(2, day(n)) for n in (7, 8, 9)]

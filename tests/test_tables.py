@@ -7,11 +7,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from hazecast.operators.time_spans import spans_covering
 from hazecast.sources.csv_files import CsvExport, read_csv
+from hazecast.sources.journal import Journal
 from hazecast.sources.schemas import FEATURE_ROWS
 from hazecast.sources.tables import BadKeyError, KeyedTable
 from hazecast.workspace import new_folder, shared_folder
-from tests.helpers import daily_row, day, stopping_at, table, values
+from tests.helpers import daily_row, day, second, stopping_at, table, values
 
 SCHEMA = "date DATE, value INT"
 
@@ -41,7 +43,7 @@ def test_a_load_drops_the_keys_it_does_not_bring(spark, stored):
     stored.upsert(rows(spark, {0: 1, 40: 1}))
     stored.replace(rows(spark, {1: 2}))
     assert values(stored.read(), "date") == [day(1)]
-    assert [Path(folder).is_dir() for folder in stored.superseded_folders()] == [True]
+    assert [Path(folder).is_dir() for folder in stored.superseded_folders()] == [True, True]
 
 
 @pytest.mark.parametrize("write", [KeyedTable.replace, KeyedTable.upsert])
@@ -73,12 +75,39 @@ def test_many_upserts_are_folded_together(spark, stored):
     assert len({Path(file).parent.parent for file in small.read().inputFiles()}) <= 3
 
 
+def test_untouched_months_keep_their_files_and_are_read_without_a_shuffle(spark, stored):
+    stored = replace(stored, max_upserts=3, check_keys=False)
+    stored.replace(rows(spark, {-40: 0, -5: 0, 1: 0}))
+    untouched = {file for file in stored.read().inputFiles() if "202603" not in file}
+    for number in range(2, 12):
+        stored.upsert(rows(spark, {number: number}))
+    assert values(stored.read(), "value") == [0, 0, 0, *range(2, 12)]
+    assert len(untouched) == 2 and untouched < set(stored.read().inputFiles())
+    assert all(folder.endswith("202603") for folder in stored.superseded_folders())
+    plain_part = stored.read()._jdf.queryExecution().optimizedPlan().children().head()
+    assert "Join" not in plain_part.toString() and set(plain_part.collectLeaves().head().relation().inputFiles()) == untouched
+
+
+def test_a_journal_takes_each_batch_once_and_opens_only_the_weeks_asked_for(spark, tmp_path):
+    journal, times = Journal(spark, str(tmp_path), "dt BIGINT"), [-1, second(1), second(30), second(31), 2**63 - 1]
+    batches = [table(spark, "dt BIGINT", [(dt,) for dt in part]) for part in (times[:3], times[3:])]
+    with stopping_at(journal.path):
+        journal.append(batches[0], 0)
+    for number in (0, 0, 1, 1):
+        journal.append(batches[number], number)
+    assert values(journal.read(), "dt", by="dt") == times
+    assert values(journal.read(without_batch=1), "dt", by="dt") == times[:3]
+    recent = journal.read(spans_covering(batches[1]))
+    assert values(recent, "dt", by="dt") == times[3:] and len(recent.inputFiles()) == 3
+    assert len(journal.folders_before(day(30))) == 2
+
+
 def test_versions_of_a_feature_table_are_independent_and_described(spark, warehouse):
     store = warehouse.feature_store
     for version, number in [(1, 1), (2, 2), (1, 3)]:
         store.load("days", version, table(spark, FEATURE_ROWS, [daily_row(number)]), f"lôad {number}")
     assert [values(store.table("days", version).read(), "date") for version in (1, 2)] == [[day(3)], [day(2)]]
-    assert tuple(store.describe("days", 1).first()) == ("days", 1, "lôad 3", ["location_id", "date"], "date")
+    assert list(store.describe("days", 1).values()) == ["days", 1, "lôad 3", ["location_id", "date"], "date", FEATURE_ROWS]
 
 
 def test_csv_has_a_header_and_empty_fields_and_is_read_strictly(spark, tmp_path):
