@@ -1,7 +1,8 @@
 """From raw documents to training tokens: language, near duplicates, benchmark leaks, secrets, encoding.
 
 Each stage takes the session, the documents that the stage before kept, and the folder of tables. All but the last
-return the columns that they were given. Null texts and other odd rows are treated as the stage's operator describes.
+return the columns that they were given. Every stage takes texts of any length, null ids and extra columns of any name,
+and gives no rows for an empty table. Only the first reads `lang`, and none reads `source` or `n_chars`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,27 +18,30 @@ from hazecast.llm.secret_scan import redact_secrets
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the labelled languages. Drop the texts that have no letter or are mostly in none of those languages."""
+    """Drop the texts that are null, have no letter, or are mostly in none of the labelled languages.
+
+    Rows without a label are judged like the others, and repeated rows alike.
+    """
     return keep_identified(docs, fit_languages(docs))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the smallest id, of each group of exact and near copies."""
+    """Keep one row, with the smallest id, of each group of repeated rows and exact or near copies. Null is empty."""
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the folder's benchmark."""
+    """Drop every row whose text holds a passage of the folder's benchmark. Null and empty texts stay."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask every secret, and keep `n_chars` true to the text. No document goes."""
+    """Mask every secret, and keep `n_chars` true to the text. No row goes, and a null text stays null."""
     return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's `doc_id`, token `ids` and `n_tokens`."""
+    """Each row's `doc_id`, token `ids` and `n_tokens`. A null or empty text has no tokens."""
     return bpe.encode(docs, default_vocabulary()).withColumn("n_tokens", F.size("ids").cast("long"))
 
 
