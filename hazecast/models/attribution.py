@@ -45,7 +45,8 @@ class Explainer:
     def effects(self, numbers: np.ndarray) -> Column:
         """What the leaves with these consecutive numbers add to a row's attributions, as an array by feature."""
         found = self.counts.where(F.col("leaf").between(int(numbers[0]), int(numbers[-1]))).toArrow()
-        leaf, patterns, counts = map(np.asarray, found.sort_by([("leaf", "ascending"), ("pattern", "ascending")]).columns)
+        in_order = found.sort_by([("leaf", "ascending"), ("pattern", "ascending")])
+        leaf, patterns, counts = map(np.asarray, in_order.columns)
         starts, leaves = np.flatnonzero(np.diff(leaf)) + 1, [self.leaves[number] for number in numbers]
         summary = list(zip(leaves, np.split(patterns, starts), np.split(counts / self.rows, starts)))
 

@@ -57,7 +57,8 @@ def _tiled_pairs(readings: FeedPair, hot: DataFrame, tiles: int) -> DataFrame:
         repeated = dealt.selectExpr("*", f"explode(sequence(0, {other}_tiles - 1)) AS {other}_tile")
         return repeated.repartition(min(tiles // TILES_PER_TASK + 1, _MAX_TILE_TASKS), *tile)
 
-    weather, pollution = spread(readings.weather, "weather", "pollution"), spread(readings.pollution, "pollution", "weather")
+    weather = spread(readings.weather, "weather", "pollution")
+    pollution = spread(readings.pollution, "pollution", "weather")
     return weather.join(pollution, tile).select(*READING_KEY, *MEASURES)
 
 

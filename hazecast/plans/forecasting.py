@@ -51,7 +51,8 @@ def estimate_from_readings(readings: FeedPair, today: date) -> DataFrame:
 
     rows = row_lag_features(days).selectExpr("*", f"row_number() OVER ({IN_DATE_ORDER}) <= {reach} AS is_cut_off")
     hopeful = rows.where(is_history & (all_present((LABEL, *FEATURES)) | F.col("is_cut_off")))
-    undecided = materialize(hopeful.groupBy("location_id").agg(F.expr("max_by(is_cut_off, date) AS open")).where("open"))
+    newest = hopeful.groupBy("location_id").agg(F.expr("max_by(is_cut_off, date) AS is_cut_off"))
+    undecided = materialize(newest.where("is_cut_off"))
     if not undecided.isEmpty():
         days = days.union(means(taken_before(first_day), undecided, "left_semi"))
     history = complete_rows(row_lag_features(days)).where(is_history)

@@ -32,7 +32,9 @@ class FeatureStore:
         """An existing version of a table with its own columns, to read or upsert."""
         return self._table(name, version, self.describe(name, version).get("schema", FEATURE_ROWS))
 
-    def load(self, name: str, version: int, rows: DataFrame, description: str, schema: str = FEATURE_ROWS) -> KeyedTable:
+    def load(
+        self, name: str, version: int, rows: DataFrame, description: str, schema: str = FEATURE_ROWS
+    ) -> KeyedTable:
         """Create one version, or replace all it holds. Null or repeated keys are refused and change nothing."""
         table = self._table(name, version, schema)
         recorded = dict(name=name, version=version, description=description, key=DAY_KEY, event_time=_EVENT_TIME)

@@ -130,7 +130,8 @@ def test_a_signal_in_any_single_partition_decides_the_first_split(spark, partiti
     rows = feature_rows(spark, *sample(4_000))
     signal = f"IF(pmod(hash(location_id, date), 8) = {partition} AND {FEATURES[9]} > 0, 5000, 0)"
     train = TrainingSet(rows.withColumn("us_aqi", F.expr(f"us_aqi + {signal}")), 4_000, partitions=8)
-    assert train.matrices().map(lambda lines: bool(lines[-1].max() > 4000)).collect() == [n == partition for n in range(8)]
+    has_signal = train.matrices().map(lambda lines: bool(lines[-1].max() > 4000)).collect()
+    assert has_signal == [number == partition for number in range(8)]
     for root in deep_boosting.fit_deep_boosting(train, trees=3, depth=2).trees:
         assert (root.feature, root.threshold) == (FEATURES[9], approx(0, abs=0.1))
 

@@ -88,7 +88,8 @@ def test_a_trillion_pairs_in_one_second_are_averaged_without_being_formed(spark)
 
 def test_the_pairs_of_a_hot_second_are_spread_over_tasks(spark):
     def readings(measures):
-        return spark.range(3_100).selectExpr("1L location_id", "greatest(id, 2999) dt", *(f"id * 1D {m}" for m in measures))
+        numbered = (f"id * 1D {measure}" for measure in measures)
+        return spark.range(3_100).selectExpr("1L location_id", "greatest(id, 2999) dt", *numbered)
 
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     try:
@@ -97,7 +98,8 @@ def test_the_pairs_of_a_hot_second_are_spread_over_tasks(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     _, counts, products = zip(*by_task)
-    assert (sum(counts), sum(products)) == (3_000**2 + 100, sum(range(3_000)) ** 2 + sum(n * n for n in range(3_000, 3_100)))
+    assert sum(counts) == 3_000**2 + 100
+    assert sum(products) == sum(range(3_000)) ** 2 + sum(n * n for n in range(3_000, 3_100))
     assert max(counts) < sum(counts) / 5
 
 
@@ -120,15 +122,18 @@ def test_the_estimate_reads_no_old_readings_if_recent_ones_decide_it(spark, land
     folder = land(landing, weather_hourly=map(weather, days), pollution_hourly=map(pollution, days))
     assert "_hourly" not in executed_plan(forecasts.today_estimate(spark, folder))
     readings = [scan for step in scans for scan in step if "_hourly" in scan]
-    assert [int(re.search(r"GreaterThanOrEqual\(dt,(\d+)", scan)[1]) for scan in readings] == [second(5)] * 2 + [second(-18)] * 2
+    lower_bounds = [int(re.search(r"GreaterThanOrEqual\(dt,(\d+)", scan)[1]) for scan in readings]
+    assert lower_bounds == [second(5)] * 2 + [second(-18)] * 2
 
 
 def test_a_repair_reads_the_measures_of_its_own_days_and_months_only(spark, landing, warehouse, scans):
     days, late = range(-100, 5), pollution(-40, fetched_at=moment(1))
-    readings = Inputs(spark, land(landing, weather_hourly=map(weather, days), pollution_hourly=[*map(pollution, days), late]))
+    folder = land(landing, weather_hourly=map(weather, days), pollution_hourly=[*map(pollution, days), late])
+    readings = Inputs(spark, folder)
     load_from_readings(readings.readings(), warehouse, before=day(5))
     repairs.repair_late_readings(readings.readings(), warehouse)
     with_measures = [scan for step in scans for scan in step if ":double" in scan]
     feeds, stored = ([scan for scan in with_measures if part in scan] for part in ("_hourly", "daily_features"))
-    assert len(feeds) == 2 and all(f"(dt,{second(-40)}), LessThanOrEqual(dt,{second(-39) - 1})" in scan for scan in feeds)
+    bounds = f"GreaterThanOrEqual(dt,{second(-40)}), LessThanOrEqual(dt,{second(-39) - 1})"
+    assert len(feeds) == 2 and all(bounds in scan for scan in feeds)
     assert stored and all(re.search(r"PartitionFilters: [^]]*= 202601\)]", scan) for scan in stored)

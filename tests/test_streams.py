@@ -91,13 +91,15 @@ def test_pairs_are_appended_once_across_batches_and_restarts(inputs, warehouse,
 
 def test_copies_of_one_second_are_all_paired_across_batches(inputs, warehouse, landing):
     for half in (range(300), range(300, 600)):
-        land(landing, weather_hourly=[weather(1, temp=n) for n in half], pollution_hourly=[pollution(1, co=n) for n in half])
+        land(landing, weather_hourly=[weather(1, temp=n) for n in half])
+        land(landing, pollution_hourly=[pollution(1, co=n) for n in half])
     pairing_stream(inputs, warehouse).run()
     assert warehouse.paired_readings.read().selectExpr("count(*)", "count(DISTINCT temp, co)").first() == (600**2,) * 2
 
 
 def test_a_punctual_reading_that_lands_after_the_close_is_paired_once_and_repaired(inputs, warehouse, landing):
-    land(landing, weather_hourly=[weather(1), weather(1, 1), weather(2)], pollution_hourly=[pollution(1, co=1), pollution(2)])
+    land(landing, weather_hourly=[weather(1), weather(1, 1), weather(2)])
+    land(landing, pollution_hourly=[pollution(1, co=1), pollution(2)])
     for build in (pairing_stream, feature_stream):
         build(inputs, warehouse).run(moment(3, 12))
     land(landing, pollution_hourly=[pollution(1, 1, co=3, fetched_at=moment(2, 6 - 1 / 60))])

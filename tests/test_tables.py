@@ -85,7 +85,8 @@ def test_untouched_months_keep_their_files_and_are_read_without_a_shuffle(spark,
     assert len(untouched) == 2 and untouched < set(stored.read().inputFiles())
     assert all(folder.endswith("202603") for folder in stored.superseded_folders())
     plain_part = stored.read()._jdf.queryExecution().optimizedPlan().children().head()
-    assert "Join" not in plain_part.toString() and set(plain_part.collectLeaves().head().relation().inputFiles()) == untouched
+    assert "Join" not in plain_part.toString()
+    assert set(plain_part.collectLeaves().head().relation().inputFiles()) == untouched
 
 
 def test_a_journal_takes_each_batch_once_and_opens_only_the_weeks_asked_for(spark, tmp_path):
@@ -107,7 +108,8 @@ def test_versions_of_a_feature_table_are_independent_and_described(spark, wareho
     for version, number in [(1, 1), (2, 2), (1, 3)]:
         store.load("days", version, table(spark, FEATURE_ROWS, [daily_row(number)]), f"lôad {number}")
     assert [values(store.table("days", version).read(), "date") for version in (1, 2)] == [[day(3)], [day(2)]]
-    assert list(store.describe("days", 1).values()) == ["days", 1, "lôad 3", ["location_id", "date"], "date", FEATURE_ROWS]
+    described = list(store.describe("days", 1).values())
+    assert described == ["days", 1, "lôad 3", ["location_id", "date"], "date", FEATURE_ROWS]
 
 
 def test_csv_has_a_header_and_empty_fields_and_is_read_strictly(spark, tmp_path):

@@ -37,7 +37,8 @@ def run(spark, landing):
 
 def test_forecast_scans_keep_repeats_and_nulls(run):
     entries = [weather(1, 23.5), weather(1, 23.5), weather(1, 24, temp=math.nan), weather(1, dt=None)]
-    found = run(ingest.weather_forecast_scan, weather_forecasts=[fetch(1, moment(1), entries), fetch(2, moment(1), None)])
+    fetches = [fetch(1, moment(1), entries), fetch(2, moment(1), None)]
+    found = run(ingest.weather_forecast_scan, weather_forecasts=fetches)
     expected = [(0, day(1), 290), (1, day(1), 290), (2, day(2), None), (3, None, 290)]
     assert values(found, "entry_no", "date", "temp", by="entry_no") == expected
 
@@ -51,8 +52,9 @@ def test_forecast_scans_keep_repeats_and_nulls(run):
 
 
 def test_forecast_means_and_their_accuracy_by_lead_time(spark, run, landing):
-    expected = [weather(1, 23, temp=1), weather(2, temp=291), weather(2, 3, temp=295), weather(2, 6, temp=None), weather(5)]
-    fetches = [fetch(1, moment(1, 22), expected), fetch(2, moment(1), [weather(2, temp=289)]), fetch(3, moment(4), [weather(5)])]
+    expected = [weather(2, hour, temp=temp) for hour, temp in [(-1, 1), (0, 291), (3, 295), (6, None), (72, 290)]]
+    fetches = [fetch(1, moment(1, 22), expected), fetch(2, moment(1), [weather(2, temp=289)])]
+    fetches.append(fetch(3, moment(4), [weather(5)]))
     means = run(forecasts.forecast_daily_means, weather_forecasts=fetches, **paired((1, 1, {}), (2, 1, {}), (5, 1, {})))
     found = values(means.where("forecast_id = 1"), "lead_days", "entries", "temp", "co")
     assert found == [(0, 1, 1, None), (1, 3, 293, None), (4, 1, 290, None)]
@@ -108,8 +110,12 @@ def test_the_dashboard_line_carries_yesterday_into_a_silent_today(run):
 
 def test_target_correlations_rank_by_sign_then_name_with_constants_last(run):
     series = zip((50, 100, 150, None), (1, 2, 3, 9), (6, 4, 2, 9), (1, 3, 2, 9), (5, math.nan, 7, 9))
-    rows = [daily_row(n, temp=t, humidity=h, wind_speed=w, nh3=a, **indexed(i)) for n, (i, t, h, w, a) in enumerate(series)]
-    found = values(run(exploration.target_correlations, daily_archive=rows), "measure", "n", "correlation", by="correlation_rank")
+    rows = [
+        daily_row(n, temp=temp, humidity=humidity, wind_speed=wind, nh3=nh3, **indexed(index))
+        for n, (index, temp, humidity, wind, nh3) in enumerate(series)
+    ]
+    ranked = run(exploration.target_correlations, daily_archive=rows)
+    found = values(ranked, "measure", "n", "correlation", by="correlation_rank")
     varying = [("humidity", 3, -1), ("wind_speed", 3, 0.5), ("pm2_5", 3, 0.998979), ("nh3", 2, 1), ("temp", 3, 1)]
     assert found[:6] == list(map(approx, [*varying, ("us_aqi", 3, 1)]))
     assert found[6:] == [(name, 3, None) for name in ("aqi", "co", "no2", "o3", "pm10", "so2")]
@@ -138,7 +144,8 @@ def test_the_preview_shows_each_row_once(run):
 def test_history_across_the_seam_of_archive_and_feeds(spark, run, landing):
     archive = [daily_row(n, co=n) for n in range(-20, -13)] + [daily_row(3, o3=None), daily_row(1, 9)]
     live = paired(*((n, 1, {"co": 100 + n}) for n in (-5, -4, 3, 4, 5)))
-    combined = run(daily.combined_daily_history, daily_archive=archive, locations=[{"location_id": n} for n in (1, 2)], **live)
+    listed = [{"location_id": number} for number in (1, 2)]
+    combined = run(daily.combined_daily_history, daily_archive=archive, locations=listed, **live)
     assert values(combined.where("location_id = 1"), "source", "co_lag_1_day", "co_lag_7_day", "o3")[6:] == [
         ("archive", -15, None, 80),
         ("hourly", -14, -20, 80),
@@ -156,12 +163,14 @@ def test_history_across_the_seam_of_archive_and_feeds(spark, run, landing):
 
 
 def test_the_latest_version_goes_by_number_and_exact_name(run):
-    versions = [registered(SEESAW, 9, mse=1.0, created_at=moment(4)), registered(SEESAW, 10), registered(SEESAW, 2, "Daily_index", r2=0.5)]
-    found = values(run(serving.latest_model_version, model_versions=versions), "name", "version", "mse", "r2", "versions", by="name")
+    versions = [registered(SEESAW, 9, mse=1.0, created_at=moment(4)), registered(SEESAW, 10)]
+    latest = run(serving.latest_model_version, model_versions=[*versions, registered(SEESAW, 2, "Daily_index", r2=0.5)])
+    found = values(latest, "name", "version", "mse", "r2", "versions", by="name")
     assert found == [("Daily_index", 2, None, 0.5, 1), ("daily_index", 10, None, None, 2)]
 
 
 def test_a_day_is_carried_even_if_its_seventh_earlier_row_is_a_year_old(run):
-    days = [(n, 1, {"co": n}) for n in (-365, *range(-3, 4))] + [(n, 2, {}) for n in range(-3, 4)] + [(5, 3, {"co": None})]
-    found = values(run(forecasts.today_estimate, **paired(*days)), "location_id", "date", "co", "is_carried", by="location_id")
+    days = [(n, 1, {"co": n}) for n in (-365, *range(-3, 4))] + [(n, 2, {}) for n in range(-3, 4)]
+    estimates = run(forecasts.today_estimate, **paired(*days, (5, 3, {"co": None})))
+    found = values(estimates, "location_id", "date", "co", "is_carried", by="location_id")
     assert found == [(1, day(5), 3, True), (3, day(5), None, False)]
