@@ -21,10 +21,10 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def hash_tuples(columns: np.ndarray) -> np.ndarray:
-    """One hash for each tuple of 64-bit integers. The first axis runs over the members of the tuples."""
+    """One multilinear hash for each tuple of 64-bit integers. The first axis runs over the members of the tuples."""
     hashes = np.zeros(columns.shape[1:], np.uint64)
-    for column in columns:
-        hashes = mix(hashes + column.view(np.uint64))
+    for column, factor in zip(columns, mix(np.arange(len(columns))) | 1):
+        hashes += column.view(np.uint64) * factor
     return hashes
 
 
@@ -35,13 +35,15 @@ def eight_bytes_at(data: np.ndarray) -> np.ndarray:
 
 def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each span of bytes. No span may be empty."""
-    counts = (lengths + 7) >> 3
-    offsets = offsets_of(counts)
-    steps = ranges(0, counts)
-    chunks = eight_bytes_at(data)[np.repeat(starts, counts) + (steps << 3)]
-    chunks[offsets[1:] - 1] <<= ((-lengths & 7) << 3).astype(np.uint64)
-    chunks += steps.view(np.uint64) * GOLDEN
-    return list_sums(mix(chunks), offsets) + lengths.astype(np.uint64) * GOLDEN
+    chunks, counts = eight_bytes_at(data), (lengths - 1) >> 3
+    last = chunks[starts + (counts << 3)] << ((-lengths & 7) << 3).view(np.uint64)
+    hashes = mix(last + lengths.view(np.uint64) * _FIRST_FACTOR)
+
+    longer = np.flatnonzero(counts > 0)
+    steps = ranges(0, counts[longer])
+    earlier = chunks[np.repeat(starts[longer], counts[longer]) + (steps << 3)] + steps.view(np.uint64) * GOLDEN
+    hashes[longer] += list_sums(mix(earlier), offsets_of(counts[longer]))
+    return hashes
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

@@ -22,33 +22,37 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazecast.llm.arrays import list_array, list_sums, mix, offsets_of, ranges
+from hazecast.llm.arrays import hash_tuples, list_array, list_sums, mix, offsets_of, owners, ranges, run_offsets
 from hazecast.llm.frames import stored, whole_text
 from hazecast.llm.ngram_tables import (
+    END,
     SLICE_BYTES,
-    Lexicon,
     Sharding,
-    count_words,
-    plan_shards,
+    code_tokens,
+    ngrams_of,
+    plan_layout,
     positions_in,
-    read_tokens,
     sort_keys,
+    text_offsets,
     total_by,
 )
-from hazecast.llm.parcels import PARCELS, Route, by_shard, gather, keep, of_kind
-from hazecast.llm.text_arrays import text_slices
+from hazecast.llm.parcels import PARCELS, Route, by_shard, gather, keep, of_kind, pack, unpack
+from hazecast.llm.text_arrays import sliced
 
 # Counts above this are taken to be reliable, and are not discounted.
 RELIABLE_COUNT = 5
 _NULL_ID = -(2**63)
+# Parts of a score are multiples of this, so that they add up exactly, in whatever order they arrive.
+_SCORE_GRAIN = 2.0**-32
 
 # The kinds of parcel, with the members of their tuples.
 _COUNTS = "counts"  # n-gram, count, and for a suffix the shard that sent it
 _NGRAMS = "n-grams"  # n-gram, count
-_SUMMARY = "summary"  # shard, its tokens, how many of its n-grams were seen 0, 1, 2 ... times
+_SUMMARY = "summary"  # shard, its tokens, its n-grams, how many of them were seen 0, 1, 2 ... times
 _SHORTER = "shorter"  # suffix, probability
 _SUMS = "sums"  # context, count, freed count, shorter context's probability of the words seen
-_WEIGHTS = "weights"  # context, count, backoff weight
+_WEIGHTS = "weights"  # count and backoff weight of each context, in the order of the shard's n-grams
+_SPLIT_WEIGHTS = "split weights"  # context, count, backoff weight; these hold for a context that spans several shards
 _TOKENS = "tokens"  # n-gram, document
 _SCORES = "scores"  # document, log10 probability
 
@@ -61,18 +65,29 @@ class NgramTable:
     parcels: DataFrame
     discounts: np.ndarray
     loads: np.ndarray
+    size: int
+
+    def rows(self) -> DataFrame:
+        """The table unpacked: the codes `word_1` to `word_n` of each n-gram, and its `count`."""
+        names = [*(f"word_{place + 1}" for place in range(self.sharding.order)), "count"]
+
+        def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (pa.record_batch([*unpack(each.as_buffer())], names) for batch in batches for each in batch["parcel"])
+
+        return of_kind(self.parcels, _NGRAMS).mapInArrow(unpacked, ", ".join(f"{name} BIGINT" for name in names))
 
 
 @dataclass(frozen=True)
 class KatzModel:
-    """The tables from order 1 on, and the stored `vocabulary` of `distinct_tokens` among `train_tokens`."""
+    """The tables from order 1 on, and the lexicon by which their words are coded."""
 
     tables: list[NgramTable]
-    lexicon: Lexicon
-    vocabulary: DataFrame
-    train_tokens: int
-    distinct_tokens: int
-    shard_tokens: int
+    lexicon: pd.Index
+
+    @property
+    def train_tokens(self) -> int:
+        """How many tokens the model has learned from."""
+        return int(self.tables[0].loads.sum())
 
 
 def fit_katz(
@@ -84,19 +99,14 @@ def fit_katz(
     task, and the most parcels that a sender fills. A model of no rows knows no word, and gives every text the score 0.
     """
     texts = _keyed_texts(docs)
-    vocabulary = stored(count_words(texts))
-    tokens, distinct = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    frequent = vocabulary.where(F.col("count") >= tokens / lexicon_words).toArrow()
-    frequent = frequent.sort_by([("count", "descending"), ("word", "ascending")])
-    lexicon = Lexicon(pd.Index(frequent["word"].to_numpy()), frequent["count"].to_numpy())
-    shardings = plan_shards(texts, lexicon, order, shard_tokens, fan_out)
+    lexicon, shardings = plan_layout(texts, order, shard_tokens, lexicon_words, fan_out)
     highest = shardings[-1]
 
     def count_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch["text"], SLICE_BYTES):
-                grams, _ = lexicon.ngrams(batch["text"][part], order)
-                yield highest.send(_COUNTS, np.vstack(total_by(grams, np.ones_like(grams[0]))))
+        for rows in sliced(batches, SLICE_BYTES):
+            grams, shards = highest.sorted(ngrams_of(code_tokens(rows["text"], lexicon), order))
+            runs = run_offsets(*grams)
+            yield highest.route.send(_COUNTS, np.vstack([grams.take(runs[:-1], 1), np.diff(runs)]), shards[runs[:-1]])
 
     sent, counted = texts.select("text").mapInArrow(count_slices, PARCELS), []
     for sharding, shorter in reversed(list(zip(shardings, [None, *shardings]))):
@@ -105,35 +115,36 @@ def fit_katz(
     tables = []
     for sharding, parcels in zip(shardings, counted):
         tables.append(_weigh(parcels, sharding, tables[-1] if tables else None))
-    return KatzModel(tables, lexicon, vocabulary, tokens, distinct, shard_tokens)
+    return KatzModel(tables, lexicon)
 
 
-def score_texts(docs: DataFrame, model: KatzModel, waves: int = 2) -> DataFrame:
+def score_texts(docs: DataFrame, model: KatzModel, waves: int = 6, task_tokens: int = 1 << 21) -> DataFrame:
     """For each `doc_id`: `n_tokens`, the `n_known` among them, `base_score` and the text's log10 probability `score`.
 
     `base_score` is the same under unigrams with one added to every count, a yardstick for the model. A null text is
     empty and has one token, its end. Rows that share an id, null included, are scored as texts of their own and added
-    up. The highest order is visited in so many `waves`, each of which reads the texts but needs less scratch space.
+    up. The shards of the highest order are visited in so many `waves`, which divides the scratch space that their
+    shuffle needs. A shard that expects more than `task_tokens` is visited in several copies.
     """
-    texts, lexicon, highest = _keyed_texts(docs), model.lexicon, model.tables[-1].sharding
-    baseline = stored(_unigram_baseline(texts, model))
+    coded, highest = stored(_coded_texts(docs, model.lexicon)), model.tables[-1].sharding
+    baseline = stored(_unigram_baseline(coded, model))
     tokens = baseline.agg(F.sum("n_tokens")).first()[0] or 0
-    to_documents = Route(tokens // (2 * model.shard_tokens) + 1, highest.route.fan_out)
+    to_documents = Route(tokens // task_tokens + 1, highest.route.fan_out)
 
     def send_tokens(shards: range) -> DataFrame:
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for part in text_slices(batch["text"], SLICE_BYTES):
-                    grams, offsets = lexicon.ngrams(batch["text"][part], highest.order)
-                    documents = np.repeat(batch["doc_key"][part].to_numpy(), np.diff(offsets))
-                    yield highest.send(_TOKENS, np.vstack([grams, documents]), shards)
+            for documents, codes in _coded_slices(batches):
+                grams = ngrams_of(codes, highest.order)
+                wanted = highest.within(grams, shards)
+                owner = documents[owners(np.searchsorted(wanted, text_offsets(codes)))]
+                yield highest.send(_TOKENS, np.vstack([grams.take(wanted, axis=1), owner]))
 
-        return texts.mapInArrow(send, PARCELS)
+        return coded.mapInArrow(send, PARCELS)
 
     def visit(sent: DataFrame, order: int, shards: range | None = None) -> DataFrame:
         table, shorter = model.tables[order - 1], model.tables[order - 2].sharding if order > 1 else None
         rows = table.parcels.where(F.col("shard").between(shards[0], shards[-1])) if shards else table.parcels
-        copies = np.ceil(table.loads * (tokens / max(model.train_tokens, 1)) / (2 * model.shard_tokens))
+        copies = np.ceil(table.loads * (tokens / max(model.train_tokens, 1)) / task_tokens)
         meeting = _spread(rows, table.sharding.route.deliver(sent), copies.astype(np.int32))
         return stored(by_shard(meeting, _scorer(order, table.discounts, shorter, to_documents), "copy"))
 
@@ -170,6 +181,23 @@ def _keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(doc_key.alias("doc_key"), whole_text(docs).alias("text"))
 
 
+def _coded_texts(docs: DataFrame, lexicon: pd.Index) -> DataFrame:
+    """One row for each slice of texts, with their keys and their packed tokens."""
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in sliced(batches, SLICE_BYTES):
+            tokens = pack(code_tokens(rows["text"], lexicon)[None])
+            yield pa.record_batch({"doc_keys": [rows["doc_key"].to_numpy()], "tokens": [tokens]})
+
+    return _keyed_texts(docs).mapInArrow(code, "doc_keys ARRAY<BIGINT>, tokens BINARY")
+
+
+def _coded_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for batch in batches:
+        for doc_keys, tokens in zip(batch["doc_keys"], batch["tokens"]):
+            yield doc_keys.values.to_numpy(), unpack(tokens.as_buffer())[0]
+
+
 def _count(sent: DataFrame, sharding: Sharding, shorter: Sharding | None) -> DataFrame:
     """Each shard's n-grams and summary, and its suffixes' counts on their way to the next lower order."""
 
@@ -178,7 +206,7 @@ def _count(sent: DataFrame, sharding: Sharding, shorter: Sharding | None) -> Dat
         grams, counts = total_by(partial[:-1], partial[-1])
         yield keep(_NGRAMS, np.vstack([grams, counts]).take(np.argsort(sort_keys(grams)), axis=1), shard)
         seen_times = np.bincount(counts[counts <= RELIABLE_COUNT + 1], minlength=RELIABLE_COUNT + 2)
-        yield keep(_SUMMARY, np.array([shard, counts.sum(), *seen_times])[:, None], shard)
+        yield keep(_SUMMARY, np.array([shard, counts.sum(), len(counts), *seen_times])[:, None], shard)
         if shorter:
             suffixes, totals = total_by(grams[1:], counts)
             yield shorter.send(_COUNTS, np.vstack([suffixes, totals, np.full_like(totals, shard)]))
@@ -189,8 +217,8 @@ def _count(sent: DataFrame, sharding: Sharding, shorter: Sharding | None) -> Dat
 def _weigh(counted: DataFrame, sharding: Sharding, shorter: NgramTable | None) -> NgramTable:
     """Complete one order's table with its discounts and backoff weights."""
     order, route = sharding.order, sharding.route
-    summaries = gather(of_kind(counted, _SUMMARY).toArrow(), _SUMMARY, RELIABLE_COUNT + 4)
-    discounts = good_turing_discounts(summaries[2:].sum(axis=1))
+    summaries = gather(of_kind(counted, _SUMMARY).toArrow(), _SUMMARY, RELIABLE_COUNT + 5)
+    discounts = good_turing_discounts(summaries[3:].sum(axis=1))
 
     def weigh_shard(shard: int, arrived: pa.Table) -> Iterator[pa.RecordBatch]:
         ngrams, suffixes = gather(arrived, _NGRAMS, order + 1), gather(arrived, _SHORTER, order)
@@ -200,7 +228,7 @@ def _weigh(counted: DataFrame, sharding: Sharding, shorter: NgramTable | None) -
         freed = counts * (1 - discounts.take(counts, mode="clip"))
         sums = np.vstack([each.view(np.int64) for each in total_by(ngrams[:-2], counts, freed, covered)])
         first, last = sharding.shards_of(sums[:-3])
-        yield keep(_WEIGHTS, _weights(sums.compress(first == last, axis=1)), shard)
+        yield keep(_WEIGHTS, _weights(sums)[-2:], shard)
         yield route.send(_SUMS, sums.compress(first < last, axis=1), first[first < last])
 
     def weigh_split_contexts(_: int, arrived: pa.Table) -> Iterator[pa.RecordBatch]:
@@ -208,7 +236,7 @@ def _weigh(counted: DataFrame, sharding: Sharding, shorter: NgramTable | None) -
         sums = total_by(parts[:-3], parts[-3], *parts[-2:].view(np.float64))
         first, last = sharding.shards_of(sums[0])
         weights = _weights(np.vstack([each.view(np.int64) for each in sums]))
-        yield route.send(_WEIGHTS, np.repeat(weights, last - first + 1, axis=1), ranges(first, last - first + 1))
+        yield route.send(_SPLIT_WEIGHTS, np.repeat(weights, last - first + 1, axis=1), ranges(first, last - first + 1))
 
     meeting = ngrams = of_kind(counted, _NGRAMS)
     if shorter:
@@ -216,7 +244,8 @@ def _weigh(counted: DataFrame, sharding: Sharding, shorter: NgramTable | None) -
     weighed = stored(by_shard(meeting, weigh_shard))
     split = stored(route.deliver(by_shard(route.deliver(of_kind(weighed, _SUMS)), weigh_split_contexts)))
     loads = np.bincount(summaries[0], summaries[1], route.shards)
-    return NgramTable(sharding, ngrams.union(of_kind(weighed, _WEIGHTS)).union(split), discounts, loads)
+    parcels = ngrams.union(of_kind(weighed, _WEIGHTS)).union(split)
+    return NgramTable(sharding, parcels, discounts, loads, int(summaries[2].sum()))
 
 
 def _weights(sums: np.ndarray) -> np.ndarray:
@@ -240,11 +269,19 @@ def _tell_probabilities(suffixes: DataFrame, table: NgramTable, back: Route) ->
 
 def _look_up(shard: pa.Table, grams: np.ndarray, discounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each n-gram its probability if it was seen, else its context's backoff weight; and which of the two."""
-    ngrams, weights = (gather(shard, kind, len(grams) + 1) for kind in (_NGRAMS, _WEIGHTS))
-    counts = np.append(ngrams[-1], 0)[positions_in(ngrams[:-1], grams)]
-    context = positions_in(weights[:-2], grams[:-1])
-    probabilities = counts * discounts.take(counts, mode="clip") / np.append(weights[-2], 1)[context]
-    return np.where(counts > 0, probabilities, np.append(weights[-1].view(np.float64), 1)[context]), counts > 0
+    ngrams, split = (gather(shard, kind, len(grams) + 1) for kind in (_NGRAMS, _SPLIT_WEIGHTS))
+    row = positions_in(ngrams[:-1], grams)
+    unseen = np.flatnonzero(row < 0)
+    contexts = [hash_tuples(words) for words in (ngrams[:-2], split[:-2], grams[:-1].take(unseen, axis=1))]
+    numbers, distinct = pd.factorize(np.concatenate(contexts))
+    of_ngram, of_split, of_unseen = np.split(numbers, np.cumsum([len(each) for each in contexts[:-1]]))
+
+    totals, backoffs, own = np.ones(len(distinct)), np.ones(len(distinct)), gather(shard, _WEIGHTS, 2)
+    for places, weights in ((slice(own.shape[1]), own), (of_split, split)):
+        totals[places], backoffs[places] = weights[-2], weights[-1].view(np.float64)
+    factors = np.append(ngrams[-1] * discounts.take(ngrams[-1], mode="clip") / totals[of_ngram], 0)[row]
+    factors[unseen] = backoffs[of_unseen]
+    return factors, row >= 0
 
 
 def _scorer(
@@ -256,6 +293,7 @@ def _scorer(
         tokens = gather(arrived, _TOKENS, order + 1)
         factors, seen = _look_up(arrived, tokens[:-1], discounts)
         documents, scores = total_by(tokens[-1:], np.log10(factors))
+        scores = np.rint(scores / _SCORE_GRAIN) * _SCORE_GRAIN
         credits = np.vstack([documents, scores.view(np.int64)]).take(np.argsort(documents[0]), axis=1)
         yield to_documents.send(_SCORES, credits, (mix(credits[0]) % to_documents.shards).view(np.int64))
         if shorter:
@@ -275,25 +313,24 @@ def _spread(table: DataFrame, tokens: DataFrame, copies: np.ndarray) -> DataFram
     return repeated.union(tokens.withColumn("copy", F.pmod(F.hash("parcel"), "copies")))
 
 
-def _unigram_baseline(texts: DataFrame, model: KatzModel) -> DataFrame:
-    """Frequent words are looked up in the tasks. The others, none of which is hot in training, are joined."""
-    lexicon = model.lexicon
+def _unigram_baseline(coded: DataFrame, model: KatzModel) -> DataFrame:
+    """The lexicon's words are looked up in the tasks. The others, none of which is hot in training, are joined."""
+    unigrams = model.tables[0].rows().toDF("word", "count")
+    ranks, counts = (column.to_numpy() for column in unigrams.where(F.col("word") < END).toArrow().columns)
+    logs = np.bincount(ranks, np.log10(counts + 1), len(model.lexicon) + 1).astype(np.float64)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        logs = np.append(np.log10(lexicon.counts + 1), 0)
-        for batch in batches:
-            for part in text_slices(batch["text"], SLICE_BYTES):
-                tokens, offsets = read_tokens(batch["text"][part])
-                ranks = lexicon.words.get_indexer(tokens)
-                rare = list_array(tokens[ranks < 0], offsets_of(list_sums(ranks < 0, offsets)))
-                sums = {"n_tokens": np.diff(offsets), "logs": np.add.reduceat(logs[ranks], offsets[:-1])}
-                yield pa.record_batch({"doc_key": batch["doc_key"][part], **sums, "rare": rare})
-
-    tallies = stored(texts.mapInArrow(tally, "doc_key BIGINT, n_tokens BIGINT, logs DOUBLE, rare ARRAY<BIGINT>"))
+        for documents, codes in _coded_slices(batches):
+            offsets = text_offsets(codes)
+            rare = list_array(codes[codes >= END], offsets_of(list_sums(codes >= END, offsets)))
+            sums = np.add.reduceat(logs.take(codes, mode="clip"), offsets[:-1])
+            yield pa.record_batch({"doc_key": documents, "n_tokens": np.diff(offsets), "logs": sums, "rare": rare})
+
+    tallies = coded.mapInArrow(tally, "doc_key BIGINT, n_tokens BIGINT, logs DOUBLE, rare ARRAY<BIGINT>")
     frequent = tallies.selectExpr("doc_key", "n_tokens", "n_tokens - size(rare) AS n_known", "logs")
-    rare = tallies.select("doc_key", F.explode("rare").alias("word")).join(model.vocabulary, "word")
+    rare = tallies.select("doc_key", F.explode("rare").alias("word")).join(unigrams, "word")
     parts = frequent.union(rare.selectExpr("doc_key", "0", "1", "log10(count + 1)"))
-    per_token = float(np.log10(model.train_tokens + model.distinct_tokens + 1))
+    per_token = float(np.log10(model.train_tokens + model.tables[0].size + 1))
     return parts.groupBy("doc_key").agg(
         F.sum("n_tokens").alias("n_tokens"),
         F.sum("n_known").alias("n_known"),

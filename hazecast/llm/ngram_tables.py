@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from hazecast.llm.arrays import hash_tuples, mix, offsets_of, owners, ranges
 from hazecast.llm.frames import stored
 from hazecast.llm.parcels import Route
-from hazecast.llm.text_arrays import text_slices, word_hashes
+from hazecast.llm.text_arrays import sliced, word_hashes
 
 # Every word's hash has this bit set, which no rank has. Alone, it is the end of a text.
 END = 1 << 62
@@ -26,13 +26,12 @@ SLICE_BYTES = 1 << 22
 MAX_SHARDS = 1 << 22
 _SAMPLES_PER_SHARD = 64
 _USUAL_TOKEN_BYTES = 6
-_WORDS_PER_TALLY = 1 << 21
 
 
-def read_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of the texts' tokens, and their offsets."""
+def read_tokens(texts: pa.Array) -> np.ndarray:
+    """The hashes of the texts' tokens."""
     hashes, offsets = word_hashes(pc.ascii_lower(texts))
-    return np.insert((hashes >> 2).view(np.int64) | END, offsets[1:], END), offsets + np.arange(len(offsets))
+    return np.insert((hashes >> 2).view(np.int64) | END, offsets[1:], END)
 
 
 def total_by(keys: np.ndarray, *values: np.ndarray) -> list[np.ndarray]:
@@ -48,50 +47,26 @@ def positions_in(distinct: np.ndarray, asked: np.ndarray) -> np.ndarray:
     return pd.Index(hash_tuples(distinct)).get_indexer(hash_tuples(asked))
 
 
-@dataclass(frozen=True)
-class Lexicon:
-    """The most frequent `words` and their `counts`. In tables their rank stands for them, which takes far less room."""
-
-    words: pd.Index
-    counts: np.ndarray
-
-    def codes(self, tokens: np.ndarray) -> np.ndarray:
-        """The rank of each frequent token, and the hash of any other."""
-        ranks = self.words.get_indexer(tokens)
-        return np.where(ranks < 0, tokens, ranks)
-
-    def ngrams(self, texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-        """The codes of the n-gram that each token closes, as [place in the n-gram, token], and the texts' offsets."""
-        tokens, offsets = read_tokens(texts)
-        grams = np.empty((order, len(tokens)), np.int64)
-        grams[-1] = self.codes(tokens)
-        for place in range(order - 2, -1, -1):
-            grams[place, 1:] = grams[place + 1, :-1]
-            grams[place, offsets[:-1]] = grams[-1, -1]
-        return grams, offsets
+def code_tokens(texts: pa.Array, lexicon: pd.Index) -> np.ndarray:
+    """The texts' tokens as tables hold them: a word of the lexicon as its rank, which takes far less room than a hash."""
+    tokens = read_tokens(texts)
+    ranks = lexicon.get_indexer(tokens)
+    return np.where(ranks < 0, tokens, ranks)
 
 
-def count_words(texts: DataFrame) -> DataFrame:
-    """The hash of each distinct token as `word`, with its `count`."""
+def text_offsets(codes: np.ndarray) -> np.ndarray:
+    """The offsets of the texts in some coded tokens, the last of which is an end."""
+    return np.append(0, np.flatnonzero(codes == codes[-1]) + 1)
 
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def merged(pending: list[np.ndarray]) -> pa.RecordBatch:
-            words, counts = np.hstack(pending)
-            words, counts = total_by(words[None], counts)
-            return pa.record_batch({"word": words[0], "count": counts})
-
-        pending = []
-        for batch in batches:
-            for part in text_slices(batch["text"], SLICE_BYTES):
-                pending.append(np.stack(np.unique(read_tokens(batch["text"][part])[0], return_counts=True)))
-                if sum(each.shape[1] for each in pending) > _WORDS_PER_TALLY:
-                    yield merged(pending)
-                    pending = []
-        if pending:
-            yield merged(pending)
 
-    counts = texts.select("text").mapInArrow(tally, "word BIGINT, count BIGINT")
-    return counts.groupBy("word").agg(F.sum("count").alias("count"))
+def ngrams_of(codes: np.ndarray, order: int) -> np.ndarray:
+    """The n-gram that each token closes, as [place in the n-gram, token]."""
+    grams, starts = np.empty((order, len(codes)), np.int64), text_offsets(codes)[:-1]
+    grams[-1] = codes
+    for place in range(order - 2, -1, -1):
+        grams[place, 1:] = grams[place + 1, :-1]
+        grams[place, starts] = codes[-1]
+    return grams
 
 
 def sort_keys(grams: np.ndarray) -> np.ndarray:
@@ -114,16 +89,23 @@ class Sharding:
     boundaries: np.ndarray
     route: Route
 
-    def send(self, kind: str, tuples: np.ndarray, only_to: range | None = None) -> pa.RecordBatch:
+    def send(self, kind: str, tuples: np.ndarray) -> pa.RecordBatch:
         """Parcels that take tuples, which begin with an n-gram, to its shard."""
+        return self.route.send(kind, *self.sorted(tuples))
+
+    def sorted(self, tuples: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Such tuples in the order of their keys, and their shards."""
         keys = sort_keys(tuples[: self.order])
-        wanted = np.ones(len(keys), bool)
-        if only_to and only_to.start > 0:
-            wanted &= keys >= self.boundaries[only_to.start - 1]
-        if only_to and only_to.stop < self.route.shards:
-            wanted &= keys < self.boundaries[only_to.stop - 1]
-        order = np.flatnonzero(wanted)[np.argsort(keys[wanted])]
-        return self.route.send(kind, tuples.take(order, axis=1), np.searchsorted(self.boundaries, keys[order], "right"))
+        order = np.argsort(keys)
+        firsts = np.searchsorted(keys, self.boundaries, sorter=order)
+        return tuples.take(order, axis=1), owners(np.concatenate([[0], firsts, [len(keys)]]))
+
+    def within(self, grams: np.ndarray, shards: range) -> np.ndarray:
+        """The positions of the n-grams that belong to these shards."""
+        lowest = self.boundaries[shards[0] - 1] if shards[0] else 0
+        highest = self.boundaries[shards[-1]] - 1 if shards[-1] < len(self.boundaries) else 2**63 - 1
+        keys = sort_keys(grams)
+        return np.flatnonzero((lowest <= keys) & (keys <= highest))
 
     def shards_of(self, contexts: np.ndarray) -> list[np.ndarray]:
         """The first and the last shard in which an n-gram with each context can lie."""
@@ -131,24 +113,29 @@ class Sharding:
         return [np.searchsorted(self.boundaries, sort_keys(grams), "right") for grams in extremes]
 
 
-def plan_shards(texts: DataFrame, lexicon: Lexicon, order: int, shard_tokens: int, fan_out: int) -> list[Sharding]:
-    """A sharding for each order from 1 on. A sample of tokens places the boundaries, which affect no result."""
+def plan_layout(
+    texts: DataFrame, order: int, shard_tokens: int, lexicon_words: int, fan_out: int
+) -> tuple[pd.Index, list[Sharding]]:
+    """A lexicon of frequent words, and a sharding for each order from 1 on.
 
-    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch["text"], SLICE_BYTES):
-                grams, offsets = lexicon.ngrams(batch["text"][part], order)
-                picks = batch["picks"][part].to_numpy()
-                text = owners(offsets_of(picks))
-                draws = (mix(batch["draw"][part].to_numpy()[text] + ranges(0, picks)) >> 1).view(np.int64)
-                picked = grams[:, offsets[text] + draws % np.diff(offsets)[text]]
-                yield pa.record_batch({f"key_{n}": sort_keys(picked[-n:]) for n in orders})
-
-    orders = range(1, order + 1)
-    drawn = texts.withColumn("draw", F.xxhash64("doc_key", "text"))
+    Both only say how n-grams are stored, and affect no count or score. So they are taken from a sample of the texts,
+    which is drawn in proportion to their lengths.
+    """
+    drawn = texts.select("text", F.xxhash64("doc_key", "text").alias("draw"))
     expected = F.octet_length("text") * (_SAMPLES_PER_SHARD / shard_tokens / _USUAL_TOKEN_BYTES)
-    drawn = drawn.withColumn("picks", F.floor(expected + F.pmod("draw", F.lit(1 << 30)) / (1 << 30))).where("picks > 0")
-    keys = stored(drawn.mapInArrow(sample, ", ".join(f"key_{n} BIGINT" for n in orders)))
+    picks = F.floor(expected + F.pmod("draw", F.lit(1 << 30)) / (1 << 30))
+    sample = stored(drawn.withColumn("picks", picks).where("picks > 0"))
+    lexicon, orders = _frequent_words(sample, lexicon_words), range(1, order + 1)
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in sliced(batches, SLICE_BYTES):
+            codes, counts = code_tokens(rows["text"], lexicon), rows["picks"].to_numpy()
+            offsets, text = text_offsets(codes), owners(offsets_of(counts))
+            draws = (mix(rows["draw"].to_numpy()[text] + ranges(0, counts)) >> 1).view(np.int64)
+            picked = ngrams_of(codes, order)[:, offsets[text] + draws % np.diff(offsets)[text]]
+            yield pa.record_batch({f"key_{n}": sort_keys(picked[-n:]) for n in orders})
+
+    keys = stored(sample.mapInArrow(pick, ", ".join(f"key_{n} BIGINT" for n in orders)))
     step = max(_SAMPLES_PER_SHARD, -(-keys.count() // MAX_SHARDS))
 
     def sharding(n: int) -> Sharding:
@@ -156,4 +143,18 @@ def plan_shards(texts: DataFrame, lexicon: Lexicon, order: int, shard_tokens: in
         boundaries = np.unique(ordered.where(F.col("number") % step == 0).toArrow()[0].to_numpy())[1:]
         return Sharding(n, boundaries, Route(len(boundaries) + 1, fan_out))
 
-    return [sharding(n) for n in orders]
+    return lexicon, [sharding(n) for n in orders]
+
+
+def _frequent_words(texts: DataFrame, most: int) -> pd.Index:
+    """The hashes of the repeated words that make up at least one in `most` of the tokens, most frequent first."""
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in sliced(batches, SLICE_BYTES):
+            yield pa.record_batch([*np.unique(read_tokens(rows["text"]), return_counts=True)], ["word", "count"])
+
+    counts = texts.select("text").mapInArrow(tally, "word BIGINT, count BIGINT")
+    counts = stored(counts.groupBy("word").agg(F.sum("count").alias("count")).where("count > 1"))
+    tokens = counts.agg(F.sum("count")).first()[0] or 0
+    frequent = counts.where(F.col("count") >= tokens / most).toArrow()
+    return pd.Index(frequent.sort_by([("count", "descending"), ("word", "ascending")])["word"].to_numpy())

@@ -1,13 +1,13 @@
 """Tuples of integers packed by the thousand into rows, for shuffles that carry one tuple per token of a corpus.
 
-As a row of its own, a trigram takes some 30 bytes in a shuffle; in a parcel it takes about five. A parcel's row has the
+As a row of its own, a trigram takes some 30 bytes in a shuffle; in a parcel it takes about six. A parcel's row has the
 `shard` that Spark is to bring it to, and a `kind` that tells the receiver what it holds. Tuples are handled as
 matrices of 64-bit integers with one row for each member.
 """
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -77,10 +77,17 @@ def gather(parcels: pa.Table, kind: str, members: int) -> np.ndarray:
 
 
 def pack(tuples: np.ndarray) -> bytes:
-    """Small values compress best with their bytes of equal significance side by side. Larger ones follow whole."""
-    values = tuples.ravel().view(np.uint64)
-    small = np.minimum(values, _ESCAPE).astype(np.uint32)
-    content = b"".join([*((small >> shift).astype(np.uint8) for shift in (0, 8, 16)), values[small == _ESCAPE]])
+    """Small values compress best with their bytes of equal significance side by side. Larger ones follow whole.
+
+    A member that mostly ascends is stored as the differences between its values.
+    """
+    values = tuples.view(np.uint64)
+    small = np.minimum(values, _ESCAPE).astype(np.uint32, order="C")
+    large = values[small == _ESCAPE]
+    ascends = [np.count_nonzero(member[1:] < member[:-1]) < len(member) // 8 for member in small]
+    for member in compress(small, ascends):
+        member[1:] = np.diff(member)
+    content = b"".join([*((small >> shift).astype(np.uint8) for shift in (0, 8, 16)), large, bytes(map(int, ascends))])
     return np.array([*tuples.shape, len(content)], np.int64).tobytes() + pa.compress(content, "zstd", asbytes=True)
 
 
@@ -88,16 +95,20 @@ def unpack(parcel: bytes | pa.Buffer) -> np.ndarray:
     """The inverse of `pack`."""
     members, count, size = np.frombuffer(parcel, np.int64, 3).tolist()
     content = np.frombuffer(pa.decompress(parcel[24:], size, "zstd", asbytes=True), np.uint8)
-    low, middle, high = content[: 3 * members * count].reshape(3, members * count).astype(np.uint32)
-    values = (high << 16 | middle << 8 | low).astype(np.int64)
-    values[values == _ESCAPE] = content[3 * members * count :].view(np.int64)
-    return values.reshape(members, count)
+    low, middle, high = content[: 3 * members * count].reshape(3, members, count)
+    small = (high.astype(np.uint32) << 8 | middle) << 8 | low
+    for member in compress(small, content[-members:]):
+        member[:] = member.cumsum(dtype=np.uint32) & _ESCAPE
+    values = small.astype(np.int64)
+    values[small == _ESCAPE] = content[3 * members * count : -members].view(np.int64)
+    return values
 
 
 def _addressed(kind: str, tuples: np.ndarray, shard: np.ndarray, stride: int) -> pa.RecordBatch:
-    order = np.argsort(shard // stride, kind="stable")
-    address = shard[order] // stride
-    tuples = (tuples if stride == 1 else np.vstack([tuples, shard])).take(order, axis=1)
+    tuples, address = (tuples, shard) if stride == 1 else (np.vstack([tuples, shard]), shard // stride)
+    if (address[1:] < address[:-1]).any():
+        order = np.argsort(address.astype(np.min_scalar_type(address.max())), kind="stable")
+        tuples, address = tuples.take(order, axis=1), address[order]
     runs = run_offsets(address)
     packed = [pack(tuples[:, first:end]) for first, end in pairwise(runs)]
     return pa.record_batch([[kind] * len(packed), address[runs[:-1]], packed], _SCHEMA)

@@ -34,6 +34,11 @@ def text_slices(texts: pa.Array, limit: int = CACHE_BYTES) -> Iterator[slice]:
     return bounded_slices(utf8(texts)[1] + 16 * np.arange(len(texts) + 1), limit)
 
 
+def sliced(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """The batches, cut into the `text_slices` of their column `text`."""
+    return (batch[part] for batch in batches for part in text_slices(batch["text"], limit))
+
+
 def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The characters and their offsets."""
     points = np.frombuffer(str(utf8(texts)[0], "utf-8").encode("utf-32-le"), np.uint32)

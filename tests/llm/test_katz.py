@@ -80,7 +80,7 @@ def test_scores_equal_the_definition(spark, order, layout):
     plain, expected = PlainKatz(training, order), defaultdict(int)
     for doc_id, text in scored:
         expected[doc_id] += plain.report(text)
-    rows = score_texts(documents(spark, scored), model).collect()
+    rows = score_texts(documents(spark, scored), model, waves=2, task_tokens=3000).collect()
     assert len(rows) == len(expected)
     np.testing.assert_allclose([row[1:] for row in rows], [expected[row.doc_id] for row in rows], rtol=1e-9)
     assert len(model.tables[-1].loads) > 3 or not layout
