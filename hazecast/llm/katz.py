@@ -72,7 +72,8 @@ class NgramTable:
         names = [*(f"word_{place + 1}" for place in range(self.sharding.order)), "count"]
 
         def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (pa.record_batch([*unpack(each.as_buffer())], names) for batch in batches for each in batch["parcel"])
+            parcels = (parcel.as_buffer() for batch in batches for parcel in batch["parcel"])
+            return (pa.record_batch([*unpack(parcel)], names) for parcel in parcels)
 
         return of_kind(self.parcels, _NGRAMS).mapInArrow(unpacked, ", ".join(f"{name} BIGINT" for name in names))
 
@@ -108,7 +109,8 @@ def fit_katz(
             runs = run_offsets(*grams)
             yield highest.route.send(_COUNTS, np.vstack([grams.take(runs[:-1], 1), np.diff(runs)]), shards[runs[:-1]])
 
-    sent, counted = texts.select("text").mapInArrow(count_slices, PARCELS), []
+    sent = texts.select("text").mapInArrow(count_slices, PARCELS).withColumn("sender", F.spark_partition_id())
+    counted = []
     for sharding, shorter in reversed(list(zip(shardings, [None, *shardings]))):
         counted.insert(0, stored(_count(sent, sharding, shorter)))
         sent = of_kind(counted[0], _COUNTS)
@@ -123,8 +125,10 @@ def score_texts(docs: DataFrame, model: KatzModel, waves: int = 6, task_tokens:
 
     `base_score` is the same under unigrams with one added to every count, a yardstick for the model. A null text is
     empty and has one token, its end. Rows that share an id, null included, are scored as texts of their own and added
-    up. The shards of the highest order are visited in so many `waves`, which divides the scratch space that their
-    shuffle needs. A shard that expects more than `task_tokens` is visited in several copies.
+    up. Texts of any length are scored whole, other columns are ignored, and an empty table gives no rows.
+
+    The shards of the highest order are visited in so many `waves`, which divides the scratch space that their shuffle
+    needs. A shard that expects more than `task_tokens` is visited in several copies.
     """
     coded, highest = stored(_coded_texts(docs, model.lexicon)), model.tables[-1].sharding
     baseline = stored(_unigram_baseline(coded, model))
@@ -139,7 +143,8 @@ def score_texts(docs: DataFrame, model: KatzModel, waves: int = 6, task_tokens:
                 owner = documents[owners(np.searchsorted(wanted, text_offsets(codes)))]
                 yield highest.send(_TOKENS, np.vstack([grams.take(wanted, axis=1), owner]))
 
-        return coded.mapInArrow(send, PARCELS)
+        # The slices are stored, so a task that runs again makes the same parcels in the same order.
+        return coded.mapInArrow(send, PARCELS).withColumn("sender", F.monotonically_increasing_id())
 
     def visit(sent: DataFrame, order: int, shards: range | None = None) -> DataFrame:
         table, shorter = model.tables[order - 1], model.tables[order - 2].sharding if order > 1 else None

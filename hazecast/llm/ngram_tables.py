@@ -48,7 +48,7 @@ def positions_in(distinct: np.ndarray, asked: np.ndarray) -> np.ndarray:
 
 
 def code_tokens(texts: pa.Array, lexicon: pd.Index) -> np.ndarray:
-    """The texts' tokens as tables hold them: a word of the lexicon as its rank, which takes far less room than a hash."""
+    """The texts' tokens as tables hold them: a word of the lexicon as its rank, which is far shorter than its hash."""
     tokens = read_tokens(texts)
     ranks = lexicon.get_indexer(tokens)
     return np.where(ranks < 0, tokens, ranks)

@@ -3,8 +3,13 @@
 As a row of its own, a trigram takes some 30 bytes in a shuffle; in a parcel it takes about six. A parcel's row has the
 `shard` that Spark is to bring it to, and a `kind` that tells the receiver what it holds. Tuples are handled as
 matrices of 64-bit integers with one row for each member.
+
+Where the parcels for one address have to be dealt out, their `sender` decides. A task that runs again may order its
+tuples differently, but each keeps its sender, and so takes the same way as before.
 """
 
+import math
+import zlib
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from itertools import compress, pairwise
@@ -38,26 +43,27 @@ class Route:
         return _addressed(kind, tuples, shard, self._strides()[0])
 
     def deliver(self, parcels: DataFrame) -> DataFrame:
-        """Parcels from `send`, repacked until each is for a single shard."""
+        """Parcels from `send`, with their `sender`, repacked until each is for a single shard."""
         for wide, narrow in pairwise(self._strides()):
-            salted = parcels.withColumn("salt", F.pmod(F.xxhash64("parcel"), F.lit(wide)))
+            salted = parcels.withColumn("salt", F.pmod(F.xxhash64("sender"), F.lit(wide)))
             parcels = by_shard(salted, _repacker(narrow), "kind", "salt")
         return parcels
 
     def _strides(self) -> list[int]:
-        strides = [1]
-        while strides[0] * self.fan_out < self.shards:
-            strides.insert(0, strides[0] * self.fan_out)
-        return strides
+        """How many shards share an address on each leg of the way. All legs fan out about equally."""
+        legs = max(1, math.ceil(math.log(self.shards, self.fan_out)))
+        return [math.ceil(self.shards ** (1 / legs)) ** leg for leg in reversed(range(legs))]
 
 
 def by_shard(parcels: DataFrame, step: Callable[[int, pa.Table], Iterable[pa.RecordBatch]], *also_by: str) -> DataFrame:
     """The parcels that `step` makes from the number and the parcels of each shard."""
 
     def apply(key: tuple, arrived: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(step(key[0].as_py(), arrived), _SCHEMA)
+        group = [part.as_py() for part in key]
+        made = pa.Table.from_batches(step(group[0], arrived), _SCHEMA)
+        return made.append_column("sender", pa.repeat(zlib.crc32(repr(group).encode()), len(made)))
 
-    return parcels.groupBy("shard", *also_by).applyInArrow(apply, PARCELS)
+    return parcels.groupBy("shard", *also_by).applyInArrow(apply, f"{PARCELS}, sender BIGINT")
 
 
 def of_kind(parcels: DataFrame, kind: str) -> DataFrame:
