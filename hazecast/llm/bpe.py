@@ -4,7 +4,8 @@ Each slice of texts is cut into words. Only its distinct words are encoded: long
 adjacent pair is checked, and the words that fail are merged exactly. The ids equal those of the tokenizers library
 without special tokens added, truncation or padding. An added token that a text spells out gets its own id, as there.
 
-Every input row gives one output row, also if it is repeated or its id is null. Other columns are ignored.
+Every input row gives one output row, also if it is repeated or its id is null, and an empty table gives none. Texts and
+words of any length are encoded whole. Other columns are ignored.
 """
 
 from collections.abc import Iterator

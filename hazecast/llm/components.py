@@ -9,22 +9,22 @@ from hazecast.llm.frames import stored
 def connected_components(links: DataFrame) -> DataFrame:
     """The `component` of each `node` that links to some `other`. It is named after one of its nodes.
 
-    In each round, every node moves to whichever of itself and its neighbours has the smallest hash. That removes a
-    constant share of the nodes on average, so even a long chain takes few rounds. Each round is stored. A node's
+    In each step, every node moves to whichever of itself and its neighbours has the smallest hash. That removes a
+    constant share of the nodes on average, so even a long chain takes few steps. Each step is stored. A node's
     neighbours are only ever aggregated, never gathered.
     """
-    links, rounds = stored(_distinct(links, F.col("node"), F.col("other"))), []
+    links, steps = stored(_distinct(links, F.col("node"), F.col("other"))), []
     while not links.isEmpty():
-        node_hash, other_hash = (F.xxhash64(F.lit(len(rounds)), end) for end in ("node", "other"))
+        node_hash, other_hash = (F.xxhash64(F.lit(len(steps)), end) for end in ("node", "other"))
         both_ways = links.union(links.select("other", "node"))
         best = both_ways.groupBy("node").agg(F.min_by("other", other_hash).alias("other"))
         moved_to = F.when(other_hash < node_hash, F.col("other")).otherwise(F.col("node"))
-        rounds.append(moves := stored(best.select("node", moved_to.alias("component"))))
+        steps.append(moves := stored(best.select("node", moved_to.alias("component"))))
         moved = links.join(moves, "node").join(moves.toDF("other", "other_component"), "other")
         links = stored(_distinct(moved, F.col("component"), F.col("other_component")))
 
-    components = rounds.pop() if rounds else links.toDF("node", "component")
-    for moves in reversed(rounds):
+    components = steps.pop() if steps else links.toDF("node", "component")
+    for moves in reversed(steps):
         followed = moves.join(components.toDF("component", "final"), "component", "left")
         components = followed.select("node", F.coalesce("final", "component").alias("component"))
     return components

@@ -62,6 +62,8 @@ def find_leaks(
 
     It lists, by `item_id`, the items that the `text` leaks and the fewest `edits` of one of their passages. Null and
     empty texts neither leak nor are leaked, a repeated item is listed once, and a null `item_id` is an id like others.
+    Texts of any length are searched whole. Repeated rows and all other columns stay, and an empty benchmark flags none.
+
     A larger benchmark than `passages_per_pass` is searched part by part, which bounds what any process holds.
     """
     return unnest_with(_with_leaks(docs, benchmark, tolerance, passages_per_pass), "leaks", F.col("leaks"))

@@ -45,7 +45,10 @@ class LanguageModel:
 
 
 def fit_languages(docs: DataFrame) -> LanguageModel:
-    """Learn from the whole `text` of every row with a `lang`. Repeated rows count as often as they occur."""
+    """Learn from the whole `text` of every row with a `lang`. Repeated rows count as often as they occur.
+
+    A language whose texts have no letter is not learned, and an empty table gives a model of no language.
+    """
     letters = folding_table(str.isalpha)
 
     def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,7 +80,7 @@ def fit_languages(docs: DataFrame) -> LanguageModel:
 
 
 def language_of(docs: DataFrame, model: LanguageModel, penalty: float = 8.0) -> Column:
-    """A struct with the verdict on each row's whole `text`. No other column is read.
+    """A struct with the verdict on each row's whole `text`, however long. No other column or row has any part in it.
 
     `mixture` lists the chosen languages with their shares of the text, largest first and by name among equals.
     `lang_pred` is the first and `score` its share. If no learned language is chosen, they are the likeliest one and 0.

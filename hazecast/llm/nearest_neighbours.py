@@ -5,7 +5,7 @@ corrects the bias of those signs. They estimate its inner product with any query
 A vector is measured exactly only if that bound leaves it a chance to be among the nearest.
 
 Blocks of queries meet blocks of the index, so no task holds more than one of each, and only the best of each meeting
-are shuffled on. Nothing but the quantizer, whose size is fixed, reaches the driver.
+are shuffled on. Nothing is collected but the bounded sample on which the quantizer is fitted.
 """
 
 import math
@@ -117,8 +117,9 @@ def nearest_neighbours(
 
     Ties go to the smaller id, and no row with the query's own id is returned. Queries that are not usable or differ
     in length from the index have no rows. Repeated rows count once. Different vectors under one id are separate
-    candidates, but as queries they share one list. `confidence` trades exact measurements for recall, and
-    `block_values` is the number of vector components in a block.
+    candidates, but as queries they share one list. Other columns are ignored, and an empty side gives no rows.
+
+    `confidence` trades exact measurements for recall. `block_values` is the number of vector components in a block.
     """
     if not index.size:
         return no_rows(queries.sparkSession, NEIGHBOURS)

@@ -1,8 +1,8 @@
 """Turns trees of replies into formatted conversations, with Spark's own functions only.
 
 A message has `tree_id`, `message_id`, `parent_id`, `role`, `text` and `score`. Self-joins double the distance from
-each message to a known ancestor, so a tree of depth d takes log2(d) rounds. They tell every root-to-leaf path's length
-and score. The chosen paths are then filled in from the same jumps, longest first. Only ids take part in these rounds,
+each message to a known ancestor, so a tree of depth d takes log2(d) joins. They tell every root-to-leaf path's length
+and score. The chosen paths are then filled in from the same jumps, longest first. Only ids take part in these joins,
 each of which is stored, and they are keyed by message, so a tree of any size spreads over the cluster.
 """
 
@@ -24,8 +24,8 @@ def format_reply_trees(messages: DataFrame, branches: int | None = 1) -> DataFra
 
     A null role or text is empty. A message whose parent is null or absent is a root. Messages without both ids, and
     those whose ancestors form a cycle, are on no path. Of messages that share their ids, the first by parent, role,
-    text and score counts. Other columns are ignored. A conversation is one string and must fit into memory;
-    `format_turns` has no such limit.
+    text and score counts. Other columns are ignored, and an empty table gives no rows. No text is cut, so a
+    conversation must fit into one string; `format_turns` has no such limit.
     """
     length = F.length("piece")
     so_far = Window.partitionBy(BRANCH).orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
@@ -97,7 +97,8 @@ def _or_empty(column: str) -> Column:
 
 def _distinct_messages(messages: DataFrame) -> DataFrame:
     score = F.nanvl(F.col("score").cast("double"), F.lit(None))
-    content = F.struct("parent_id", _or_empty("role").alias("role"), _or_empty("text").alias("text"), score.alias("score"))
+    role, text = (_or_empty(name).alias(name) for name in ("role", "text"))
+    content = F.struct("parent_id", role, text, score.alias("score"))
     identified = messages.where("tree_id IS NOT NULL AND message_id IS NOT NULL")
     return identified.groupBy(MESSAGE).agg(F.min(content).alias("content")).select(*MESSAGE, "content.*")
 
@@ -117,7 +118,7 @@ def _jumps(messages: DataFrame) -> list[DataFrame]:
         )
     ]
     sums, before = ("steps", "total", "scored"), None
-    # While any message is on its way to a root, each round brings at least one there. The rest run in circles.
+    # While any message is on its way to a root, each doubling brings at least one there. The rest run in circles.
     while (unfinished := jumps[-1].where("target IS NOT NULL").count()) and unfinished != before:
         lower, upper = jumps[-1].where("target IS NOT NULL").alias("lower"), jumps[-1].alias("upper")
         joined = lower.join(upper, F.expr("lower.tree_id = upper.tree_id AND lower.target = upper.message_id"), "left")

@@ -102,7 +102,8 @@ def build_index(docs: DataFrame, trigrams: Collection[int] | None = None) -> Dat
                 segment = list_array(batch["doc"][part], np.array([0, part.stop - part.start]))
                 yield pa.record_batch({"docs": segment, "postings": _postings(texts[part], indexed)})
 
-    rows = docs.withColumn("text", F.when(F.col("text").isNotNull(), whole_text(docs))).select(F.struct("*").alias("doc"))
+    valid = docs.withColumn("text", F.when(F.col("text").isNotNull(), whole_text(docs)))
+    rows = valid.select(F.struct("*").alias("doc"))
     postings = T.MapType(T.IntegerType(), T.ArrayType(T.IntegerType()))
     schema = T.StructType().add("docs", T.ArrayType(rows.schema["doc"].dataType)).add("postings", postings)
     return rows.mapInArrow(index_batches, schema)
@@ -128,7 +129,8 @@ def search_index(index: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """Every indexed row with its `secrets`: `kind`, `start` and exclusive `end` of each whole match, in characters.
 
     They are ordered by start, then as the rules are, and those of different rules may overlap. Null and empty texts
-    have none. Repeated rows stay repeated, and no column but `text` is looked at.
+    have none, and the longest are scanned whole. Repeated rows stay repeated, an empty table stays empty, and no
+    column but `text` is looked at.
     """
 
     @F.arrow_udf(_SPANS)

@@ -26,12 +26,13 @@ def judge_urls(
     """`page_id`, `host`, `path`, the winning `rule` or null, and the `verdict` for every row of `pages`.
 
     The host follows the first `://` of the `url` up to `/`, `?` or `#`, with A to Z in lower case. The path follows up
-    to `?` or `#`. Both are empty for a url that is null or has no `://`. Repeated rows stay, other columns are ignored.
+    to `?` or `#`. Both are empty for a url that is null or has no `://`. A url may have any length.
+    Repeated rows and null ids stay, other columns are ignored, and an empty table gives no rows.
 
     `rules` has `host`, `path` and `verdict`. A rule fits its host and all subdomains if the page's path starts with
     its own; a null path is empty. The longest rule wins, then the one with the longer host, and one that is listed
-    with both verdicts blocks. Rules without a host or a known verdict, or whose path lacks its leading `/`, fit nothing.
-    Where none fits, the verdict is `default`. More rules than `max_cascade_rules` are joined instead, to the same effect.
+    with both verdicts blocks. Rules without a host or a known verdict, or whose path lacks its leading `/`, fit
+    nothing. Where none fits, the verdict is `default`. More rules than `max_cascade_rules` are joined instead.
     """
     listed = stored(_distinct_rules(rules))
     summary = listed.agg(F.count("*"), F.to_json(F.collect_set(F.struct("labels", "path_chars"))))
@@ -51,7 +52,8 @@ def _lower(text: Column | str) -> Column:
 
 def _distinct_rules(rules: DataFrame) -> DataFrame:
     path = F.coalesce("path", F.lit(""))
-    usable = rules.where(F.col("host").rlike(r"\A[^/]+\z") & path.rlike(r"\A(/|\z)") & F.col("verdict").isin(ALLOW, BLOCK))
+    is_well_formed = F.col("host").rlike(r"\A[^/]+\z") & path.rlike(r"\A(/|\z)")
+    usable = rules.where(is_well_formed & F.col("verdict").isin(ALLOW, BLOCK))
     return usable.groupBy(
         F.concat(_lower("host"), path).alias("key"),
         F.size(F.split("host", r"\.")).alias("labels"),

@@ -16,7 +16,7 @@ SYLLABLES = {
     "ru": ["ст", "ов", "ни", "ра", "ко", "ый", "же", "ть", "по", "ло"],
 }
 # Names that the operators use for their own columns.
-CLASHING_NAMES = ("doc", "digest", "doc_key", "node", "key", "keys", "rank", "value", "position", "spans", "rule", "code")
+CLASHING_NAMES = "doc digest doc_key node key keys rank value position spans rule code".split()
 
 
 def words(rng: random.Random, count: int, lang: str = "en") -> list[str]:

@@ -18,7 +18,7 @@ from tests.llm.corpora import documents, frame, given, plan_of, prose, tables
 
 # Fragments that sit on the edges of the splitting rules.
 FRAGMENTS = [
-    *"'stmdaZ7!. \n\t\r\x00\x1c\x85\xa0 　́é²Ⅷ語😀\U00010d50\U000323b0﻿",
+    *"'stmdaZ7!. \n\t\r\x00\x1c\x85\xa0\u2003\u3000\u0301é²Ⅷ語😀\U00010d50\U000323b0\ufeff",
     *("re", "ve", "ll", "  ", "aaa", "000", "====", "<|endoftext|>", "<|endof", "text|>"),
 ]
 
@@ -51,9 +51,11 @@ def test_odd_and_random_texts_encode_alike_and_come_back(spark, vocabulary, libr
 def test_a_pair_is_compatible_exactly_if_it_encodes_to_itself(vocabulary, library):
     rng = np.random.default_rng(2)
     repetitive = [number for token, number in library.get_vocab().items() if set(token) in ({"a"}, {"0"}, {"-"})]
-    left, right = np.hstack([rng.integers(0, top, (2, 9000)) for top in (900, 50_256)] + [rng.choice(repetitive, (2, 4000))])
+    drawn = [rng.integers(0, top, (2, 9000)) for top in (900, 50_256)]
+    left, right = np.hstack([*drawn, rng.choice(repetitive, (2, 4000))])
     spelled = [library.id_to_token(one) + library.id_to_token(other) for one, other in zip(left, right)]
-    expected = [[token.id for token in library.model.tokenize(text)] == [*pair] for text, *pair in zip(spelled, left, right)]
+    encoded = ([token.id for token in library.model.tokenize(text)] for text in spelled)
+    expected = [ids == pair for ids, *pair in zip(encoded, left, right)]
     assert vocabulary.compatible(left, right).tolist() == expected
 
 
@@ -72,7 +74,8 @@ def test_only_words_whose_proposal_is_wrong_are_merged(vocabulary, library, monk
 def test_any_ids_decode_alike(spark, vocabulary, library):
     rng = random.Random(4)
     lists = [rng.choices([*range(90, 256), 50_256, 60_000, 31_373], k=rng.randint(0, 9)) for _ in range(2000)]
-    rows = frame(spark, [*enumerate(lists), (-1, None), (-2, [None, -5, 64])], doc_id=pa.int64(), ids=pa.list_(pa.int32()))
+    odd = [(-1, None), (-2, [None, -5, 64])]
+    rows = frame(spark, [*enumerate(lists), *odd], doc_id=pa.int64(), ids=pa.list_(pa.int32()))
     expected = {number: library.decode(ids, skip_special_tokens=False) for number, ids in enumerate(lists)}
     assert dict(bpe.decode(rows, vocabulary).collect()) == {**expected, -1: "", -2: "a"}
 

@@ -27,7 +27,8 @@ def test_every_stage_takes_effect_and_keeps_the_clean_documents(spark, tmp_path)
         "decontamination": [(30, f"{prose(rng, 90)}\n{item.upper()}", "en")],
         "secret_scan": [],
     }
-    rows = [*clean, (40, before_secret + " password = made.up.value", "en"), *(row for rows in planted.values() for row in rows)]
+    rows = [*clean, (40, before_secret + " password = made.up.value", "en")]
+    rows += [row for of_stage in planted.values() for row in of_stage]
     docs = with_clashes(frame(spark, rows, **COLUMNS))
 
     *filters, (_, encode) = corpus_pipeline.STAGES

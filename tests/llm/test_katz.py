@@ -55,7 +55,8 @@ class PlainKatz:
         return backoff * self.probability(context[1:], word) if context else backoff
 
     def report(self, text):
-        counts, size = [self.after[()][token] for token in tokens_of(text)], self.after[()].total() + len(self.after[()])
+        unigrams = self.after[()]
+        counts, size = [unigrams[token] for token in tokens_of(text)], unigrams.total() + len(unigrams)
         base = sum(math.log10((count + 1) / (size + 1)) for count in counts)
         score = sum(math.log10(self.probability(*gram)) for gram in self.grams(text))
         return np.array([len(counts), sum(map(bool, counts)), base, score])
@@ -93,7 +94,8 @@ def test_the_probabilities_after_any_word_sum_to_one(spark):
     firsts = ["w1", "w2", followers[-1], "unknown"]
     texts = ["", *followers, *(f"{first} {word}" for first in firsts for word in followers)]
     model = fit_katz(documents(spark, enumerate(training)), order=2, shard_tokens=100)
-    chance = {texts[row.doc_id]: 10**row.score for row in score_texts(documents(spark, enumerate(texts)), model).collect()}
+    scored = score_texts(documents(spark, enumerate(texts)), model, waves=1).collect()
+    chance = {texts[row.doc_id]: 10**row.score for row in scored}
 
     plain = PlainKatz(training, 2)
     opening = {text: value / plain.probability(*plain.grams(text)[-1]) for text, value in chance.items()}

@@ -38,7 +38,8 @@ def test_mixtures_get_their_languages_and_shares(spark, model):
     for part, verdict in zip(parts, verdicts(spark, model, [" ".join(part.values()) for part in parts])):
         total = sum(map(len, part.values()))
         assert [each.lang for each in verdict.mixture] == list(part)
-        assert dict(verdict.mixture) == pytest.approx({lang: len(text) / total for lang, text in part.items()}, abs=0.01)
+        shares = {lang: len(text) / total for lang, text in part.items()}
+        assert dict(verdict.mixture) == pytest.approx(shares, abs=0.01)
         assert (verdict.lang_pred, verdict.score) == verdict.mixture[0]
 
 

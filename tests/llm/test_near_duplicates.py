@@ -23,7 +23,8 @@ def classes_by_all_pairs(texts):
 
     sets, classes = {doc_id: shingles(text) for doc_id, text in texts.items()}, {doc_id: doc_id for doc_id in texts}
     for one, other in combinations(texts, 2):
-        if classes[one] != classes[other] and 9 * len(sets[one] & sets[other]) >= 4 * (len(sets[one]) + len(sets[other])):
+        shared = len(sets[one] & sets[other])
+        if 5 * shared >= 4 * (len(sets[one]) + len(sets[other]) - shared):
             kept, gone = sorted((classes[one], classes[other]))
             classes = {doc_id: kept if label == gone else label for doc_id, label in classes.items()}
     return classes
@@ -46,7 +47,8 @@ def test_classes_equal_those_of_all_pairs(spark, block_texts):
     at_threshold = words(rng, 104)
     lists = [base] * 50 + [edited(rng, base, rng.randint(1, 5)) for _ in range(150)] + chain
     lists += [passage + words(rng, rng.randint(2, 40)) for _ in range(60)] + [words(rng, 60) for _ in range(40)]
-    lists += [at_threshold, at_threshold[:84], at_threshold[21:], ["la"] * 50, ["la"] * 55, ["la"] * 500, ["Hi"], ["hi"]]
+    lists += [at_threshold, at_threshold[:84], at_threshold[21:]]
+    lists += [["la"] * 50, ["la"] * 55, ["la"] * 500, ["Hi"], ["hi"]]
     rng.shuffle(lists)
     texts = dict(enumerate(map(" ".join, lists)))
     found = near_duplicate_classes(documents(spark, texts.items()), block_texts=block_texts).collect()

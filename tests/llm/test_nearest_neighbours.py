@@ -54,7 +54,7 @@ def test_estimates_keep_their_bounds_and_rule_out_most_rows(spark):
 
 def test_odd_rows_take_no_part_and_few_candidates_all_come_back(spark):
     usable = [(1, [1, 0]), (2, [1, 3]), (2, [1, 3]), (3, [1, -3]), (4, [1, 0])]
-    odd = [(5, None), (6, []), (7, [0, 0]), (8, [1, None]), (9, [1, math.nan]), (10, [math.inf, 1]), (11, [1]), (None, [1, 1])]
+    odd = [*enumerate([None, [], [0, 0], [1, None], [1, math.nan], [math.inf, 1], [1]], 5), (None, [1, 1])]
     table = vectors(spark, usable + odd)
     index = build_vector_index(table)
     found = nearest_neighbours(index, table.where("vec_id = 1 OR vec_id > 4"))

@@ -49,8 +49,10 @@ def test_verdicts_equal_trying_every_rule(spark, max_cascade_rules):
         return "".join(rng.choices(["/", "/x", "/xy", "/X"], k=rng.randint(0, 3)))
 
     listed = [(host(), path(), rng.choice(["allow", "block"])) for _ in range(400)]
-    urls = [f"http://{rng.choice([str, str.upper])(host())}{path()}{rng.choice(['', '?q=/x', '#/x'])}" for _ in range(3000)]
-    urls += [None, "", "a.net/x", "://", "x?u=http://a/x://b", "http://a:80/", "http://a\n/x\n", "http://" + "a." * 50_000 + "b/x"]
+    endings = rng.choices(["", "?q=/x", "#/x"], k=3000)
+    urls = [f"http://{rng.choice([str, str.upper])(host())}{path()}{ending}" for ending in endings]
+    urls += [None, "", "a.net/x", "://", "x?u=http://a/x://b", "http://a:80/", "http://a\n/x\n"]
+    urls.append("http://" + "a." * 50_000 + "b/x")
     rows = [*enumerate(urls), (None, urls[0]), (1, urls[1])]
     unusable = [(None, "/", "block"), ("a", "/", None), ("a", "b", "block"), ("", "", "block")]
     judged = judge_urls(pages(spark, rows), rules(spark, listed + unusable), max_cascade_rules=max_cascade_rules)
