@@ -1,5 +1,6 @@
 """Parquet tables with a key, which can be replaced or upserted without risk to the stored rows."""
 
+import json
 from collections import defaultdict
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
@@ -78,8 +79,7 @@ class KeyedTable:
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Insert `rows`, each in the place of the stored row with its key if there is one. Returns them as written."""
         written = self._write(rows, _UPSERT)
-        if crowded := [folders for folders in self._layers().values() if len(folders) > self.max_upserts + 1]:
-            self._write(self._overlay(crowded, F.lit(True)), _FOLD)
+        self._fold_crowded_months()
         return written
 
     def superseded_folders(self) -> list[str]:
@@ -101,17 +101,24 @@ class KeyedTable:
 
     def _layers(self) -> dict[str, list[str]]:
         """For each month, the folders that make it up, newest first."""
-        layers, complete = defaultdict(list), set()
+        layers = defaultdict(list)
         for write in self._folders.newest_first():
             for month, folder in self._months_of(write).items():
-                if month not in complete:
-                    layers[month].append(folder)
-                if write.kind == _FOLD:
-                    complete.add(month)
-            if write.kind == _LOAD:
+                layers[month].append(folder)
+            if write.kind == _FOLD:
+                for month, folders in json.loads(self._folders.note(write)).items():
+                    layers[month] += [self.path + folder for folder in folders]
+            if write.kind != _UPSERT:
                 break
         return layers
 
+    def _fold_crowded_months(self) -> None:
+        """The fold's note lists the other months' folders, so that readers need not look at any earlier write."""
+        layers = self._layers()
+        if crowded := [layers.pop(month) for month in list(layers) if len(layers[month]) > self.max_upserts + 1]:
+            others = {month: [each.removeprefix(self.path) for each in folders] for month, folders in layers.items()}
+            self._write(self._overlay(crowded, F.lit(True)), _FOLD, json.dumps(others))
+
     def _overlay(self, months: Collection[list[str]], wanted: Column) -> DataFrame:
         """The wanted rows of some months, each given by its layers."""
         untouched = self._scan([folders[0] for folders in months if len(folders) == 1]).where(wanted)
