@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from hazecast.llm.arrays import GOLDEN, hash_tuples, list_array, offsets_of, ranges
 from hazecast.llm.components import connected_components
 from hazecast.llm.dart_minhash import dart_signatures, shingle_counts
-from hazecast.llm.frames import stored, whole_text
+from hazecast.llm.frames import hashed, stored, whole_text
 from hazecast.llm.similar_sets import similarity_classes
 from hazecast.llm.text_arrays import text_slices
 
@@ -37,10 +37,11 @@ def near_duplicate_classes(
     a probability of at most (1 - s^band_size)^bands: with the defaults 6 in 100,000 at 0.8, and 3 in 10^7 at 0.85.
 
     A null text is empty, and a text without words is linked only to its exact copies. Null ids come last. Rows that
-    are equal in id and text get the same result. Other columns are ignored.
+    are equal in id and text get the same result. Texts of any length are compared whole, other columns are ignored,
+    and an empty table gives no rows.
     """
-    rows, leaders = _leaders(docs, threshold, shingle_words, bands, band_size, block_texts)
-    return rows.join(leaders, "digest").select(
+    rows, texts, leaders = _classes(docs, threshold, shingle_words, bands, band_size, block_texts)
+    return rows.join(texts, "digest").join(leaders, "component").select(
         F.nullif("doc_key", F.lit(_NULL_ID)).alias("doc_id"),
         F.nullif("leader.doc_key", F.lit(_NULL_ID)).alias("class_id"),
         (F.struct(*_ROW) != F.col("leader")).alias("is_duplicate"),
@@ -56,9 +57,9 @@ def drop_near_duplicates(
     block_texts: int = 512,
 ) -> DataFrame:
     """Exactly one row, unchanged, of each of the `near_duplicate_classes`: one with the smallest id."""
-    _, leaders = _leaders(docs, threshold, shingle_words, bands, band_size, block_texts)
+    *_, leaders = _classes(docs, threshold, shingle_words, bands, band_size, block_texts)
     rows = docs.select(F.struct("*").alias("doc"), *_row_key(docs))
-    kept = rows.join(stored(leaders.where("digest = leader.digest").select("leader.*")), _ROW, "left_semi")
+    kept = rows.join(hashed(leaders.select("leader.*")), _ROW, "left_semi")
     number = F.row_number().over(Window.partitionBy(_ROW).orderBy("digest"))
     return kept.withColumn("number", number).where("number = 1").select("doc.*")
 
@@ -68,10 +69,10 @@ def _row_key(docs: DataFrame) -> list[Column]:
     return [doc_key.alias("doc_key"), F.unhex(F.left(F.sha2(whole_text(docs), 256), F.lit(32))).alias("digest")]
 
 
-def _leaders(
+def _classes(
     docs: DataFrame, threshold: float, shingle_words: int, bands: int, band_size: int, block_texts: int
-) -> tuple[DataFrame, DataFrame]:
-    """The key of every row, and for each distinct text's `digest` the key of its class's `leader`."""
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The key of every row, the `component` of each distinct text's `digest`, and each component's `leader`."""
 
     def buckets_of(texts: pa.Array) -> pa.Array:
         shingles, counts, offsets = shingle_counts(texts, shingle_words)
@@ -98,19 +99,19 @@ def _leaders(
     nodes = stored(nodes.withColumn("node", F.monotonically_increasing_id()))
 
     candidates = stored(_candidate_groups(nodes).join(nodes.drop("buckets"), "node"))
-    members = texts.join(candidates, _ROW).dropDuplicates(_ROW)
+    members = texts.join(hashed(candidates), _ROW).dropDuplicates(_ROW)
     members = stored(members.select("group", "node", "centrality", per_text(elements_of).alias("elements")))
 
     classed = nodes.join(similarity_classes(members, threshold, block_texts), "node", "left")
     classed = stored(classed.select(*_ROW, F.coalesce("component", "node").alias("component")))
-    leaders = classed.groupBy("component").agg(F.min(F.struct(*_ROW)).alias("leader"))
-    return rows.select(*_ROW), classed.join(leaders, "component").select("digest", "leader")
+    leaders = stored(classed.groupBy("component").agg(F.min(F.struct(*_ROW)).alias("leader")))
+    return rows.select(*_ROW), classed.drop("doc_key"), leaders
 
 
 def _candidate_groups(nodes: DataFrame) -> DataFrame:
     """The `group` of each `node` that shares a bucket, and the total size of its buckets as its `centrality`."""
     entries = nodes.select("node", F.explode("buckets").alias("bucket"))
     shared = entries.groupBy("bucket").agg(F.min("node").alias("other"), F.count("*").alias("size")).where("size > 1")
-    links = stored(entries.join(shared, "bucket").groupBy("node", "other").agg(F.sum("size").alias("size")))
+    links = stored(entries.join(stored(shared), "bucket").groupBy("node", "other").agg(F.sum("size").alias("size")))
     groups = connected_components(links.select("node", "other")).toDF("node", "group")
     return groups.join(links.groupBy("node").agg(F.sum("size").alias("centrality")), "node")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hazecast.llm.arrays import list_values, offsets_of, owners, ranges, run_offsets
 from hazecast.llm.components import connected_components
-from hazecast.llm.frames import stored
+from hazecast.llm.frames import hashed, stored
 
 _ELEMENTS_PER_SET = 1 << 10
 _RARE = 8
@@ -26,8 +26,9 @@ def similarity_classes(members: DataFrame, threshold: float, block_sets: int) ->
     `members` is a stored table with a `group`, a unique `node`, its distinct `elements` and its `centrality`.
     """
     centre = F.max_by("node", F.struct("centrality", "node")).alias("centre")
-    groups = stored(members.groupBy("group").agg(_blocks_needed(block_sets).alias("blocks"), centre))
-    members = members.join(groups, "group").select("group", "node", "elements", "blocks", "centre")
+    smallest = F.min(F.size("elements")).alias("smallest")
+    groups = stored(members.groupBy("group").agg(_blocks_needed(block_sets).alias("blocks"), centre, smallest))
+    members = members.join(hashed(groups), "group").drop("centrality")
     blocks = F.when(F.col("node") == F.col("centre"), _every("blocks")).otherwise(F.array(_dealt("blocks")))
     roots = stored(_roots(members.withColumn("block", F.explode(blocks)), threshold, "block")).join(groups, "group")
     if groups.where("blocks > 1").isEmpty():
@@ -36,9 +37,10 @@ def similarity_classes(members: DataFrame, threshold: float, block_sets: int) ->
     members, split = members.where("blocks > 1"), roots.where("blocks > 1").distinct()
     strays = members.join(split.where("root != centre"), "node", "left_semi")
     strays = stored(strays.join(_without_any_partner(members, threshold), "node", "left_anti"))
-    parties = strays.groupBy("group").agg(_blocks_needed(block_sets).alias("parties"))
-    guests = strays.join(parties, "group").withColumns({"party": _dealt("parties"), "block": F.explode(_every("blocks"))})
-    hosts = members.join(parties, "group").withColumns({"party": F.explode(_every("parties")), "block": _dealt("blocks")})
+    parties = stored(strays.groupBy("group").agg(_blocks_needed(block_sets).alias("parties")))
+    guests, hosts = (rows.join(parties, "group") for rows in (strays, members))
+    guests = guests.withColumns({"party": _dealt("parties"), "block": F.explode(_every("blocks"))})
+    hosts = hosts.withColumns({"party": F.explode(_every("parties")), "block": _dealt("blocks")})
     visits = _roots(guests.unionByName(hosts), threshold, "block", "party")
 
     links = visits.select("node", "root").union(split.select("node", "root")).toDF("node", "other")
@@ -87,9 +89,8 @@ def _without_any_partner(members: DataFrame, threshold: float) -> DataFrame:
     """The nodes that stay below the threshold even with a partner that has all they share and is as small as can be."""
     held = members.select("group", "node", F.explode("elements").alias("element")).groupBy("group", "element")
     unshared = held.agg(F.count("*").alias("holders"), F.min("node").alias("node")).where("holders = 1")
-    sizes = members.select("group", "node", F.size("elements").alias("size"))
-    smallest = sizes.groupBy("group").agg(F.min("size").alias("smallest"))
-    own = sizes.join(smallest, "group").join(unshared.groupBy("node").agg(F.count("*").alias("own")), "node")
+    sizes = members.select("node", "smallest", F.size("elements").alias("size"))
+    own = sizes.join(unshared.groupBy("node").agg(F.count("*").alias("own")), "node")
     return own.where(F.expr("(size - own) / (own + greatest(smallest, size - own))") < threshold).select("node")
 
 
