@@ -18,7 +18,7 @@ TABLES = {
 _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _SMALL_ARROW_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
 # Some rows are megabytes long, so the writer has to look at its size early to keep the row groups small.
-_WRITER_OPTIONS = {
+WRITER_OPTIONS = {
     "compression": "zstd",
     "parquet.compression.codec.zstd.level": "1",
     "parquet.enable.dictionary": "false",
@@ -51,7 +51,7 @@ def stored(rows: DataFrame) -> DataFrame:
     folder = new_folder(spark)
     borrowed = set_where_unset(spark, _DROP_SHUFFLE_FILES)
     try:
-        rows.write.options(**_WRITER_OPTIONS).parquet(folder)
+        rows.write.options(**WRITER_OPTIONS).parquet(folder)
     finally:
         for key in borrowed:
             spark.conf.unset(key)
@@ -59,7 +59,10 @@ def stored(rows: DataFrame) -> DataFrame:
 
 
 def hashed(side: DataFrame) -> DataFrame:
-    """The narrow side of a join with the texts. Hashing it spares them a sort, and gives one plan at every size."""
+    """The narrow side of a join that shuffles at every size. Hashing this side spares the other a sort.
+
+    Spark would otherwise broadcast a stored table by the size of its files, which may be far below its real size.
+    """
     return side.hint("shuffle_hash")
 
 

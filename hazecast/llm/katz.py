@@ -1,4 +1,4 @@
-"""An n-gram language model with Katz backoff (Katz, 1987), fitted and applied shard by shard.
+"""An n-gram language model with Katz backoff (Katz, 1987), fitted shard by shard.
 
     P(w | h) = c*(h w) / c(h)        if h w was seen, where c* is the count after Good-Turing discounting
              = a(h) P(w | h')        otherwise, where h' is h without its oldest word
@@ -8,63 +8,55 @@ probabilities sum to 1. What the unigrams free is the probability of an unknown
 discounted frees one extra count, so no text is impossible. No n-gram is pruned, and the vocabulary is not limited.
 
 Each order has a sharded table of counts and one of weights. Counting goes down the orders, each shard passing on the
-totals of its suffixes. Weighing goes up, as each shard is told its suffixes' probabilities. Scoring sends every token
-to the highest order, and from there on down for as long as it backs off.
+totals of its suffixes. Weighing goes up, as each shard is told its suffixes' probabilities.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazecast.llm.arrays import hash_tuples, list_array, list_sums, mix, offsets_of, owners, ranges, run_offsets
-from hazecast.llm.frames import stored, whole_text
+from hazecast.llm.arrays import hash_tuples, ranges, run_offsets
+from hazecast.llm.frames import WRITER_OPTIONS, stored
 from hazecast.llm.ngram_tables import (
-    END,
     SLICE_BYTES,
     Sharding,
     code_tokens,
+    keyed_texts,
     ngrams_of,
     plan_layout,
     positions_in,
     sort_keys,
-    text_offsets,
     total_by,
 )
-from hazecast.llm.parcels import PARCELS, Route, by_shard, gather, keep, of_kind, pack, unpack
+from hazecast.llm.parcels import PARCELS, Route, by_shard, gather, keep, of_kind, unpack
 from hazecast.llm.text_arrays import sliced
 
 # Counts above this are taken to be reliable, and are not discounted.
 RELIABLE_COUNT = 5
-_NULL_ID = -(2**63)
-# Parts of a score are multiples of this, so that they add up exactly, in whatever order they arrive.
-_SCORE_GRAIN = 2.0**-32
 
 # The kinds of parcel, with the members of their tuples.
 _COUNTS = "counts"  # n-gram, count, and for a suffix the shard that sent it
 _NGRAMS = "n-grams"  # n-gram, count
-_SUMMARY = "summary"  # shard, its tokens, its n-grams, how many of them were seen 0, 1, 2 ... times
+_SUMMARY = "summary"  # a shard's tokens, its n-grams, how many of them were seen 0, 1, 2 ... times
 _SHORTER = "shorter"  # suffix, probability
 _SUMS = "sums"  # context, count, freed count, shorter context's probability of the words seen
 _WEIGHTS = "weights"  # count and backoff weight of each context, in the order of the shard's n-grams
 _SPLIT_WEIGHTS = "split weights"  # context, count, backoff weight; these hold for a context that spans several shards
-_TOKENS = "tokens"  # n-gram, document
-_SCORES = "scores"  # document, log10 probability
 
 
 @dataclass(frozen=True)
 class NgramTable:
-    """The stored counts and weights of one order. `discounts[c]` multiplies a count c; `loads` are tokens per shard."""
+    """The stored counts and weights of `size` n-grams from so many `tokens`. `discounts[c]` multiplies a count c."""
 
     sharding: Sharding
     parcels: DataFrame
     discounts: np.ndarray
-    loads: np.ndarray
+    tokens: int
     size: int
 
     def rows(self) -> DataFrame:
@@ -88,7 +80,30 @@ class KatzModel:
     @property
     def train_tokens(self) -> int:
         """How many tokens the model has learned from."""
-        return int(self.tables[0].loads.sum())
+        return self.tables[0].tokens
+
+    def save(self, folder: str) -> None:
+        """Write the model to a new folder: its tables partitioned by order and kind, and their layout last."""
+        layout = []
+        for table in self.tables:
+            order, boundaries, route = table.sharding.order, table.sharding.boundaries, table.sharding.route
+            table.parcels.write.options(**WRITER_OPTIONS).partitionBy("kind").parquet(f"{folder}/tables/order={order}")
+            totals = {"discounts": table.discounts, "tokens": table.tokens, "size": table.size}
+            layout.append({"boundaries": boundaries, "fan_out": route.fan_out, **totals})
+        summary = pa.table({"lexicon": [self.lexicon.to_numpy()], "orders": [layout]})
+        self.tables[0].parcels.sparkSession.createDataFrame(summary).write.parquet(f"{folder}/layout")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "KatzModel":
+        """The inverse of `save`."""
+        (layout,), tables = spark.read.parquet(f"{folder}/layout").collect(), []
+        for order, saved in enumerate(layout.orders, 1):
+            parcels = spark.read.schema(f"{PARCELS}, sender BIGINT").parquet(f"{folder}/tables/order={order}")
+            parcels = parcels.select("kind", "shard", "parcel", "sender")
+            route = Route(len(saved.boundaries) + 1, saved.fan_out)
+            sharding = Sharding(order, np.array(saved.boundaries, np.int64), route)
+            tables.append(NgramTable(sharding, parcels, np.array(saved.discounts), saved.tokens, saved.size))
+        return cls(tables, pd.Index(layout.lexicon, np.int64))
 
 
 def fit_katz(
@@ -99,7 +114,7 @@ def fit_katz(
     The arguments after `order` affect only memory and speed: the tokens per shard, the most words that travel to every
     task, and the most parcels that a sender fills. A model of no rows knows no word, and gives every text the score 0.
     """
-    texts = _keyed_texts(docs)
+    texts = keyed_texts(docs)
     lexicon, shardings = plan_layout(texts, order, shard_tokens, lexicon_words, fan_out)
     highest = shardings[-1]
 
@@ -120,56 +135,6 @@ def fit_katz(
     return KatzModel(tables, lexicon)
 
 
-def score_texts(docs: DataFrame, model: KatzModel, waves: int = 6, task_tokens: int = 1 << 21) -> DataFrame:
-    """For each `doc_id`: `n_tokens`, the `n_known` among them, `base_score` and the text's log10 probability `score`.
-
-    `base_score` is the same under unigrams with one added to every count, a yardstick for the model. A null text is
-    empty and has one token, its end. Rows that share an id, null included, are scored as texts of their own and added
-    up. Texts of any length are scored whole, other columns are ignored, and an empty table gives no rows.
-
-    The shards of the highest order are visited in so many `waves`, which divides the scratch space that their shuffle
-    needs. A shard that expects more than `task_tokens` is visited in several copies.
-    """
-    coded, highest = stored(_coded_texts(docs, model.lexicon)), model.tables[-1].sharding
-    baseline = stored(_unigram_baseline(coded, model))
-    tokens = baseline.agg(F.sum("n_tokens")).first()[0] or 0
-    to_documents = Route(tokens // task_tokens + 1, highest.route.fan_out)
-
-    def send_tokens(shards: range) -> DataFrame:
-        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for documents, codes in _coded_slices(batches):
-                grams = ngrams_of(codes, highest.order)
-                wanted = highest.within(grams, shards)
-                owner = documents[owners(np.searchsorted(wanted, text_offsets(codes)))]
-                yield highest.send(_TOKENS, np.vstack([grams.take(wanted, axis=1), owner]))
-
-        # The slices are stored, so a task that runs again makes the same parcels in the same order.
-        return coded.mapInArrow(send, PARCELS).withColumn("sender", F.monotonically_increasing_id())
-
-    def visit(sent: DataFrame, order: int, shards: range | None = None) -> DataFrame:
-        table, shorter = model.tables[order - 1], model.tables[order - 2].sharding if order > 1 else None
-        rows = table.parcels.where(F.col("shard").between(shards[0], shards[-1])) if shards else table.parcels
-        copies = np.ceil(table.loads * (tokens / max(model.train_tokens, 1)) / task_tokens)
-        meeting = _spread(rows, table.sharding.route.deliver(sent), copies.astype(np.int32))
-        return stored(by_shard(meeting, _scorer(order, table.discounts, shorter, to_documents), "copy"))
-
-    every, step = range(highest.route.shards), -(-highest.route.shards // waves)
-    visits = [visit(send_tokens(every[at : at + step]), highest.order, every[at : at + step]) for at in every[::step]]
-    visits = [reduce(DataFrame.union, visits)]
-    for order in range(highest.order - 1, 0, -1):
-        visits.append(visit(of_kind(visits[-1], _TOKENS), order))
-
-    def add_up(arrived: pa.Table) -> pa.Table:
-        documents, scores = gather(arrived, _SCORES, 2)
-        documents, scores = total_by(documents[None], scores.view(np.float64))
-        return pa.table({"doc_key": documents[0], "score": scores})
-
-    scores = to_documents.deliver(of_kind(reduce(DataFrame.union, visits), _SCORES))
-    scores = scores.groupBy("shard").applyInArrow(add_up, "doc_key BIGINT, score DOUBLE")
-    doc_id = F.nullif("doc_key", F.lit(_NULL_ID)).alias("doc_id")
-    return baseline.join(scores, "doc_key").select(doc_id, "n_tokens", "n_known", "base_score", "score")
-
-
 def good_turing_discounts(seen_times: np.ndarray) -> np.ndarray:
     """Katz's factors for the counts 0 to `RELIABLE_COUNT` + 1, from the numbers of n-grams seen that often.
 
@@ -181,28 +146,6 @@ def good_turing_discounts(seen_times: np.ndarray) -> np.ndarray:
     return np.concatenate([[1], np.where((factors > 0) & (factors < 1), factors, 1), [1]])
 
 
-def _keyed_texts(docs: DataFrame) -> DataFrame:
-    doc_key = F.coalesce(F.col("doc_id").cast("long"), F.lit(_NULL_ID))
-    return docs.select(doc_key.alias("doc_key"), whole_text(docs).alias("text"))
-
-
-def _coded_texts(docs: DataFrame, lexicon: pd.Index) -> DataFrame:
-    """One row for each slice of texts, with their keys and their packed tokens."""
-
-    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in sliced(batches, SLICE_BYTES):
-            tokens = pack(code_tokens(rows["text"], lexicon)[None])
-            yield pa.record_batch({"doc_keys": [rows["doc_key"].to_numpy()], "tokens": [tokens]})
-
-    return _keyed_texts(docs).mapInArrow(code, "doc_keys ARRAY<BIGINT>, tokens BINARY")
-
-
-def _coded_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for batch in batches:
-        for doc_keys, tokens in zip(batch["doc_keys"], batch["tokens"]):
-            yield doc_keys.values.to_numpy(), unpack(tokens.as_buffer())[0]
-
-
 def _count(sent: DataFrame, sharding: Sharding, shorter: Sharding | None) -> DataFrame:
     """Each shard's n-grams and summary, and its suffixes' counts on their way to the next lower order."""
 
@@ -211,7 +154,7 @@ def _count(sent: DataFrame, sharding: Sharding, shorter: Sharding | None) -> Dat
         grams, counts = total_by(partial[:-1], partial[-1])
         yield keep(_NGRAMS, np.vstack([grams, counts]).take(np.argsort(sort_keys(grams)), axis=1), shard)
         seen_times = np.bincount(counts[counts <= RELIABLE_COUNT + 1], minlength=RELIABLE_COUNT + 2)
-        yield keep(_SUMMARY, np.array([shard, counts.sum(), len(counts), *seen_times])[:, None], shard)
+        yield keep(_SUMMARY, np.array([counts.sum(), len(counts), *seen_times])[:, None], shard)
         if shorter:
             suffixes, totals = total_by(grams[1:], counts)
             yield shorter.send(_COUNTS, np.vstack([suffixes, totals, np.full_like(totals, shard)]))
@@ -222,8 +165,9 @@ def _count(sent: DataFrame, sharding: Sharding, shorter: Sharding | None) -> Dat
 def _weigh(counted: DataFrame, sharding: Sharding, shorter: NgramTable | None) -> NgramTable:
     """Complete one order's table with its discounts and backoff weights."""
     order, route = sharding.order, sharding.route
-    summaries = gather(of_kind(counted, _SUMMARY).toArrow(), _SUMMARY, RELIABLE_COUNT + 5)
-    discounts = good_turing_discounts(summaries[3:].sum(axis=1))
+    summaries = gather(of_kind(counted, _SUMMARY).toArrow(), _SUMMARY, RELIABLE_COUNT + 4)
+    tokens, size, *seen_times = summaries.sum(axis=1).tolist()
+    discounts = good_turing_discounts(np.array(seen_times))
 
     def weigh_shard(shard: int, arrived: pa.Table) -> Iterator[pa.RecordBatch]:
         ngrams, suffixes = gather(arrived, _NGRAMS, order + 1), gather(arrived, _SHORTER, order)
@@ -248,9 +192,8 @@ def _weigh(counted: DataFrame, sharding: Sharding, shorter: NgramTable | None) -
         meeting = ngrams.union(route.deliver(_tell_probabilities(of_kind(counted, _COUNTS), shorter, route)))
     weighed = stored(by_shard(meeting, weigh_shard))
     split = stored(route.deliver(by_shard(route.deliver(of_kind(weighed, _SUMS)), weigh_split_contexts)))
-    loads = np.bincount(summaries[0], summaries[1], route.shards)
     parcels = ngrams.union(of_kind(weighed, _WEIGHTS)).union(split)
-    return NgramTable(sharding, parcels, discounts, loads, int(summaries[2].sum()))
+    return NgramTable(sharding, parcels, discounts, tokens, size)
 
 
 def _weights(sums: np.ndarray) -> np.ndarray:
@@ -266,13 +209,13 @@ def _tell_probabilities(suffixes: DataFrame, table: NgramTable, back: Route) ->
 
     def tell(_: int, arrived: pa.Table) -> Iterator[pa.RecordBatch]:
         asked = gather(arrived, _COUNTS, order + 2)
-        factors, _ = _look_up(arrived, asked[:order], discounts)
+        factors, _ = look_up(arrived, asked[:order], discounts)
         yield back.send(_SHORTER, np.vstack([asked[:order], factors.view(np.int64)]), asked[-1])
 
     return by_shard(table.parcels.union(table.sharding.route.deliver(suffixes)), tell)
 
 
-def _look_up(shard: pa.Table, grams: np.ndarray, discounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def look_up(shard: pa.Table, grams: np.ndarray, discounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each n-gram its probability if it was seen, else its context's backoff weight; and which of the two."""
     ngrams, split = (gather(shard, kind, len(grams) + 1) for kind in (_NGRAMS, _SPLIT_WEIGHTS))
     row = positions_in(ngrams[:-1], grams)
@@ -287,57 +230,3 @@ def _look_up(shard: pa.Table, grams: np.ndarray, discounts: np.ndarray) -> tuple
     factors = np.append(ngrams[-1] * discounts.take(ngrams[-1], mode="clip") / totals[of_ngram], 0)[row]
     factors[unseen] = backoffs[of_unseen]
     return factors, row >= 0
-
-
-def _scorer(
-    order: int, discounts: np.ndarray, shorter: Sharding | None, to_documents: Route
-) -> Callable[[int, pa.Table], Iterable[pa.RecordBatch]]:
-    """One level of the recursion: credit each token's factor to its document, and pass on the tokens that back off."""
-
-    def score(_: int, arrived: pa.Table) -> Iterator[pa.RecordBatch]:
-        tokens = gather(arrived, _TOKENS, order + 1)
-        factors, seen = _look_up(arrived, tokens[:-1], discounts)
-        documents, scores = total_by(tokens[-1:], np.log10(factors))
-        scores = np.rint(scores / _SCORE_GRAIN) * _SCORE_GRAIN
-        credits = np.vstack([documents, scores.view(np.int64)]).take(np.argsort(documents[0]), axis=1)
-        yield to_documents.send(_SCORES, credits, (mix(credits[0]) % to_documents.shards).view(np.int64))
-        if shorter:
-            yield shorter.send(_TOKENS, tokens[1:].compress(~seen, axis=1))
-
-    return score
-
-
-def _spread(table: DataFrame, tokens: DataFrame, copies: np.ndarray) -> DataFrame:
-    """Both with a column `copy`: a shard that expects too many tokens is repeated, and its tokens are dealt out."""
-    if not len(busy := np.flatnonzero(copies > 1)):
-        return table.union(tokens).withColumn("copy", F.lit(0))
-    # There is at most one row per shard, and their number is bounded.
-    wanted = F.broadcast(table.sparkSession.createDataFrame(pa.table({"shard": busy, "copies": copies[busy]})))
-    table, tokens = (rows.join(wanted, "shard", "left").fillna(1, "copies") for rows in (table, tokens))
-    repeated = table.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
-    return repeated.union(tokens.withColumn("copy", F.pmod(F.hash("parcel"), "copies")))
-
-
-def _unigram_baseline(coded: DataFrame, model: KatzModel) -> DataFrame:
-    """The lexicon's words are looked up in the tasks. The others, none of which is hot in training, are joined."""
-    unigrams = model.tables[0].rows().toDF("word", "count")
-    ranks, counts = (column.to_numpy() for column in unigrams.where(F.col("word") < END).toArrow().columns)
-    logs = np.bincount(ranks, np.log10(counts + 1), len(model.lexicon) + 1).astype(np.float64)
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for documents, codes in _coded_slices(batches):
-            offsets = text_offsets(codes)
-            rare = list_array(codes[codes >= END], offsets_of(list_sums(codes >= END, offsets)))
-            sums = np.add.reduceat(logs.take(codes, mode="clip"), offsets[:-1])
-            yield pa.record_batch({"doc_key": documents, "n_tokens": np.diff(offsets), "logs": sums, "rare": rare})
-
-    tallies = coded.mapInArrow(tally, "doc_key BIGINT, n_tokens BIGINT, logs DOUBLE, rare ARRAY<BIGINT>")
-    frequent = tallies.selectExpr("doc_key", "n_tokens", "n_tokens - size(rare) AS n_known", "logs")
-    rare = tallies.select("doc_key", F.explode("rare").alias("word")).join(unigrams, "word")
-    parts = frequent.union(rare.selectExpr("doc_key", "0", "1", "log10(count + 1)"))
-    per_token = float(np.log10(model.train_tokens + model.tables[0].size + 1))
-    return parts.groupBy("doc_key").agg(
-        F.sum("n_tokens").alias("n_tokens"),
-        F.sum("n_known").alias("n_known"),
-        (F.sum("logs") - F.sum("n_tokens") * per_token).alias("base_score"),
-    )

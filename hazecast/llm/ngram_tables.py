@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.llm.arrays import hash_tuples, mix, offsets_of, owners, ranges
-from hazecast.llm.frames import stored
+from hazecast.llm.frames import stored, whole_text
 from hazecast.llm.parcels import Route
 from hazecast.llm.text_arrays import sliced, word_hashes
 
 # Every word's hash has this bit set, which no rank has. Alone, it is the end of a text.
 END = 1 << 62
+NULL_ID = -(2**63)
 SLICE_BYTES = 1 << 22
 # Bounds the shards' boundaries, which travel to every task, at 32 MB per order. Beyond it the shards grow.
 MAX_SHARDS = 1 << 22
@@ -28,6 +29,12 @@ _SAMPLES_PER_SHARD = 64
 _USUAL_TOKEN_BYTES = 6
 
 
+def keyed_texts(docs: DataFrame) -> DataFrame:
+    """Each row's `text`, and its id as a `doc_key` that is never null."""
+    doc_key = F.coalesce(F.col("doc_id").cast("long"), F.lit(NULL_ID))
+    return docs.select(doc_key.alias("doc_key"), whole_text(docs).alias("text"))
+
+
 def read_tokens(texts: pa.Array) -> np.ndarray:
     """The hashes of the texts' tokens."""
     hashes, offsets = word_hashes(pc.ascii_lower(texts))

@@ -12,7 +12,8 @@ from hazecast.llm import bpe, chat_template
 from hazecast.llm.bpe_vocabulary import Vocabulary
 from hazecast.llm.decontamination import find_leaks
 from hazecast.llm.frames import read_table
-from hazecast.llm.katz import fit_katz, score_texts
+from hazecast.llm.katz import fit_katz
+from hazecast.llm.katz_scoring import score_texts
 from hazecast.llm.language_id import fit_languages, language_of
 from hazecast.llm.near_duplicates import near_duplicate_classes
 from hazecast.llm.nearest_neighbours import build_vector_index, nearest_neighbours

@@ -10,7 +10,8 @@ import numpy as np
 import pytest
 
 from hazecast.llm import queries
-from hazecast.llm.katz import fit_katz, good_turing_discounts, score_texts
+from hazecast.llm.katz import KatzModel, fit_katz, good_turing_discounts
+from hazecast.llm.katz_scoring import score_texts
 from hazecast.llm.parcels import pack, unpack
 from tests.llm.corpora import documents, given, tables
 
@@ -76,6 +77,7 @@ def test_scores_equal_the_definition(spark, order, layout):
     training += ["hot pair " + skewed_text(rng, 1) for _ in range(1500)]
     scored = [*enumerate(training), *((-number, skewed_text(rng, 60) + " unheard") for number in range(1, 60))]
     scored += [(None, "no id"), (None, None), (5, training[5]), (2**62, skewed_text(rng, 30_000))]
+    scored += [(10_000 + number, "hot but never seen " * 100) for number in range(50)]
 
     model = fit_katz(documents(spark, enumerate(training)), order, **layout)
     plain, expected = PlainKatz(training, order), defaultdict(int)
@@ -84,16 +86,17 @@ def test_scores_equal_the_definition(spark, order, layout):
     rows = score_texts(documents(spark, scored), model, waves=2, task_tokens=3000).collect()
     assert len(rows) == len(expected)
     np.testing.assert_allclose([row[1:] for row in rows], [expected[row.doc_id] for row in rows], rtol=1e-9)
-    assert len(model.tables[-1].loads) > 3 or not layout
+    assert model.tables[-1].sharding.route.shards > 3 or not layout
 
 
-def test_the_probabilities_after_any_word_sum_to_one(spark):
+def test_a_saved_models_probabilities_after_any_word_sum_to_one(spark, tmp_path):
     rng = random.Random(2)
     training = [skewed_text(rng, 30) for _ in range(40)]
     followers = sorted({word for text in training for word in text.lower().split()} | {"unknown"})
     firsts = ["w1", "w2", followers[-1], "unknown"]
     texts = ["", *followers, *(f"{first} {word}" for first in firsts for word in followers)]
-    model = fit_katz(documents(spark, enumerate(training)), order=2, shard_tokens=100)
+    fit_katz(documents(spark, enumerate(training)), order=2, shard_tokens=100).save(str(tmp_path))
+    model = KatzModel.load(spark, str(tmp_path))
     scored = score_texts(documents(spark, enumerate(texts)), model, waves=1).collect()
     chance = {texts[row.doc_id]: 10**row.score for row in scored}
 
