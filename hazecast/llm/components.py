@@ -1,26 +1,29 @@
 """Connected components of a graph of any size, by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazecast.llm.frames import stored
+from hazecast.llm.frames import hashed, stored
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, task_links: int = 1 << 18) -> DataFrame:
     """The `component` of each `node` that links to some `other`. It is named after one of its nodes.
 
-    In each step, every node moves to whichever of itself and its neighbours has the smallest hash. That removes a
+    A step first deals the links out in parts of about `task_links`, and replaces each part by stars that connect the
+    same nodes. Then every node moves to whichever of itself and its neighbours has the smallest hash. That removes a
     constant share of the nodes on average, so even a long chain takes few steps. Each step is stored. A node's
     neighbours are only ever aggregated, never gathered.
     """
     links, steps = stored(_distinct(links, F.col("node"), F.col("other"))), []
-    while not links.isEmpty():
-        node_hash, other_hash = (F.xxhash64(F.lit(len(steps)), end) for end in ("node", "other"))
-        both_ways = links.union(links.select("other", "node"))
-        best = both_ways.groupBy("node").agg(F.min_by("other", other_hash).alias("other"))
-        moved_to = F.when(other_hash < node_hash, F.col("other")).otherwise(F.col("node"))
-        steps.append(moves := stored(best.select("node", moved_to.alias("component"))))
-        moved = links.join(moves, "node").join(moves.toDF("other", "other_component"), "other")
+    while count := links.count():
+        hashes = {f"{end}_hash": F.xxhash64(F.lit(len(steps)), end) for end in ("node", "other")}
+        part = F.pmod(F.xxhash64(*hashes), F.lit(count // task_links + 1))
+        parts = links.withColumns(hashes).withColumn("part", part).groupBy("part")
+        stars = stored(parts.applyInArrow(_stars, "node BIGINT, other BIGINT, other_hash BIGINT"))
+        steps.append(moves := stored(stars.groupBy("node").agg(F.min_by("other", "other_hash").alias("component"))))
+        moved = stars.join(hashed(moves), "node").join(hashed(moves.toDF("other", "other_component")), "other")
         links = stored(_distinct(moved, F.col("component"), F.col("other_component")))
 
     components = steps.pop() if steps else links.toDF("node", "component")
@@ -33,3 +36,16 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _distinct(links: DataFrame, one: Column, other: Column) -> DataFrame:
     ordered = links.where(one != other).select(F.least(one, other).alias("node"), F.greatest(one, other).alias("other"))
     return ordered.distinct()
+
+
+def _stars(links: pa.Table) -> pa.Table:
+    """For each node, the one with the smallest hash among those that these links connect it to, itself included."""
+    nodes, hashes = (np.concatenate([links[f"node{suffix}"], links[f"other{suffix}"]]) for suffix in ("", "_hash"))
+    hashes, examples, ends = np.unique(hashes, return_index=True, return_inverse=True)
+    root, ends = np.arange(len(hashes)), ends.reshape(2, -1)
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while (root != root[root]).any():
+            root = root[root]
+        ends = root[ends]
+    return pa.table({"node": nodes[examples], "other": nodes[examples[root]], "other_hash": hashes[root]})

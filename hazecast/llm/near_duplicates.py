@@ -1,7 +1,7 @@
 """Groups documents whose word shingles are nearly the same, from DartMinHash signatures.
 
 Exact copies are merged first, so any number of them is one node. Texts that agree on a band of their signatures each
-link to one text of that bucket, which takes a row per text instead of one per pair. The components of those links are
+link to that bucket's most central text, which takes a row per text and not per pair. The components of those links are
 the groups of candidates, and within them `similar_sets` finds the classes by exact similarity.
 """
 
@@ -100,7 +100,7 @@ def _classes(
 
     candidates = stored(_candidate_groups(nodes).join(nodes.drop("buckets"), "node"))
     members = texts.join(hashed(candidates), _ROW).dropDuplicates(_ROW)
-    members = stored(members.select("group", "node", "centrality", per_text(elements_of).alias("elements")))
+    members = stored(members.select("group", "node", "hub", per_text(elements_of).alias("elements")))
 
     classed = nodes.join(similarity_classes(members, threshold, block_texts), "node", "left")
     classed = stored(classed.select(*_ROW, F.coalesce("component", "node").alias("component")))
@@ -109,9 +109,14 @@ def _classes(
 
 
 def _candidate_groups(nodes: DataFrame) -> DataFrame:
-    """The `group` of each `node` that shares a bucket, and the total size of its buckets as its `centrality`."""
+    """The `group` of each `node` that shares a bucket, and as its `hub` the other node that leads most of its buckets.
+
+    A bucket is led by the node whose buckets are the largest in total: among near copies, one close to the original.
+    """
     entries = nodes.select("node", F.explode("buckets").alias("bucket"))
-    shared = entries.groupBy("bucket").agg(F.min("node").alias("other"), F.count("*").alias("size")).where("size > 1")
-    links = stored(entries.join(stored(shared), "bucket").groupBy("node", "other").agg(F.sum("size").alias("size")))
-    groups = connected_components(links.select("node", "other")).toDF("node", "group")
-    return groups.join(links.groupBy("node").agg(F.sum("size").alias("centrality")), "node")
+    shared = entries.join(hashed(stored(entries.groupBy("bucket").count().where("count > 1"))), "bucket")
+    shared = stored(shared.withColumn("centrality", F.sum("count").over(Window.partitionBy("node"))).drop("count"))
+    leads = stored(shared.groupBy("bucket").agg(F.max_by("node", F.struct("centrality", "node")).alias("other")))
+    links = stored(shared.join(hashed(leads), "bucket").groupBy("node", "other").count())
+    hubs = links.groupBy("node").agg(F.expr("max_by(other, struct(other != node, count, other)) AS hub"))
+    return connected_components(links.select("node", "other")).toDF("node", "group").join(hubs, "node")

@@ -1,9 +1,14 @@
 """Exact classes of similar sets within groups of candidates, without a row for each pair.
 
-A task compares the sets of one block with each other and returns one link per set. A group that exceeds a block is
-dealt over several, each with a copy of its most central set. In a large group of near copies nearly all sets get linked
-to that one, and need not meet. The others are strays. A stray with too many elements of its own can have no partner,
-and only the rest visit every block of their group. So no link is lost, and no task holds more than two blocks.
+A task compares the sets of one block with each other and returns one link per set. In a group that exceeds a block:
+
+1. Each set is compared with its hub alone. Those that match the same hub are a family, and need not meet each other.
+   That settles any number of large groups of near copies in linear time.
+2. Families are ranked by size. Any other link leads from a lower family to a higher one, so its lower end has most of
+   its elements in higher families. Counting those rules out nearly all sets, such as those that only share a passage.
+3. The few guests that remain visit every block of the sets that could be their partners.
+
+So no link is lost, and no task holds more than two blocks.
 """
 
 import numpy as np
@@ -23,29 +28,25 @@ _COLUMNS_PER_STEP = 1 << 11
 def similarity_classes(members: DataFrame, threshold: float, block_sets: int) -> DataFrame:
     """The `component` of each `node`, named after one of its nodes, where a Jaccard similarity of `threshold` links.
 
-    `members` is a stored table with a `group`, a unique `node`, its distinct `elements` and its `centrality`.
+    `members` is a stored table with a `group`, a unique `node`, its distinct `elements`, and as its `hub` the member
+    that it most likely matches. A poor hub costs time, but changes no result.
     """
-    centre = F.max_by("node", F.struct("centrality", "node")).alias("centre")
-    smallest = F.min(F.size("elements")).alias("smallest")
-    groups = stored(members.groupBy("group").agg(_blocks_needed(block_sets).alias("blocks"), centre, smallest))
-    members = members.join(hashed(groups), "group").drop("centrality")
-    blocks = F.when(F.col("node") == F.col("centre"), _every("blocks")).otherwise(F.array(_dealt("blocks")))
-    roots = stored(_roots(members.withColumn("block", F.explode(blocks)), threshold, "block")).join(groups, "group")
+    groups = stored(members.groupBy("group").agg(_blocks_needed(block_sets).alias("blocks")))
+    members = stored(members.join(hashed(groups), "group"))
+    classes = _roots(members.where("blocks = 1"), threshold)
     if groups.where("blocks > 1").isEmpty():
-        return roots.select("node", F.col("root").alias("component"))
-
-    members, split = members.where("blocks > 1"), roots.where("blocks > 1").distinct()
-    strays = members.join(split.where("root != centre"), "node", "left_semi")
-    strays = stored(strays.join(_without_any_partner(members, threshold), "node", "left_anti"))
-    parties = stored(strays.groupBy("group").agg(_blocks_needed(block_sets).alias("parties")))
-    guests, hosts = (rows.join(parties, "group") for rows in (strays, members))
-    guests = guests.withColumns({"party": _dealt("parties"), "block": F.explode(_every("blocks"))})
+        return classes
+
+    large = stored(_with_families(members.where("blocks > 1"), threshold))
+    undecided = stored(large.join(hashed(_possible_partners(large, threshold)), "node"))
+    needed = _blocks_needed(block_sets).alias("blocks"), _blocks_needed(block_sets, "is_guest").alias("parties")
+    hosts = undecided.join(hashed(stored(undecided.groupBy("group").agg(*needed).where("parties > 0"))), "group")
+    guests = hosts.where("is_guest").withColumns({"party": _dealt("parties"), "block": F.explode(_every("blocks"))})
     hosts = hosts.withColumns({"party": F.explode(_every("parties")), "block": _dealt("blocks")})
     visits = _roots(guests.unionByName(hosts), threshold, "block", "party")
 
-    links = visits.select("node", "root").union(split.select("node", "root")).toDF("node", "other")
-    merged = split.join(connected_components(links), "node", "left").select("node", F.coalesce("component", "node"))
-    return roots.where("blocks = 1").select("node", F.col("root").alias("component")).union(merged)
+    components = connected_components(visits.union(large.select("node", "family")).toDF("node", "other"))
+    return classes.union(large.join(components, "node", "left").select("node", F.coalesce("component", "node")))
 
 
 def overlaps(elements: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -69,35 +70,57 @@ def overlaps(elements: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def _roots(members: DataFrame, threshold: float, *task: str) -> DataFrame:
-    """For each set, the `root` of its class among those in the same task. The group's centre is always a root."""
+    """Each set's `component` among the sets of the same group and task."""
 
     def link(sets: pa.Table) -> pa.Table:
-        nodes = sets["node"].to_numpy()
-        sets = sets.take(np.lexsort((nodes, nodes != sets["centre"].to_numpy())))
+        sets = sets.sort_by("node")
         elements, offsets = list_values(sets["elements"].combine_chunks())
         shared, sizes = overlaps(elements, offsets), np.diff(offsets)
         linked = shared / (sizes[:, None] + sizes - shared) >= threshold
         root = np.arange(len(sets))
         while ((lowest := np.where(linked, root, len(sets)).min(axis=1)) != root).any():
             root = lowest[lowest]
-        return sets.select(["group", "node"]).append_column("root", sets["node"].take(root))
+        return pa.table({"node": sets["node"], "component": sets["node"].take(root)})
+
+    # Rows that are partitioned by group already would otherwise stay so, with all blocks of a group in one task.
+    blocks = members.select("group", *task, "node", "elements").repartition("group", *task)
+    return blocks.groupBy("group", *task).applyInArrow(link, "node BIGINT, component BIGINT")
+
 
-    return members.groupBy("group", *task).applyInArrow(link, "group BIGINT, node BIGINT, root BIGINT")
+def _with_families(members: DataFrame, threshold: float) -> DataFrame:
+    """A set's `family` is its hub if the two are similar, and else the set itself."""
+    hubs = members.select("node", "elements").toDF("hub", "hub_elements")
+    shared = F.size(F.array_intersect("elements", "hub_elements"))
+    is_similar = shared / (F.size("elements") + F.size("hub_elements") - shared) >= threshold
+    family = F.when(is_similar, F.col("hub")).otherwise(F.col("node")).alias("family")
+    return members.join(hubs.hint("merge"), "hub").select("group", "node", "elements", family)
+
+
+def _possible_partners(members: DataFrame, threshold: float) -> DataFrame:
+    """Each `node` that could link to another family, and whether it `is_guest` because that could be a higher one.
+
+    The best conceivable partner has every element that the set shares with such families, and is as small as the
+    smallest holder of any of them.
+    """
+    rank = F.expr("shiftleft(BIGINT(log2(count)), 56) + shiftrightunsigned(xxhash64(family), 8) AS rank")
+    ranked = members.join(hashed(stored(members.groupBy("family").count().select("family", rank))), "family")
+    held = ranked.selectExpr("node", "rank", "size(elements) AS size", "explode(elements) AS element", "group")
+    held = held.withColumn("element", F.xxhash64("group", "element")).drop("group")
+    holders = held.groupBy("element").agg(*map(F.expr, ("min(rank) lowest", "max(rank) highest", "min(size) smallest")))
+    contested = held.join(hashed(stored(holders.where("lowest < highest").drop("lowest"))), "element")
+    counts = ("count(*) with_any", "count_if(rank < highest) with_higher", "min(smallest) smallest")
+    shares = contested.groupBy("node", "size").agg(*map(F.expr, counts))
 
+    def suffices(shared: str) -> Column:
+        return F.expr(f"{shared} / (size - {shared} + greatest(smallest, {shared}))") >= threshold
 
-def _without_any_partner(members: DataFrame, threshold: float) -> DataFrame:
-    """The nodes that stay below the threshold even with a partner that has all they share and is as small as can be."""
-    held = members.select("group", "node", F.explode("elements").alias("element")).groupBy("group", "element")
-    unshared = held.agg(F.count("*").alias("holders"), F.min("node").alias("node")).where("holders = 1")
-    sizes = members.select("node", "smallest", F.size("elements").alias("size"))
-    own = sizes.join(unshared.groupBy("node").agg(F.count("*").alias("own")), "node")
-    return own.where(F.expr("(size - own) / (own + greatest(smallest, size - own))") < threshold).select("node")
+    return shares.where(suffices("with_any")).select("node", suffices("with_higher").alias("is_guest"))
 
 
-def _blocks_needed(block_sets: int) -> Column:
+def _blocks_needed(block_sets: int, condition: str = "true") -> Column:
     """A set takes one place in a block, or more if it is large, but never more than the whole block."""
     places = F.least(F.ceil(F.size("elements") / _ELEMENTS_PER_SET), F.lit(block_sets))
-    return F.ceil(F.sum(places) / block_sets)
+    return F.ceil(F.sum(F.when(F.expr(condition), places)) / block_sets)
 
 
 def _dealt(count: str) -> Column:

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from hazecast.llm import queries
+from hazecast.llm import queries, similar_sets
 from hazecast.llm.components import connected_components
 from hazecast.llm.dart_minhash import dart_signatures
 from hazecast.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
@@ -55,6 +55,23 @@ def test_classes_equal_those_of_all_pairs(spark, block_texts):
     assert sorted(found) == [(doc_id, label, doc_id != label) for doc_id, label in classes_by_all_pairs(texts).items()]
 
 
+def test_large_families_and_sharers_of_a_passage_are_settled_without_meeting(spark, monkeypatch):
+    rng = random.Random(4)
+    passage = words(rng, 210)
+    bases = [passage + words(rng, 90) for _ in range(3)]
+    lists = [edited(rng, base, 1) for base in bases for _ in range(400)] + [passage + words(rng, 90) for _ in range(400)]
+    compared, compare = [], similar_sets._roots
+
+    def count_and_compare(members, *arguments):
+        compared.append(members.count())
+        return compare(members, *arguments)
+
+    monkeypatch.setattr(similar_sets, "_roots", count_and_compare)
+    found = near_duplicate_classes(documents(spark, enumerate(map(" ".join, lists))), block_texts=50).collect()
+    assert [row.class_id for row in sorted(found)] == [0] * 400 + [400] * 400 + [800] * 400 + [*range(1200, 1600)]
+    assert sum(compared) < len(lists)
+
+
 def test_exactly_one_whole_row_of_each_class_stays(spark):
     rng = random.Random(2)
     long, twice = words(rng, 100_000), prose(rng, 30)
@@ -82,7 +99,7 @@ def test_signatures_agree_as_often_as_the_weighted_similarity_says(elements, hea
 
 def test_components_of_a_long_chain_and_a_large_star(spark):
     links = [(node, node + 1) for node in range(60)] + [(1000, node) for node in range(1000, 3000)] + [(-1, -2)] * 2
-    found = connected_components(frame(spark, links, node=pa.int64(), other=pa.int64())).collect()
+    found = connected_components(frame(spark, links, node=pa.int64(), other=pa.int64()), task_links=20).collect()
     assert sorted(Counter(row.component for row in found).values()) == [2, 61, 2000]
 
 
