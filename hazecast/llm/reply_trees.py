@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazecast.llm import chat_template
-from hazecast.llm.frames import stored
+from hazecast.llm.frames import hashed, stored
 
 MESSAGE = ["tree_id", "message_id"]
 BRANCH = ["tree_id", "leaf_id", "branch_rank", "branch_score"]
@@ -86,7 +86,7 @@ def chosen_paths(messages: DataFrame, branches: int | None) -> DataFrame:
     for level, jump in reversed(list(enumerate(jumps))):
         here = F.struct("position", "message_id")
         above = F.struct((F.col("position") - 2**level).alias("position"), F.col("target").alias("message_id"))
-        paths = paths.join(jump.select(*MESSAGE, "target"), MESSAGE)
+        paths = paths.join(hashed(jump.select(*MESSAGE, "target")), MESSAGE)
         paths = paths.select(*BRANCH, F.inline(F.array(here, above))).where("position >= 0")
     return paths
 
@@ -120,7 +120,7 @@ def _jumps(messages: DataFrame) -> list[DataFrame]:
     sums, before = ("steps", "total", "scored"), None
     # While any message is on its way to a root, each doubling brings at least one there. The rest run in circles.
     while (unfinished := jumps[-1].where("target IS NOT NULL").count()) and unfinished != before:
-        lower, upper = jumps[-1].where("target IS NOT NULL").alias("lower"), jumps[-1].alias("upper")
+        lower, upper = jumps[-1].where("target IS NOT NULL").alias("lower"), hashed(jumps[-1].alias("upper"))
         joined = lower.join(upper, F.expr("lower.tree_id = upper.tree_id AND lower.target = upper.message_id"), "left")
         longer = joined.selectExpr(
             "lower.tree_id",
