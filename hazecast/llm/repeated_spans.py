@@ -7,10 +7,11 @@ into buckets of anchors that are ordered independently, and most suffixes need n
    four per window length, and a segment whose anchor occurs once has no match.
 2. The bytes of the other segments are fetched. Equal segments are merged into the earliest, however many they are.
 3. The suffixes of the remaining segments are sorted bucket by bucket. The previous and next smaller positions in that
-   order give each its longest previous factor, and one of a whole window marks a later copy. An anchor with too many
-   suffixes for a bucket is split by the hash of the window.
+   order give each its longest previous factor, and one of a whole window marks a later copy.
+4. An anchor with too many suffixes for a bucket, such as the edge of a passage that a third of all texts share, is cut
+   into single windows. Those are merged as in step 2, which gives the same answer without gathering them.
 
-Hashes only rule matches out or route them. Every match is established on the bytes or on their SHA-256.
+Short hashes only rule matches out. Every match is established on the bytes or on their SHA-256.
 """
 
 from collections.abc import Iterator
@@ -20,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazecast.llm.arrays import list_values, owners, run_offsets
+from hazecast.llm.arrays import offsets_of, owners, ranges, run_offsets
 from hazecast.llm.frames import hashed, let, stored, whole_text
 from hazecast.llm.suffix_arrays import anchored_segments, longest_previous_factors, sort_suffixes
 from hazecast.llm.text_arrays import text_slices, utf8
@@ -41,21 +42,28 @@ def remove_repeats(
     never cross texts. Spans are maximal, count bytes from 0 and have an exclusive `end`; they may cut a character.
 
     A null text is empty, and null ids come last. Rows that are equal in id and text all get the same result: they are
-    copies of each other, but none is earlier. Other columns are ignored.
+    copies of each other, but none is earlier. Texts of any length are searched whole, other columns are ignored, and
+    an empty table gives no rows.
     """
     texts = docs.select("doc_id", whole_text(docs).cast("binary").alias("text"))
     doc_key = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))
     texts = texts.withColumns({"doc_key": doc_key, "text_key": F.hash("text")})
 
     segments = stored(_segments_with_shared_anchors(texts, min_bytes))
-    place = F.struct(*_TEXT, "start")
-    content = (F.first(name).alias(name) for name in ("bytes", "windows", "anchor", "places"))
-    distinct = stored(segments.groupBy("digest").agg(F.min(place).alias("earliest"), F.count("*").alias("copies"), *content))
-
-    copies = segments.join(distinct.where("copies > 1").select("digest", "earliest"), "digest")
-    copies = copies.where(place != F.col("earliest")) if keep_first else copies
-    whole = copies.select(*_TEXT, "start", (F.col("start") + F.col("windows") + (min_bytes - 1)).alias("end"))
-    spans = stored(_maximal_spans(whole.union(_matched_windows(distinct, min_bytes, keep_first, bucket_suffixes))))
+    distinct = _merged(segments, "bytes", "windows", "anchor", "places")
+    anchors = distinct.groupBy("anchor").agg(F.sum("places").alias("places"), F.sum("windows").alias("suffixes"))
+    anchors = stored(anchors.where("places > 1").drop("places"))
+    fits = F.col("suffixes") <= bucket_suffixes
+    bucketed, crowded = (
+        distinct.join(hashed(chosen), "anchor").select("*", "earliest.*")
+        for chosen in (_with_buckets(anchors.where(fits), bucket_suffixes), anchors.where(~fits))
+    )
+
+    removed = _copies(segments, distinct, keep_first).union(_matched_windows(bucketed, min_bytes, keep_first))
+    if not anchors.where(~fits).isEmpty():
+        windows = stored(_single_windows(crowded, min_bytes))
+        removed = removed.union(_copies(windows, _merged(windows), keep_first))
+    spans = stored(_maximal_spans(removed.withColumn("end", F.col("start") + F.col("windows") + (min_bytes - 1))))
 
     marked = texts.join(hashed(spans), _TEXT, "left").withColumn("spans", F.coalesce("spans", F.array()))
     return marked.select("doc_id", F.length("text").cast("long").alias("n_bytes"), "spans", _kept().alias("kept"))
@@ -81,32 +89,45 @@ def _segments_with_shared_anchors(texts: DataFrame, window: int) -> DataFrame:
     wanted = segments.join(shared, "anchor", "left_semi").groupBy(_TEXT)
     wanted = stored(wanted.agg(F.sort_array(F.collect_set(F.struct(*_SEGMENT))).alias("segments")))
     fetched = texts.join(hashed(wanted), _TEXT).select(*_TEXT, F.inline_outer(let(F.col("text"), with_bytes)))
-    return fetched.withColumn("digest", F.unhex(F.sha2("bytes", 256)))
+    return fetched.select("*", _digest(F.col("bytes")))
+
+
+def _merged(segments: DataFrame, *content: str) -> DataFrame:
+    """Each distinct segment with its `earliest` place and its number of `copies`."""
+    earliest, copies = F.min(F.struct(*_TEXT, "start")).alias("earliest"), F.count("*").alias("copies")
+    return stored(segments.groupBy("digest").agg(earliest, copies, *(F.first(name).alias(name) for name in content)))
+
 
+def _copies(segments: DataFrame, merged: DataFrame, keep_first: bool) -> DataFrame:
+    """The runs of windows that go because their whole segment is repeated."""
+    copies = segments.join(merged.where("copies > 1").select("digest", "earliest"), "digest")
+    later = F.struct(*_TEXT, "start") != F.col("earliest")
+    return (copies.where(later) if keep_first else copies).select(*_TEXT, "start", "windows")
 
-def _matched_windows(segments: DataFrame, window: int, keep_first: bool, bucket_suffixes: int) -> DataFrame:
-    """The byte ranges to remove from the earliest occurrences of distinct segments."""
-    groups = segments.groupBy("anchor").agg(F.sum("places").alias("places"), F.sum("windows").alias("suffixes"))
-    groups = stored(groups.where("places > 1").drop("places"))
-    buckets = (groups.agg(F.sum("suffixes")).first()[0] or 0) // bucket_suffixes + 1
 
-    steps, parts = F.sequence(F.lit(0), F.col("windows").cast("int") - 1), F.ceil(F.col("suffixes") / bucket_suffixes)
+def _single_windows(segments: DataFrame, window: int) -> DataFrame:
+    """Each window as a segment of its own. The segments are dealt out first, as one anchor may own them all."""
+    step = F.col("step")
+    steps = segments.repartition("digest").withColumn("step", F.explode(F.sequence(F.lit(0), F.col("windows") - 1)))
+    digest = _digest(_bytes(F.col("bytes"), step, step + window))
+    return steps.select(*_TEXT, (F.col("start") + step).alias("start"), F.lit(1).alias("windows"), digest)
 
-    def by_part(part_of: Column) -> Column:
-        def share(part: Column) -> Column:
-            return F.struct(part.alias("part"), F.filter(steps, lambda step: part_of[step] == part).alias("steps"))
 
-        return F.transform(F.array_distinct(part_of), share)
+def _with_buckets(anchors: DataFrame, bucket_suffixes: int) -> DataFrame:
+    """Anchors with few suffixes share a `bucket`. One with many has its own, or some buckets would get several."""
+    shared_buckets = (anchors.agg(F.sum("suffixes")).first()[0] or 0) // bucket_suffixes + 1
+    is_small = F.col("suffixes") < bucket_suffixes / 8
+    shared = F.pmod(F.xxhash64("anchor"), F.lit(shared_buckets))
+    return anchors.withColumn("bucket", F.when(is_small, shared).otherwise(F.col("anchor")))
 
-    part_of_step = F.transform(steps, lambda at: F.pmod(F.xxhash64(_bytes(F.col("bytes"), at, at + window)), parts))
-    undivided = F.array(F.struct(F.lit(0).cast("long").alias("part"), steps.alias("steps")))
-    shares = F.inline_outer(F.when(parts == 1, undivided).otherwise(let(part_of_step, by_part)))
-    suffixes = segments.join(hashed(groups), "anchor").select("anchor", "bytes", "earliest.*", shares)
+
+def _matched_windows(segments: DataFrame, window: int, keep_first: bool) -> DataFrame:
+    """The runs of windows that go from the earliest occurrences of distinct segments."""
 
     def match(bucket: pa.Table) -> pa.Table:
         bucket = bucket.sort_by([(name, "ascending") for name in (*_TEXT, "start")]).combine_chunks().to_batches()[0]
-        (data, offsets), (steps, step_offsets) = utf8(bucket["bytes"]), list_values(bucket["steps"])
-        row = owners(step_offsets)
+        (data, offsets), windows = utf8(bucket["bytes"]), bucket["windows"].to_numpy()
+        row, steps = owners(offsets_of(windows)), ranges(0, windows)
         text = owners(run_offsets(*(bucket[name].to_numpy() for name in _TEXT)))[row]
         start = bucket["start"].to_numpy()[row] + steps
         position = text << 32 | start
@@ -121,12 +142,12 @@ def _matched_windows(segments: DataFrame, window: int, keep_first: bool, bucket_
 
         removed = np.flatnonzero(removed)
         runs = run_offsets(position[removed] - np.arange(len(removed)))
-        first, last = removed[runs[:-1]], removed[runs[1:] - 1]
+        first = removed[runs[:-1]]
         keys = bucket.select(_TEXT).take(row[first])
-        return pa.table([*keys.columns, start[first], start[last] + window], [*_TEXT, "start", "end"])
+        return pa.table([*keys.columns, start[first], np.diff(runs)], [*_TEXT, "start", "windows"])
 
-    suffixes = suffixes.withColumn("bucket", F.pmod(F.xxhash64("anchor", "part"), F.lit(buckets))).drop("anchor", "part")
-    return suffixes.groupBy("bucket").applyInArrow(match, "doc_key BIGINT, text_key INT, start BIGINT, end BIGINT")
+    buckets = segments.select("bucket", *_TEXT, "start", "windows", "bytes").groupBy("bucket")
+    return buckets.applyInArrow(match, "doc_key BIGINT, text_key INT, start BIGINT, windows BIGINT")
 
 
 def _maximal_spans(removed: DataFrame) -> DataFrame:
@@ -143,6 +164,10 @@ def _bytes(text: Column, start: Column, end: Column) -> Column:
     return F.substring(text, (start + 1).cast("int"), (end - start).cast("int"))
 
 
+def _digest(content: Column) -> Column:
+    return F.unhex(F.sha2(content, 256)).alias("digest")
+
+
 def _kept() -> Column:
     def between_spans(text: Column) -> Column:
         starts = F.concat(F.array(F.lit(0)), F.col("spans.end"))

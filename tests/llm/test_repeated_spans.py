@@ -29,8 +29,10 @@ def by_all_windows(rows, size, keep_first):
         yield doc_id, len(text), tuple(map(tuple, spans.tolist())), np.frombuffer(text, np.uint8)[~removed].tobytes()
 
 
-@pytest.mark.parametrize(("size", "keep_first"), [(40, True), (40, False), (9, True)])
-def test_removal_equals_comparing_all_windows(spark, size, keep_first):
+@pytest.mark.parametrize(
+    ("size", "keep_first", "bucket_suffixes"), [(40, True, 400), (40, False, 400), (9, True, 10**6), (33, False, 10**6)]
+)
+def test_removal_equals_comparing_all_windows(spark, size, keep_first, bucket_suffixes):
     rng = random.Random(size)
     source = prose(rng, 400, "de")
     texts = [None, "", "short", "short", "a" * size, "b" * (size + 1), "xyz" * 200, "\0" * 90, prose(rng, 14_000, "es")]
@@ -42,7 +44,7 @@ def test_removal_equals_comparing_all_windows(spark, size, keep_first):
     only_twice = (len(texts), prose(rng, 40, "ru"))
     rows = [*enumerate(texts), only_twice, only_twice, (None, source[:300])]
 
-    found = remove_repeats(documents(spark, rows), size, keep_first, bucket_suffixes=400).collect()
+    found = remove_repeats(documents(spark, rows), size, keep_first, bucket_suffixes).collect()
     assert Counter((row.doc_id, row.n_bytes, tuple(row.spans), bytes(row.kept)) for row in found) == Counter(
         by_all_windows(rows, size, keep_first)
     )
