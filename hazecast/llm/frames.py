@@ -24,6 +24,9 @@ WRITER_OPTIONS = {
     "parquet.enable.dictionary": "false",
     "parquet.block.size": str(16 << 20),
     "parquet.page.size.row.check.min": "1",
+    # Parquet has its own checksums. On a mounted folder, Hadoop's would cost another file and process for every task.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
 }
 
 
