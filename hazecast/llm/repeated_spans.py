@@ -8,20 +8,21 @@ into buckets of anchors that are ordered independently, and most suffixes need n
 2. The bytes of the other segments are fetched. Equal segments are merged into the earliest, however many they are.
 3. The suffixes of the remaining segments are sorted bucket by bucket. The previous and next smaller positions in that
    order give each its longest previous factor, and one of a whole window marks a later copy.
-4. An anchor with too many suffixes for a bucket, such as the edge of a passage that a third of all texts share, is cut
-   into single windows. Those are merged as in step 2, which gives the same answer without gathering them.
+4. An anchor can have too many suffixes for a bucket, as at the edge of a passage that a third of all texts share. Its
+   segments are cut anew by longer anchors and return to step 2. At last the anchor is the window, and all merge.
 
 Short hashes only rule matches out. Every match is established on the bytes or on their SHA-256.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazecast.llm.arrays import offsets_of, owners, ranges, run_offsets
+from hazecast.llm.arrays import list_array, offsets_of, owners, ranges, run_offsets
 from hazecast.llm.frames import hashed, let, stored, whole_text
 from hazecast.llm.suffix_arrays import anchored_segments, longest_previous_factors, sort_suffixes
 from hazecast.llm.text_arrays import text_slices, utf8
@@ -29,6 +30,7 @@ from hazecast.llm.text_arrays import text_slices, utf8
 # Orders the corpus, and tells apart texts that share an id.
 _TEXT = ["doc_key", "text_key"]
 _SEGMENT = ["start", "windows", "anchor", "places"]
+_SEGMENT_TYPES = ", ".join(f"{name} BIGINT" for name in _SEGMENT)
 _SLICE_BYTES = 1 << 20
 
 
@@ -49,21 +51,22 @@ def remove_repeats(
     doc_key = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))
     texts = texts.withColumns({"doc_key": doc_key, "text_key": F.hash("text")})
 
-    segments = stored(_segments_with_shared_anchors(texts, min_bytes))
-    distinct = _merged(segments, "bytes", "windows", "anchor", "places")
-    anchors = distinct.groupBy("anchor").agg(F.sum("places").alias("places"), F.sum("windows").alias("suffixes"))
-    anchors = stored(anchors.where("places > 1").drop("places"))
-    fits = F.col("suffixes") <= bucket_suffixes
-    bucketed, crowded = (
-        distinct.join(hashed(chosen), "anchor").select("*", "earliest.*")
-        for chosen in (_with_buckets(anchors.where(fits), bucket_suffixes), anchors.where(~fits))
-    )
-
-    removed = _copies(segments, distinct, keep_first).union(_matched_windows(bucketed, min_bytes, keep_first))
-    if not anchors.where(~fits).isEmpty():
-        windows = stored(_single_windows(crowded, min_bytes))
-        removed = removed.union(_copies(windows, _merged(windows), keep_first))
-    spans = stored(_maximal_spans(removed.withColumn("end", F.col("start") + F.col("windows") + (min_bytes - 1))))
+    segments, removed = _segments_with_shared_anchors(texts, min_bytes), []
+    for longer_anchor in (min_bytes - min_bytes // 25, min_bytes, None):
+        distinct = _merged(segments)
+        anchors = distinct.groupBy("anchor").agg(F.sum("places").alias("places"), F.sum("windows").alias("suffixes"))
+        anchors = stored(anchors.where("places > 1").drop("places"))
+        fits = F.col("suffixes") <= bucket_suffixes if longer_anchor else F.lit(True)
+        bucketed, crowded = (
+            distinct.join(hashed(chosen), "anchor").select("*", "earliest.*")
+            for chosen in (_with_buckets(anchors.where(fits), bucket_suffixes), anchors.where(~fits))
+        )
+        removed += [_copies(segments, distinct, keep_first), _matched_windows(bucketed, min_bytes, keep_first)]
+        if anchors.where(~fits).isEmpty():
+            break
+        segments = _cut_anew(crowded, min_bytes, longer_anchor)
+    end = F.col("start") + F.col("windows") + (min_bytes - 1)
+    spans = stored(_maximal_spans(reduce(DataFrame.union, removed).withColumn("end", end)))
 
     marked = texts.join(hashed(spans), _TEXT, "left").withColumn("spans", F.coalesce("spans", F.array()))
     return marked.select("doc_id", F.length("text").cast("long").alias("n_bytes"), "spans", _kept().alias("kept"))
@@ -73,29 +76,48 @@ def _segments_with_shared_anchors(texts: DataFrame, window: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch["text"], _SLICE_BYTES):
-                for text, *columns in anchored_segments(*utf8(batch["text"][part]), window):
+                for text, *columns in anchored_segments(*utf8(batch["text"][part]), window, (window + 1) // 2):
                     keys = batch.select(_TEXT).take(text + part.start)
                     yield pa.record_batch([*keys.columns, *columns], [*_TEXT, *_SEGMENT])
 
-    def with_bytes(text: Column) -> Column:
-        def fetched(segment: Column) -> Column:
-            return segment.withField("bytes", _bytes(text, segment.start, segment.start + segment.windows + window - 1))
-
-        return F.transform("segments", fetched)
-
-    schema = "doc_key BIGINT, text_key INT, " + ", ".join(f"{name} BIGINT" for name in _SEGMENT)
-    segments = stored(texts.select(*_TEXT, "text").mapInArrow(cut, schema))
+    segments = texts.select(*_TEXT, "text").mapInArrow(cut, f"doc_key BIGINT, text_key INT, {_SEGMENT_TYPES}")
+    segments = stored(segments)
     shared = stored(segments.groupBy("anchor").agg(F.sum("places").alias("places")).where("places > 1"))
     wanted = segments.join(shared, "anchor", "left_semi").groupBy(_TEXT)
     wanted = stored(wanted.agg(F.sort_array(F.collect_set(F.struct(*_SEGMENT))).alias("segments")))
-    fetched = texts.join(hashed(wanted), _TEXT).select(*_TEXT, F.inline_outer(let(F.col("text"), with_bytes)))
-    return fetched.select("*", _digest(F.col("bytes")))
+    return _with_bytes(texts.join(hashed(wanted), _TEXT), F.col("text"), F.lit(0), window)
+
+
+def _cut_anew(segments: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
+    """Shorter segments with longer anchors. The old ones are dealt out first, as one anchor may own them all."""
+
+    @F.arrow_udf(f"ARRAY<STRUCT<{_SEGMENT_TYPES}>>")
+    def cut(contents: pa.Array) -> pa.Array:
+        owner, *columns = np.hstack([*anchored_segments(*utf8(contents), window, anchor_bytes)])
+        offsets = np.searchsorted(owner, np.arange(len(contents) + 1))
+        return list_array(pa.StructArray.from_arrays(columns, _SEGMENT), offsets)
+
+    pieces = segments.repartition("digest").withColumn("segments", cut("bytes"))
+    return _with_bytes(pieces, F.col("bytes"), F.col("start"), window)
+
 
+def _with_bytes(rows: DataFrame, content: Column, offset: Column, window: int) -> DataFrame:
+    """One stored row, with its `bytes` and their `digest`, for each of the `segments` of a part of a text."""
 
-def _merged(segments: DataFrame, *content: str) -> DataFrame:
+    def fetched(whole: Column, segment: Column) -> Column:
+        start, end = segment.start, segment.start + segment.windows + (window - 1)
+        others = (segment[name].alias(name) for name in _SEGMENT[1:])
+        return F.struct((offset + start).alias("start"), *others, _bytes(whole, start, end).alias("bytes"))
+
+    each = let(content, lambda whole: F.transform("segments", lambda segment: fetched(whole, segment)))
+    return stored(rows.select(*_TEXT, F.inline_outer(each)).withColumn("digest", F.unhex(F.sha2("bytes", 256))))
+
+
+def _merged(segments: DataFrame) -> DataFrame:
     """Each distinct segment with its `earliest` place and its number of `copies`."""
     earliest, copies = F.min(F.struct(*_TEXT, "start")).alias("earliest"), F.count("*").alias("copies")
-    return stored(segments.groupBy("digest").agg(earliest, copies, *(F.first(name).alias(name) for name in content)))
+    content = (F.first(name).alias(name) for name in ("bytes", *_SEGMENT[1:]))
+    return stored(segments.groupBy("digest").agg(earliest, copies, *content))
 
 
 def _copies(segments: DataFrame, merged: DataFrame, keep_first: bool) -> DataFrame:
@@ -105,14 +127,6 @@ def _copies(segments: DataFrame, merged: DataFrame, keep_first: bool) -> DataFra
     return (copies.where(later) if keep_first else copies).select(*_TEXT, "start", "windows")
 
 
-def _single_windows(segments: DataFrame, window: int) -> DataFrame:
-    """Each window as a segment of its own. The segments are dealt out first, as one anchor may own them all."""
-    step = F.col("step")
-    steps = segments.repartition("digest").withColumn("step", F.explode(F.sequence(F.lit(0), F.col("windows") - 1)))
-    digest = _digest(_bytes(F.col("bytes"), step, step + window))
-    return steps.select(*_TEXT, (F.col("start") + step).alias("start"), F.lit(1).alias("windows"), digest)
-
-
 def _with_buckets(anchors: DataFrame, bucket_suffixes: int) -> DataFrame:
     """Anchors with few suffixes share a `bucket`. One with many has its own, or some buckets would get several."""
     shared_buckets = (anchors.agg(F.sum("suffixes")).first()[0] or 0) // bucket_suffixes + 1
@@ -164,10 +178,6 @@ def _bytes(text: Column, start: Column, end: Column) -> Column:
     return F.substring(text, (start + 1).cast("int"), (end - start).cast("int"))
 
 
-def _digest(content: Column) -> Column:
-    return F.unhex(F.sha2(content, 256)).alias("digest")
-
-
 def _kept() -> Column:
     def between_spans(text: Column) -> Column:
         starts = F.concat(F.array(F.lit(0)), F.col("spans.end"))

@@ -1,8 +1,8 @@
 """What a task does to find repeated strings: cutting texts at anchors, and ordering the suffixes of one bucket.
 
-A window is the string of so many bytes that starts at some position. Its anchor is the half of it whose first bytes
-have the smallest hash, the leftmost among equals. Equal windows have equal anchors, and neighbouring windows mostly
-share theirs (winnowing: Schleimer, Wilkerson and Aiken, 2003).
+A window is the string of so many bytes that starts at some position. Its anchor is the part of it, of a given length,
+whose first bytes have the smallest hash; the leftmost among equals. Equal windows have equal anchors, and neighbouring
+windows mostly share theirs (winnowing: Schleimer, Wilkerson and Aiken, 2003).
 """
 
 from collections.abc import Iterator
@@ -15,13 +15,12 @@ from hazecast.llm.arrays import GOLDEN, eight_bytes_at, hash_spans, run_offsets
 _WINDOWS_PER_STEP = 1 << 16
 
 
-def anchored_segments(data: np.ndarray, offsets: np.ndarray, window: int) -> Iterator[np.ndarray]:
+def anchored_segments(data: np.ndarray, offsets: np.ndarray, window: int, anchor_bytes: int) -> Iterator[np.ndarray]:
     """Divide the windows of some texts into runs with equal anchors, each shorter than two windows.
 
     The five rows are the text, the start of the first window in it, the number of windows, the hash of the anchor, and
     at how many places the anchor stands. Several places mean that the text repeats itself within the run.
     """
-    anchor_bytes = (window + 1) // 2
     last_starts = offsets - window + 1
     for base in range(0, len(data) - window + 1, _WINDOWS_PER_STEP):
         chunk = data[base : base + _WINDOWS_PER_STEP + window - 1]

@@ -30,7 +30,7 @@ def by_all_windows(rows, size, keep_first):
 
 
 @pytest.mark.parametrize(
-    ("size", "keep_first", "bucket_suffixes"), [(40, True, 400), (40, False, 400), (9, True, 10**6), (33, False, 10**6)]
+    ("size", "keep_first", "bucket_suffixes"), [(40, True, 400), (50, False, 30), (9, True, 10**6), (33, False, 10**6)]
 )
 def test_removal_equals_comparing_all_windows(spark, size, keep_first, bucket_suffixes):
     rng = random.Random(size)
