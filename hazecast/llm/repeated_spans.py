@@ -32,6 +32,7 @@ _TEXT = ["doc_key", "text_key"]
 _SEGMENT = ["start", "windows", "anchor", "places"]
 _SEGMENT_TYPES = ", ".join(f"{name} BIGINT" for name in _SEGMENT)
 _SLICE_BYTES = 1 << 20
+_PIECES_PER_CUT = 8
 
 
 def remove_repeats(
@@ -51,12 +52,14 @@ def remove_repeats(
     doc_key = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))
     texts = texts.withColumns({"doc_key": doc_key, "text_key": F.hash("text")})
 
-    segments, removed = _segments_with_shared_anchors(texts, min_bytes), []
-    for longer_anchor in (min_bytes - min_bytes // 25, min_bytes, None):
+    # An anchor is shorter than its window by the slack. Each new cut divides the slack, and so the segments' lengths.
+    slack, removed = min_bytes // 2, []
+    segments = _segments_with_shared_anchors(texts, min_bytes, min_bytes - slack)
+    while True:
         distinct = _merged(segments)
         anchors = distinct.groupBy("anchor").agg(F.sum("places").alias("places"), F.sum("windows").alias("suffixes"))
         anchors = stored(anchors.where("places > 1").drop("places"))
-        fits = F.col("suffixes") <= bucket_suffixes if longer_anchor else F.lit(True)
+        fits = F.col("suffixes") <= bucket_suffixes if slack else F.lit(True)
         bucketed, crowded = (
             distinct.join(hashed(chosen), "anchor").select("*", "earliest.*")
             for chosen in (_with_buckets(anchors.where(fits), bucket_suffixes), anchors.where(~fits))
@@ -64,7 +67,8 @@ def remove_repeats(
         removed += [_copies(segments, distinct, keep_first), _matched_windows(bucketed, min_bytes, keep_first)]
         if anchors.where(~fits).isEmpty():
             break
-        segments = _cut_anew(crowded, min_bytes, longer_anchor)
+        slack //= _PIECES_PER_CUT
+        segments = _cut_anew(crowded, min_bytes, min_bytes - slack)
     end = F.col("start") + F.col("windows") + (min_bytes - 1)
     spans = stored(_maximal_spans(reduce(DataFrame.union, removed).withColumn("end", end)))
 
@@ -72,11 +76,11 @@ def remove_repeats(
     return marked.select("doc_id", F.length("text").cast("long").alias("n_bytes"), "spans", _kept().alias("kept"))
 
 
-def _segments_with_shared_anchors(texts: DataFrame, window: int) -> DataFrame:
+def _segments_with_shared_anchors(texts: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch["text"], _SLICE_BYTES):
-                for text, *columns in anchored_segments(*utf8(batch["text"][part]), window, (window + 1) // 2):
+                for text, *columns in anchored_segments(*utf8(batch["text"][part]), window, anchor_bytes):
                     keys = batch.select(_TEXT).take(text + part.start)
                     yield pa.record_batch([*keys.columns, *columns], [*_TEXT, *_SEGMENT])
 
