@@ -59,7 +59,8 @@ def test_large_families_and_sharers_of_a_passage_are_settled_without_meeting(spa
     rng = random.Random(4)
     passage = words(rng, 210)
     bases = [passage + words(rng, 90) for _ in range(3)]
-    lists = [edited(rng, base, 1) for base in bases for _ in range(400)] + [passage + words(rng, 90) for _ in range(400)]
+    lists = [edited(rng, base, 1) for base in bases for _ in range(400)]
+    lists += [passage + words(rng, 90) for _ in range(400)]
     compared, compare = [], similar_sets._roots
 
     def count_and_compare(members, *arguments):
