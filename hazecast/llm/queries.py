@@ -46,7 +46,7 @@ def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def formatted_conversations(conversations: DataFrame) -> DataFrame:
     """Format each conversation, then read its turns and the text under its loss mask back, and report on them."""
-    formatted = format_reply_trees(threads_as_trees(conversations))
+    formatted = format_reply_trees(threads_as_trees(conversations), unique_ids=True)
     read_back = formatted.select(
         F.col("tree_id").alias("conv_id"),
         chat_template.read_turns(F.col("text")).alias("turns"),

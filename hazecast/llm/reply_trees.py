@@ -3,7 +3,8 @@
 A message has `tree_id`, `message_id`, `parent_id`, `role`, `text` and `score`. Self-joins double the distance from
 each message to a known ancestor, so a tree of depth d takes log2(d) joins. They tell every root-to-leaf path's length
 and score. The chosen paths are then filled in from the same jumps, longest first. Only ids take part in these joins,
-each of which is stored, and they are keyed by message, so a tree of any size spreads over the cluster.
+each of which is stored, and they are keyed by message, so a tree of any size spreads over the cluster. So does a long
+conversation, which is numbered and formatted in parts of `PART_TURNS` turns.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,9 +15,10 @@ from hazecast.llm.frames import hashed, stored
 
 MESSAGE = ["tree_id", "message_id"]
 BRANCH = ["tree_id", "leaf_id", "branch_rank", "branch_score"]
+PART_TURNS = 1 << 10
 
 
-def format_reply_trees(messages: DataFrame, branches: int | None = 1) -> DataFrame:
+def format_reply_trees(messages: DataFrame, branches: int | None = 1, unique_ids: bool = False) -> DataFrame:
     """One row for each of the best `branches` of every tree, or for all with None: `BRANCH`, `text` and `loss_spans`.
 
     The spans, in characters with an exclusive end, cover what the assistant says. A branch's score is the mean of its
@@ -24,44 +26,50 @@ def format_reply_trees(messages: DataFrame, branches: int | None = 1) -> DataFra
 
     A null role or text is empty. A message whose parent is null or absent is a root. Messages without both ids, and
     those whose ancestors form a cycle, are on no path. Of messages that share their ids, the first by parent, role,
-    text and score counts. Other columns are ignored, and an empty table gives no rows. No text is cut, so a
-    conversation must fit into one string; `format_turns` has no such limit.
+    text and score counts; `unique_ids` promises that there are none, which saves a shuffle. Other columns are ignored,
+    and an empty table gives no rows. No text is cut, so a conversation must fit into one string, to which its finished
+    parts are joined. `format_parts` has no such limit.
     """
-    length = F.length("piece")
-    so_far = Window.partitionBy(BRANCH).orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
-    start = len(chat_template.BEGIN) + F.sum(length).over(so_far) - length
-    span = F.struct((start + F.col("loss.start")).alias("start"), (start + F.col("loss.end")).alias("end"))
-    turns = format_turns(messages, branches).withColumn("span", F.when(F.col("loss").isNotNull(), span))
-    pieces = F.sort_array(F.collect_list(F.struct("position", "piece")))["piece"]
-    return turns.groupBy(BRANCH).agg(
-        F.concat(F.lit(chat_template.BEGIN), F.array_join(pieces, "")).alias("text"),
-        F.sort_array(F.collect_list("span")).alias("loss_spans"),
-    )
+    parts = stored(format_parts(messages, branches, unique_ids))
+    joined = _concatenated(parts.where("parts > 1"), BRANCH, order="part")
+    return parts.where("parts = 1").select(*joined.columns).union(joined)
+
 
+def format_parts(messages: DataFrame, branches: int | None = 1, unique_ids: bool = False) -> DataFrame:
+    """The same conversations in rows of at most `PART_TURNS` turns, each the `part` from 0 of so many `parts`.
 
-def format_turns(messages: DataFrame, branches: int | None = 1) -> DataFrame:
-    """The same conversations turn by turn: `BRANCH`, `position` from 0, the formatted `piece` and its `loss` span."""
-    messages = stored(_distinct_messages(messages))
+    A part's `loss_spans` count from the start of its own `text`.
+    """
+    messages = stored(_cleaned(messages) if unique_ids else _distinct(_cleaned(messages)))
     turns = chosen_paths(messages, branches).join(messages.select(*MESSAGE, "role", "text"), MESSAGE)
-    role = F.col("role")
-    turns = turns.withColumns({"opener": chat_template.opener(role), "body": chat_template.escape(F.col("text"))})
-    loss = F.struct(F.length("opener").alias("start"), (F.length("opener") + F.length("body")).alias("end"))
-    return turns.select(
+    role, begin = F.col("role"), F.when(F.col("position") == 0, chat_template.BEGIN).otherwise("")
+    opener, body = F.concat(begin, chat_template.opener(role)), chat_template.escape(F.col("text"))
+    start = F.length("opener").cast("long")
+    loss = F.struct(start.alias("start"), (start + F.length("body")).alias("end"))
+    pieces = turns.withColumns({"opener": opener, "body": body}).select(
         *BRANCH,
         "position",
-        F.concat("opener", "body", chat_template.closer(role)).alias("piece"),
-        F.when(role == chat_template.ASSISTANT, loss).alias("loss"),
+        F.expr(f"position DIV {PART_TURNS} AS part"),
+        F.expr(f"(steps - 1) DIV {PART_TURNS} + 1 AS parts"),
+        F.concat("opener", "body", chat_template.closer(role)).alias("text"),
+        F.when(role == chat_template.ASSISTANT, F.array(loss)).otherwise(F.array()).alias("loss_spans"),
     )
+    return _concatenated(pieces, [*BRANCH, "part", "parts"], order="position")
 
 
 def threads_as_trees(conversations: DataFrame) -> DataFrame:
-    """Rows of `conv_id`, `turn`, `role` and `text` as unscored messages, each the reply to the one before.
+    """Rows of `conv_id`, `turn`, `role` and `text` as unscored messages with unique ids, each replying to the last.
 
-    Every row stays. Null turns come last, and rows of the same turn are ordered by role and text.
+    Every row stays. Null turns come last, and rows of the same turn are ordered by role and text. Rows are sorted
+    within ranges of `PART_TURNS` turn numbers, and only the ranges' sizes are added up along a conversation.
     """
-    role, text = _or_empty("role"), _or_empty("text")
-    number = F.row_number().over(Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), role, text))
-    return conversations.select(
+    part = F.expr(f"coalesce(turn DIV {PART_TURNS}, {2**63 - 1}) AS part")
+    rows, key = conversations.select("conv_id", part, "turn", "role", "text"), ["conv_id", "part"]
+    earlier = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = rows.groupBy(key).count().select(*key, F.sum("count").over(earlier).alias("before")).where("before > 0")
+    in_order = Window.partitionBy(key).orderBy("turn", _or_empty("role"), _or_empty("text"))
+    number = F.coalesce("before", F.lit(0)) + F.row_number().over(in_order)
+    return rows.join(hashed(offsets), key, "left").select(
         F.col("conv_id").alias("tree_id"),
         number.alias("message_id"),
         (number - 1).alias("parent_id"),
@@ -72,7 +80,7 @@ def threads_as_trees(conversations: DataFrame) -> DataFrame:
 
 
 def chosen_paths(messages: DataFrame, branches: int | None) -> DataFrame:
-    """`BRANCH`, `position` and `message_id` for each message on the best paths. The messages must be distinct."""
+    """`BRANCH`, its length in `steps`, `position` and `message_id` along the best paths among distinct messages."""
     *jumps, whole = _jumps(messages)
     parents = messages.select("tree_id", F.col("parent_id").alias("message_id")).distinct()
     leaves = whole.where("target IS NULL").join(parents, MESSAGE, "left_anti")
@@ -82,25 +90,40 @@ def chosen_paths(messages: DataFrame, branches: int | None) -> DataFrame:
     ranked = leaves.withColumn("branch_rank", F.row_number().over(by_score))
     chosen = ranked if branches is None else ranked.where(F.col("branch_rank") <= branches)
 
-    paths = chosen.select(*BRANCH, (F.col("steps") - 1).alias("position"), "message_id")
+    paths = chosen.select(*BRANCH, "steps", (F.col("steps") - 1).alias("position"), "message_id")
     for level, jump in reversed(list(enumerate(jumps))):
         here = F.struct("position", "message_id")
         above = F.struct((F.col("position") - 2**level).alias("position"), F.col("target").alias("message_id"))
         paths = paths.join(hashed(jump.select(*MESSAGE, "target")), MESSAGE)
-        paths = paths.select(*BRANCH, F.inline(F.array(here, above))).where("position >= 0")
+        paths = paths.select(*BRANCH, "steps", F.inline(F.array(here, above))).where("position >= 0")
     return paths
 
 
+def _concatenated(pieces: DataFrame, group: list[str], order: str) -> DataFrame:
+    """Each group's `text` in one string, with the `loss_spans` moved to their places in it."""
+    earlier = Window.partitionBy(group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    placed = pieces.withColumn("before", F.coalesce(F.sum(F.length("text")).over(earlier), F.lit(0)))
+    moved = F.expr("transform(loss_spans, span -> named_struct('start', before + span.start, 'end', before + span.end))")
+    return placed.groupBy(group).agg(
+        F.array_join(F.sort_array(F.collect_list(F.struct(order, "text")))["text"], "").alias("text"),
+        F.sort_array(F.flatten(F.collect_list(moved))).alias("loss_spans"),
+    )
+
+
 def _or_empty(column: str) -> Column:
     return F.coalesce(column, F.lit(""))
 
 
-def _distinct_messages(messages: DataFrame) -> DataFrame:
+def _cleaned(messages: DataFrame) -> DataFrame:
     score = F.nanvl(F.col("score").cast("double"), F.lit(None))
     role, text = (_or_empty(name).alias(name) for name in ("role", "text"))
-    content = F.struct("parent_id", role, text, score.alias("score"))
     identified = messages.where("tree_id IS NOT NULL AND message_id IS NOT NULL")
-    return identified.groupBy(MESSAGE).agg(F.min(content).alias("content")).select(*MESSAGE, "content.*")
+    return identified.select(*MESSAGE, "parent_id", role, text, score.alias("score"))
+
+
+def _distinct(messages: DataFrame) -> DataFrame:
+    first = F.min(F.struct("parent_id", "role", "text", "score")).alias("content")
+    return messages.groupBy(MESSAGE).agg(first).select(*MESSAGE, "content.*")
 
 
 def _jumps(messages: DataFrame) -> list[DataFrame]:
