@@ -1,5 +1,6 @@
 """A session with the settings that suit these jobs, and small helpers around one."""
 
+import os
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -13,21 +14,28 @@ START_DEFAULTS = {
     "spark.ui.enabled": "false",
     # Lets Spark drop the learners' checkpoints once nothing uses them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The learners and the corpus operators run hundreds of short jobs. The rest lowers the fixed cost of each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.buffer.pageSize": "4m",
 }
+# Reaches Python workers faster than TCP. A cluster's temporary folders may have too long a path for such sockets.
+LOCAL_DEFAULTS = {"spark.python.unix.domain.socket.enabled": "true"}
 # These change no result, only speed and memory. Reading the input tables applies them to any session that lacks them.
 SQL_DEFAULTS = {
     # HotSpot never compiles a longer method. Past this size Spark splits the stage into small methods instead.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Split the hot partitions of a join even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A response body can exceed a megabyte, and a batch of 4,096 of them would not fit a column vector.
-    "spark.sql.parquet.columnarReaderBatchSize": "128",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. `settings`, and whatever spark-submit has set, win over `SQL_DEFAULTS`."""
-    builder = SparkSession.builder.appName("hazecast").config(map={**START_DEFAULTS, **(settings or {})})
+    local = LOCAL_DEFAULTS if master and master.startswith("local") and os.name == "posix" else {}
+    builder = SparkSession.builder.appName("hazecast").config(map={**START_DEFAULTS, **local, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     set_where_unset(spark, {**SQL_DEFAULTS, "spark.sql.session.timeZone": "UTC"})
     return spark

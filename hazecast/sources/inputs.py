@@ -12,6 +12,10 @@ from hazecast.functions.missing import nan_as_null
 from hazecast.session import SQL_DEFAULTS, set_where_unset
 from hazecast.sources.schemas import FEEDS, INPUT_TABLES
 
+# A response or an upload can exceed a megabyte, and a batch of 4,096 of them would not fit a column vector.
+_TABLES_OF_FILES = ("weather_responses", "pollution_responses", "daily_uploads")
+_SMALL_BATCHES = {"spark.sql.parquet.columnarReaderBatchSize": "128"}
+
 
 class FeedPair(NamedTuple):
     """The weather and the pollution table of one kind: readings, responses or forecasts."""
@@ -48,7 +52,7 @@ class Inputs:
 
     def table(self, name: str) -> DataFrame:
         """One table under its declared schema, with NaN measures as null."""
-        set_where_unset(self.spark, SQL_DEFAULTS)
+        set_where_unset(self.spark, SQL_DEFAULTS | (_SMALL_BATCHES if name in _TABLES_OF_FILES else {}))
         rows = self._scan(name)
         return rows.select(*(nan_as_null(column) if column in MEASURES else column for column in rows.columns))
 

@@ -117,6 +117,11 @@ def test_one_and_eight_partitions_give_the_same_model(spark, name):
     assert eight == approx(one, abs=1e-8)
 
 
+@pytest.mark.parametrize("shards", [1, 64, 65])
+def test_partial_results_add_up_with_or_without_a_tree_of_tasks(spark, shards):
+    assert add_up(spark.sparkContext.parallelize(range(shards), shards)) == sum(range(shards))
+
+
 def test_the_forest_depends_neither_on_the_cores_nor_on_how_its_input_lies(spark, monkeypatch):
     def forest(cores):
         monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)

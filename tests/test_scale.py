@@ -137,3 +137,11 @@ def test_a_repair_reads_the_measures_of_its_own_days_and_months_only(spark, land
     bounds = f"GreaterThanOrEqual(dt,{second(-40)}), LessThanOrEqual(dt,{second(-39) - 1})"
     assert len(feeds) == 2 and all(bounds in scan for scan in feeds)
     assert stored and all(re.search(r"PartitionFilters: [^]]*= 202601\)]", scan) for scan in stored)
+
+
+def test_only_tables_that_hold_whole_files_shrink_the_scan_batches(spark, folder):
+    inputs, setting = Inputs(spark.newSession(), folder), "spark.sql.parquet.columnarReaderBatchSize"
+    inputs.readings()
+    assert inputs.spark.conf.get(setting) == "4096"
+    inputs.responses()
+    assert inputs.spark.conf.get(setting) == "128"
