@@ -41,8 +41,12 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's `doc_id`, token `ids` and `n_tokens`. A null or empty text has no tokens."""
-    return bpe.encode(docs, default_vocabulary()).withColumn("n_tokens", F.size("ids").cast("long"))
+    """Each row's `doc_id`, token `ids` and `n_tokens`, and the digest of what they decode to as `decoded_sha256`.
+
+    The digest shows that the tokens lose nothing of the text. A null or empty text has no tokens, and decodes as empty.
+    """
+    encoded = bpe.encode(docs, default_vocabulary(), with_decoded=True)
+    return encoded.selectExpr("doc_id", "ids", "BIGINT(size(ids)) AS n_tokens", "sha2(decoded, 256) AS decoded_sha256")
 
 
 STAGES = [
