@@ -1,5 +1,6 @@
 """Each stage acts on what is planted for it and on nothing else. The texts and the credential are made up."""
 
+import hashlib
 import random
 
 import pyarrow as pa
@@ -41,12 +42,15 @@ def test_every_stage_takes_effect_and_keeps_the_clean_documents(spark, tmp_path)
         assert sorted((row.doc_id for row in docs.collect()), key=str) == sorted(left, key=str)
 
     assert docs.where("n_chars IS DISTINCT FROM length(text)").isEmpty()
-    decoded = bpe.decode(encode(spark, docs, str(tmp_path)), default_vocabulary())
-    assert dict(decoded.collect()) == {doc_id: text for doc_id, text, _ in clean} | {40: before_secret + " [REDACTED]"}
+    texts = {doc_id: text for doc_id, text, _ in clean} | {40: before_secret + " [REDACTED]"}
+    encoded = stored(encode(spark, docs, str(tmp_path)))
+    assert dict(bpe.decode(encoded, default_vocabulary()).collect()) == texts
+    digests = {doc_id: hashlib.sha256(text.encode()).hexdigest() for doc_id, text in texts.items()}
+    assert dict(encoded.select("doc_id", "decoded_sha256").collect()) == digests
 
 
 def test_empty_tables_give_no_rows(spark, tmp_path):
     pq.write_table(pa.schema(COLUMNS).empty_table(), tmp_path / "documents.parquet")
     pq.write_table(BENCHMARK.empty_table(), tmp_path / "benchmark.parquet")
     result = corpus_pipeline.run(spark, str(tmp_path))
-    assert (result.columns, result.collect()) == (["doc_id", "ids", "n_tokens"], [])
+    assert (result.columns, result.collect()) == (["doc_id", "ids", "n_tokens", "decoded_sha256"], [])
