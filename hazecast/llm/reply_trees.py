@@ -103,10 +103,10 @@ def _concatenated(pieces: DataFrame, group: list[str], order: str) -> DataFrame:
     """Each group's `text` in one string, with the `loss_spans` moved to their places in it."""
     earlier = Window.partitionBy(group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     placed = pieces.withColumn("before", F.coalesce(F.sum(F.length("text")).over(earlier), F.lit(0)))
-    moved = F.expr("transform(loss_spans, span -> named_struct('start', before + span.start, 'end', before + span.end))")
+    moved = "transform(loss_spans, span -> named_struct('start', before + span.start, 'end', before + span.end))"
     return placed.groupBy(group).agg(
         F.array_join(F.sort_array(F.collect_list(F.struct(order, "text")))["text"], "").alias("text"),
-        F.sort_array(F.flatten(F.collect_list(moved))).alias("loss_spans"),
+        F.sort_array(F.flatten(F.collect_list(F.expr(moved)))).alias("loss_spans"),
     )
 
 
