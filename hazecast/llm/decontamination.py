@@ -1,9 +1,10 @@
 """Finds passages of a benchmark in documents, also where they were reformatted or lightly edited.
 
-Both sides are reduced to lower-case letters and digits with single spaces between, and the items are cut into
-overlapping passages. By the q-gram lemma, a passage of m characters that occurs with at most k edits shares at least
-m + 1 - q(k + 1) q-grams with the text, all on k + 1 adjacent diagonals. Shared q-grams are counted in bands of
-diagonals that overlap by k (Rasmussen, Stoye and Myers, 2006), and only the bands that reach the bound are aligned.
+Both sides are reduced to lower-case letters and digits with single spaces between. A passage begins at every
+character of an item, and neighbouring passages are indexed together, as the stretch of the item that they cover.
+By the q-gram lemma, a passage of m characters that occurs with at most k edits shares at least m + 1 - q(k + 1) q-grams
+with the text, all on k + 1 adjacent diagonals. A stretch's shared q-grams are counted in bands of diagonals that
+overlap by k (Rasmussen, Stoye and Myers, 2006), and its passages are aligned only in the bands that reach the bound.
 The filter loses no match.
 
 The passages travel to the documents, so the corpus is not shuffled unless the benchmark needs several passes.
@@ -25,7 +26,9 @@ from hazecast.llm.text_arrays import code_points, fold, folding_table, text_slic
 
 LEAKS = "ARRAY<STRUCT<item_id BIGINT, edits INT>>"
 _BAND_STEP = 32
-_PASSAGE_BITS = 24
+# Affects only speed: longer stretches make a smaller index, but their passages have less in common to rule them out by.
+_PASSAGES_PER_STRETCH = 16
+_STRETCH_BITS = 24
 _HITS_PER_STEP = 1 << 20
 _ALIGNMENTS_PER_STEP = 1 << 13
 _HASH_FACTOR = np.uint32(0x9E3779B1)
@@ -35,12 +38,11 @@ _HASH_FACTOR = np.uint32(0x9E3779B1)
 class Tolerance:
     """What counts as a leak: a passage of an item, with at most `edit_rate` edits per character.
 
-    Passages have `passage_chars` and begin every `stride` characters; the last one ends with the item. A shorter item
-    is one passage, unless it has fewer than `min_chars`: that would match by chance, and is ignored.
+    Any `passage_chars` consecutive characters of an item are a passage. A shorter item is one passage, unless it has
+    fewer than `min_chars`: that would match by chance, and is ignored.
     """
 
     passage_chars: int = 64
-    stride: int = 16
     min_chars: int = 32
     edit_rate: float = 0.08
 
@@ -64,7 +66,8 @@ def find_leaks(
     empty texts neither leak nor are leaked, a repeated item is listed once, and a null `item_id` is an id like others.
     Texts of any length are searched whole. Repeated rows and all other columns stay, and an empty benchmark flags none.
 
-    A larger benchmark than `passages_per_pass` is searched part by part, which bounds what any process holds.
+    A larger benchmark than `passages_per_pass` is searched part by part, which bounds what any process holds. The
+    passages of one stretch count as one.
     """
     return unnest_with(_with_leaks(docs, benchmark, tolerance, passages_per_pass), "leaks", F.col("leaks"))
 
@@ -76,33 +79,34 @@ def drop_contaminated(
     return _with_leaks(docs, benchmark, tolerance, passages_per_pass).where(F.size("leaks") == 0).select("doc.*")
 
 
-def benchmark_passages(benchmark: DataFrame, tolerance: Tolerance) -> DataFrame:
-    """The distinct pairs of `item_id` and normalised `passage`."""
+def benchmark_stretches(benchmark: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """The distinct pairs of `item_id` and normalised `stretch`. Every passage lies whole in one of the stretches."""
     table = folding_table(str.isalnum)
+    stretch_chars = tolerance.passage_chars + _PASSAGES_PER_STRETCH - 1
 
     @F.arrow_udf("ARRAY<STRING>")
     def cut(texts: pa.Array) -> pa.Array:
         points, offsets = fold(texts, table)
-        passages = []
+        stretches = []
         for item in np.split(points, offsets[1:-1]):
             item = item.tobytes().decode("utf-32-le").rstrip()
             last = max(len(item) - tolerance.passage_chars, 0)
-            starts = [*range(0, last, tolerance.stride), last] if len(item) >= tolerance.min_chars else []
-            passages.append([item[start : start + tolerance.passage_chars] for start in starts])
-        return pa.array(passages, pa.list_(pa.string()))
+            starts = range(0, last + 1, _PASSAGES_PER_STRETCH) if len(item) >= tolerance.min_chars else []
+            stretches.append([item[start : start + stretch_chars] for start in starts])
+        return pa.array(stretches, pa.list_(pa.string()))
 
-    passage = F.explode(cut(whole_text(benchmark))).alias("passage")
-    return benchmark.select(F.col("item_id").cast("long"), passage).distinct()
+    stretch = F.explode(cut(whole_text(benchmark))).alias("stretch")
+    return benchmark.select(F.col("item_id").cast("long"), stretch).distinct()
 
 
 def _with_leaks(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance, passages_per_pass: int) -> DataFrame:
     """Each row as the struct `doc`, beside its `leaks`."""
-    passages = stored(benchmark_passages(benchmark, tolerance))
-    passes = max(1, -(-passages.count() // passages_per_pass))
+    stretches = stored(benchmark_stretches(benchmark, tolerance))
+    passes = max(1, -(-stretches.count() // passages_per_pass))
     rows = docs.select(F.struct("*").alias("doc"), "text")
 
     def search(number: int) -> Column:
-        part = passages.where(F.pmod(F.xxhash64("item_id", "passage"), F.lit(passes)) == number)
+        part = stretches.where(F.pmod(F.xxhash64("item_id", "stretch"), F.lit(passes)) == number)
         return _search(whole_text(rows), part.toArrow(), tolerance)
 
     if passes == 1:
@@ -123,14 +127,14 @@ def _best_per_item(leaks: Column) -> Column:
     return let(F.sort_array(leaks), firsts)
 
 
-def _search(text: Column, passages: pa.Table, tolerance: Tolerance) -> Column:
-    """The distinct pairs of item and edits for the passages that a text matches."""
+def _search(text: Column, stretches: pa.Table, tolerance: Tolerance) -> Column:
+    """The distinct pairs of item and edits for the stretches of which a text matches a passage."""
     table = folding_table(str.isalnum)
 
     @F.arrow_udf(LEAKS)
     def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        index = PassageIndex(passages["passage"].combine_chunks(), tolerance)
-        items = passages["item_id"].combine_chunks().dictionary_encode(null_encoding="encode")
+        index = PassageIndex(stretches["stretch"].combine_chunks(), tolerance)
+        items = stretches["item_id"].combine_chunks().dictionary_encode(null_encoding="encode")
 
         def leaks_of(texts: pa.Array) -> pa.Array:
             found = index.matches(*fold(texts, table))
@@ -147,43 +151,46 @@ def _search(text: Column, passages: pa.Table, tolerance: Tolerance) -> Column:
 
 
 class PassageIndex:
-    """The q-grams of some passages. Q-grams are compared by hash: a collision can only cause a needless alignment."""
-
-    def __init__(self, passages: pa.Array, tolerance: Tolerance):
-        points, offsets = code_points(passages)
-        self._gram_chars, self._lengths = tolerance.gram_chars, np.diff(offsets)
+    """The q-grams of some stretches. They are compared by hash: a collision can only cause a needless alignment."""
+
+    def __init__(self, stretches: pa.Array, tolerance: Tolerance):
+        points, offsets = code_points(stretches)
+        sizes = np.diff(offsets)
+        longest = int(sizes.max(initial=0))
+        self._gram_chars, self._lengths = tolerance.gram_chars, np.minimum(sizes, tolerance.passage_chars)
+        self._last_starts = sizes - self._lengths
         self._budgets = tolerance.budgets(self._lengths)
         self._needed = self._lengths + 1 - self._gram_chars * (self._budgets + 1)
         self._overlap = int(self._budgets.max(initial=0))
         self._band_bits = max(_BAND_STEP - 1, self._overlap).bit_length()
-        # The hits of one passage in one band lie within so many characters of text.
-        self._reach = tolerance.passage_chars + (1 << self._band_bits) + self._overlap
-        self._characters = np.zeros((len(passages), tolerance.passage_chars), np.uint32)
-        self._characters[np.arange(tolerance.passage_chars) < self._lengths[:, None]] = points
+        # The hits of one stretch in one band lie within so many characters of text.
+        self._reach = longest + (1 << self._band_bits) + self._overlap
+        self._characters = np.zeros((len(stretches), longest), np.uint32)
+        self._characters[np.arange(longest) < sizes[:, None]] = points
 
-        counts = self._lengths - self._gram_chars + 1
+        counts = sizes - self._gram_chars + 1
         grams = self._gram_hashes(points)[ranges(offsets[:-1], counts)]
         order = np.argsort(grams)
         self._postings = run_offsets(grams[order])
         self._grams = pd.Index(grams[order[self._postings[:-1]]])
-        self._passage = np.repeat(np.arange(len(passages), dtype=np.int32), counts)[order]
+        self._stretch = np.repeat(np.arange(len(stretches), dtype=np.int32), counts)[order]
         self._place = ranges(0, counts).astype(np.int32)[order]
         self._filter_shift = max(32 - (32 * len(self._grams) + 1).bit_length(), 6)
         self._may_occur = np.zeros(1 << (32 - self._filter_shift), bool)
         self._may_occur[grams >> self._filter_shift] = True
 
     def matches(self, points: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Three rows: the text, the passage and the edits of each alignment that keeps its budget."""
+        """Three rows: the text, the stretch and the fewest edits, for each band in which a passage keeps its budget."""
         found = [np.empty((3, 0), np.int64)]
         for regions in self.dense_bands(points, offsets):
             for first in range(0, regions.shape[1], _ALIGNMENTS_PER_STEP):
-                text, passage, diagonal = regions[:, first : first + _ALIGNMENTS_PER_STEP]
-                edits = self._align(points, offsets[text], offsets[text + 1], passage, diagonal)
-                found.append(np.unique(np.stack([text, passage, edits])[:, edits <= self._budgets[passage]], axis=1))
+                bands = regions[:, first : first + _ALIGNMENTS_PER_STEP]
+                (text, stretch, _), edits = bands, self._fewest_edits(points, offsets, bands)
+                found.append(np.unique(np.stack([text, stretch, edits])[:, edits <= self._budgets[stretch]], axis=1))
         return np.concatenate(found, axis=1)
 
     def dense_bands(self, points: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
-        """The text, the passage and the lowest diagonal of the bands with as many hits as the lemma asks for."""
+        """The text, the stretch and the lowest diagonal of the bands with as many hits as the lemma asks for."""
         hashes = self._gram_hashes(points)
         places = np.flatnonzero(self._may_occur.take(hashes >> self._filter_shift))
         grams = self._grams.get_indexer(hashes[places])
@@ -197,27 +204,44 @@ class PassageIndex:
             part = slice(part.start, np.searchsorted(places, places[part.stop - 1] + self._reach))
             entries = ranges(self._postings[grams[part]], hits[part])
             diagonals = np.repeat(places[part], hits[part]) - self._place[entries]
-            keys = diagonals >> self._band_bits << _PASSAGE_BITS | self._passage[entries]
+            keys = diagonals >> self._band_bits << _STRETCH_BITS | self._stretch[entries]
             in_overlap = diagonals & ((1 << self._band_bits) - 1) < self._overlap
-            keys = np.sort(np.concatenate([keys, keys[in_overlap] - (1 << _PASSAGE_BITS)]))
+            keys = np.sort(np.concatenate([keys, keys[in_overlap] - (1 << _STRETCH_BITS)]))
             runs = run_offsets(keys)
-            band, passage = keys[runs[:-1]] >> _PASSAGE_BITS, keys[runs[:-1]] & ((1 << _PASSAGE_BITS) - 1)
-            dense = np.diff(runs) >= self._needed[passage]
+            band, stretch = keys[runs[:-1]] >> _STRETCH_BITS, keys[runs[:-1]] & ((1 << _STRETCH_BITS) - 1)
+            dense = np.diff(runs) >= self._needed[stretch]
             lowest = band[dense] << self._band_bits
             text = np.searchsorted(offsets[:-1] + shifts, lowest + self._reach, "right") - 1
-            yield np.stack([text, passage[dense], lowest - shifts[text]])
+            yield np.stack([text, stretch[dense], lowest - shifts[text]])
+
+    def _fewest_edits(self, points: np.ndarray, offsets: np.ndarray, bands: np.ndarray) -> np.ndarray:
+        """For each band the fewest edits of any passage of its stretch, or one more than the budget.
+
+        No passage takes fewer edits than the core that all of them share, so a band is done once it reaches those.
+        """
+        lengths, last_starts = self._lengths[bands[1]], self._last_starts[bands[1]]
+        of_core = self._align(points, offsets, bands, last_starts, np.maximum(lengths - last_starts, 0))
+        fewest = self._budgets[bands[1]] + 1
+        for start in range(last_starts.max() + 1):
+            undecided = np.flatnonzero((of_core < fewest) & (start <= last_starts))
+            if not len(undecided):
+                break
+            edits = self._align(points, offsets, bands[:, undecided], start, lengths[undecided])
+            fewest[undecided] = np.minimum(fewest[undecided], edits)
+        return fewest
 
     def _align(
-        self, points: np.ndarray, start: np.ndarray, end: np.ndarray, passage: np.ndarray, diagonal: np.ndarray
+        self, points: np.ndarray, offsets: np.ndarray, bands: np.ndarray, first: np.ndarray | int, lengths: np.ndarray
     ) -> np.ndarray:
-        """The fewest edits that turn each passage into a part of its text, without leaving its band."""
+        """The fewest edits that turn some characters of each stretch into a part of its text, within its band."""
+        start, end, stretch, diagonal = offsets[bands[0]], offsets[bands[0] + 1], bands[1], bands[2]
         width = (1 << self._band_bits) + self._overlap
-        places = diagonal + np.arange(self._reach)[:, None]
+        columns = np.minimum(first + np.arange(lengths.max())[:, None], self._characters.shape[1] - 1)
+        places = diagonal + first + np.arange(lengths.max() + width)[:, None]
         text = np.where((start <= places) & (places < end), points.take(places, mode="clip"), 0)
         steps = np.arange(width, dtype=np.int32)[:, None]
-        costs, edits = np.zeros((width, len(passage)), np.int32), np.zeros(len(passage), np.int64)
-        lengths = self._lengths[passage]
-        for row, characters in enumerate(self._characters[passage].T):
+        costs, edits = np.zeros((width, len(stretch)), np.int32), np.zeros(len(stretch), np.int64)
+        for row, characters in enumerate(self._characters[stretch, columns]):
             skipping = costs[1:] + 1
             costs += text[row : row + width] != characters
             np.minimum(costs[:-1], skipping, out=costs[:-1])

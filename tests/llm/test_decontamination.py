@@ -35,7 +35,7 @@ def leaks_by_full_alignment(text, items):
     for item_id, item in items:
         item = normalised(item).rstrip()
         last = max(len(item) - 64, 0)
-        edits = min(fewest_edits(item[at : at + 64], normalised(text)) for at in [*range(0, last, 16), last])
+        edits = min(fewest_edits(item[at : at + 64], normalised(text)) for at in range(last + 1))
         if len(item) >= 32 and edits <= int(0.08 * min(len(item), 64)):
             yield item_id, edits
 
@@ -64,6 +64,20 @@ def test_edited_passages_are_found_as_by_full_alignment(spark, passages_per_pass
     assert 40 < sum(map(bool, expected.values())) < 130
 
 
+def test_quotes_are_found_wherever_they_begin_in_the_item(spark):
+    # The item and the typing errors in its quotes are made up for the test.
+    item = "".join(random.Random(4).choices("abcdefghijklmnop", k=100))
+    texts, expected = [], []
+    for start in range(len(item) - 63):
+        for edits in (0, 3, 5, 6):
+            quote = list(item[start : start + 64])
+            quote[8 : 8 + 9 * edits : 9] = "x" * edits
+            texts.append("z" * start + "".join(quote) + "z" * edits)
+            expected.append([(1, edits)] if edits <= 5 else [])
+    found = find_leaks(documents(spark, enumerate(texts)), benchmark(spark, [(1, item)]))
+    assert {row.doc_id: row.leaks for row in found.collect()} == dict(enumerate(expected))
+
+
 def test_repetitive_texts_are_searched_in_steps_and_matches_do_not_cross_texts(monkeypatch):
     monkeypatch.setattr(decontamination, "_HITS_PER_STEP", 300)
     rng = random.Random(2)
