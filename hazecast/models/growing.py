@@ -1,55 +1,156 @@
-"""Grow boosted regression trees on the rows that one task holds."""
+"""Grow boosted regression trees for the many short series that one task holds.
 
-from collections.abc import Sequence
+A node of a short series has so few rows that calling NumPy costs more than the arithmetic. So the series' trees grow
+in step, and all nodes of one size are split by the same calls. No sum runs across nodes, so a series gets exactly the
+trees that it would get alone.
+"""
+
+import itertools
+from collections.abc import Iterable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 
 from hazecast.models.trees import Split, Tree
 
+LEAF = -1
+# An entry is a row's position in its low bits, and above them the rank of its value among the series' distinct ones.
+_ROW_BITS = 32
+_ROW_MASK = 2**_ROW_BITS - 1
+
+
+class Nodes(NamedTuple):
+    """One tree of each series. Node n has the children 2n and 2n + 1; `value` is a threshold unless `line` is LEAF."""
+
+    series: np.ndarray
+    number: np.ndarray
+    line: np.ndarray
+    value: np.ndarray
+
+    def predict(self, features: np.ndarray, series: np.ndarray) -> np.ndarray:
+        """For each row, the leaf that it reaches in the tree of its series."""
+        room = self.number.max() + 1
+        in_order = np.argsort(keys := self.series * room + self.number)
+        rows, number, keys = np.arange(len(series)), np.ones_like(series), keys[in_order]
+        while True:
+            node = in_order[np.searchsorted(keys, series * room + number)]
+            line, value = self.line[node], self.value[node]
+            if (line == LEAF).all():
+                return value
+            number = np.where(line == LEAF, number, 2 * number + (features[line, rows] > value))
+
+
+class _Open(NamedTuple):
+    """Nodes that are yet to be split or given a value, with the `entries` of their rows, node after node."""
+
+    series: np.ndarray
+    number: np.ndarray
+    size: np.ndarray
+    entries: np.ndarray
+
 
 def grow_trees(
     names: Sequence[str], features: np.ndarray, targets: np.ndarray, count: int, depth: int, rate: float
 ) -> list[Tree]:
+    """The trees that `grow_in_step` gives a single series. `features` has one line per name."""
+
+    def build(nodes: dict[int, tuple[int, float]], number: int = 1) -> Tree:
+        line, value = nodes[number]
+        if line == LEAF:
+            return value
+        return Split(names[line], value, build(nodes, 2 * number), build(nodes, 2 * number + 1))
+
+    grown = grow_in_step(features, targets, np.array([len(targets)]), count, depth, rate)
+    return [build(dict(zip(tree.number, zip(tree.line, tree.value.tolist())))) for tree in grown]
+
+
+def grow_in_step(
+    features: np.ndarray, targets: np.ndarray, sizes: np.ndarray, count: int, depth: int, rate: float
+) -> Iterator[Nodes]:
     """Trees on squared loss, each fitted to what those before it leave of `targets` (Friedman, 2001).
 
-    `features` has one line per name. Every split point of every feature is tried.
+    The series follow each other, with `sizes` rows each. Every split point of every line of `features` is tried.
     """
-    residuals = np.array(targets, dtype=np.float64)
-    flat_features, line_starts = features.ravel(), np.arange(len(names))[:, None] * len(targets)
-
-    def leaf(rows: np.ndarray) -> float:
-        value = rate * float(residuals[rows].sum()) / len(rows)
-        residuals[rows] -= value
-        return value
-
-    def grow(order: np.ndarray, levels: int) -> Tree:
-        """Fit a subtree and take it off the residuals. `order` lists its rows, sorted by each feature in turn."""
-        values = flat_features.take(order + line_starts)
-        best = _best_split(values, residuals.take(order))
-        if best is None:
-            return leaf(order[0])
-        line, left_rows = best
-        below, above = values[line, left_rows - 1 : left_rows + 1].tolist()
-        threshold = middle if (middle := (below + above) / 2) < above else below
-        if levels == 1:
-            return Split(names[line], threshold, leaf(order[line, :left_rows]), leaf(order[line, left_rows:]))
-        is_left = (features[line] <= threshold).take(order).ravel()
-        sides = (order.compress(side).reshape(len(names), -1) for side in (is_left, ~is_left))
-        return Split(names[line], threshold, *(grow(side, levels - 1) for side in sides))
-
-    sorted_rows = features.argsort(axis=1)
-    return [grow(sorted_rows, depth) for _ in range(count)]
-
-
-def _best_split(values: np.ndarray, residuals: np.ndarray) -> tuple[int, int] | None:
-    """The line and the number of rows on the left that lower the squared error most; None if no split lowers it."""
-    rows = values.shape[1]
-    if rows < 2:
-        return None
-    gains = (residuals[:, :-1] - residuals[0].sum() / rows).cumsum(axis=1)
+    residuals, bounds = np.array(targets, dtype=np.float64), itertools.pairwise([0, *sizes.cumsum()])
+    entries = np.concatenate([_sorted_entries(features[:, start:end]).ravel() + start for start, end in bounds])
+    roots = list(_by_size([_Open(np.arange(len(sizes)), np.ones_like(sizes), sizes, entries)], len(features)))
+    for _ in range(count):
+        level, settled, leaves = roots, [], []
+        for levels_left in range(depth, 0, -1):
+            children = []
+            for nodes in level:
+                line, left_rows = _best_splits(nodes.entries, residuals)
+                if not (is_split := left_rows > 0).all():
+                    leaves.append(_Open(*(each[~is_split] for each in (*nodes[:3], nodes.entries[:, 0]))))
+                    if not is_split.any():
+                        continue
+                    line, left_rows = line[is_split], left_rows[is_split]
+                    nodes = _Open(*(each[is_split] for each in nodes))
+                splits, *sides = _split(nodes, line, left_rows, features, into_leaves=levels_left == 1)
+                settled.append(splits)
+                (leaves if levels_left == 1 else children).extend(sides)
+            level = _by_size(children, len(features))
+        for nodes in _by_size(leaves, 1):
+            rows = nodes.entries[:, 0] & _ROW_MASK
+            values = rate * residuals.take(rows).sum(axis=1) / rows.shape[1]
+            residuals[rows] -= values[:, None]
+            settled.append(Nodes(nodes.series, nodes.number, np.full(len(values), LEAF), values))
+        yield Nodes(*map(np.concatenate, zip(*settled)))
+
+
+def _sorted_entries(features: np.ndarray) -> np.ndarray:
+    """A series' entries, sorted by each feature in turn."""
+    entries = features.argsort(axis=1)
+    values = np.take_along_axis(features, entries, axis=1)
+    entries[:, 1:] |= (values[:, :-1] < values[:, 1:]).cumsum(axis=1) << _ROW_BITS
+    return entries
+
+
+def _by_size(parts: Iterable[_Open], lines: int) -> Iterator[_Open]:
+    """The nodes of each size together, with their entries as [node, line, place]."""
+    if not (columns := [np.concatenate(column, axis=None) for column in zip(*parts)]):
+        return
+    series, number, size, entries = columns
+    starts, in_order, item = (size.cumsum() - size) * lines, size.argsort(kind="stable"), entries.itemsize
+    for alike in np.split(in_order, np.flatnonzero(np.diff(size[in_order])) + 1):
+        rows = int(size[alike[0]])
+        shape, strides = (len(entries) - lines * rows + 1, lines, rows), (item, rows * item, item)
+        from_each_start = np.ndarray(shape, entries.dtype, entries, strides=strides)
+        yield _Open(series[alike], number[alike], size[alike], from_each_start[starts[alike]])
+
+
+def _best_splits(entries: np.ndarray, residuals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each node's line and rows on the left that lower the squared error most; no rows if no split lowers it."""
+    nodes, _, rows = entries.shape
+    gains = residuals.take(entries & _ROW_MASK)
+    gains -= (gains[:, 0].sum(axis=1) / rows)[:, None, None]
+    gains = gains.cumsum(axis=2)
     gains *= gains
-    left_rows = np.arange(1.0, rows)
-    gains *= 1 / (left_rows * left_rows[::-1])
-    gains *= values[:, :-1] < values[:, 1:]
-    line, last_left = divmod(int(gains.argmax()), rows - 1)
-    return (line, last_left + 1) if gains[line, last_left] > 0 else None
+    left_rows, weights = np.arange(1.0, rows), np.zeros(rows)
+    weights[:-1] = 1 / (left_rows * left_rows[::-1])
+    gains *= weights
+    entries, gains = entries.ravel(), gains.ravel()
+    gains[:-1] *= (entries[:-1] | _ROW_MASK) < entries[1:]
+    gains = gains.reshape(nodes, -1)
+    best = gains.argmax(axis=1)
+    return best // rows, (best % rows + 1) * (gains[np.arange(nodes), best] > 0)
+
+
+def _split(
+    nodes: _Open, line: np.ndarray, left_rows: np.ndarray, features: np.ndarray, into_leaves: bool
+) -> tuple[Nodes, _Open, _Open]:
+    """The splits and their left and right children. A leaf keeps a single line of entries."""
+    each = np.arange(len(line))
+    rows = nodes.entries[each, line] & _ROW_MASK
+    below, above = features[line, rows[each, left_rows - 1]], features[line, rows[each, left_rows]]
+    threshold = np.where((middle := (below + above) / 2) < above, middle, below)
+    entries, is_left = rows, np.arange(rows.shape[1]) < left_rows[:, None]
+    if not into_leaves:
+        by_row = np.empty(features.shape[1], bool)
+        by_row[rows] = is_left
+        entries, is_left = nodes.entries, by_row.take(nodes.entries & _ROW_MASK)
+    return (
+        Nodes(nodes.series, nodes.number, line, threshold),
+        _Open(nodes.series, 2 * nodes.number, left_rows, entries.compress(is_left.ravel())),
+        _Open(nodes.series, 2 * nodes.number + 1, nodes.size - left_rows, entries.compress(~is_left.ravel())),
+    )

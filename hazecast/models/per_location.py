@@ -1,9 +1,12 @@
 """One boosted model per location, fitted side by side.
 
-Spark groups the rows by location and each task fits its locations in turn. A group has one row a day, so it is small
-enough to try every split point.
+Spark deals the locations into batches of a bounded size, and a task fits all locations of its batch in step. A location
+has one row a day, so it is small enough to try every split point.
 """
 
+import math
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,11 +16,12 @@ from pyspark.sql.types import StructType
 
 from hazecast.columns import DAY_KEY, FEATURES, LABEL
 from hazecast.functions.statistics import r_squared
-from hazecast.models.growing import grow_trees
+from hazecast.models.growing import LEAF, Nodes, grow_in_step
 from hazecast.models.scoring import as_columns
-from hazecast.models.trees import TreeEnsemble
 from hazecast.sources.schemas import HOLDOUT_PREDICTIONS, TREE_NODES
 
+# About so many rows make a batch, which takes some 3 kB of memory for each.
+BATCH_ROWS = 100_000
 _FITTED = f"""location_id BIGINT, train_rows BIGINT, base_value DOUBLE, nodes {TREE_NODES},
     holdout {HOLDOUT_PREDICTIONS}, mse DOUBLE, label_variance DOUBLE"""
 
@@ -30,26 +34,15 @@ def fit_per_location(split: DataFrame, trees: int = 100, depth: int = 3, rate: f
     schema = StructType.fromDDL(_FITTED)
     arrow_schema = to_arrow_schema(schema)
 
-    def fit_location(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("date")
-        train_rows = rows["split"].to_pylist().count("train")
-        train, holdout = rows[:train_rows], rows[train_rows:]
-        observed = holdout[LABEL].to_numpy()
-        result = {"location_id": rows["location_id"][0].as_py(), "train_rows": train_rows}
-        predicted = [None] * len(holdout)
-        if train_rows:
-            model = _boost(train, trees, depth, rate)
-            predicted = model.predict(as_columns(FEATURES, holdout.select(FEATURES).columns))
-            result.update(base_value=model.base_value, nodes=model.nodes(), mse=np.mean((predicted - observed) ** 2))
-            result.update(label_variance=np.var(observed - observed[0]))
-        result["holdout"] = list(zip(holdout["date"].to_pylist(), observed, predicted))
-        return pa.Table.from_pylist([result], arrow_schema)
+    def fit_batch(rows: pa.Table) -> pa.Table:
+        return pa.table(_fit_batch(rows, trees, depth, rate)).cast(arrow_schema)
 
     # Fitting is heavy for so few bytes, so the number of tasks is fixed here; adaptive execution would merge them.
-    spark = split.sparkSession
-    tasks = 2 * max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    spread = split.select(*DAY_KEY, *FEATURES, LABEL, "split").repartition(tasks, "location_id")
-    fitted = spread.groupBy("location_id").applyInArrow(fit_location, schema)
+    cores = split.sparkSession.sparkContext.defaultParallelism
+    batches = cores * max(1, math.ceil(split.count() / BATCH_ROWS / cores))
+    batch = F.pmod(F.xxhash64("location_id"), F.lit(batches)).cast("int").alias("batch")
+    spread = split.select(*DAY_KEY, *FEATURES, LABEL, "split", batch).repartitionById(batches, "batch")
+    fitted = spread.groupBy("batch").applyInArrow(fit_batch, schema)
     return fitted.withColumns({"r2": r_squared("mse", "label_variance"), "feature_names": F.lit(np.array(FEATURES))})
 
 
@@ -59,9 +52,61 @@ def holdout_predictions(models: DataFrame) -> DataFrame:
     return rows.select(*DAY_KEY, "train_rows", LABEL, "prediction")
 
 
-def _boost(train: pa.Table, trees: int, depth: int, rate: float) -> TreeEnsemble:
-    features = np.array([train[name].to_numpy() for name in FEATURES], dtype=np.float64)
-    labels = train[LABEL].to_numpy()
-    # Taken from the first label, the mean of a constant series is exactly that constant.
-    mean = float(labels[0] + np.mean(labels - labels[0]))
-    return TreeEnsemble(FEATURES, mean, grow_trees(FEATURES, features, labels - mean, trees, depth, rate))
+def _fit_batch(rows: pa.Table, trees: int, depth: int, rate: float) -> dict[str, pa.Array]:
+    """The columns of `_FITTED` for the locations of a batch."""
+    rows = rows.sort_by([(name, "ascending") for name in DAY_KEY])
+    locations, sizes = rows["location_id"].value_counts().flatten()
+    sizes = sizes.to_numpy()
+    starts, owner = sizes.cumsum() - sizes, np.arange(len(sizes)).repeat(sizes)
+    train_rows = np.bincount(owner[rows["split"].to_numpy() == "train"], minlength=len(sizes))
+    is_train, is_fitted = np.arange(len(rows)) < (starts + train_rows)[owner], train_rows > 0
+    features = np.array(list(as_columns(FEATURES, rows.select(FEATURES).columns).values()))
+    labels, fitted = rows[LABEL].to_numpy(), np.flatnonzero(is_fitted)
+
+    base_value, mse, variance = np.zeros((3, len(sizes)))
+    for each in fitted:
+        known = labels[starts[each] : starts[each] + train_rows[each]]
+        # Taken from the first label, the mean of a constant series is exactly that constant.
+        base_value[each] = known[0] + np.mean(known - known[0])
+    predicted, grown = base_value[owner], []
+    if len(fitted):
+        targets, is_scored = (labels - predicted)[is_train], ~is_train & is_fitted[owner]
+        grown = list(grow_in_step(features[:, is_train], targets, train_rows[fitted], trees, depth, rate))
+        unseen, series = features[:, is_scored], np.searchsorted(fitted, owner[is_scored])
+        predicted[is_scored] = sum((tree.predict(unseen, series) for tree in grown), predicted[is_scored])
+    for each in fitted:
+        held_out = slice(starts[each] + train_rows[each], starts[each] + sizes[each])
+        observed = labels[held_out]
+        mse[each], variance[each] = np.mean((predicted[held_out] - observed) ** 2), np.var(observed - observed[0])
+
+    scored = [rows["date"].combine_chunks(), labels, pa.array(predicted, mask=~is_fitted[owner])]
+    holdout = pa.StructArray.from_arrays(scored, ["date", LABEL, "prediction"]).filter(~is_train)
+    return {
+        "location_id": locations,
+        "train_rows": pa.array(train_rows),
+        "base_value": pa.array(base_value, mask=~is_fitted),
+        "nodes": _registry_nodes(grown, is_fitted),
+        "holdout": pa.ListArray.from_arrays(np.append(0, (sizes - train_rows).cumsum()), holdout),
+        "mse": pa.array(mse, mask=~is_fitted),
+        "label_variance": pa.array(variance, mask=~is_fitted),
+    }
+
+
+def _registry_nodes(grown: Sequence[Nodes], is_fitted: np.ndarray) -> pa.Array:
+    """For each location, the list that `TreeEnsemble.nodes` gives: tree after tree, each depth first."""
+    if not grown:
+        return pa.array([[] if has_model else None for has_model in is_fitted])
+    series, number, line, value = map(np.concatenate, zip(*grown))
+    tree = np.arange(len(grown), dtype=np.int32).repeat([len(nodes.number) for nodes in grown])
+    level, is_leaf = np.frexp(number)[1], line == LEAF
+    fields = {
+        "tree": tree,
+        "node": number,
+        "feature": pa.array(FEATURES).take(pa.array(line, mask=is_leaf)),
+        "threshold": pa.array(value, mask=is_leaf),
+        "leaf_value": pa.array(value, mask=~is_leaf),
+    }
+    in_order = np.lexsort((level, number << (level.max() - level), series * len(grown) + tree))
+    nodes = pa.StructArray.from_arrays(fields.values(), fields.keys()).take(in_order)
+    counts = np.bincount(np.flatnonzero(is_fitted)[series], minlength=len(is_fitted))
+    return pa.ListArray.from_arrays(np.append(0, counts.cumsum()), nodes, mask=pa.array(~is_fitted))
