@@ -1,14 +1,17 @@
 """Pair weather and pollution readings on the exact second, and roll the pairs up to days.
 
 Repeats multiply: m weather and n pollution readings of one location and second are m * n pairs. The daily means never
-form those pairs. They reduce each second to sums and counts before the shuffle, and weigh one feed's totals by the
-other feed's number of readings, so neither a busy location nor a reading sent a billion times burdens one task.
+form those pairs. They reduce each second to sums and counts, and weigh one feed's totals by the other feed's number of
+readings. A location's day is reduced in one task, unless it is crowded: then its seconds are reduced before the shuffle
+and spread out, so neither a busy location nor a reading sent a billion times burdens one task.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazecast.columns import MEASURES, READING_KEY, WEATHER_MEASURES
+from hazecast.columns import DAY_KEY, MEASURES, READING_KEY, WEATHER_MEASURES
 from hazecast.functions.calendar import instant, utc_date
 from hazecast.operators.air_index import with_us_aqi
 from hazecast.sources.inputs import FeedPair
@@ -26,6 +29,13 @@ IS_PAIRED = "weather_rows > 0 AND pollution_rows > 0"
 # A second with more pairs than a square of this side is paired in such squares, about so many of them in a task.
 TILE_SIDE, TILES_PER_TASK = 256, 16
 _MAX_TILE_TASKS = 100_000
+# A task reduces about so many readings, and a day with many more than that is crowded.
+READINGS_PER_TASK = 400_000
+_MIN_READINGS_PER_TASK = 50_000
+# Days are counted in so many slots, by their hash, so that the counts stay small however many days there are.
+_DAY_SLOTS = 4096
+# To so many partitions Spark writes a shuffle without holding its rows. Only the session's own setting goes beyond.
+_STREAMED_PARTITIONS = 200
 
 
 def observations(readings: FeedPair) -> DataFrame:
@@ -62,9 +72,10 @@ def _tiled_pairs(readings: FeedPair, hot: DataFrame, tiles: int) -> DataFrame:
     return weather.join(pollution, tile).select(*READING_KEY, *MEASURES)
 
 
-def second_totals(stacked: DataFrame, *also: Column, by: tuple[str, ...] = READING_KEY) -> DataFrame:
-    """The `TOTALS` of each location and second, from the stacked readings of both feeds; batch or stream."""
-    return stacked.groupBy(*by).agg(
+def second_totals(stacked: DataFrame, *also: Column) -> DataFrame:
+    """The `TOTALS` of each location and second, and its `date`, from the stacked readings of both feeds."""
+    return _by_second(
+        stacked,
         F.expr("count_if(feed = 'weather') AS weather_rows"),
         F.expr("count_if(feed = 'pollution') AS pollution_rows"),
         *(F.expr(f"sum({measure}) AS {measure}_sum") for measure in MEASURES),
@@ -75,7 +86,32 @@ def second_totals(stacked: DataFrame, *also: Column, by: tuple[str, ...] = READI
 
 def add_totals(totals: DataFrame) -> DataFrame:
     """One row for each location and second, from the totals of several batches of readings."""
-    return totals.groupBy(*READING_KEY).agg(*(F.expr(f"sum({name}) AS {name}") for name in TOTALS))
+    return _by_second(totals, *(F.expr(f"sum({name}) AS {name}") for name in TOTALS))
+
+
+def _by_second(rows: DataFrame, *aggregates: Column) -> DataFrame:
+    """Aggregate by location, date and second; batch or stream. A batch's keys are counted first, to size the tasks.
+
+    Most seconds have one reading per feed. Reducing them before the shuffle would hold a task's whole input in memory
+    for nothing, and scatter each day over all tasks, so that rolling up to days would shuffle every second again.
+    """
+    key, dated = (*DAY_KEY, "dt"), rows.withColumn("date", utc_date())
+    if rows.isStreaming:
+        return dated.groupBy(*key).agg(*aggregates)
+    slot = F.pmod(F.xxhash64(*DAY_KEY), F.lit(_DAY_SLOTS))
+    counts = dict(dated.groupBy(slot).count().collect())
+    total, spark = sum(counts.values()), rows.sparkSession
+    least = max(2, min(spark.sparkContext.defaultParallelism, total // _MIN_READINGS_PER_TASK))
+    most = max(_STREAMED_PARTITIONS, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tasks = max(least, min(math.ceil(total / READINGS_PER_TASK), most))
+
+    def day_by_day(days: DataFrame) -> DataFrame:
+        return days.repartition(tasks, *DAY_KEY).groupBy(*key).agg(*aggregates)
+
+    if crowded := [number for number, count in counts.items() if count > READINGS_PER_TASK + 2 * total / _DAY_SLOTS]:
+        spread = dated.where(slot.isin(crowded)).groupBy(*key).agg(*aggregates)
+        return day_by_day(dated.where(~slot.isin(crowded))).union(spread)
+    return day_by_day(dated)
 
 
 def means_of_totals(totals: DataFrame, *also: Column) -> DataFrame:
