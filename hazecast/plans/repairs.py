@@ -58,8 +58,9 @@ def days_to_redo(readings: FeedPair, stragglers: DataFrame, arrived_since: datet
     suspects = materialize(late.union(stragglers.select(*DAY_KEY)).distinct().toDF("suspect", "day"))
     on_their_days = stacked.where(taken_within(spans_of_days(suspects, "day")))
     totals = second_totals(on_their_days, F.bool_or(is_news).alias("has_news"))
-    # If the stored suspects are small enough to broadcast, Spark moves this join ahead of the first shuffle.
-    is_suspect = F.expr("location_id = suspect") & (utc_date() == F.col("day"))
+    # If the stored suspects are small enough to broadcast, Spark moves this join ahead of the first shuffle. If not,
+    # the totals already lie by location and date, and only the suspects are shuffled.
+    is_suspect = F.expr("location_id = suspect AND date = day")
     days = means_of_totals(totals.join(suspects, is_suspect, "left_semi"), F.expr("bool_or(has_news) AS is_touched"))
     return days.join(stragglers, list(DAY_KEY), "left").where("is_touched OR noticed_at IS NOT NULL")
 
