@@ -33,4 +33,5 @@ def rebuild(inputs: Inputs, warehouse: Warehouse, version: int, today: date) ->
         days = first_available([uploaded, inputs.archive(), live, daily_measures(backfilled)], MEASURES)
         masked = mask_days(with_us_aqi(days.where(f"date < DATE'{today}'")), inputs.table("masked_days"), PARTICLES)
         rows = with_trailing_means(row_lag_features(interpolate_days(masked, PARTICLES))).dropna()
-        return warehouse.feature_store.load(warehouse.feature_table, version, rows, _DESCRIPTION, _SCHEMA)
+        store = warehouse.feature_store
+        return store.load(warehouse.feature_table, version, rows, _DESCRIPTION, _SCHEMA, rebalance=False)

@@ -38,7 +38,7 @@ def feature_table_load(spark: SparkSession, folder: str) -> DataFrame:
 def feature_table_rebuild(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
     """Version 2 of the feature table, rebuilt from all sources with interpolated particles and trailing means."""
     inputs, warehouse = Inputs(spark, folder), Warehouse.scratch(spark)
-    load_from_archive(inputs.archive(), warehouse)
+    load_from_archive(inputs.archive(), warehouse, rebalance=False)
     return rebuild(inputs, warehouse, version=2, today=today).read()
 
 
