@@ -72,8 +72,11 @@ def _tiled_pairs(readings: FeedPair, hot: DataFrame, tiles: int) -> DataFrame:
     return weather.join(pollution, tile).select(*READING_KEY, *MEASURES)
 
 
-def second_totals(stacked: DataFrame, *also: Column) -> DataFrame:
-    """The `TOTALS` of each location and second, and its `date`, from the stacked readings of both feeds."""
+def second_totals(stacked: DataFrame, *also: Column, by_date: bool = False) -> DataFrame:
+    """The `TOTALS` of each location and second, and its `date`, from the stacked readings of both feeds.
+
+    With `by_date` a task gets neighbouring dates, so that the totals can be stored by time without another shuffle.
+    """
     return _by_second(
         stacked,
         F.expr("count_if(feed = 'weather') AS weather_rows"),
@@ -81,6 +84,7 @@ def second_totals(stacked: DataFrame, *also: Column) -> DataFrame:
         *(F.expr(f"sum({measure}) AS {measure}_sum") for measure in MEASURES),
         *(F.expr(f"count({measure}) AS {measure}_count") for measure in MEASURES),
         *also,
+        by_date=by_date,
     )
 
 
@@ -89,7 +93,7 @@ def add_totals(totals: DataFrame) -> DataFrame:
     return _by_second(totals, *(F.expr(f"sum({name}) AS {name}") for name in TOTALS))
 
 
-def _by_second(rows: DataFrame, *aggregates: Column) -> DataFrame:
+def _by_second(rows: DataFrame, *aggregates: Column, by_date: bool = False) -> DataFrame:
     """Aggregate by location, date and second; batch or stream. A batch's keys are counted first, to size the tasks.
 
     Most seconds have one reading per feed. Reducing them before the shuffle would hold a task's whole input in memory
@@ -106,7 +110,8 @@ def _by_second(rows: DataFrame, *aggregates: Column) -> DataFrame:
     tasks = max(least, min(math.ceil(total / READINGS_PER_TASK), most))
 
     def day_by_day(days: DataFrame) -> DataFrame:
-        return days.repartition(tasks, *DAY_KEY).groupBy(*key).agg(*aggregates)
+        dealt = days.repartitionByRange(tasks, "date", "location_id") if by_date else days.repartition(tasks, *DAY_KEY)
+        return dealt.groupBy(*key).agg(*aggregates)
 
     if crowded := [number for number, count in counts.items() if count > READINGS_PER_TASK + 2 * total / _DAY_SLOTS]:
         spread = dated.where(slot.isin(crowded)).groupBy(*key).agg(*aggregates)

@@ -27,13 +27,18 @@ class Journal:
         """Whether this micro-batch was the last to be appended, as it may be when a stream resumes."""
         return next((write.tag for write in self._folders.newest_first()), None) == str(batch_id)
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a micro-batch's rows, unless they are there already."""
+    def append(self, rows: DataFrame, batch_id: int, rebalance: bool = True) -> None:
+        """Add a micro-batch's rows, unless they are there already.
+
+        Rows whose partitions each hold few weeks need no `rebalance`, which shuffles them by week.
+        """
         if self.has(batch_id):
             return
         with self._folders.begin("append", str(batch_id)) as write:
             week = F.expr(f"dt DIV {_WEEK_SECONDS} - INT(dt % {_WEEK_SECONDS} < 0) AS week")
-            by_week = rows.select(*StructType.fromDDL(self.schema).names, week).hint("rebalance", "week")
+            by_week = rows.select(*StructType.fromDDL(self.schema).names, week)
+            if rebalance:
+                by_week = by_week.hint("rebalance", "week")
             in_order = by_week.withColumn("write", F.lit(write.name)).sortWithinPartitions("week", "write", "dt")
             in_order.write.partitionBy("week", "write").parquet(self._rows_folder, mode="append")
 

@@ -83,7 +83,7 @@ def _on_close(inputs: StreamingInputs, warehouse: Warehouse, name: str, delay: t
         return next(map(date.fromisoformat, names_descending(spark, f"{folder}/closed_before")), None)
 
     def stage(readings: DataFrame, batch_id: int) -> None:
-        journal.append(second_totals(readings), batch_id)
+        journal.append(second_totals(readings, by_date=True), batch_id, rebalance=False)
         if (open_from := first_open_day()) and not (behind := readings.where(taken_before(open_from))).isEmpty():
             days = behind.select("location_id", utc_date().alias("date")).distinct()
             warehouse.stragglers.upsert(days.withColumn("noticed_at", F.current_timestamp()))
