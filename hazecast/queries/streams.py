@@ -95,5 +95,5 @@ def stream_forecast_rollover(spark: SparkSession, folder: str, today: date = TOD
     with_earlier_model = after_run(1, today)
     warehouse.registry.take_over(versions.where(is_newest))
     with_newest_model = after_run(2, today)
-    load_from_readings(inputs.readings(), warehouse, before=tomorrow)
+    load_from_readings(inputs.readings(), warehouse, before=tomorrow, loaded_before=today)
     return with_earlier_model.union(with_newest_model).union(after_run(3, tomorrow))
