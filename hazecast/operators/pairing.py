@@ -6,14 +6,13 @@ readings. A location's day is reduced in one task, unless it is crowded: then it
 and spread out, so neither a busy location nor a reading sent a billion times burdens one task.
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.columns import DAY_KEY, MEASURES, READING_KEY, WEATHER_MEASURES
 from hazecast.functions.calendar import instant, utc_date
 from hazecast.operators.air_index import with_us_aqi
+from hazecast.session import tasks_for
 from hazecast.sources.inputs import FeedPair
 from hazecast.workspace import materialize
 
@@ -34,8 +33,6 @@ READINGS_PER_TASK = 400_000
 _MIN_READINGS_PER_TASK = 50_000
 # Days are counted in so many slots, by their hash, so that the counts stay small however many days there are.
 _DAY_SLOTS = 4096
-# To so many partitions Spark writes a shuffle without holding its rows. Only the session's own setting goes beyond.
-_STREAMED_PARTITIONS = 200
 
 
 def observations(readings: FeedPair) -> DataFrame:
@@ -106,8 +103,7 @@ def _by_second(rows: DataFrame, *aggregates: Column, by_date: bool = False) -> D
     counts = dict(dated.groupBy(slot).count().collect())
     total, spark = sum(counts.values()), rows.sparkSession
     least = max(2, min(spark.sparkContext.defaultParallelism, total // _MIN_READINGS_PER_TASK))
-    most = max(_STREAMED_PARTITIONS, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    tasks = max(least, min(math.ceil(total / READINGS_PER_TASK), most))
+    tasks = max(least, tasks_for(total, READINGS_PER_TASK))
 
     def day_by_day(days: DataFrame) -> DataFrame:
         dealt = days.repartitionByRange(tasks, "date", "location_id") if by_date else days.repartition(tasks, *DAY_KEY)
