@@ -6,20 +6,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.columns import DAILY_SERIES, DAY_KEY, FEATURES, LABEL, LAG_STEPS, MEASURES
+from hazecast.functions.calendar import utc_date
 from hazecast.functions.missing import all_present
 from hazecast.operators.air_index import with_us_aqi
 from hazecast.operators.features import IN_DATE_ORDER, calendar_lag, overlay, row_lag_features
 from hazecast.operators.pairing import daily_measures
+from hazecast.session import tasks_for
 from hazecast.sources.inputs import FeedPair
 
+# A task sorts about so many days of a long history.
+DAYS_PER_TASK = 250_000
+
 
 def combined_history(archive: DataFrame, readings: FeedPair) -> DataFrame:
     """Feature rows over archived and live days as one series, with their `source`. The archive wins a shared day."""
-    days = overlay(daily_measures(readings), archive, MEASURES)
+    days = overlay(daily_measures(readings), archive, MEASURES, _history_tasks(archive, readings))
     sourced = days.selectExpr(*DAY_KEY, *MEASURES, "IF(is_overlaid, 'archive', 'hourly') AS source")
     return row_lag_features(with_us_aqi(sourced))
 
 
+def _history_tasks(archive: DataFrame, readings: FeedPair) -> int | None:
+    """Tasks for the days of both sources, unless they are few. A live day has weather, so one feed's keys suffice."""
+    keys = archive.select(*DAY_KEY).union(readings.weather.select("location_id", utc_date()))
+    tasks = tasks_for(keys.agg(F.approx_count_distinct(F.xxhash64(*DAY_KEY))).first()[0], DAYS_PER_TASK)
+    return max(tasks, archive.sparkSession.sparkContext.defaultParallelism) if tasks > 1 else None
+
+
 def history_summary(locations: DataFrame, features: DataFrame, today: date) -> DataFrame:
     """For every listed location, the length and completeness of its history before today."""
     is_complete = all_present((LABEL, *FEATURES))
