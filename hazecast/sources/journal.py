@@ -1,6 +1,6 @@
 """Append-only tables of timed rows, to which a stream adds each micro-batch exactly once."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -44,16 +44,18 @@ class Journal:
 
     def read(self, spans: Sequence[Span] = (ALL_TIME,), without_batch: int | None = None) -> DataFrame:
         """The rows within the spans."""
-        finished = {f"write={write.name}" for write in self._folders.newest_first() if write.tag != str(without_batch)}
-        folders = [
-            f"{folder}/{name}"
-            for week, folder in self._weeks().items()
-            if any(first // _WEEK_SECONDS <= week <= last // _WEEK_SECONDS for first, last in spans)
-            for name in finished.intersection(names_descending(self.spark, folder))
-        ]
-        if not folders:
-            return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders).where(taken_within(spans))
+        return self._scan(self._batches_by_week(spans, without_batch), spans)
+
+    def read_merged(self, spans: Sequence[Span], merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The rows within the spans, with `merge` applied to the weeks that several micro-batches have added to.
+
+        This is for rows that were merged within their micro-batch, so that the other weeks need no second shuffle.
+        """
+        weeks = self._batches_by_week(spans)
+        rows = self._scan([batches for batches in weeks if len(batches) == 1], spans)
+        if shared := [batches for batches in weeks if len(batches) > 1]:
+            return rows.union(merge(self._scan(shared, spans)).select(*rows.columns))
+        return rows
 
     def folders_before(self, day: date) -> list[str]:
         """The weeks that end before a day, which a retention job may delete once no reading can land for them."""
@@ -70,3 +72,17 @@ class Journal:
     def _weeks(self) -> dict[int, str]:
         names = (name for name in names_descending(self.spark, self._rows_folder) if name.startswith("week="))
         return {int(name.removeprefix("week=")): f"{self._rows_folder}/{name}" for name in names}
+
+    def _batches_by_week(self, spans: Sequence[Span], without_batch: int | None = None) -> list[list[str]]:
+        """For each week that the spans touch, the folders of its finished micro-batches."""
+        finished = {f"write={write.name}" for write in self._folders.newest_first() if write.tag != str(without_batch)}
+        return [
+            [f"{folder}/{name}" for name in finished.intersection(names_descending(self.spark, folder))]
+            for week, folder in self._weeks().items()
+            if any(first // _WEEK_SECONDS <= week <= last // _WEEK_SECONDS for first, last in spans)
+        ]
+
+    def _scan(self, weeks: list[list[str]], spans: Sequence[Span]) -> DataFrame:
+        if not (folders := [folder for batches in weeks for folder in batches]):
+            return no_rows(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders).where(taken_within(spans))

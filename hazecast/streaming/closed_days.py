@@ -94,7 +94,7 @@ def _on_close(inputs: StreamingInputs, warehouse: Warehouse, name: str, delay: t
         if open_from and open_from >= still_open:
             return
         due = Span(day_start(open_from) if open_from else ALL_TIME.first, day_start(still_open) - 1)
-        with cached(means_of_totals(add_totals(journal.read([due])))) as days:
+        with cached(means_of_totals(journal.read_merged([due], add_totals))) as days:
             first_day, last_day = days.agg(F.min("date"), F.max("date")).first()
             if first_day:
                 handle(with_us_aqi(days), first_day, last_day)
