@@ -6,6 +6,9 @@ readings. A location's day is reduced in one task, unless it is crowded: then it
 and spread out, so neither a busy location nor a reading sent a billion times burdens one task.
 """
 
+import heapq
+from collections import Counter
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +36,8 @@ READINGS_PER_TASK = 400_000
 _MIN_READINGS_PER_TASK = 50_000
 # Days are counted in so many slots, by their hash, so that the counts stay small however many days there are.
 _DAY_SLOTS = 4096
+# With fewer slots than this for each task, whole slots are too coarse to fill the tasks evenly.
+_MIN_SLOTS_PER_TASK = 4
 
 
 def observations(readings: FeedPair) -> DataFrame:
@@ -104,17 +109,32 @@ def _by_second(rows: DataFrame, *aggregates: Column, by_date: bool = False) -> D
     total, spark = sum(counts.values()), rows.sparkSession
     least = max(2, min(spark.sparkContext.defaultParallelism, total // _MIN_READINGS_PER_TASK))
     tasks = max(least, tasks_for(total, READINGS_PER_TASK))
+    crowded = [number for number, count in counts.items() if count > READINGS_PER_TASK + 2 * total / _DAY_SLOTS]
 
     def day_by_day(days: DataFrame) -> DataFrame:
+        if not by_date and least < tasks <= _DAY_SLOTS // _MIN_SLOTS_PER_TASK:
+            # These tasks are full, and by hash alone some would get several of a busy location's days on top.
+            sizes = Counter({number: counts[number] for number in counts.keys() - crowded})
+            dealt = days.withColumn("task", _task_of_slots(sizes, tasks)[slot]).repartitionById(tasks, "task")
+            return dealt.groupBy("task", "location_id", utc_date().alias("date"), "dt").agg(*aggregates).drop("task")
         dealt = days.repartitionByRange(tasks, "date", "location_id") if by_date else days.repartition(tasks, *DAY_KEY)
         return dealt.groupBy(*key).agg(*aggregates)
 
-    if crowded := [number for number, count in counts.items() if count > READINGS_PER_TASK + 2 * total / _DAY_SLOTS]:
+    if crowded:
         spread = dated.where(slot.isin(crowded)).groupBy(*key).agg(*aggregates)
         return day_by_day(dated.where(~slot.isin(crowded))).union(spread)
     return day_by_day(dated)
 
 
+def _task_of_slots(sizes: Counter, tasks: int) -> Column:
+    """An array of every slot's task. From the largest slot down, each goes to the task that holds least so far."""
+    loads, task_of = [(0, task) for task in range(tasks)], [0] * _DAY_SLOTS
+    for number, size in sizes.most_common():
+        load, task_of[number] = loads[0]
+        heapq.heapreplace(loads, (load + size, task_of[number]))
+    return F.split(F.lit(",".join(map(str, task_of))), ",").cast("ARRAY<INT>")
+
+
 def means_of_totals(totals: DataFrame, *also: Column) -> DataFrame:
     """One row per location and UTC date with a pair: `pairs` and each measure's mean over them."""
 
