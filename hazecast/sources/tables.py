@@ -12,12 +12,14 @@ from pyspark.sql.types import StructType
 
 from hazecast.functions.missing import all_present
 from hazecast.operators.versions import winners
-from hazecast.session import no_rows
+from hazecast.session import no_rows, tasks_for
 from hazecast.sources.folders import Write, WriteFolders, names_descending
 
 # A load holds the whole table, an upsert some of its rows, and a fold the whole of some months.
 _LOAD, _UPSERT, _FOLD = "load", "upsert", "fold"
 _MONTH = "year_month="
+# A task compares about so many of a write's keys.
+KEYS_PER_TASK = 250_000
 
 
 class BadKeyError(ValueError):
@@ -162,6 +164,9 @@ class KeyedTable:
         return written
 
     def _refuse_bad_keys(self, written: DataFrame) -> None:
-        bad = written.groupBy(*self.key).count().where((F.col("count") > 1) | ~all_present(self.key)).first()
+        """Keys compress to a few bytes, so tasks that Spark sized by the shuffled bytes would each hold millions."""
+        tasks = tasks_for(written.count(), KEYS_PER_TASK)
+        dealt = written.repartition(tasks, *self.key) if tasks > 1 else written
+        bad = dealt.groupBy(*self.key).count().where((F.col("count") > 1) | ~all_present(self.key)).first()
         if bad:
             raise BadKeyError(f"{self.path} takes no null or repeated keys, but was given {bad.asDict()}")
