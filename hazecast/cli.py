@@ -199,7 +199,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--now", type=_instant, help="default: the wall clock")
     stream.add_argument("--files-per-batch", type=int, help="most files that a micro-batch takes from each table")
     stream.add_argument("--every", type=float, metavar="SECONDS", help="keep going, with this pause between runs")
-    stream.add_argument("--state-stores", type=int, help="fixed by the first run; default: the shuffle partitions")
+    stream.add_argument(
+        "--state-stores", type=int, help="fixed by the first run; default: at least the shuffle partitions"
+    )
     delay = {"type": float, "default": LANDING_DELAY.total_seconds(), "metavar": "SECONDS"}
     stream.add_argument("--landing-delay", **delay, help="how long a closed day waits for files; default: an hour")
     add("query", _query).add_argument("name", choices=all_queries(), metavar="NAME")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from hazecast.operators.forecast_feeds import future_inputs, newest_fetches
 from hazecast.operators.forecasting import forecast_from
 from hazecast.plans.forecasting import days_known_today
-from hazecast.session import no_rows
+from hazecast.session import no_rows, tasks_for
 from hazecast.sources.inputs import StreamingInputs
 from hazecast.sources.registry import load_model
 from hazecast.sources.schemas import FEEDS
@@ -20,6 +20,10 @@ from hazecast.workspace import materialize
 _CURRENT_FETCHES = "location_id BIGINT, " + ", ".join(
     f"{feed.name} STRUCT<fetched_at TIMESTAMP, forecast_id BIGINT, list ARRAY<{feed.entry_type}>>" for feed in FEEDS
 )
+# Choosing the newest fetches sorts them with their lists, which take some twenty times their room in a file. So a task
+# scans only this much, and a state store gets about so many of the fetches that the first run finds.
+SPLIT_SIZE = "8m"
+FETCHES_PER_STORE = 10_000
 
 
 def forecast_stream(inputs: StreamingInputs, warehouse: Warehouse, today: date) -> Stream:
@@ -60,4 +64,6 @@ def forecast_stream(inputs: StreamingInputs, warehouse: Warehouse, today: date)
         forecasts.upsert(forecast_for(current_fetches.upsert(changed)))
 
     writer = newest_fetches(inputs.forecasts()).writeStream.outputMode("update").foreachBatch(refresh)
-    return Stream(inputs.spark, writer, folder, before_run=roll_over)
+    backlog = 0 if current_fetches.exists() else inputs.static().forecasts().stacked().count()
+    small_splits, stores = {"spark.sql.files.maxPartitionBytes": SPLIT_SIZE}, tasks_for(backlog, FETCHES_PER_STORE)
+    return Stream(inputs.spark, writer, folder, before_run=roll_over, defaults=small_splits, min_state_stores=stores)
