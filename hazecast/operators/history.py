@@ -20,16 +20,24 @@ DAYS_PER_TASK = 250_000
 
 def combined_history(archive: DataFrame, readings: FeedPair) -> DataFrame:
     """Feature rows over archived and live days as one series, with their `source`. The archive wins a shared day."""
-    days = overlay(daily_measures(readings), archive, MEASURES, _history_tasks(archive, readings))
+    days = overlay(daily_measures(readings), archive, MEASURES, _history_tasks(readings, archive))
     sourced = days.selectExpr(*DAY_KEY, *MEASURES, "IF(is_overlaid, 'archive', 'hourly') AS source")
     return row_lag_features(with_us_aqi(sourced))
 
 
-def _history_tasks(archive: DataFrame, readings: FeedPair) -> int | None:
+def live_history(days: DataFrame, readings: FeedPair) -> DataFrame:
+    """Feature rows over the live `days` alone. The keys of their `readings` tell how many they are."""
+    tasks = _history_tasks(readings)
+    return row_lag_features(days.repartition(tasks, "location_id") if tasks else days)
+
+
+def _history_tasks(readings: FeedPair, archive: DataFrame | None = None) -> int | None:
     """Tasks for the days of both sources, unless they are few. A live day has weather, so one feed's keys suffice."""
-    keys = archive.select(*DAY_KEY).union(readings.weather.select("location_id", utc_date()))
+    keys = readings.weather.select("location_id", utc_date().alias("date"))
+    if archive is not None:
+        keys = keys.union(archive.select(*DAY_KEY))
     tasks = tasks_for(keys.agg(F.approx_count_distinct(F.xxhash64(*DAY_KEY))).first()[0], DAYS_PER_TASK)
-    return max(tasks, archive.sparkSession.sparkContext.defaultParallelism) if tasks > 1 else None
+    return max(tasks, keys.sparkSession.sparkContext.defaultParallelism) if tasks > 1 else None
 
 
 def history_summary(locations: DataFrame, features: DataFrame, today: date) -> DataFrame:
