stream_hourly_join: size the sorting tasks by their rows

Symptom: On a large backlog, storing the readings, joining them and storing the pairs each sorted millions of rows in one task and spilled to disk.
Evidence: Those tasks were sized by compressed bytes or by the session's partition count. On 7.7 million readings the largest task held 168 MB, and the query shuffled 643 MB in 83 CPU seconds.
Fix: Count the readings by week and deal them into tasks of about 400,000 rows. Pairs are written where they are joined, without another shuffle, and nothing is counted for stored weather when there is none.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1117 -> 1113 s, shuffle 6.48 -> 4.56 GB, spill 0.59 -> 0.00 GB, read 53.93 -> 59.23 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 537 -> 126 MB; at 6 GB of input CPU 5612 -> 5430 s, shuffle 39.08 -> 27.31 GB, spill 7.66 -> 3.80 GB, read 216.10 -> 236.64 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 503 -> 537 MB; with hot keys, at 1 GB of input CPU 1047 -> 993 s, shuffle 6.01 -> 4.40 GB, spill 0.57 -> 0.00 GB, read 54.44 -> 59.81 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 570 -> 159 MB.

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from hazecast.columns import DAY_KEY, MEASURES, READING_KEY, WEATHER_MEASURES
 from hazecast.functions.calendar import instant, utc_date
 from hazecast.operators.air_index import with_us_aqi
+from hazecast.operators.weeks import dealt_by_week
 from hazecast.session import tasks_for
 from hazecast.sources.inputs import FeedPair
 from hazecast.workspace import materialize
@@ -40,21 +41,30 @@ _DAY_SLOTS = 4096
 _MIN_SLOTS_PER_TASK = 4
 
 
-def observations(readings: FeedPair) -> DataFrame:
+def observations(readings: FeedPair, by_week: bool = False) -> DataFrame:
     """Every pair as a row, with its 11 measures and `datetime`. Readings without a partner vanish.
 
     Adaptive execution judges skew by the bytes that enter a join, and so misses a few thousand copies that make
     millions of pairs. The keys are therefore counted first, and the pairs of a hot one are spread over many tasks.
+
+    With `by_week` a task joins a bounded number of readings from few weeks, so that its pairs can be stored by time
+    without another shuffle.
     """
+
+    def joined(feeds: FeedPair) -> DataFrame:
+        weather, pollution = dealt_by_week(feeds, *key) if by_week else feeds
+        return weather.join(pollution, ["task", *key] if by_week else key).select(*key, *MEASURES)
+
     key = list(READING_KEY)
-    counts = second_totals(readings.stacked()).where(f"DOUBLE(weather_rows) * pollution_rows > {TILE_SIDE**2}")
+    # A flood of copies in one feed is hot too, though it makes no pairs: a single task would sort all of it.
+    is_hot = f"DOUBLE(greatest(weather_rows, 1)) * greatest(pollution_rows, 1) > {TILE_SIDE**2}"
+    counts = second_totals(readings.stacked()).where(is_hot)
     sides = (f"ceil({feed}_rows / {TILE_SIDE}) AS {feed}_tiles" for feed in FeedPair._fields)
     hot = materialize(counts.selectExpr(*key, *sides))
-    if tiles := hot.selectExpr("sum(weather_tiles * pollution_tiles)").first()[0]:
-        weather, pollution = (rows.join(hot, key, "left_anti") for rows in readings)
-        pairs = weather.join(pollution, key).select(*key, *MEASURES).union(_tiled_pairs(readings, hot, tiles))
-    else:
-        pairs = readings.weather.join(readings.pollution, key)
+    hot_keys, tiles = hot.selectExpr("count(*)", "sum(weather_tiles * pollution_tiles)").first()
+    pairs = joined(FeedPair(*(rows.join(hot, key, "left_anti") for rows in readings)) if hot_keys else readings)
+    if tiles:
+        pairs = pairs.union(_tiled_pairs(readings, hot.where("weather_tiles * pollution_tiles > 0"), tiles))
     return pairs.select(*key, *MEASURES, instant().alias("datetime"))
 
 

@@ -1,10 +1,12 @@
 """Pair the two live feeds as they arrive."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from hazecast.functions.calendar import is_late
+from hazecast.functions.calendar import is_late, utc_date
 from hazecast.operators.pairing import observations
 from hazecast.operators.time_spans import spans_covering
+from hazecast.operators.weeks import dealt_by_week
 from hazecast.sources.inputs import FeedPair, StreamingInputs
 from hazecast.sources.journal import Journal
 from hazecast.sources.schemas import PAIRED_READINGS
@@ -24,12 +26,15 @@ def pairing_stream(inputs: StreamingInputs, warehouse: Warehouse) -> Stream:
 
     def pair(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            journal.append(batch, batch_id)
+            # A day that many scan tasks have read need not meet in one task to be stored.
+            (dealt,) = dealt_by_week([batch], "location_id", utc_date(), F.spark_partition_id())
+            journal.append(dealt, batch_id, rebalance=False)
             new = FeedPair.unstacked(batch)
             old = FeedPair.unstacked(journal.read(spans_covering(batch), without_batch=batch_id))
-            of_new_weather = observations(FeedPair(new.weather, old.pollution.unionByName(new.pollution)))
-            of_old_weather = observations(FeedPair(old.weather, new.pollution))
-            warehouse.paired_readings.append(of_old_weather.union(of_new_weather), batch_id)
+            pairs = observations(FeedPair(new.weather, old.pollution.unionByName(new.pollution)), by_week=True)
+            if not old.weather.isEmpty():
+                pairs = pairs.union(observations(FeedPair(old.weather, new.pollution), by_week=True))
+            warehouse.paired_readings.append(pairs, batch_id, rebalance=False)
 
     punctual = inputs.readings().stacked().where(~is_late()).drop("fetched_at")
     return Stream(inputs.spark, punctual.writeStream.foreachBatch(pair), folder)
