stream_today_estimate: drop older readings before summing them

Symptom: On a large backlog the stream summed every second and sorted all those totals by location, only to drop nearly all of them. A busy location's task spilled to disk.
Evidence: On 7.7 million readings that sort-merge join held 235 MB in one task, and the query shuffled 430 MB in 42 CPU seconds.
Fix: Find each location's newest paired day from the keys alone, and sum only the readings from that day on. The join with those days is broadcast or hashed, so it sorts no readings.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 791 -> 515 s, shuffle 4.25 -> 0.65 GB, spill 0.18 -> 0.00 GB, read 19.24 -> 2.35 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 604 -> 118 MB; at 6 GB of input CPU 3185 -> 1646 s, shuffle 25.46 -> 3.86 GB, spill 1.02 -> 0.00 GB, read 112.78 -> 13.92 GB, longest task 24 -> 11 s, peak JVM execution memory of a task 1947 -> 369 MB; with hot keys, at 1 GB of input CPU 858 -> 508 s, shuffle 4.15 -> 0.58 GB, spill 0.09 -> 0.00 GB, read 18.46 -> 2.49 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 638 -> 118 MB.

@@ -100,6 +100,12 @@ def second_totals(stacked: DataFrame, *also: Column, by_date: bool = False) -> D
     )
 
 
+def paired_seconds(stacked: DataFrame) -> DataFrame:
+    """Each location and second that both feeds have, and its `date`. The stacked readings need no measures."""
+    is_paired = F.expr("bool_or(feed = 'weather') AND bool_or(feed = 'pollution') AS is_paired")
+    return _by_second(stacked, is_paired).where("is_paired").drop("is_paired")
+
+
 def add_totals(totals: DataFrame) -> DataFrame:
     """One row for each location and second, from the totals of several batches of readings."""
     return _by_second(totals, *(F.expr(f"sum({name}) AS {name}") for name in TOTALS))

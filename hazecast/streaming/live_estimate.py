@@ -3,17 +3,20 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazecast.columns import DAY_KEY
+from hazecast.columns import DAY_KEY, READING_KEY
 from hazecast.functions.calendar import utc_date
 from hazecast.operators.air_index import with_us_aqi
-from hazecast.operators.pairing import IS_PAIRED, SECOND_TOTALS, add_totals, means_of_totals, second_totals
+from hazecast.operators.pairing import SECOND_TOTALS, add_totals, means_of_totals, paired_seconds, second_totals
 from hazecast.operators.time_spans import spans_of_days
 from hazecast.operators.versions import winners
 from hazecast.sources.inputs import StreamingInputs
 from hazecast.sources.journal import Journal
 from hazecast.sources.warehouse import Warehouse
 from hazecast.streaming.running import Stream
-from hazecast.workspace import cached
+from hazecast.workspace import cached, materialize
+
+# Where the locations are too many to broadcast, a task hashes its share of them instead of sorting their readings.
+_HASH_JOINS = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
 
 
 def live_estimate_stream(inputs: StreamingInputs, warehouse: Warehouse) -> Stream:
@@ -21,16 +24,21 @@ def live_estimate_stream(inputs: StreamingInputs, warehouse: Warehouse) -> Strea
 
     No reading is too late, so no watermark could bound the state. It is a journal instead, to which a micro-batch adds
     the totals of its own seconds. Those before a location's newest paired day can never matter and are left out.
+    That day is found from the keys alone, so a backlog's older measures are never summed or sorted.
     """
     folder = warehouse.stream_folder("live_estimate")
     journal = Journal(inputs.spark, f"{folder}/totals", SECOND_TOTALS)
 
+    def newest_days(readings: DataFrame) -> DataFrame:
+        with cached(readings.select("feed", *READING_KEY)) as keys:
+            paired = paired_seconds(keys).select(*DAY_KEY).union(warehouse.live_estimates.read().select(*DAY_KEY))
+            return materialize(paired.groupBy("location_id").agg(F.max("date").alias("newest_day")))
+
     def update(readings: DataFrame, batch_id: int) -> None:
-        with cached(second_totals(readings).withColumn("date", utc_date()).where("date IS NOT NULL")) as totals:
-            paired = totals.where(IS_PAIRED).select(*DAY_KEY).union(warehouse.live_estimates.read().select(*DAY_KEY))
-            newest = paired.groupBy("location_id").agg(F.max("date").alias("newest_day"))
-            news = totals.join(newest, "location_id", "left").where("newest_day IS NULL OR date >= newest_day")
-            journal.append(news, batch_id)
+        dated = readings.drop("fetched_at").withColumn("date", utc_date()).where("date IS NOT NULL")
+        compared = dated.join(newest_days(dated), "location_id", "left")
+        with cached(compared.where("newest_day IS NULL OR date >= newest_day").drop("newest_day")) as news:
+            journal.append(second_totals(news, by_date=True), batch_id, rebalance=False)
 
             with cached(news.select(*DAY_KEY).distinct()) as touched:
                 seconds = journal.read(spans_of_days(touched)).withColumn("date", utc_date())
@@ -38,4 +46,5 @@ def live_estimate_stream(inputs: StreamingInputs, warehouse: Warehouse) -> Strea
                 days = means_of_totals(seconds, F.expr("max(dt) AS last_dt"))
                 warehouse.live_estimates.upsert(with_us_aqi(winners(days, ["location_id"], ["date"])))
 
-    return Stream(inputs.spark, inputs.readings().stacked().writeStream.foreachBatch(update), folder)
+    writer = inputs.readings().stacked().writeStream.foreachBatch(update)
+    return Stream(inputs.spark, writer, folder, defaults=_HASH_JOINS)
