@@ -6,7 +6,7 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -78,6 +78,7 @@ class KeyedTable:
         """Make `rows` the whole table. They and the `note` take effect together.
 
         Without `rebalance` the rows are not shuffled by month: each task writes a file for every month that it holds.
+        Their keys are then checked on the way, which takes no shuffle or sort if the rows come in the order of the key.
         """
         self._write(rows, _LOAD, note, rebalance)
 
@@ -148,6 +149,9 @@ class KeyedTable:
     def _write(self, rows: DataFrame, kind: str, note: str = "", rebalance: bool = True) -> DataFrame:
         fields = StructType.fromDDL(self.schema)
         rows = rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in fields))
+        seen = None
+        if self.check_keys and not rebalance:
+            rows, seen = self._counting_bad_keys(rows)
         if self.event_date is None:
             writer = rows.write
         else:
@@ -160,11 +164,22 @@ class KeyedTable:
             writer.parquet(self._folders.folder(write))
             written = self._scan([self._folders.folder(write)]).drop("write", "year_month")
             if self.check_keys:
-                self._refuse_bad_keys(written)
+                self._refuse_bad_keys(written, seen)
         return written
 
-    def _refuse_bad_keys(self, written: DataFrame) -> None:
-        """Keys compress to a few bytes, so tasks that Spark sized by the shuffled bytes would each hold millions."""
+    def _counting_bad_keys(self, rows: DataFrame) -> tuple[DataFrame, Observation]:
+        """The same rows, and the number of those with a null or repeated key, known once they have been written."""
+        seen, copies = Observation(), F.count("*").over(Window.partitionBy(*self.key))
+        marked = rows.withColumn("has_bad_key", (copies > 1) | ~all_present(self.key))
+        return marked.observe(seen, F.count_if("has_bad_key").alias("bad_keys")).drop("has_bad_key"), seen
+
+    def _refuse_bad_keys(self, written: DataFrame, seen: Observation | None) -> None:
+        """Search the written rows for a bad key, unless they were `seen` to have none.
+
+        Keys compress to a few bytes, so tasks that Spark sized by the shuffled bytes would each hold millions.
+        """
+        if seen and seen.get["bad_keys"] == 0:
+            return
         tasks = tasks_for(written.count(), KEYS_PER_TASK)
         dealt = written.repartition(tasks, *self.key) if tasks > 1 else written
         bad = dealt.groupBy(*self.key).count().where((F.col("count") > 1) | ~all_present(self.key)).first()
